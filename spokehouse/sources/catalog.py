@@ -89,5 +89,5 @@ class Database:
     def tracked(self, table: str) -> TrackedTable:
         """The table with history that goes by this name now."""
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON").first()
-        own_columns = self.read(table).schema[len(CHANGE_HEADER) :]
-        return TrackedTable(self.spark, json.loads(described[0])["location"], own_columns)
+        own = [field for field in self.read(table).schema if field.name not in CHANGE_HEADER.names]
+        return TrackedTable(self.spark, json.loads(described[0])["location"], StructType(own))
