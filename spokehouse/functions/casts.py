@@ -1,4 +1,4 @@
-"""Conversions that are stricter, or round better, than Spark's plain casts."""
+"""Conversions with stricter spelling and more careful rounding than Spark's plain casts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ def spelled_as(text: Column, form: str) -> Column:
 
 
 def _if_spelled_as(text: Column, form: str) -> Column:
-    """The text if it has the form, else an empty string. The text is evaluated only once."""
-    return F.regexp_extract(text, rf"\A(?:{form})\z", 0)
+    """The text if it has the form, else null."""
+    return F.regexp_substr(text, F.lit(rf"\A(?:{form})\z"))
 
 
 def whole_number(text: Column) -> Column:

@@ -31,7 +31,8 @@ def distance_m(
     east = F.sin(F.radians(as_column(to_longitude) - as_column(from_longitude)) / 2)
     narrowing = F.cos(F.radians(from_latitude)) * F.cos(F.radians(to_latitude))
     haversine = F.pow(north, 2) + narrowing * F.pow(east, 2)
-    return 2 * EARTH_RADIUS_M * F.asin(F.least(F.sqrt(haversine), F.lit(1.0)))
+    # Between opposite points, rounding can push the sine just above 1.
+    return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(haversine)), F.pi() / 2)
 
 
 def cartesian(latitude: ColumnOrName, longitude: ColumnOrName) -> dict[str, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.casts import wall_time, whole_number
 from spokehouse.functions.columns import ColumnOrName, as_column
 
-_WRITE_OPTIONS = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
+_TEXT_OPTIONS = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
 
 # JSON's names for the type names of a variant; every other variant type is a number.
 _JSON_TYPES = {
@@ -66,4 +66,9 @@ def json_object(**members: ColumnOrName) -> Column:
 
 def json_text(value: Column) -> Column:
     """A struct as compact JSON text, leaving out keys whose value is null."""
-    return F.to_json(value, _WRITE_OPTIONS)
+    return F.to_json(value, _TEXT_OPTIONS)
+
+
+def json_struct(text: ColumnOrName, schema: str) -> Column:
+    """The struct that ``json_text`` wrote. Text of another shape is an error."""
+    return F.from_json(text, schema, _TEXT_OPTIONS | {"mode": "FAILFAST"})

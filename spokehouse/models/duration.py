@@ -11,7 +11,7 @@ from spokehouse.models.ride_features import LONGEST_RIDE_S, SHORTEST_RIDE_S, TYP
 
 
 def plausible_rides(trips: DataFrame) -> DataFrame:
-    """The trips with a start, a position at each end, and a duration that a real ride could have."""
+    """The trips with a start, a position at each end, and a plausible duration."""
     return trips.where(
         present("starttime")
         & F.col("tripduration").between(SHORTEST_RIDE_S, LONGEST_RIDE_S)

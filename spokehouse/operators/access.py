@@ -36,50 +36,58 @@ def inherited_roles(grants: DataFrame) -> DataFrame:
     return shortest_paths(_role_edges(grants)).toDF("role_name", "inherited_role", "depth")
 
 
-def _privileges(grants: DataFrame, own: DataFrame, memberships: DataFrame) -> DataFrame:
+def _holdings(grants: DataFrame, own: DataFrame, memberships: DataFrame) -> DataFrame:
     """The grantees' ``own`` grants, and those of each ``role`` that they are a member of."""
     of_roles = grants.where(_granted_to("ROLE")).select(
         F.col("grantee_name").alias("role"), *PRIVILEGE
     )
-    inherited = memberships.join(of_roles, "role").select(*GRANTEE, *PRIVILEGE, F.lit(False))
-    held = own.select(*GRANTEE, *PRIVILEGE, F.lit(True).alias("is_direct")).union(inherited)
-    return (
-        held.where(~_on("ROLE"))
-        .groupBy(*GRANTEE, *PRIVILEGE)
-        .agg(F.bool_or("is_direct").alias("is_direct"))
-    )
+    # Repeated grants are dropped first, or each would be handed to every member of the role.
+    inherited = memberships.join(of_roles.distinct(), "role")
+    direct = own.select(*GRANTEE, *PRIVILEGE, F.lit(True).alias("is_direct"))
+    return direct.union(inherited.select(*GRANTEE, *PRIVILEGE, F.lit(False))).where(~_on("ROLE"))
 
 
-def effective_privileges(grants: DataFrame) -> DataFrame:
-    """Every privilege that each grantee holds, and whether it ``is_direct`` or only inherited.
+def all_holdings(grants: DataFrame) -> DataFrame:
+    """Each grantee's privileges, once for every grant that they come from.
 
-    A filter on the result is applied to the grants before they are multiplied out.
+    Spark applies a filter on the result to the grants, before they are multiplied out.
     """
     of_roles = inherited_roles(grants).selectExpr(
         "'ROLE' AS grantee_type", "role_name AS grantee_name", "inherited_role AS role"
     )
-    granted = grants.where(~_granted_to("ROLE") & _on("ROLE")).select(*GRANTEE, "object_name")
+    to_others = grants.where(~_granted_to("ROLE") & _on("ROLE"))
+    granted = to_others.select(*GRANTEE, "object_name").distinct()
     onward = granted.join(of_roles.selectExpr("grantee_name AS object_name", "role"), "object_name")
-    memberships = of_roles.union(granted).union(onward.select(*GRANTEE, "role"))
-    return _privileges(grants, grants, memberships)
+    of_others = granted.union(onward.select(*GRANTEE, "role")).distinct()
+    return _holdings(grants, grants, of_roles.union(of_others))
 
 
-def share_privileges(grants: DataFrame) -> DataFrame:
-    """The effective privileges of the shares alone, visiting only the roles that they reach."""
+def share_holdings(grants: DataFrame) -> DataFrame:
+    """The holdings of the shares alone, visiting only the roles that they reach."""
     own = grants.where(_granted_to("SHARE"))
     starts = own.where(_on("ROLE")).select(*GRANTEE, F.col("object_name").alias("node"))
     memberships = reachable_from(starts, _role_edges(grants)).withColumnRenamed("node", "role")
-    return _privileges(grants, own, memberships)
+    return _holdings(grants, own, memberships)
+
+
+def effective_privileges(holdings: DataFrame) -> DataFrame:
+    """Every privilege of every grantee once, and whether it ``is_direct`` or only inherited."""
+    return holdings.groupBy(*GRANTEE, *PRIVILEGE).agg(F.bool_or("is_direct").alias("is_direct"))
 
 
-def readable_tables(privileges: DataFrame) -> DataFrame:
-    """Who can read which ``DB.SCHEMA.TABLE``: it takes SELECT, and USAGE of schema and database."""
-    tables = privileges.where(
+def readable_tables(holdings: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Who can read which ``DB.SCHEMA.TABLE``: it takes SELECT, and USAGE of schema and database.
+
+    ``among`` limits the work to the tables in its column ``object_name``.
+    """
+    tables = holdings.where(
         _on("TABLE") & _allows("SELECT") & (F.size(F.split("object_name", r"\.")) == 3)
     )
+    if among is not None:
+        tables = tables.join(among, "object_name", "left_semi")
     readable = tables.select(*GRANTEE, "object_name").distinct()
     for container, name_parts in (("SCHEMA", 2), ("DATABASE", 1)):
-        usable = privileges.where(_on(container) & _allows("USAGE")).select(
+        usable = holdings.where(_on(container) & _allows("USAGE")).select(
             *GRANTEE, F.col("object_name").alias("container")
         )
         readable = readable.withColumn(
@@ -88,9 +96,9 @@ def readable_tables(privileges: DataFrame) -> DataFrame:
     return readable.drop("container")
 
 
-def schema_rights(privileges: DataFrame) -> DataFrame:
+def schema_rights(holdings: DataFrame) -> DataFrame:
     """For each role and schema on which it holds anything: ``can_use`` and ``can_create``."""
-    of_roles = privileges.where(_granted_to("ROLE")).withColumnRenamed("grantee_name", "role_name")
+    of_roles = holdings.where(_granted_to("ROLE")).withColumnRenamed("grantee_name", "role_name")
     schemas = (
         of_roles.where(_on("SCHEMA"))
         .groupBy("role_name", F.col("object_name").alias("schema_name"))
@@ -115,7 +123,7 @@ def schema_rights(privileges: DataFrame) -> DataFrame:
 
 
 def column_exposure(
-    privileges: DataFrame, column_tags: DataFrame, tag: str, policy: MaskingPolicy
+    holdings: DataFrame, column_tags: DataFrame, tag: str, policy: MaskingPolicy
 ) -> DataFrame:
     """For each column with a tag: how many roles read it in the clear, and how many masked.
 
@@ -128,7 +136,7 @@ def column_exposure(
     )
     in_clear = F.col("grantee_name").isin(list(policy.clear_roles))
     readers = (
-        readable_tables(privileges.where(_granted_to("ROLE")))
+        readable_tables(holdings.where(_granted_to("ROLE")), among=tagged)
         .groupBy("object_name")
         .agg(F.count_if(in_clear).alias("clear_roles"), F.count_if(~in_clear).alias("masked_roles"))
     )

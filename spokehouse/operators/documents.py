@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.json_values import json_object, json_text, json_type, parse_object
 from spokehouse.operators.rows import join_matching_nulls
-from spokehouse.sources.work import materialize
+from spokehouse.sources.work import materialize, materialize_measured
 
-MAX_ELEMENTS = 100_000
+# About 100 MB of text when an element takes 200 bytes.
+MAX_ELEMENTS = 500_000
 
 
 def nest(
@@ -81,11 +82,14 @@ def flatten(
 
 def key_profile(documents: DataFrame) -> DataFrame:
     """In how many, and what share, of the documents each top-level key has each JSON type."""
-    members = documents.sparkSession.tvf.variant_explode(F.col("document").outer())
-    all_records = documents.select(F.count("*")).scalar()
-    return (
+    members = documents.sparkSession.tvf.variant_explode_outer(F.col("document").outer())
+    # Every document has one first row, so the same scan also counts the documents.
+    firsts = F.count_if(F.isnull("pos") | (F.col("pos") == 0))
+    counts = (
         documents.lateralJoin(members)
         .groupBy(F.col("key").alias("key_name"), json_type("value").alias("json_type"))
-        .agg(F.count("*").alias("records"))
-        .withColumn("share", F.col("records") / all_records)
+        .agg(F.count("*").alias("records"), firsts.alias("firsts"))
     )
+    counts, found = materialize_measured(counts, "keys", documents=F.sum("firsts"))
+    profile = counts.where(F.isnotnull("key_name")).drop("firsts")
+    return profile.withColumn("share", F.col("records") / found["documents"])

@@ -32,9 +32,13 @@ def is_insert() -> Column:
     return F.col("metadata_action") == INSERT
 
 
+def _latest_first() -> list[Column]:
+    return [F.desc("commit_seq"), is_insert().desc()]
+
+
 def last_changes(log: DataFrame) -> DataFrame:
     """Each row's last change: that of the highest commit, and within it the INSERT."""
-    return first_per_key(log, ["row_id"], [F.desc("commit_seq"), is_insert().desc()])
+    return first_per_key(log, ["row_id"], _latest_first())
 
 
 def current_rows(log: DataFrame) -> DataFrame:
@@ -42,6 +46,12 @@ def current_rows(log: DataFrame) -> DataFrame:
     return last_changes(log).where(is_insert()).select("row_id", *data_columns(log))
 
 
+def with_is_current(log: DataFrame) -> DataFrame:
+    """All changes, with ``is_current`` true for those that hold a row of the current table."""
+    is_last = F.row_number().over(Window.partitionBy("row_id").orderBy(_latest_first())) == 1
+    return log.withColumn("is_current", is_last & is_insert())
+
+
 def as_of(log: DataFrame, moment: Moment) -> DataFrame:
     """The table as it stood at an instant. A write at exactly that instant counts."""
     return current_rows(log.where(F.col("changed_at") <= instant(moment)))
@@ -141,16 +151,15 @@ def row_versions(log: DataFrame) -> DataFrame:
 def changed_columns(log: DataFrame) -> DataFrame:
     """For each commit and column: how many updates changed it, and how many set it to null."""
     columns = data_columns(log)
-    updates = log.where("metadata_isupdate")
-    old, new = (
-        updates.where(F.col("metadata_action") == action).select(
-            "row_id", "commit_seq", F.struct(*columns).alias(side)
-        )
-        for action, side in ((DELETE, "old"), (INSERT, "new"))
+    old_first = Window.partitionBy("row_id", "commit_seq").orderBy(is_insert())
+    updates = (
+        log.where("metadata_isupdate")
+        .withColumn("_old", F.lag(F.struct(*columns)).over(old_first))
+        .where(is_insert() & F.isnotnull("_old"))
     )
 
     def tally(name: str) -> Column:
-        before, after = F.col(f"old.{quoted(name)}"), F.col(f"new.{quoted(name)}")
+        before, after = F.col(f"_old.{quoted(name)}"), F.col(quoted(name))
         differs = ~before.eqNullSafe(after)
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -159,8 +168,7 @@ def changed_columns(log: DataFrame) -> DataFrame:
         )
 
     return (
-        old.join(new, ["row_id", "commit_seq"])
-        .groupBy("commit_seq")
+        updates.groupBy("commit_seq")
         .agg(F.array(*map(tally, columns)).alias("tallies"), F.count("*").alias("rows_updated"))
         .select("commit_seq", F.inline("tallies"), "rows_updated")
         .where(F.col("rows_changed") > 0)

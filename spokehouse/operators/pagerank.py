@@ -14,7 +14,7 @@ _STEP_PAIRS = list(combinations_with_replacement(range(STEPS_PER_PASS), 2))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Each ``node`` with its ``score``. The scores add up to 1, their errors to about ``tolerance``.
+    """Each ``node`` with its ``score``. Scores add up to 1, and errors to about ``tolerance``.
 
     A walker follows an edge with probability ``damping`` and otherwise jumps to any node; from
     a node without edges it always jumps. Such jumps only scale all scores alike, so the
@@ -48,7 +48,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         # Plain steps always shrink the movement this fast; blending ends once it does worse.
         extrapolating &= movement <= earlier_movement * damping**STEPS_PER_PASS
         earlier_movement = movement
-        scores = scores.select("node", (_blend(found) if extrapolating else F.col(last)).alias("x0"))
+        start = _blend(found) if extrapolating else F.col(last)
+        scores = scores.select("node", start.alias("x0"))
 
 
 def _moves(edges: DataFrame) -> DataFrame:

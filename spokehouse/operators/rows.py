@@ -9,13 +9,17 @@ from pyspark.sql.types import StructField, StructType
 from spokehouse.functions.casts import cast_to
 from spokehouse.functions.columns import ColumnOrName, all_of, quoted
 
+MAX_KEYS_IN_FILTER = 20_000
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def _converted(source: StructField | None, target: StructField) -> Column:
+def _converted(source: StructField | None, target: StructField) -> ColumnOrName:
+    if source == target:
+        return quoted(target.name)
     if source is None:
         value = F.lit(None).cast(target.dataType)
     else:
@@ -88,6 +92,31 @@ def join_matching_nulls(
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def with_keys(
+    rows: DataFrame, keys: DataFrame, key: str, max_in_filter: int = MAX_KEYS_IN_FILTER
+) -> DataFrame:
+    """The rows whose ``key`` is among those of another table. Keys must not be null.
+
+    Up to ``max_in_filter`` keys become a filter, which needs no shuffle and lets a scan skip
+    whole files. More keys are matched by a join.
+    """
+    listed = _key_filter(keys, key, max_in_filter)
+    return rows.join(keys, key, "left_semi") if listed is None else rows.where(listed)
+
+
+def without_keys(
+    rows: DataFrame, keys: DataFrame, key: str, max_in_filter: int = MAX_KEYS_IN_FILTER
+) -> DataFrame:
+    """The rows that ``with_keys`` leaves out."""
+    listed = _key_filter(keys, key, max_in_filter)
+    return rows.join(keys, key, "left_anti") if listed is None else rows.where(~listed)
+
+
+def _key_filter(keys: DataFrame, key: str, limit: int) -> Column | None:
+    values = [row[0] for row in keys.select(key).take(limit + 1)]
+    return F.col(key).isin(values) if len(values) <= limit else None
+
+
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up every other column per key, keeping the column names."""
     totals = [F.sum(name).alias(name) for name in rows.columns if name not in keys]

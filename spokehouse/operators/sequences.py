@@ -73,8 +73,10 @@ def with_previous(
     is_heavy = F.col(key).isin(heavy_keys(rows, key, heavy_rows))
     light = lagged(rows.where(~is_heavy).repartition(key).distinct(), key)
 
-    heavy = rows.where(is_heavy).distinct().withColumn("_chunk", slot_of(time, chunk))
+    heavy = rows.where(is_heavy).withColumn("_chunk", slot_of(time, chunk))
     chunk_ends = first_per_key(heavy, [key, "_chunk"], list(map(F.desc_nulls_first, ordering)))
     next_chunk = F.lead("_chunk").over(Window.partitionBy(key).orderBy("_chunk"))
-    chunks = lagged(heavy.union(chunk_ends.withColumn("_chunk", next_chunk)), key, "_chunk")
-    return light.union(chunks.where(F.col("_chunk") == slot_of(time, chunk)).drop("_chunk"))
+    inherited = chunk_ends.withColumns({"_chunk": next_chunk, "_inherited": F.lit(True)})
+    chunks = heavy.distinct().unionByName(inherited, allowMissingColumns=True)
+    own_rows = lagged(chunks, key, "_chunk").where(F.isnull("_inherited"))
+    return light.union(own_rows.drop("_chunk", "_inherited"))

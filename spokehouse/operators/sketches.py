@@ -5,30 +5,34 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The sketches of all tasks are first merged in this many groups, so no task merges them all.
+from spokehouse.sources.work import materialize_measured
+
+# The tasks' sketches are merged in this many groups, so that no task has to merge them all.
 _MERGE_GROUPS = 256
 
 
 def frequent_items(rows: DataFrame, item: Column, min_share: float, max_error: float) -> DataFrame:
     """Each non-null ``item`` that makes up ``min_share`` of them or more, with its ``estimate``.
 
-    An estimate is never too low, and too high by at most ``max_error`` of all items. So nothing
-    frequent is missed, and nothing below ``min_share - max_error`` is reported.
+    An estimate is off by less than ``max_error`` of all items. Nothing frequent is missed, and
+    nothing below ``min_share - max_error`` is reported.
     """
     if not 0 < max_error < min_share:
         raise ValueError("max_error must lie between 0 and min_share")
-    # A frequent-items sketch that tracks k items errs by less than 3 / k of the total.
-    tracked = math.ceil(3 / max_error)
-    reported = min(tracked, math.ceil(1 / (min_share - max_error)))
-    partial = (
+    # A sketch that tracks k items overcounts by less than 3 / k of its rows, and only leaves
+    # out items rarer than twice that. Both together must stay within the allowed error.
+    overcount = max_error / 3
+    tracked = math.ceil(3 / overcount)
+    groups = (
         rows.select(item.alias("item"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .where(F.isnotnull("item"))
         .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(F.expr(f"approx_top_k(item, {tracked}, {tracked}) AS top"), F.count("*").alias("rows"))
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
+    groups, found = materialize_measured(groups, "sketches", rows=F.sum("rows"))
     return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "n")
-        .where(F.col("count") >= F.col("n") * (min_share - max_error / 100))
-        .select("item", F.col("count").alias("estimate"))
+        groups.select(F.inline("top"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("estimate"))
+        .where(F.col("estimate") >= (min_share - 2 * overcount) * (found["rows"] or 0))
     )

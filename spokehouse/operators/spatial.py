@@ -14,9 +14,11 @@ from spokehouse.sources.work import materialize, materialize_parts
 _AXES = "xyz"
 
 # A cube with edges of 2**24 metres holds the Earth. The levels are the powers of two that give
-# the edges of ever smaller cubes inside it, from about 2,000 km down to 8 m.
+# the edges of ever smaller cubes inside it, from about 2,000 km down to 64 m.
 _WORLD = 24
-_LEVELS = (21, 18, 15, 13, 11, 9, 6, 3)
+_LEVELS = (21, 18, 15, 13, 11, 9, 6)
+# Points in one cube of 128 m form a block.
+_BLOCK_LEVEL = 7
 
 
 def _located(points: DataFrame) -> DataFrame:
@@ -32,8 +34,7 @@ def _located_sites(sites: DataFrame) -> DataFrame:
 
 
 def _distance() -> Column:
-    distance = distance_m("latitude", "longitude", "site_latitude", "site_longitude")
-    return F.when(F.isnotnull("site_latitude"), distance)
+    return distance_m("latitude", "longitude", "site_latitude", "site_longitude")
 
 
 def sites_within(points: DataFrame, sites: DataFrame, metres: float) -> DataFrame:
@@ -56,46 +57,66 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, site_id: st
     """Each point's id with the id of its nearest site, however far, and the ``distance_m``.
 
     Ties go to the lowest site id. Both are null for a point without a usable position, or if
-    there is no site. The search descends through ever smaller cubes, and at each level drops
-    those that lie wholly beyond a site already seen. So a point meets a few cubes per level,
-    whether it stands among the sites or on another continent.
+    there is no site. Points that lie close together share one search for their few possible
+    sites, so searching grows with the area that the points cover and not with their number.
     """
     positions = sites.groupBy("site_latitude", "site_longitude").agg(F.min(site_id).alias(site_id))
     positions = materialize(_located_sites(positions), "sites")
-    cubes = materialize_parts(_cubes(positions), "cubes", "level", _LEVELS)
+    points = _located(points).withColumn("block", F.expr(_cube_number(_BLOCK_LEVEL)))
+    finalists = points.join(_possible_sites(_blocks(points), positions), "block", "left")
+    measured = finalists.select(point_id, site_id, _distance().alias("distance_m"))
+    return first_per_key(measured, [point_id], ["distance_m", site_id])
+
+
+def _blocks(points: DataFrame) -> DataFrame:
+    """The centre of each block's points, and the diameter of a ball around it that holds them."""
+    centre = [F.expr(f"(min({axis}) + max({axis})) / 2 AS {axis}") for axis in _AXES]
+    diameter = _length("max({0}) - min({0})")
+    return points.where(F.isnotnull("block")).groupBy("block").agg(diameter.alias("span"), *centre)
+
+
+def _possible_sites(blocks: DataFrame, positions: DataFrame) -> DataFrame:
+    """For each block, the sites that could be the nearest to one of its points.
 
-    to_site = " + ".join(f"pow({a} - sample.site_{a}, 2)" for a in _AXES)
-    to_cube = " + ".join(f"pow(greatest(low_{a} - {a}, {a} - high_{a}, 0), 2)" for a in _AXES)
-    closest_seen = F.min(F.expr(f"sqrt({to_site})")).over(Window.partitionBy(point_id))
+    The search descends through ever smaller cubes, and at each level drops those that lie wholly
+    beyond a site already seen. So a block meets only a few cubes per level, whether it lies
+    among the sites or on another continent.
+    """
+    cubes = materialize_parts(_cubes(positions), "cubes", "level", _LEVELS)
+    to_site = _length("{0} - site_{0}")
+    to_cube = _length("greatest(low_{0} - {0}, {0} - high_{0}, 0)")
     # The millimetre covers rounding, so that no site is lost that ties with the closest.
-    worth_opening = F.expr(f"closest IS NULL OR sqrt({to_cube}) <= closest + 0.001")
+    limit = F.min(to_site).over(Window.partitionBy("block")) + F.col("span") + 0.001
 
-    point = [point_id, "latitude", "longitude", *_AXES]
-    whole_world = F.when(F.isnotnull("x"), F.lit(0).cast("bigint"))
-    candidates = _located(points).select(*point, whole_world.alias("parent"))
+    # Blocks are small rows that take much work, so their number of tasks is not left to size.
+    tasks = blocks.sparkSession.sparkContext.defaultParallelism
+    candidates = blocks.repartition(tasks, "block")
+    candidates = candidates.withColumn("parent", F.expr(_cube_number(_WORLD)))
     for level in _LEVELS:
-        candidates = (
-            candidates.join(cubes[level], "parent", "left")
-            .withColumn("closest", closest_seen)
-            .where(worth_opening)
-            .selectExpr(*point, "cube AS parent")
+        opened = candidates.join(cubes[level], "parent").withColumn("limit", limit)
+        candidates = opened.where(to_cube <= F.col("limit")).selectExpr(
+            *blocks.columns, "cube AS parent"
         )
-    finalists = candidates.join(
-        positions.withColumn("parent", F.expr(_cube_number(_LEVELS[-1]))), "parent", "left"
-    ).select(point_id, site_id, _distance().alias("distance_m"))
-    return first_per_key(finalists, [point_id], ["distance_m", site_id])
+    placed = positions.withColumn("parent", F.expr(_cube_number(_LEVELS[-1], "site_")))
+    opened = candidates.join(placed, "parent").withColumn("limit", limit)
+    return opened.where(to_site <= F.col("limit")).select("block", *positions.columns)
+
+
+def _length(component: str) -> Column:
+    """The length of a vector, given SQL for its component along the axis ``{0}``."""
+    return F.expr(f"sqrt({' + '.join(f'pow({component.format(axis)}, 2)' for axis in _AXES)})")
 
 
-def _cube_number(level: int) -> str:
-    """SQL for the number of a site's cube at a level: its three grid steps, 21 bits each."""
-    steps = [f"shiftright(floor(site_{axis}) + {2 ** (_WORLD - 1)}, {level})" for axis in _AXES]
+def _cube_number(level: int, prefix: str = "") -> str:
+    """SQL for the number of a position's cube at a level: its three grid steps, 21 bits each."""
+    steps = [f"shiftright(floor({prefix}{axis}) + {2 ** (_WORLD - 1)}, {level})" for axis in _AXES]
     return " + ".join(f"shiftleft({step}, {21 * place})" for place, step in enumerate(steps))
 
 
 def _cubes(positions: DataFrame) -> DataFrame:
     """Every level's occupied cubes, with the box around their sites and one of those sites."""
     placements = ", ".join(
-        f"{level}, {_cube_number(above)}, {_cube_number(level)}"
+        f"{level}, {_cube_number(above, 'site_')}, {_cube_number(level, 'site_')}"
         for above, level in zip((_WORLD, *_LEVELS), _LEVELS)
     )
     site = [f"site_{axis}" for axis in _AXES]
@@ -107,4 +128,6 @@ def _cubes(positions: DataFrame) -> DataFrame:
             *[F.max(f"site_{axis}").alias(f"high_{axis}") for axis in _AXES],
             F.min_by(F.struct(*site), F.xxhash64(*site)).alias("sample"),
         )
+        .select("*", "sample.*")
+        .drop("sample")
     )

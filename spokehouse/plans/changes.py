@@ -16,7 +16,7 @@ CONSUMER_POSITION = 22
 
 
 def update_with_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rename a station in a tracked copy of trips; return the changes that its stream then holds."""
+    """Rename a station in a tracked copy of trips; return the changes now in its stream."""
     table = TrackedTable(spark, new_folder(spark, "trips"), TRIPS)
     table.insert(read_table(spark, data_dir, "trips"))
     stream = ChangeStream(table.log, new_folder(spark, "position"))

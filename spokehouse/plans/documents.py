@@ -13,20 +13,18 @@ from spokehouse.reports import trip_documents as documents
 from spokehouse.sources.inputs import read_table
 from spokehouse.sources.json_records import store_records
 from spokehouse.sources.tables import save_table
-from spokehouse.sources.work import new_folder
+from spokehouse.sources.work import materialize, new_folder
 
 DOCUMENTED_STATION = 239
 DOCUMENTED_WEEKEND = (date(2018, 6, 9), date(2018, 6, 10))
 DOCUMENTED_WEEK = (date(2018, 6, 1), date(2018, 6, 7))
 
-# Documents that are handed out as text may be longer than those that must fit in a variant.
-MAX_TRIPS_IN_TEXT = 1_000_000
-
 
 def _station_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selected trips, stored because they are used again: the table is scanned only once."""
     at_station = F.col("start_station_id") == DOCUMENTED_STATION
     trips = read_table(spark, data_dir, "trips")
-    return trips.where(at_station & in_days("starttime", *DOCUMENTED_WEEKEND))
+    return materialize(trips.where(at_station & in_days("starttime", *DOCUMENTED_WEEKEND)), "trips")
 
 
 def _week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +50,12 @@ def trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_trip_list_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each trip of one station and weekend, a document listing all trips of its day."""
-    return documents.station_day_per_trip(_station_weekend(spark, data_dir), MAX_TRIPS_IN_TEXT)
+    return documents.station_day_per_trip(_station_weekend(spark, data_dir))
 
 
 def station_day_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one week of trips as one nested document per station name and day."""
-    nested = documents.per_station_day(_week(spark, data_dir), MAX_TRIPS_IN_TEXT)
+    nested = documents.per_station_day(_week(spark, data_dir))
     return save_table(nested, new_folder(spark, "station_days"))
 
 
@@ -69,19 +67,19 @@ def flatten_week_per_trip_documents(spark: SparkSession, data_dir: str) -> DataF
 def nest_and_flatten_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all dated trips as station-day documents and flatten those back into rows."""
     trips = read_table(spark, data_dir, "trips").where(present("starttime"))
-    nested = documents.per_station_day(trips).select(F.parse_json("document").alias("document"))
-    return documents.flatten_station_days(save_table(nested, new_folder(spark, "station_days")))
+    stored = save_table(documents.per_station_day(trips), new_folder(spark, "station_days"))
+    return documents.flatten_station_days(stored)
 
 
 def flatten_station_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's valid documents, set the rest aside, and return one row per trip."""
     archive = read_table(spark, data_dir, "station_day_json")
     stored = store_records(archive, new_folder(spark, "archive"))
-    return documents.flatten_station_days(stored.documents)
+    return documents.flatten_archive(stored.documents)
 
 
 def monthly_rides_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per month and user type, across the trips table and the older JSON archive."""
     archive = valid_records(read_table(spark, data_dir, "station_day_json"), "raw_json")
     trips = read_table(spark, data_dir, "trips")
-    return rides.monthly_rides_by_source(trips, documents.flatten_station_days(archive))
+    return rides.monthly_rides_by_source(trips, documents.flatten_archive(archive))

@@ -23,6 +23,10 @@ SHAREABLE_TABLES = {
 }
 
 
+def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.all_holdings(read_table(spark, data_dir, "access_grants"))
+
+
 def mask_trips_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips as an analyst and as a developer see them, with birth year and gender protected."""
     trips = MaskedTable(read_table(spark, data_dir, "trips"))
@@ -52,19 +56,18 @@ def role_inheritance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every privilege that each role or share holds, directly or by inheritance."""
-    return access.effective_privileges(read_table(spark, data_dir, "access_grants"))
+    return access.effective_privileges(_holdings(spark, data_dir))
 
 
 def schema_create_rights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which roles may use which schemas, and which may also create tables there."""
-    return access.schema_rights(effective_privileges(spark, data_dir))
+    return access.schema_rights(_holdings(spark, data_dir))
 
 
 def tagged_column_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column with the security tag, how many roles read it in the clear and masked."""
-    privileges = effective_privileges(spark, data_dir)
     tags = read_table(spark, data_dir, "column_tags")
-    return access.column_exposure(privileges, tags, SECURITY_TAG, PERSONAL_DATA)
+    return access.column_exposure(_holdings(spark, data_dir), tags, SECURITY_TAG, PERSONAL_DATA)
 
 
 def publish_shares(spark: SparkSession, data_dir: str) -> DataFrame:

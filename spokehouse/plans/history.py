@@ -49,7 +49,7 @@ def repair_name_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_by_clone_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored table by a clone of its state ten minutes ago, undoing all later writes."""
+    """Replace the stored table by a clone of its state ten minutes ago, undoing later writes."""
     log = read_table(spark, data_dir, "trip_changes")
     database = Database.in_work_folder(spark, "restore")
     database.create_as("trips", history.as_of(log, NOW))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import instant
+from spokehouse.operators.rows import with_keys
 from spokehouse.schemas import TRIPS
-from spokehouse.sources.csv_loader import CsvLoader, check_files, lines_of
+from spokehouse.sources.csv_loader import CsvLoader, check_files
 from spokehouse.sources.inputs import read_table
 from spokehouse.sources.stage import Stage
 from spokehouse.sources.tables import save_table
@@ -56,7 +57,7 @@ def load_resume_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load once before June's files are there and twice after; show what each run added."""
     lines = read_table(spark, data_dir, "trip_file_lines")
     early = lines.where(F.col("arrived_at") < instant(FIRST_LOAD_DAY))
-    loader = _loader(lines_of(lines, early.select("file_name").distinct()))
+    loader = _loader(with_keys(lines, early.select("file_name").distinct(), "file_name"))
     loader.load()
     loader.stage.put(lines)
     loader.load()

@@ -10,7 +10,9 @@ _TYPES = {
     "timestamp_ntz": ("TIMESTAMP", r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"),
     "string": ("VARCHAR", "(?s).*"),
 }
-_FIELDS = [(n, field.name, *_TYPES[field.dataType.simpleString()]) for n, field in enumerate(TRIPS, 1)]
+_FIELDS = [
+    (n, field.name, *_TYPES[field.dataType.simpleString()]) for n, field in enumerate(TRIPS, 1)
+]
 _VALUES = ", ".join(
     f"CASE WHEN regexp_full_match(fields[{n}], '{form}') THEN try_cast(fields[{n}] AS {kind}) END"
     f" AS {name}"

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.casts import rounded_mean
 from spokehouse.functions.dates import month_of
-from spokehouse.operators.history import current_rows
-from spokehouse.operators.rows import sum_by
+from spokehouse.operators.history import with_is_current
 from spokehouse.schemas import BIGINT, TIMESTAMP, struct
 
 # Totals of different batches can be added up; facts cannot, because they hold a mean.
@@ -49,16 +48,12 @@ def monthly_facts(rides: DataFrame) -> DataFrame:
 
 def reconcile(log: DataFrame) -> DataFrame:
     """Per month, what a rollup that counts every change as a ride says, beside the real table."""
-
-    def counted(rides: DataFrame, side: str) -> DataFrame:
-        return rides.select(
-            month_of("starttime").alias("month"),
-            F.lit(1).alias(f"{side}_rides"),
-            F.col("tripduration").alias(f"{side}_duration"),
-        )
-
-    appended, actual = counted(log, "fact"), counted(current_rows(log), "table")
-    both = sum_by(appended.unionByName(actual, allowMissingColumns=True), ["month"]).fillna(0)
-    return both.withColumn(
-        "in_balance", F.expr("fact_rides = table_rides AND fact_duration = table_duration")
+    months = with_is_current(log).groupBy(month_of("starttime").alias("month"))
+    totals = months.agg(
+        F.count("*").alias("fact_rides"),
+        F.sum("tripduration").alias("fact_duration"),
+        F.count_if("is_current").alias("table_rides"),
+        F.sum(F.when(F.col("is_current"), F.col("tripduration"))).alias("table_duration"),
     )
+    in_balance = F.expr("fact_rides = table_rides AND fact_duration = table_duration")
+    return totals.fillna(0).withColumn("in_balance", in_balance)

@@ -69,7 +69,8 @@ def credit_attribution(metering: DataFrame, statements: DataFrame) -> DataFrame:
     charges = warehouse_charges(metering).withColumn("hour", hour_of("start_time"))
     last_hour = charges.agg(F.max("hour")).scalar()
     busy = time_per_hour(running_intervals(statements), ["warehouse_name", "query_type"], last_hour)
-    shares = busy.withColumn("share", F.col("micros") / F.sum("micros").over(Window.partitionBy(hour)))
+    all_types = F.sum("micros").over(Window.partitionBy(hour))
+    shares = busy.withColumn("share", F.col("micros") / all_types)
     credits = F.col("credits_used").cast("double") * F.coalesce("share", F.lit(1.0))
     return (
         sum_by(charges.drop("start_time"), hour)

@@ -42,19 +42,22 @@ def search_by_name(trips: DataFrame, pattern: str) -> DataFrame:
     )
 
 
-def sightings(trips: DataFrame) -> DataFrame:
-    """Both ends of every trip as rows of one shape, from one scan; ends without an id left out."""
-    ends = trips.selectExpr(
-        """
-        stack(2,
-              true, starttime, start_station_id, start_station_name,
-              start_station_latitude, start_station_longitude,
-              false, stoptime, end_station_id, end_station_name,
-              end_station_latitude, end_station_longitude)
-        AS (is_departure, seen_at, station_id, station_name, latitude, longitude)
-        """
-    )
-    return ends.where(present("station_id"))
+def sightings(trips: DataFrame, *details: str) -> DataFrame:
+    """Both ends of every trip as rows of one shape, from one scan; ends without an id left out.
+
+    ``details`` are further things to take from each end: name, latitude or longitude.
+    """
+
+    def end(side: str, time: str) -> Column:
+        return F.struct(
+            F.lit(side == "start").alias("is_departure"),
+            F.col(time).alias("seen_at"),
+            F.col(f"{side}_station_id").alias("station_id"),
+            *[F.col(f"{side}_station_{detail}").alias(detail) for detail in details],
+        )
+
+    ends = F.inline(F.array(end("start", "starttime"), end("end", "stoptime")))
+    return trips.select(ends).where(present("station_id"))
 
 
 def _traffic() -> list[Column]:
@@ -71,8 +74,8 @@ def directory(trips: DataFrame) -> DataFrame:
     shuffled. Null times count as earliest; ties go to the lowest value.
     """
     variants = (
-        sightings(trips)
-        .groupBy("station_id", "station_name", "latitude", "longitude")
+        sightings(trips, "name", "latitude", "longitude")
+        .groupBy("station_id", "name", "latitude", "longitude")
         .agg(F.max("seen_at").alias("seen_at"), *_traffic())
     )
 
@@ -82,10 +85,10 @@ def directory(trips: DataFrame) -> DataFrame:
 
     position = latest(has_position("latitude", "longitude"), "latitude", "longitude")
     return variants.groupBy("station_id").agg(
-        latest(present("station_name"), "station_name")["station_name"].alias("station_name"),
+        latest(present("name"), "name")["name"].alias("station_name"),
         position["latitude"].alias("latitude"),
         position["longitude"].alias("longitude"),
-        F.count_distinct("station_name").alias("name_count"),
+        F.count_distinct("name").alias("name_count"),
         F.sum("departures").alias("departures"),
         F.sum("arrivals").alias("arrivals"),
     )

@@ -4,10 +4,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import day_of
-from spokehouse.functions.json_values import integer_at, json_object, json_text, text_at, time_at
+from spokehouse.functions.json_values import (
+    integer_at,
+    json_object,
+    json_struct,
+    json_text,
+    text_at,
+    time_at,
+)
 from spokehouse.operators.documents import MAX_ELEMENTS, flatten, nest
 from spokehouse.operators.rows import distinct_with_copies, join_matching_nulls
 
+_STATION_DAY = """
+    stationName STRING, day TIMESTAMP_NTZ,
+    trips ARRAY<STRUCT<duration BIGINT, endStation STRING, membershipType STRING,
+                       userDetails STRUCT<userType STRING, userbirthYear BIGINT>>>
+"""
+
 
 def per_trip(trips: DataFrame) -> DataFrame:
     """One document per trip, which also lists the user types seen at its station that day."""
@@ -82,7 +95,24 @@ def station_day_per_trip(trips: DataFrame, max_trips: int = MAX_ELEMENTS) -> Dat
 
 
 def flatten_station_days(documents: DataFrame) -> DataFrame:
-    """One typed row per trip in the variant column ``document``. Its time is the document's day."""
+    """One row per trip in the texts that ``per_station_day`` writes. Its time is the day's start.
+
+    Their shape is known, so they are parsed straight into columns.
+    """
+    days = documents.select(json_struct("document", _STATION_DAY).alias("parsed"))
+    return days.select("parsed.day", "parsed.stationName", F.inline("parsed.trips")).selectExpr(
+        "day AS start_time",
+        "stationName AS start_station",
+        "duration",
+        "endStation AS end_station",
+        "membershipType AS membership_type",
+        "userDetails.userType AS user_type",
+        "string(userDetails.userbirthYear) AS user_birth_year",
+    )
+
+
+def flatten_archive(documents: DataFrame) -> DataFrame:
+    """The same rows from variant documents of any origin, where a misfit gives a null value."""
     return flatten(
         documents,
         "trips",
@@ -116,9 +146,10 @@ def flattened_copies(trips: DataFrame) -> DataFrame:
         F.col("birth_year").cast("string").alias("user_birth_year"),
     )
     station_day = ["start_time", "start_station"]
-    documents = flat.groupBy(*station_day).agg(F.count("*").alias("documents"))
+    distinct = distinct_with_copies(flat)
+    documents = distinct.groupBy(*station_day).agg(F.sum("copies").alias("documents"))
     return (
-        join_matching_nulls(distinct_with_copies(flat), documents, station_day)
+        join_matching_nulls(distinct, documents, station_day)
         .withColumn("copies", F.col("copies") * F.col("documents"))
         .drop("documents")
     )

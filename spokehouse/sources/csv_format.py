@@ -1,6 +1,7 @@
 """A reusable description of delimited files: how to check their lines and how to parse them."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,16 +11,23 @@ from pyspark.sql import types as T
 from spokehouse.functions.casts import CLOCK_FORM, DATE_FORM, DECIMAL_FORM, INTEGER_FORM, spelled_as
 from spokehouse.schemas import STRING, struct
 
-# The spelling that a value of each column type must have. Text may be anything.
+_SAFE_DATE = (
+    r"[1-9]\d{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+_SAFE_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d++)?+"
+
+# For each column type: how a value must be spelled, and a narrower spelling that always converts.
+# Text may be anything. No spelling of a decimal is safe, as that depends on its precision.
 _FORMS = {
-    T.StringType: None,
-    T.IntegerType: INTEGER_FORM,
-    T.LongType: INTEGER_FORM,
-    T.DoubleType: DECIMAL_FORM,
-    T.DecimalType: DECIMAL_FORM,
-    T.BooleanType: "(?i:true|false)",
-    T.DateType: DATE_FORM,
-    T.TimestampNTZType: f"{DATE_FORM} {CLOCK_FORM}",
+    T.StringType: (None, None),
+    T.IntegerType: (INTEGER_FORM, r"-?+\d{1,9}+"),
+    T.LongType: (INTEGER_FORM, r"-?+\d{1,18}+"),
+    T.DoubleType: (DECIMAL_FORM, r"-?+\d++\.?+\d*+"),
+    T.DecimalType: (DECIMAL_FORM, "(?!)"),
+    T.BooleanType: ("(?i:true|false)", "true|false"),
+    T.DateType: (DATE_FORM, _SAFE_DATE),
+    T.TimestampNTZType: (f"{DATE_FORM} {CLOCK_FORM}", f"{_SAFE_DATE} {_SAFE_CLOCK}"),
 }
 
 
@@ -53,14 +61,14 @@ class CsvFormat:
     def is_valid(self, line: Column) -> Column:
         """True if the line has exactly the schema's fields and every value fits its type.
 
-        One pattern checks the quoting and the spelling of all fields. Spark's parser, which is
-        lenient about those, then finds what a pattern cannot: overflow and impossible dates.
+        One pattern over the whole line accepts nearly all good lines. For the rest, a wider one
+        checks quoting and spelling, and Spark's parser finds overflow and impossible dates.
         """
-        forms = [self._field_form(_FORMS[type(field.dataType)]) for field in self.schema]
+        forms, safe_forms = zip(*(_FORMS[type(field.dataType)] for field in self.schema))
         with_error = struct(self.schema, _unparsed=STRING)
         parsed = self._from_csv(line, with_error, columnNameOfCorruptRecord="_unparsed")
-        well_formed = spelled_as(line, re.escape(self.delimiter).join(forms))
-        return well_formed & parsed["_unparsed"].isNull()
+        converts = self._has_fields(line, forms) & parsed["_unparsed"].isNull()
+        return self._has_fields(line, safe_forms) | converts
 
     def parse(self, line: Column) -> Column:
         """A valid line as a struct of typed values."""
@@ -73,11 +81,9 @@ class CsvFormat:
         else BAD_VALUE. Only bad lines are taken apart field by field.
         """
         line = F.col("line_text")
-        any_field, delimiter = self._field_form(None), re.escape(self.delimiter)
-        splits = spelled_as(line, delimiter.join([any_field] * len(self.schema)))
-        fields = F.regexp_extract_all(
-            F.concat(line, F.lit(self.delimiter)), F.lit(rf"\G({any_field}){delimiter}")
-        )
+        splits = self._has_fields(line, [None] * len(self.schema))
+        next_field = rf"\G({self._field_form(None)}){re.escape(self.delimiter)}"
+        fields = F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), F.lit(next_field))
         return (
             lines.where(self.is_record(line) & ~self.is_valid(line))
             .withColumn("_fields", F.when(splits, fields))
@@ -89,7 +95,7 @@ class CsvFormat:
     def _first_misfit(self, fields: Column) -> Column:
         misfits = []
         for position, column in enumerate(self.schema):
-            if form := _FORMS[type(column.dataType)]:
+            if form := _FORMS[type(column.dataType)][0]:
                 field = fields[position]
                 value = F.replace(field, F.lit(self.quote))
                 converts = (value == "") | value.try_cast(column.dataType).isNotNull()
@@ -97,11 +103,14 @@ class CsvFormat:
                 misfits.append(F.when(~fits, column.name))
         return F.coalesce(*misfits, F.lit(None).cast("string"))
 
+    def _has_fields(self, line: Column, value_forms: Sequence[str | None]) -> Column:
+        return spelled_as(line, re.escape(self.delimiter).join(map(self._field_form, value_forms)))
+
     def _field_form(self, value_form: str | None) -> str:
         """The pattern of one field, quoted or not and possibly empty."""
         quote, delimiter = re.escape(self.quote), re.escape(self.delimiter)
         if value_form is not None:
-            return f"(?:{quote}(?:{value_form})?+{quote}|(?:{value_form})?+)"
+            return f"(?:{value_form}|{quote}(?:{value_form}|){quote}|)"
         enclosed = f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}"
         return f"(?:{enclosed}|(?!{quote})[^{delimiter}]*+)"
 

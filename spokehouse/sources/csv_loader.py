@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.rows import with_keys
 from spokehouse.schemas import BIGINT, STRING, struct
 from spokehouse.sources.batches import BatchTable
 from spokehouse.sources.csv_format import CsvFormat
@@ -14,8 +15,6 @@ REPORT = struct(
     file_name=STRING, status=STRING, rows_parsed=BIGINT, rows_loaded=BIGINT, errors_seen=BIGINT
 )
 
-MAX_NAMES_IN_FILTER = 20_000
-
 
 def check_files(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """The load report: for each file, its records, its bad lines and whether it may load.
@@ -38,18 +37,6 @@ def check_files(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     )
 
 
-def lines_of(lines: DataFrame, files: DataFrame, max_names: int = MAX_NAMES_IN_FILTER) -> DataFrame:
-    """The lines of the given files.
-
-    Up to ``max_names`` names become a filter, with which Spark never opens the other files.
-    More names are matched by a join.
-    """
-    names = [row.file_name for row in files.select("file_name").take(max_names + 1)]
-    if len(names) > max_names:
-        return lines.join(files, "file_name", "left_semi")
-    return lines.where(F.col("file_name").isin(names))
-
-
 class CsvLoader:
     """Loads one stage into one table, in numbered runs.
 
@@ -96,7 +83,7 @@ class CsvLoader:
         if not self.table.last():
             return check_files(lines, self.csv_format)
         staged, loaded = self.stage.list_files(), self._loaded_files()
-        waiting = lines_of(lines, staged.join(loaded, "file_name", "left_anti"))
+        waiting = with_keys(lines, staged.join(loaded, "file_name", "left_anti"), "file_name")
         skipped = staged.join(loaded, "file_name", "left_semi").select(
             "file_name", F.lit(ALREADY_LOADED).alias("status")
         )
@@ -105,7 +92,7 @@ class CsvLoader:
 
     def _load_reported(self, run_no: int, lines: DataFrame) -> None:
         report = self._reports.read_batches([run_no])
-        good_lines = lines_of(lines, report.where(F.col("status") == LOADED))
+        good_lines = with_keys(lines, report.where(F.col("status") == LOADED), "file_name")
         line = F.col("line_text")
         parsed = good_lines.where(self.csv_format.is_record(line)).select(
             self.csv_format.parse(line).alias("record"), "file_name"

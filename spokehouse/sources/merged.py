@@ -38,7 +38,8 @@ class MergedTable:
         slots = [s for s in self._state()["slots"] if partitions is None or s // 2 in partitions]
         if not slots:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self._data}/slot={s}" for s in slots])
+        folders = [f"{self._data}/slot={slot}" for slot in slots]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def merge(
         self, batch: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]

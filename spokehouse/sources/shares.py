@@ -6,7 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.access import readable_tables, share_privileges
+from spokehouse.operators.access import readable_tables, share_holdings
 from spokehouse.operators.rows import no_rows
 from spokehouse.schemas import BIGINT, STRING, struct
 from spokehouse.sources.work import materialize_measured
@@ -24,7 +24,7 @@ def publish(grants: DataFrame, tables: Mapping[str, DataFrame], path: str) -> Da
     ``object_name`` and the ``row_count`` read back from each copy.
     """
     spark = grants.sparkSession
-    granted = readable_tables(share_privileges(grants)).where(F.col("object_name").isin(*tables))
+    granted = readable_tables(share_holdings(grants)).where(F.col("object_name").isin(*tables))
     granted, found = materialize_measured(
         granted.select(F.col("grantee_name").alias("share_name"), "object_name"),
         "granted",
@@ -33,8 +33,8 @@ def publish(grants: DataFrame, tables: Mapping[str, DataFrame], path: str) -> Da
     _write_copies(no_rows(spark, struct(_COPY, row_count=BIGINT)), path, "overwrite")
     for name in found["tables"]:
         for shares in _share_groups(granted, name):
-            folders = F.explode(F.lit(shares)).alias("shared_with"), F.lit(name).alias("shared_table")
-            _write_copies(tables[name].select("*", *folders), path, "append")
+            copies = tables[name].withColumn("shared_with", F.explode(F.lit(shares)))
+            _write_copies(copies.withColumn("shared_table", F.lit(name)), path, "append")
     counts = (
         spark.read.schema(_COPY)
         .parquet(path)

@@ -5,12 +5,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.operators.rows import without_keys
 from spokehouse.sources.files import Files
 
-LINES_PER_SEGMENT = 1_000_000
+LINES_PER_SEGMENT = 250_000
 
-# What Spark calls the partition folder of an empty value.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# What precedes the name in the path of a put file. Spark writes a placeholder for an empty name.
+_PUT_FOLDER = r"delivery-\p{XDigit}{32}/file_name=(?:__HIVE_DEFAULT_PARTITION__(?=/))?+"
 
 
 class Stage:
@@ -33,7 +34,7 @@ class Stage:
         the writing. The new files appear together; names already staged are left as they are.
         """
         if self._files.names(self.path):
-            lines = lines.join(self.list_files(), "file_name", "left_anti")
+            lines = without_keys(lines, self.list_files(), "file_name")
         in_order = (
             lines.withColumn("segment", F.floor((F.col("line_no") - 1) / lines_per_segment))
             .repartition("file_name", "segment")
@@ -65,15 +66,14 @@ class Stage:
 
     def _file_name(self) -> Column:
         uri = F.col("_metadata.file_path")
-        folder = F.substring_index(F.substring_index(uri, "/file_name=", -1), "/", 1)
-        put_name = F.when(folder == _EMPTY_PARTITION, "").otherwise(_decoded(_decoded(folder)))
-        stage_prefix = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{self._files.depth(self.path)}}}/"
-        dropped_name = _decoded(F.regexp_replace(uri, stage_prefix, ""))
-        name = F.when(uri.contains("/file_name="), put_name).otherwise(dropped_name)
-        return name.alias("file_name")
+        stage = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{self._files.depth(self.path)}}}/"
+        name = F.regexp_extract(uri, rf"{stage}(?:{_PUT_FOLDER})?+((?<!/)[^/]*+|.*+)", 1)
+        # A put name is escaped twice: once as a partition value, and again as part of a URI.
+        once = _unescaped(name)
+        unescaped = F.when(uri.rlike(stage + _PUT_FOLDER), _unescaped(once)).otherwise(once)
+        return F.when(name.contains("%"), unescaped).otherwise(name).alias("file_name")
 
 
-def _decoded(text: Column) -> Column:
+def _unescaped(text: Column) -> Column:
     """Undo percent escapes. In a path, unlike in a web form, a plus sign is no blank."""
-    plus_kept = F.replace(text, F.lit("+"), F.lit("%2B"))
-    return F.when(text.contains("%"), F.url_decode(plus_kept)).otherwise(text)
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

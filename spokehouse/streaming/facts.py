@@ -20,6 +20,8 @@ class AppendedFacts(StreamJob):
     table holds totals that can be added up, and ``read`` joins the pieces of each commit.
     """
 
+    columns = ("commit_seq", "starttime", "tripduration")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         columns = struct(TOTALS, commit_seq=BIGINT)
@@ -35,6 +37,8 @@ class AppendedFacts(StreamJob):
 class MergedFacts(StreamJob):
     """Keeps one true row per month: an INSERT adds its ride and a DELETE takes it away."""
 
+    columns = ("metadata_action", "starttime", "tripduration")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         self._totals = MergedTable(spark, f"{folder}/fact_rides", TOTALS, month_number("month"))

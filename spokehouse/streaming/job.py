@@ -1,6 +1,7 @@
 """The common frame of the Structured Streaming jobs."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ class StreamJob(ABC):
     in those tables: there is no watermark, and a row counts however late it comes.
     """
 
+    # The columns that the job reads. Inside a batch it is too late for Spark to prune the scan.
+    columns: Sequence[str] = ("*",)
+
     def __init__(self, folder: str):
         self.folder = folder
 
@@ -36,5 +40,8 @@ class StreamJob(ABC):
         return self._writer(stream).trigger(processingTime=every).start()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.foreachBatch(lambda rows, batch_id: self.process(rows, batch_id + 1))
+        return (
+            stream.select(*self.columns)
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(lambda rows, batch_id: self.process(rows, batch_id + 1))
+        )

@@ -24,10 +24,14 @@ class QuotaAlerts(StreamJob):
     So a late charge can move an alert earlier, and a refund can move or withdraw it.
     """
 
+    columns = _CHARGES.names
+
     def __init__(self, spark: SparkSession, folder: str, quotas: Sequence[int]):
         super().__init__(folder)
         self._quotas = quotas
-        self._charges = MergedTable(spark, f"{folder}/charges", _CHARGES, month_number("start_time"))
+        self._charges = MergedTable(
+            spark, f"{folder}/charges", _CHARGES, month_number("start_time")
+        )
         self._alerts = MergedTable(spark, f"{folder}/alerts", _ALERTS, month_number("month"))
 
     def process(self, rows: DataFrame, batch: int) -> None:

@@ -16,6 +16,8 @@ _FLOW = struct(_KEY, departures=BIGINT, arrivals=BIGINT, net_flow=BIGINT)
 class StationFlow(StreamJob):
     """Adds each batch's counts to the stored ones, rewriting only the months that it touches."""
 
+    columns = ("start_station_id", "starttime", "end_station_id", "stoptime")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         self._flow = MergedTable(spark, f"{folder}/hourly_flow", _FLOW, month_number("hour_start"))

@@ -8,6 +8,7 @@ import json
 import random
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import pairwise
 
 from spokehouse.schemas import TRIPS
 from tests.support import at
@@ -42,7 +43,8 @@ _POSITIONS = [
 ]
 
 GOOD_LINE = (
-    "60,2018-03-11 02:30:00,2018-03-11 02:31:00.5,1,A,40.5,-73.5,2,B,40.6,-73.6,9,Day,Customer,1990,1"
+    "60,2018-03-11 02:30:00,2018-03-11 02:31:00.5,"
+    "1,A,40.5,-73.5,2,B,40.6,-73.6,9,Day,Customer,1990,1"
 )
 
 
@@ -177,14 +179,15 @@ def _file_lines(draw: random.Random) -> list[tuple]:
 
 
 def _archive(draw: random.Random) -> list[tuple]:
-    days = [None, 20170301, "2017-03-01", "2017-02-30", "2017-03-12 02:30:00.25", "2017-03-01T00:00"]
+    days = ["2017-03-01", "2017-03-12 02:30:00.25"]
+    days += [None, 20170301, "2017-02-30", "2017-03-01T00:00"]
     elements = [
         None,
         5,
         [],
         {},
-        {"duration": 2.5, "endStation": "É", "userDetails": {"userType": "", "userbirthYear": 1990}},
-        {"duration": "-2.5", "membershipType": 3, "userDetails": None},
+        {"duration": 2.5, "userDetails": {"userType": "", "userbirthYear": 1990}},
+        {"duration": "-2.5", "endStation": "É", "membershipType": 3, "userDetails": None},
         {"duration": "ten", "EndStation": "x", "userDetails": {"usertype": "Customer"}},
         {"duration": 10**19, "userDetails": {"userType": "Customer", "userbirthYear": "19x"}},
     ]
@@ -199,10 +202,11 @@ def _archive(draw: random.Random) -> list[tuple]:
 
 def _statements(draw: random.Random) -> list[dict]:
     moments = [at("2018-03-11T01:59"), at("2018-05-31T23:58"), at("2018-06-30T23:58")]
+    texts = [None, "", "select 1", "SELECT 1", "select 1 "]
     return [
         {
             "query_id": f"{draw.choice('aZé')}{number}",
-            "query_text": draw.choice([None, "", "select 1", "SELECT 1", "select 1 ", f"x{number}"]),
+            "query_text": draw.choice([*texts, f"x{number}"]),
             "query_type": draw.choice([None, "SELECT", "select", "COPY"]),
             "warehouse_name": draw.choice([None, "MAIN", "MAIN", "main", "W1", "W2", "UNMETERED"]),
             "warehouse_size": draw.choice([None, "SMALL"]),
@@ -250,9 +254,11 @@ def _grants(draw: random.Random) -> list[tuple]:
     ]
     privileges = ["USAGE", "SELECT", "ALL", "CREATE TABLE"]
     chain = [f"C{n}" for n in range(9)] + ["C0"]
-    rows = [(*draw.choice(grantees), draw.choice(privileges), *draw.choice(objects)) for _ in range(130)]
+    rows = [
+        (*draw.choice(grantees), draw.choice(privileges), *draw.choice(objects)) for _ in range(130)
+    ]
     rows += [(*draw.choice(grantees), "USAGE", "ROLE", draw.choice(roles)) for _ in range(16)]
-    rows += [(role, "ROLE", "USAGE", "ROLE", inherited) for role, inherited in zip(chain, chain[1:])]
+    rows += [(role, "ROLE", "USAGE", "ROLE", inherited) for role, inherited in pairwise(chain)]
     rows += [("C8", "ROLE", "ALL", *granted) for granted in objects]
     rows += [(share, "SHARE", "USAGE", "ROLE", "C6") for share in ("../x y", "007")]
     return rows + rows[:10]

@@ -1,20 +1,26 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spokehouse.schemas import TABLES
+from spokehouse.schemas import TABLES, TRIPS
+from spokehouse.sources.files import Files
 
 _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"}
 
@@ -33,6 +39,12 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | t
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def rides(spark: SparkSession, *starts_and_durations: tuple[str, int | None]) -> DataFrame:
+    """Trips that have only a start time and a duration."""
+    rows = [{"starttime": at(start), "tripduration": time} for start, time in starts_and_durations]
+    return frame(spark, TRIPS, rows)
+
+
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     """Write all input tables to a folder; those not given are empty."""
     for name, schema in TABLES.items():
@@ -61,6 +73,13 @@ def records(data_dir: str, table: str) -> list[dict[str, Any]]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def rides_per_route(data_dir: str) -> Counter:
+    """How many trips there are for each pair of known start and end station."""
+    trips = records(data_dir, "trips")
+    routes = ((trip["start_station_id"], trip["end_station_id"]) for trip in trips)
+    return Counter(route for route in routes if None not in route)
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value is None for value in row], [v for v in row if isinstance(v, float)]
@@ -86,3 +105,39 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result.collect(), expected.fetchall())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan in full."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def file_versions(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with its modification time, to tell whether any was touched."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+class Killed(BaseException):
+    """Stands in for a killed process: no ``except Exception`` gets to react to it."""
+
+
+def interrupted(job: Callable[[], Any], at_write: int, error: type[BaseException] = Killed) -> bool:
+    """Run a job and stop it just before its n-th write would appear. False if it ended earlier."""
+    writes, appearing_at = count(1), Files.appearing_at
+
+    @contextmanager
+    def failing(files: Files, target: str) -> Iterator[str]:
+        with appearing_at(files, target) as draft:
+            yield draft
+            if next(writes) == at_write:
+                raise error
+
+    with patch.object(Files, "appearing_at", failing):
+        try:
+            job()
+        except (error, StreamingQueryException):
+            assert next(writes) > at_write, "the job failed by itself"
+            return True
+    return False

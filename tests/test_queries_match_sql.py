@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the same rows as DuckDB, on ordinary, awkward and no data."""
+"""Every query that SQL can state agrees with DuckDB, on ordinary, awkward and no data."""
 
 import importlib
 import importlib.util
