@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spokehouse.plans.directory import all_queries
+from spokehouse.plans.views import open_tables
 from spokehouse.schemas import TABLES
 from spokehouse.session import build_session
 from spokehouse.sources.work import work_scope
@@ -25,11 +26,21 @@ def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them as Parquet."""
     spark = build_session()
     with work_scope(spark):
-        result = all_queries()[arguments.name](spark, arguments.data)
-        if arguments.output:
-            result.write.parquet(arguments.output)
-        else:
-            result.show()
+        _deliver(all_queries()[arguments.name](spark, arguments.data), arguments.output)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    """Run a Spark SQL query of your own over the tables."""
+    spark = build_session()
+    open_tables(spark, arguments.data, arguments.role)
+    _deliver(spark.sql(arguments.text), arguments.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output is None:
+        result.show()
+    else:
+        result.write.parquet(output)
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
@@ -76,6 +87,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--data", required=True, help="folder with the input tables")
+    tables.add_argument("--output", help="new folder for the result")
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("--stage", required=True, help="folder in which the CSV files land")
     folders.add_argument("--warehouse", required=True, help="folder for the tables")
@@ -83,10 +97,10 @@ def _parser() -> argparse.ArgumentParser:
     timing.add_argument("--every", help="keep running, e.g. '1 minute'; default: until caught up")
 
     command("list", _list)
-    query = command("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder with the input tables")
-    query.add_argument("--output", help="new folder for the result")
+    command("query", _query, tables).add_argument("name", choices=all_queries(), metavar="NAME")
+    sql = command("sql", _sql, tables)
+    sql.add_argument("text", metavar="QUERY")
+    sql.add_argument("--role", required=True, help="tagged columns are masked for this role")
     command("refresh", _refresh, folders)
     command("runs", _runs, folders).add_argument("--task", help="only this task's runs")
     command("autoload", _autoload, folders, timing)

@@ -36,6 +36,23 @@ def inherited_roles(grants: DataFrame) -> DataFrame:
     return shortest_paths(_role_edges(grants)).toDF("role_name", "inherited_role", "depth")
 
 
+def role_loops(grants: DataFrame) -> DataFrame:
+    """The roles that inherit each other, and so hold the same privileges.
+
+    A loop goes by the first name in it.
+    """
+    inherited = inherited_roles(grants).drop("depth")
+    turned = inherited.toDF("inherited_role", "role_name")
+    return (
+        inherited.join(turned, inherited.columns, "left_semi")
+        .groupBy("role_name")
+        .agg(
+            F.least("role_name", F.min("inherited_role")).alias("loop_name"),
+            (F.count("*") + 1).alias("loop_roles"),
+        )
+    )
+
+
 def _holdings(grants: DataFrame, own: DataFrame, memberships: DataFrame) -> DataFrame:
     """The grantees' ``own`` grants, and those of each ``role`` that they are a member of."""
     of_roles = grants.where(_granted_to("ROLE")).select(
@@ -96,6 +113,13 @@ def readable_tables(holdings: DataFrame, among: DataFrame | None = None) -> Data
     return readable.drop("container")
 
 
+def unusable_table_grants(grants: DataFrame) -> DataFrame:
+    """Direct grants to read a table that their grantee cannot use, for lack of the USAGE."""
+    holdings = all_holdings(grants).where(F.col("is_direct") | ~_on("TABLE"))
+    granted = grants.where(_on("TABLE") & _allows("SELECT")).select(*GRANTEE, "object_name")
+    return granted.subtract(readable_tables(holdings))
+
+
 def schema_rights(holdings: DataFrame) -> DataFrame:
     """For each role and schema on which it holds anything: ``can_use`` and ``can_create``."""
     of_roles = holdings.where(_granted_to("ROLE")).withColumnRenamed("grantee_name", "role_name")

@@ -181,6 +181,27 @@ def compact(log: DataFrame, oldest_commit: int) -> DataFrame:
     return base.unionByName(changes_after(log, oldest_commit))
 
 
+def undo_updates(log: DataFrame, commit: int) -> DataFrame:
+    """The current table with the updates of one commit taken back, value by value.
+
+    A value returns to what it was before that commit, unless a later commit has left a different
+    one there. Each row gets its own old value, so this also works where a repair is ambiguous.
+    """
+    columns = data_columns(log)
+    values = F.struct(*columns)
+    undone = (F.col("commit_seq") == commit) & F.col("metadata_isupdate")
+    versions = log.groupBy("row_id").agg(
+        F.max_by(F.when(is_insert(), values), F.struct("commit_seq", is_insert())).alias("now"),
+        F.first(F.when(undone & ~is_insert(), values), ignorenulls=True).alias("old"),
+        F.first(F.when(undone & is_insert(), values), ignorenulls=True).alias("new"),
+    )
+    restored = [
+        f"if(old IS NOT NULL AND now.{name} <=> new.{name}, old.{name}, now.{name}) AS {name}"
+        for name in map(quoted, columns)
+    ]
+    return versions.where(F.isnotnull("now")).selectExpr("row_id", *restored)
+
+
 def only_value(rows: DataFrame, column: str) -> Column:
     """The one distinct value of a column, as a literal; null if there are no rows.
 

@@ -66,6 +66,25 @@ def distinct_with_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
 
 
+def sent_again(rows: DataFrame, delivery: str, sent_at: str) -> DataFrame:
+    """For each delivery, its ``rows_repeated`` that were ``first_sent_in`` another one.
+
+    All other columns are a row's content. Each row is compared only with the first delivery of
+    its content, and copies are counted beforehand, so a very common row costs no more than any.
+    """
+    content = F.struct(*[quoted(name) for name in rows.columns if name not in (delivery, sent_at)])
+    held = rows.groupBy(content.alias("_content"), delivery).agg(
+        F.min(sent_at).alias("_sent_at"), F.count("*").alias("_copies")
+    )
+    first = F.min(F.struct("_sent_at", delivery)).over(Window.partitionBy("_content"))
+    return (
+        held.withColumn("first_sent_in", first[delivery])
+        .where(F.col("first_sent_in") != F.col(delivery))
+        .groupBy(delivery, "first_sent_in")
+        .agg(F.sum("_copies").alias("rows_repeated"))
+    )
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, position: str
 ) -> DataFrame:

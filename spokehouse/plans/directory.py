@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from spokehouse.plans import (
     rides,
     stations,
     streams,
+    tables,
     usage,
 )
 
@@ -25,6 +27,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _MODULES = (
     loading,
     exchange,
+    tables,
     history,
     changes,
     streams,
@@ -38,13 +41,18 @@ _MODULES = (
 )
 
 
-def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules, by its name."""
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query, by name."""
+    return queries_in(*_MODULES)

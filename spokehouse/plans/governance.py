@@ -54,6 +54,16 @@ def role_inheritance(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.inherited_roles(read_table(spark, data_dir, "access_grants"))
 
 
+def role_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roles that inherit each other, which is usually a grant made in the wrong direction."""
+    return access.role_loops(read_table(spark, data_dir, "access_grants"))
+
+
+def unusable_table_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table grants that do their grantee no good, as it may not use the schema or the database."""
+    return access.unusable_table_grants(read_table(spark, data_dir, "access_grants"))
+
+
 def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every privilege that each role or share holds, directly or by inheritance."""
     return access.effective_privileges(_holdings(spark, data_dir))

@@ -41,6 +41,15 @@ WITH RECURSIVE edges AS (
 SELECT * FROM chains WHERE role_name <> inherited_role
 """
 
+ROLE_LOOPS = f"""
+WITH inherited AS ({ROLE_INHERITANCE})
+SELECT there.role_name, least(there.role_name, min(back.role_name)) AS loop_name,
+       count(*) + 1 AS loop_roles
+FROM inherited AS there JOIN inherited AS back
+  ON back.role_name = there.inherited_role AND back.inherited_role = there.role_name
+GROUP BY 1
+"""
+
 _HELD = """
 WITH RECURSIVE reached AS (
     SELECT grantee_type, grantee_name, privilege_name, object_type, object_name, true AS is_direct
@@ -78,6 +87,12 @@ _READABLE = f"""{_HELD}, readable AS (
 
 EFFECTIVE_PRIVILEGES = f"{_HELD} SELECT * FROM held"
 
+UNUSABLE_TABLE_GRANTS = f"""{_READABLE}
+SELECT grantee_type, grantee_name, object_name FROM access_grants
+WHERE object_type = 'TABLE' AND privilege_name IN ('SELECT', 'ALL')
+EXCEPT SELECT * FROM readable
+"""
+
 SCHEMA_CREATE_RIGHTS = f"""{_HELD}, rights AS (
     SELECT DISTINCT grantee_name AS role_name, object_name AS schema_name,
            {_holds("USAGE", "SCHEMA", "own.object_name")}

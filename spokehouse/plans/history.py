@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators import history
+from spokehouse.operators.rows import sent_again
 from spokehouse.plans.parameters import NOW, RENAMED_STATION, TEN_MINUTES_AGO
+from spokehouse.schemas import TRIPS
 from spokehouse.sources.catalog import Database
 from spokehouse.sources.inputs import read_table
 from spokehouse.sources.tables import save_table
@@ -16,6 +18,7 @@ from spokehouse.sources.work import new_folder
 LOOKUP_TIME = datetime(2018, 6, 20, 14, 30)
 LAST_SYNC = datetime(2018, 6, 1)
 OLDEST_RETAINED_COMMIT = 23
+MISTAKEN_COMMIT = 30
 
 _logger = logging.getLogger(__name__)
 
@@ -58,6 +61,19 @@ def restore_by_clone_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read("trips")
 
 
+def undo_mistaken_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the current table without the effect of one bad update, keeping all later writes."""
+    log = read_table(spark, data_dir, "trip_changes")
+    return save_table(history.undo_updates(log, MISTAKEN_COMMIT), new_folder(spark, "trips"))
+
+
+def reloaded_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads that inserted rides which an earlier load had already brought."""
+    log = read_table(spark, data_dir, "trip_changes")
+    loaded = log.where(history.is_insert() & ~F.col("metadata_isupdate"))
+    return sent_again(loaded.select("commit_seq", *TRIPS.names), "commit_seq", "commit_seq")
+
+
 def net_changes_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a copy made on June 1 must insert, update and delete to be current."""
     return history.net_changes(read_table(spark, data_dir, "trip_changes"), LAST_SYNC, NOW)

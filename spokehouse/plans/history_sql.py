@@ -30,6 +30,26 @@ SELECT row_id, {TRIP_COLUMNS} FROM repaired
 
 RESTORE_BY_CLONE_SWAP = f"SELECT row_id, {TRIP_COLUMNS} FROM {_TEN_MINUTES_AGO}"
 
+_RESTORED = ", ".join(
+    f"if(d.{name} IS DISTINCT FROM i.{name} AND kept.{name} IS NOT DISTINCT FROM i.{name},"
+    f" d.{name}, kept.{name}) AS {name}"
+    for name in TRIPS.names
+)
+
+UNDO_MISTAKEN_COMMIT = f"""
+WITH mistake AS (SELECT * FROM trip_changes WHERE commit_seq = 30 AND metadata_isupdate)
+SELECT kept.row_id, {_RESTORED} FROM {table_at("infinity")} AS kept
+LEFT JOIN mistake AS d ON d.row_id = kept.row_id AND d.metadata_action = 'DELETE'
+LEFT JOIN mistake AS i ON i.row_id = kept.row_id AND i.metadata_action = 'INSERT'
+"""
+
+RELOADED_COMMITS = f"""
+SELECT commit_seq, first_sent_in, count(*) AS rows_repeated
+FROM (SELECT commit_seq, min(commit_seq) OVER (PARTITION BY {TRIP_COLUMNS}) AS first_sent_in
+      FROM trip_changes WHERE metadata_action = 'INSERT' AND NOT metadata_isupdate)
+WHERE commit_seq <> first_sent_in GROUP BY 1, 2
+"""
+
 NET_CHANGES_SINCE = f"""
 WITH old_state AS (SELECT row_id, {TRIP_COLUMNS} FROM {table_at("2018-06-01")}),
      new_state AS (SELECT row_id, {TRIP_COLUMNS} FROM {_NOW})

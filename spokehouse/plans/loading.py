@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import instant
-from spokehouse.operators.rows import with_keys
+from spokehouse.operators.rows import sent_again, with_keys
 from spokehouse.schemas import TRIPS
 from spokehouse.sources.csv_loader import CsvLoader, check_files
 from spokehouse.sources.inputs import read_table
@@ -46,6 +46,13 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(TRIP_FILES.rejected_lines(lines), new_folder(spark, "quarantine"))
 
 
+def resent_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat an earlier file's lines, which a load history by name cannot notice."""
+    lines = read_table(spark, data_dir, "trip_file_lines").drop("line_no")
+    records = lines.where(TRIP_FILES.is_record(F.col("line_text")))
+    return sent_again(records, "file_name", "arrived_at")
+
+
 def load_trips_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged files into a typed table, leaving out whole every file with a bad line."""
     loader = _loader(read_table(spark, data_dir, "trip_file_lines"))

@@ -60,6 +60,14 @@ SELECT file_name, line_no, line_text, if(splits, 'BAD_VALUE', 'FIELD_COUNT') AS
 FROM checked WHERE is_bad
 """
 
+RESENT_FILE_LINES = """
+SELECT file_name, first_sent_in, count(*) AS rows_repeated
+FROM (SELECT file_name, first(file_name) OVER (PARTITION BY line_text
+                                               ORDER BY arrived_at, file_name) AS first_sent_in
+      FROM trip_file_lines WHERE line_text <> '')
+WHERE file_name <> first_sent_in GROUP BY 1, 2
+"""
+
 LOAD_TRIPS_FROM_CSV = f"{_CHECKED} SELECT {TRIP_COLUMNS} FROM loaded"
 
 LOAD_RESUME_NEW_FILES = f"""{_CHECKED},

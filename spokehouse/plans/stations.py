@@ -27,6 +27,11 @@ def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(directory, new_folder(spark, "stations"))
 
 
+def station_stock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes and free docks each station needed at midnight to get through each day."""
+    return stations.daily_stock_needs(stations.hourly_flow(read_table(spark, data_dir, "trips")))
+
+
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often bikes were moved from one station to another without a ride."""
     return stations.bike_relocations(read_table(spark, data_dir, "trips"))

@@ -1,5 +1,7 @@
 """DuckDB SQL for the results of the queries in ``stations``."""
 
+from spokehouse.plans.streams_sql import STREAM_STATION_HOURLY_FLOW
+
 STATION_TOP_DESTINATIONS = """
 SELECT end_station_id, end_station_name, count(*) AS rides
 FROM trips WHERE start_station_id = 3171 GROUP BY ALL ORDER BY rides DESC
@@ -29,6 +31,15 @@ SELECT station_id,
 FROM sightings WHERE station_id IS NOT NULL GROUP BY 1
 """
 
+STATION_STOCK_NEEDS = f"""
+SELECT station_id, flow_date, greatest(0, max(-level))::BIGINT AS bikes_needed,
+       greatest(0, max(level))::BIGINT AS docks_needed, sum(net_flow)::BIGINT AS net_flow
+FROM (SELECT *, hour_start::DATE AS flow_date,
+             sum(net_flow) OVER (PARTITION BY station_id, flow_date ORDER BY hour_start) AS level
+      FROM ({STREAM_STATION_HOURLY_FLOW}))
+GROUP BY 1, 2
+"""
+
 BIKE_RELOCATIONS = """
 WITH rides AS (
     SELECT DISTINCT bikeid, starttime, start_station_id, end_station_id

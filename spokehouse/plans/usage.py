@@ -77,6 +77,11 @@ def warehouse_running_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.running_periods(read_table(spark, data_dir, "query_history"), AUTO_SUSPEND)
 
 
+def auto_suspend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warehouse's resumes and time awake if it suspends after one, three or six minutes."""
+    return statements.awake_time(read_table(spark, data_dir, "query_history"), (60, 180, 360))
+
+
 def warehouse_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most statements that ran at once, per warehouse and day."""
     return statements.peak_concurrency(read_table(spark, data_dir, "query_history"))

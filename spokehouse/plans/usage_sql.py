@@ -66,20 +66,35 @@ FROM query_history WHERE execution_status = 'SUCCESS' AND query_text IS NOT NULL
 GROUP BY 1 HAVING runs >= 2
 """
 
-WAREHOUSE_RUNNING_PERIODS = f"""
-WITH {_RAN}, marked AS (
-    SELECT *, start_time - INTERVAL 60 SECOND > max(end_time) OVER (
-                  PARTITION BY warehouse_name ORDER BY start_time
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS opens
-    FROM ran
-), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY warehouse_name ORDER BY start_time) AS nth
-    FROM marked
+
+def _periods(idle_seconds: int) -> str:
+    return f"""
+    WITH {_RAN}, marked AS (
+        SELECT *, start_time - INTERVAL {idle_seconds} SECOND > max(end_time) OVER (
+                      PARTITION BY warehouse_name ORDER BY start_time
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS opens
+        FROM ran
+    ), numbered AS (
+        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY warehouse_name ORDER BY start_time) nth
+        FROM marked
+    )
+    SELECT warehouse_name, min(start_time) AS period_start, max(end_time) AS period_end,
+           count(*) AS statements, sum(execution_time)::BIGINT AS execution_ms
+    FROM numbered GROUP BY warehouse_name, nth
+    """
+
+
+WAREHOUSE_RUNNING_PERIODS = _periods(60)
+
+AUTO_SUSPEND_COMPARISON = " UNION ALL ".join(
+    f"""
+    SELECT warehouse_name, {seconds} AS auto_suspend_s, count(*) AS resumes,
+           sum(epoch_us(period_end) - epoch_us(period_start)) / 1e6 + count(*) * {seconds}
+               AS awake_seconds
+    FROM ({_periods(seconds)}) GROUP BY 1
+    """
+    for seconds in (60, 180, 360)
 )
-SELECT warehouse_name, min(start_time) AS period_start, max(end_time) AS period_end,
-       count(*) AS statements, sum(execution_time)::BIGINT AS execution_ms
-FROM numbered GROUP BY warehouse_name, nth
-"""
 
 WAREHOUSE_PEAK_CONCURRENCY = f"""
 WITH {_RAN}, counted AS (

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import riders
@@ -49,16 +49,21 @@ def riders_born_before(trips: DataFrame, year: int, *keys: str) -> DataFrame:
     )
 
 
+def implausible_birth_year(today: date) -> Column:
+    """True for a birth year that lies in the future or too far back; false if there is none."""
+    plausible = F.col("birth_year").between(today.year - OLDEST_PLAUSIBLE_AGE, today.year)
+    return present("birth_year") & ~plausible
+
+
 def quality_by_month(trips: DataFrame, today: date) -> DataFrame:
     """Per month, the rides and how many of them have each defect. A ride can have several."""
-    plausible_year = F.col("birth_year").between(today.year - OLDEST_PLAUSIBLE_AGE, today.year)
     defects = {
         "bad_duration": ~present("tripduration") | (F.col("tripduration") <= 0),
         "bad_times": ~present("starttime", "stoptime") | (F.col("stoptime") < F.col("starttime")),
         "missing_station": ~present("start_station_id", "end_station_id"),
         "bad_position": ~has_position("start_station_latitude", "start_station_longitude")
         | ~has_position("end_station_latitude", "end_station_longitude"),
-        "bad_birth_year": present("birth_year") & ~plausible_year,
+        "bad_birth_year": implausible_birth_year(today),
     }
     return trips.groupBy(month_of("starttime").alias("month")).agg(
         F.count("*").alias("rides"),

@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import present
-from spokehouse.functions.dates import Moment, date_of, day_of, in_period
+from spokehouse.functions.dates import Moment, date_of, day_of, in_period, micros_between
 from spokehouse.functions.sql_text import statement_shape
 from spokehouse.operators.intervals import busy_periods, running_at_starts
 
-MS_PER_SECOND = 1_000
-MS_PER_MINUTE = 60_000
+_MS_PER_SECOND = 1_000
+_MS_PER_MINUTE = 60_000
+_MICROS_PER_SECOND = 1_000_000
 
 # A reported percentile is at most one part in this many away from its true rank.
 _PERCENTILE_ACCURACY = 5_000
@@ -27,7 +28,7 @@ def mean_time_by_type(statements: DataFrame, start: Moment, end: Moment) -> Data
     return (
         statements.where(in_period("start_time", start, end))
         .groupBy("query_type", "warehouse_size")
-        .agg((F.avg("execution_time") / MS_PER_SECOND).alias("average_execution_time"))
+        .agg((F.avg("execution_time") / _MS_PER_SECOND).alias("average_execution_time"))
         .orderBy(F.desc_nulls_last("average_execution_time"))
     )
 
@@ -48,7 +49,7 @@ def time_percentiles(statements: DataFrame, percents: Sequence[int]) -> DataFram
 
 def slowest(statements: DataFrame, count: int) -> DataFrame:
     """The slowest successful statements, with their time in minutes."""
-    minutes = F.col("execution_time") / MS_PER_MINUTE
+    minutes = F.col("execution_time") / _MS_PER_MINUTE
     return (
         statements.where(_succeeded())
         .orderBy(F.desc_nulls_last("execution_time"), "query_id")
@@ -73,7 +74,7 @@ def sent_by_tasks(statements: DataFrame, task_names: Sequence[str]) -> DataFrame
 def _run_totals() -> list[Column]:
     return [
         F.count("*").alias("runs"),
-        (F.sum("execution_time") / MS_PER_MINUTE).alias("total_minutes"),
+        (F.sum("execution_time") / _MS_PER_MINUTE).alias("total_minutes"),
         F.min("start_time").alias("first_run"),
         F.max("start_time").alias("last_run"),
     ]
@@ -116,6 +117,29 @@ def running_periods(statements: DataFrame, auto_suspend: timedelta) -> DataFrame
     return periods.withColumnsRenamed({"start": "period_start", "end": "period_end"})
 
 
+def awake_time(statements: DataFrame, auto_suspend_seconds: Sequence[int]) -> DataFrame:
+    """For each warehouse and auto-suspend setting: how often it resumes, how long it is awake.
+
+    The periods are found once, for the shortest setting. A longer one only bridges more of the
+    pauses between them.
+    """
+    periods = running_periods(statements, timedelta(seconds=min(auto_suspend_seconds)))
+    next_start = F.lead("period_start").over(
+        Window.partitionBy("warehouse_name").orderBy("period_start")
+    )
+    pause, patience = F.col("pause"), F.col("auto_suspend_s").cast("bigint") * _MICROS_PER_SECOND
+    awake = micros_between("period_start", "period_end") + F.least(pause, patience)
+    return (
+        periods.withColumn("pause", micros_between("period_end", next_start))
+        .withColumn("auto_suspend_s", F.explode(F.lit(list(auto_suspend_seconds))))
+        .groupBy("warehouse_name", "auto_suspend_s")
+        .agg(
+            F.count_if(pause.isNull() | (pause > patience)).alias("resumes"),
+            (F.sum(awake) / _MICROS_PER_SECOND).alias("awake_seconds"),
+        )
+    )
+
+
 def peak_concurrency(statements: DataFrame) -> DataFrame:
     """Per warehouse and day, the most statements that ran at once, and when that first happened."""
     highest_then_earliest = F.struct("running", day_of("start") - F.col("start"))

@@ -2,11 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import present
-from spokehouse.functions.dates import hour_of, instant, month_of
+from spokehouse.functions.dates import date_of, hour_of, instant, month_of
 from spokehouse.functions.geo import has_position
 from spokehouse.operators.sequences import with_previous
 from spokehouse.sources.work import materialize
@@ -105,6 +105,24 @@ def hourly_flow(trips: DataFrame) -> DataFrame:
     )
 
 
+def daily_stock_needs(flow: DataFrame) -> DataFrame:
+    """From the hourly flow: the bikes and free docks that each station must start each day with.
+
+    They are the deepest dip and the highest rise of the day's running net flow.
+    """
+    dated = flow.withColumn("flow_date", date_of("hour_start"))
+    so_far = Window.partitionBy("station_id", "flow_date").orderBy("hour_start")
+    return (
+        dated.withColumn("level", F.sum("net_flow").over(so_far))
+        .groupBy("station_id", "flow_date")
+        .agg(
+            F.greatest(-F.min("level"), F.lit(0)).alias("bikes_needed"),
+            F.greatest(F.max("level"), F.lit(0)).alias("docks_needed"),
+            F.sum("net_flow").alias("net_flow"),
+        )
+    )
+
+
 def bike_relocations(trips: DataFrame) -> DataFrame:
     """Per pair of stations: how often a bike that ended at one next started from the other."""
     rides = trips.where(present("bikeid", "starttime")).select(

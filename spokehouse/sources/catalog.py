@@ -37,12 +37,13 @@ class Database:
         return self.spark.table(self.full_name(table))
 
     def create(self, table: str, schema: StructType) -> None:
-        """Create an empty table."""
-        self.spark.catalog.createTable(self.full_name(table), source="parquet", schema=schema)
+        """Create an empty table, unless it exists."""
+        if not self.spark.catalog.tableExists(self.full_name(table)):
+            self.spark.catalog.createTable(self.full_name(table), source="parquet", schema=schema)
 
     def create_like(self, table: str, model: str) -> None:
-        """Create an empty table with the columns of another."""
-        self.spark.sql(f"CREATE TABLE {self.full_name(table)} LIKE {self.full_name(model)}")
+        """Create an empty table with the columns of another, unless it exists."""
+        self.create(table, self.read(model).schema)
 
     def create_as(self, table: str, rows: DataFrame) -> None:
         """Create or replace a table from a query, which may read the table it replaces.

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.reports.ride_facts import FACTS, monthly_totals, with_mean
 from spokehouse.schemas import TRIPS
+from spokehouse.sources.catalog import Database
 from spokehouse.sources.csv_format import CsvFormat
 from spokehouse.sources.csv_loader import CsvLoader
 from spokehouse.sources.stage import Stage
@@ -41,3 +43,23 @@ class Warehouse:
         log = self.tasks.load_log
         latest_month = log.read(after=log.last() - 1).select("max_loaded_month").scalar()
         return self.tasks.facts.read().drop("run_no").withColumn("max_loaded_month", latest_month)
+
+
+def rebuild_facts(database: Database, trips: DataFrame) -> None:
+    """Recompute the named table ``fact_rides`` from all trips, with the view ``yearly_rides``.
+
+    The old facts stay readable until the new ones are complete.
+    """
+    database.create("fact_rides", FACTS)
+    database.create_like("fact_rides_next", "fact_rides")
+    database.truncate("fact_rides_next")
+    database.insert("fact_rides_next", with_mean(monthly_totals(trips)))
+    database.swap_in("fact_rides_next", "fact_rides")
+    database.create_view(
+        "yearly_rides",
+        f"""
+        SELECT year(month) AS year, sum(number_of_rides) AS number_of_rides,
+               sum(total_duration) AS total_duration, max(avg_duration) AS highest_monthly_mean
+        FROM {database.full_name("fact_rides")} GROUP BY 1
+        """,
+    )

@@ -42,3 +42,8 @@ def test_the_rollup_follows_a_change_log(spark, run, tmp_path):
     TrackedTable(spark, str(tmp_path / "trips"), TRIPS).insert(rides(spark, ("2018-04-01", 5)))
     run("rollup", "--changes", tmp_path / "trips", "--output", tmp_path / "facts")
     assert AppendedFacts(spark, str(tmp_path / "facts")).read().first().total_duration == 5
+
+
+def test_ad_hoc_sql(run, small_dir):
+    shown = run("sql", "SELECT count(*) FROM trips", "--data", small_dir, "--role", "ANALYST")
+    assert f"{len(records(small_dir, 'trips'))}|" in shown
