@@ -9,7 +9,7 @@ from spokehouse.functions.columns import ColumnOrName, as_column
 # How values must be spelled in text. Spark's casts also take blanks around a value, words
 # such as NaN, and partial dates, which would let damaged input through.
 INTEGER_FORM = r"[+-]?+\d++"
-DECIMAL_FORM = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d{1,2}+)?+"
+DECIMAL_FORM = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+[0-2]?\d{1,2})?+"
 DATE_FORM = r"(?!0000)\d{4}-\d\d-\d\d"
 CLOCK_FORM = r"\d\d:\d\d:\d\d(?:\.\d++)?+"
 

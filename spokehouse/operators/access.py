@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.masking import MaskingPolicy
 from spokehouse.operators.reachability import reachable_from, shortest_paths
+from spokehouse.operators.rows import join_groups
 
 GRANTEE = ["grantee_type", "grantee_name"]
 PRIVILEGE = ["privilege_name", "object_type", "object_name"]
@@ -138,7 +139,7 @@ def schema_rights(holdings: DataFrame) -> DataFrame:
         .agg(F.bool_or(_allows("USAGE")).alias("uses_database"))
     )
     can_use = F.col("uses_schema") & F.coalesce("uses_database", F.lit(False))
-    return schemas.join(databases, ["role_name", "database"], "left").select(
+    return join_groups(schemas, databases, ["role_name", "database"], "left").select(
         "role_name",
         "schema_name",
         can_use.alias("can_use"),
@@ -164,4 +165,4 @@ def column_exposure(
         .groupBy("object_name")
         .agg(F.count_if(in_clear).alias("clear_roles"), F.count_if(~in_clear).alias("masked_roles"))
     )
-    return tagged.join(readers, "object_name", "left").fillna(0)
+    return join_groups(tagged, readers, ["object_name"], "left").fillna(0)

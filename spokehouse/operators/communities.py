@@ -7,7 +7,7 @@ by chance. So a hub that is linked to everything does not pull all nodes into on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.rows import sum_by
+from spokehouse.operators.rows import join_groups, sum_by
 from spokehouse.sources.work import materialize, materialize_measured
 
 
@@ -72,7 +72,7 @@ def _move_nodes(links: DataFrame, grouping: DataFrame, total: float) -> DataFram
     sizes = grouping.groupBy("community").agg(
         F.sum("degree").alias("volume"), (F.count("*") == 1).alias("alone")
     )
-    placed = grouping.join(sizes, "community")
+    placed = join_groups(grouping, sizes, ["community"])
     targets = placed.selectExpr(
         "node AS other", "community AS target", "volume AS target_volume", "alone AS target_alone"
     )

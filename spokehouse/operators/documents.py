@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.json_values import json_object, json_text, json_type, parse_object
-from spokehouse.operators.rows import join_matching_nulls
+from spokehouse.operators.rows import join_groups
 from spokehouse.sources.work import materialize, materialize_measured
 
 # About 100 MB of text when an element takes 200 bytes.
@@ -23,14 +23,15 @@ def nest(
 ) -> DataFrame:
     """One JSON ``document`` per group, with an array that holds one element per row.
 
-    ``header`` maps the document's other keys to the columns that define the group, and
-    ``totals`` are aggregates to return beside each document. A group of more than
+    ``header`` maps the document's other keys to the columns that define the group. ``totals`` are
+    aggregates over the column ``element``, to return beside each document. A group of more than
     ``max_elements`` rows is continued in further documents with the same header, so no task
     holds an unbounded array and no row is left out.
     """
     keys = list(header.values())
-    document = json_text(json_object(**header, **{array_key: F.collect_list(element)}))
-    parts = _with_part(rows, keys, max_elements).groupBy(*keys, "_part")
+    document = json_text(json_object(**header, **{array_key: F.collect_list("element")}))
+    elements = rows.select(*keys, element.alias("element"))
+    parts = _with_part(elements, keys, max_elements).groupBy(*keys, "_part")
     return parts.agg(*totals, document.alias("document")).drop("_part")
 
 
@@ -40,9 +41,11 @@ def _with_part(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame
     oversized = rows.groupBy(*keys).agg(parts).where(F.col("_parts") > 1)
     if oversized.isEmpty():
         return rows.withColumn("_part", F.lit(0))
-    # Dealt by position rather than by content, so that equal rows spread out too.
-    numbered = rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id()))
-    sized = join_matching_nulls(numbered, materialize(oversized, "oversized"), keys, "left")
+    # Dealt by position rather than by content, so that equal rows spread out too. The sort makes
+    # a task that is run again deal the same way, in whatever order its input then arrives.
+    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    numbered = in_fixed_order.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id()))
+    sized = join_groups(numbered, materialize(oversized, "oversized"), keys, "left")
     return sized.withColumn("_part", F.pmod("_draw", "_parts"))
 
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.rows import join_groups
 from spokehouse.sources.work import materialize, materialize_measured
 
 STEPS_PER_PASS = 6
@@ -55,7 +56,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
 def _moves(edges: DataFrame) -> DataFrame:
     """Each edge's share of its source's weight, and for every node one move that ``stays``."""
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    shares = edges.join(leaving, "src").selectExpr(
+    shares = join_groups(edges, leaving, ["src"]).selectExpr(
         "src AS node", "dst", "weight / leaving AS share", "false AS stays"
     )
     nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()

@@ -7,9 +7,10 @@ work folder, so lost executors never cost more than the pass in progress.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.rows import join_groups
 from spokehouse.sources.work import materialize, materialize_measured
 
 
@@ -77,11 +78,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return labels.join(components, "label").select("node", "component", "size")
+    return join_groups(labels, components, ["label"]).select("node", "component", "size")
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    def draw(column: str):
+    def draw(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     lower_end = F.when(draw("src") < draw("dst"), F.col("src")).otherwise(F.col("dst"))

@@ -102,13 +102,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
-def join_matching_nulls(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on equally named columns, with null equal to null. The left keys are kept."""
-    aliases = {key: f"_right_{key}" for key in keys}
+    """Give rows the values of their group, where a window would pull a hot group into one task.
+
+    Null keys match, as they do in ``groupBy``. Such a join also shuffles ``groups`` afresh, and
+    Spark splits a skewed join only if both sides come straight from a shuffle.
+    """
+    aliases = {key: f"_group_{key}" for key in keys}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+    return rows.join(groups.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
 def with_keys(

@@ -63,7 +63,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, site_id: st
     positions = sites.groupBy("site_latitude", "site_longitude").agg(F.min(site_id).alias(site_id))
     positions = materialize(_located_sites(positions), "sites")
     points = _located(points).withColumn("block", F.expr(_cube_number(_BLOCK_LEVEL)))
-    finalists = points.join(_possible_sites(_blocks(points), positions), "block", "left")
+    possible = materialize(_possible_sites(_blocks(points), positions), "possible_sites")
+    finalists = points.join(possible, "block", "left")
     measured = finalists.select(point_id, site_id, _distance().alias("distance_m"))
     return first_per_key(measured, [point_id], ["distance_m", site_id])
 

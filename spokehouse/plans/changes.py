@@ -1,30 +1,14 @@
-"""Capturing a table's changes and looking at those that wait for a consumer."""
+"""Looking at the changes that wait for a consumer, and at what consuming them blindly does."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokehouse.operators import history
-from spokehouse.plans.parameters import MISTAKEN_NAME, RENAMED_STATION
 from spokehouse.reports import ride_facts
-from spokehouse.schemas import TRIPS
 from spokehouse.sources.inputs import read_table
-from spokehouse.sources.tracked import TrackedTable
-from spokehouse.sources.work import new_folder
-from spokehouse.streaming.change_stream import ChangeStream
 
 CONSUMER_POSITION = 22
 
 
-def update_with_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rename a station in a tracked copy of trips; return the changes now in its stream."""
-    table = TrackedTable(spark, new_folder(spark, "trips"), TRIPS)
-    table.insert(read_table(spark, data_dir, "trips"))
-    stream = ChangeStream(table.log, new_folder(spark, "position"))
-    at_station = F.col("start_station_id") == RENAMED_STATION
-    table.update(at_station, {"start_station_name": F.lit(MISTAKEN_NAME)})
-    return stream.pending().drop("commit_seq", "changed_at")
-
-
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that a consumer has not used yet. Reading them leaves its position alone."""
     return history.changes_after(read_table(spark, data_dir, "trip_changes"), CONSUMER_POSITION)

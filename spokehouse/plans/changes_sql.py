@@ -2,13 +2,6 @@
 
 from spokehouse.plans.common_sql import MONTH, table_at
 
-UPDATE_CHANGES_WITHOUT_ROW_IDS = """
-WITH matched AS (SELECT * FROM trips WHERE start_station_id = 2006)
-SELECT 'DELETE' AS metadata_action, true AS metadata_isupdate, * FROM matched
-UNION ALL
-SELECT 'INSERT', true, * REPLACE ('Central Park S & 6 Ave TMP' AS start_station_name) FROM matched
-"""
-
 PENDING_CHANGES = "SELECT * FROM trip_changes WHERE commit_seq > 22"
 
 PENDING_CHANGE_KINDS = f"""

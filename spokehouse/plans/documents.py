@@ -56,7 +56,7 @@ def station_trip_list_documents(spark: SparkSession, data_dir: str) -> DataFrame
 def station_day_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one week of trips as one nested document per station name and day."""
     nested = documents.per_station_day(_week(spark, data_dir))
-    return save_table(nested, new_folder(spark, "station_days"))
+    return save_table(nested, new_folder(spark, "station_days"), replace=True)
 
 
 def flatten_week_per_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:

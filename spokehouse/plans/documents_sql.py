@@ -18,7 +18,7 @@ def records(table: str) -> str:
 def whole_number(text: str) -> str:
     """A decimal number in text, rounded half away from zero; null for anything else."""
     return rf"""
-        CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?')
+        CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?[0-2]?\d\d?)?')
              THEN try_cast(round(try_cast({text} AS DECIMAL(38, 15))) AS BIGINT) END"""
 
 

@@ -84,4 +84,4 @@ def publish_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy to each share's folder exactly the tables granted to it, and count the copied rows."""
     tables = {name: read_table(spark, data_dir, table) for name, table in SHAREABLE_TABLES.items()}
     grants = read_table(spark, data_dir, "access_grants")
-    return publish(grants, tables, new_folder(spark, "shares"))
+    return publish(grants, tables, new_folder(spark, "shares")).published

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators import history
 from spokehouse.operators.rows import sent_again
-from spokehouse.plans.parameters import NOW, RENAMED_STATION, TEN_MINUTES_AGO
+from spokehouse.plans.parameters import NOW
 from spokehouse.schemas import TRIPS
 from spokehouse.sources.catalog import Database
 from spokehouse.sources.inputs import read_table
@@ -18,6 +18,10 @@ from spokehouse.sources.work import new_folder
 LOOKUP_TIME = datetime(2018, 6, 20, 14, 30)
 LAST_SYNC = datetime(2018, 6, 1)
 OLDEST_RETAINED_COMMIT = 23
+TEN_MINUTES_AGO = -600
+
+# The station whose name was overwritten by mistake five minutes ago, and the commit that did it.
+RENAMED_STATION = 2006
 MISTAKEN_COMMIT = 30
 
 _logger = logging.getLogger(__name__)

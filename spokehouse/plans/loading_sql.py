@@ -6,7 +6,7 @@ from spokehouse.schemas import TRIPS
 # For each column type: its name in DuckDB, and how a value must be spelled.
 _TYPES = {
     "bigint": ("BIGINT", r"[+-]?\d+"),
-    "double": ("DOUBLE", r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?"),
+    "double": ("DOUBLE", r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?[0-2]?\d\d?)?"),
     "timestamp_ntz": ("TIMESTAMP", r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"),
     "string": ("VARCHAR", "(?s).*"),
 }

@@ -4,10 +4,5 @@ from datetime import datetime
 
 NOW = datetime(2018, 8, 1, 12)
 TODAY = NOW.date()
-TEN_MINUTES_AGO = -600
 
 CITY = "New York"
-
-# The station whose name gets overwritten by mistake, and the name that it is given.
-RENAMED_STATION = 2006
-MISTAKEN_NAME = "Central Park S & 6 Ave TMP"

@@ -7,7 +7,7 @@ from spokehouse.functions.columns import present
 from spokehouse.operators.communities import communities
 from spokehouse.operators.pagerank import pagerank
 from spokehouse.operators.reachability import connected_components
-from spokehouse.operators.rows import top_per_key
+from spokehouse.operators.rows import join_groups, top_per_key
 from spokehouse.operators.sketches import frequent_items
 from spokehouse.sources.work import materialize
 
@@ -72,7 +72,6 @@ def zones(trips: DataFrame) -> DataFrame:
     extent = members.groupBy("community").agg(
         F.min("node").alias("zone_id"), F.count("*").alias("zone_stations")
     )
-    described = members.join(extent.join(traffic, "community", "left"), "community")
-    return described.drop("community").withColumnRenamed("node", "station_id").fillna(
-        0, ["zone_rides"]
-    )
+    figures = extent.join(traffic, "community", "left").fillna(0, ["zone_rides"])
+    described = join_groups(members, figures, ["community"])
+    return described.drop("community").withColumnRenamed("node", "station_id")

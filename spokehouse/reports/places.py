@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import present
+from spokehouse.operators.rows import join_groups
 from spokehouse.operators.spatial import nearest_site, sites_within
 from spokehouse.sources.work import materialize
 
@@ -26,7 +27,7 @@ def nearest_station(places: DataFrame, trips: DataFrame) -> DataFrame:
 def arrivals_nearby(places: DataFrame, trips: DataFrame, metres: float) -> DataFrame:
     """For each place: the rides that end within some distance, and at how many stations.
 
-    Rides are counted per station and position first, so the join never sees single rides.
+    Rides and places are both reduced to their distinct positions before they are matched.
     """
     ends = trips.selectExpr(
         "end_station_id",
@@ -34,9 +35,11 @@ def arrivals_nearby(places: DataFrame, trips: DataFrame, metres: float) -> DataF
         "end_station_longitude AS site_longitude",
     )
     docks = materialize(ends.groupBy(*ends.columns).count(), "docks")
+    position = ["latitude", "longitude"]
     nearby = (
-        sites_within(places.select("place_id", "latitude", "longitude"), docks, metres)
-        .groupBy("place_id")
+        sites_within(places.select(position).distinct(), docks, metres)
+        .groupBy(position)
         .agg(F.sum("count").alias("arrivals"), F.count_distinct("end_station_id").alias("stations"))
     )
-    return places.select("place_id").join(nearby, "place_id", "left").fillna(0)
+    counted = join_groups(places, nearby, position, "left")
+    return counted.select("place_id", "arrivals", "stations").fillna(0)

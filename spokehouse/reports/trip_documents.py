@@ -13,7 +13,7 @@ from spokehouse.functions.json_values import (
     time_at,
 )
 from spokehouse.operators.documents import MAX_ELEMENTS, flatten, nest
-from spokehouse.operators.rows import distinct_with_copies, join_matching_nulls
+from spokehouse.operators.rows import distinct_with_copies, join_groups
 
 _STATION_DAY = """
     stationName STRING, day TIMESTAMP_NTZ,
@@ -35,7 +35,7 @@ def per_trip(trips: DataFrame) -> DataFrame:
         userType="user_types",
         tripDetails=json_object(endStationName="end_station_name", duration="tripduration"),
     )
-    return join_matching_nulls(dated, seen, station_day).select(
+    return join_groups(dated, seen, station_day).select(
         "start_station_name",
         "day",
         "user_types",
@@ -57,7 +57,10 @@ def _nest_station_days(trips: DataFrame, element: Column, max_trips: int) -> Dat
         header={"stationName": "station_name", "day": "day"},
         array_key="trips",
         element=element,
-        totals=[F.count("*").alias("trip_count"), F.sum("tripduration").alias("total_duration")],
+        totals=[
+            F.count("*").alias("trip_count"),
+            F.sum("element.duration").alias("total_duration"),
+        ],
         max_elements=max_trips,
     )
 
@@ -91,7 +94,7 @@ def station_day_per_trip(trips: DataFrame, max_trips: int = MAX_ELEMENTS) -> Dat
         userType="usertype",
     )
     holders = _with_station_day(trips).select("station_name", "day")
-    return join_matching_nulls(holders, _nest_station_days(trips, trip, max_trips), holders.columns)
+    return join_groups(holders, _nest_station_days(trips, trip, max_trips), holders.columns)
 
 
 def flatten_station_days(documents: DataFrame) -> DataFrame:
@@ -149,7 +152,7 @@ def flattened_copies(trips: DataFrame) -> DataFrame:
     distinct = distinct_with_copies(flat)
     documents = distinct.groupBy(*station_day).agg(F.sum("copies").alias("documents"))
     return (
-        join_matching_nulls(distinct, documents, station_day)
+        join_groups(distinct, documents, station_day)
         .withColumn("copies", F.col("copies") * F.col("documents"))
         .drop("documents")
     )

@@ -19,19 +19,25 @@ from spokehouse.schemas import BIGINT, struct
 from spokehouse.sources.files import Files
 
 _NOTES_FILE = "_notes.json"
+_TRUNCATED = "_truncated-through-"
 
 
-def _numbers_in(files: Files, folder: str, pattern: str) -> list[int]:
-    matches = (re.fullmatch(pattern, name) for name in files.names(folder))
+def _numbers_in(names: Sequence[str], pattern: str) -> list[int]:
+    matches = (re.fullmatch(pattern, name) for name in names)
     return sorted(int(match[1]) for match in matches if match)
 
 
+def _truncated_through(names: Sequence[str]) -> int:
+    return max(_numbers_in(names, rf"{_TRUNCATED}(\d+)"), default=0)
+
+
 class BatchTable:
-    """An ordinary Parquet table, partitioned by the number of the write that added each row."""
+    """A Parquet table, partitioned by the number of the write that added each row."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, number_column: str):
         self.spark, self.path, self.schema = spark, path, schema
         self.number_column = number_column
+        self._batch_pattern = rf"{re.escape(number_column)}=(\d+)"
         self._stored_schema = struct(schema, **{number_column: BIGINT})
         self._files = Files(spark, path)
         self._files.make_folder(path)
@@ -45,13 +51,15 @@ class BatchTable:
         return self._files.exists(self.folder(number))
 
     def numbers(self, after: int = 0, through: int | None = None) -> list[int]:
-        """The numbers of the complete batches in a range, in order. Batches count from 1."""
-        numbers = _numbers_in(self._files, self.path, rf"{self.number_column}=(\d+)")
-        return [n for n in numbers if n > after and (through is None or n <= through)]
+        """The numbers of the table's batches in a range, in order. Batches count from 1."""
+        names = self._files.names(self.path)
+        after = max(after, _truncated_through(names))
+        written = _numbers_in(names, self._batch_pattern)
+        return [n for n in written if n > after and (through is None or n <= through)]
 
     def last(self) -> int:
-        """The number of the latest batch, or 0 if there is none."""
-        return max(self.numbers(), default=0)
+        """The highest number used so far, or 0."""
+        return max(_numbers_in(self._files.names(self.path), self._batch_pattern), default=0)
 
     def notes(self, number: int) -> dict[str, Any]:
         """A batch's ``row_count`` and whatever else was noted when it was written."""
@@ -86,13 +94,17 @@ class BatchTable:
 
     def read_stream(self) -> DataFrame:
         """The rows of all batches, present and future, as a stream."""
-        return self.spark.readStream.schema(self._stored_schema).parquet(self.path)
+        truncated = _truncated_through(self._files.names(self.path))
+        stream = self.spark.readStream.schema(self._stored_schema).parquet(self.path)
+        return stream.where(F.col(self.number_column) > truncated)
 
     def truncate(self) -> None:
-        """Empty the table. It can still be read, with its declared schema."""
-        nothing = no_rows(self.spark, self._stored_schema)
-        writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(self.number_column).parquet(self.path)
+        """Empty the table, by one marker that makes ``read`` pass over all batches so far.
+
+        Their folders stay, so a batch that comes again is still recognised and is not added.
+        """
+        if batches := self.numbers():
+            self._files.write_text(f"{self.path}/{_TRUNCATED}{batches[-1]}", "")
 
 
 class Journal:
@@ -102,7 +114,7 @@ class Journal:
         self.spark, self.path = spark, path
         self._files = Files(spark, path)
         self._files.make_folder(path)
-        self._known = max(_numbers_in(self._files, path, r"(\d+)\.json"), default=0)
+        self._known = max(_numbers_in(self._files.names(path), r"(\d+)\.json"), default=0)
 
     def _entry_path(self, number: int) -> str:
         return f"{self.path}/{number:012d}.json"

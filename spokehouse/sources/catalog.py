@@ -11,7 +11,7 @@ from spokehouse.functions.columns import quoted
 from spokehouse.operators.rows import conform, conform_by_position, update_where
 from spokehouse.schemas import CHANGE_HEADER, struct
 from spokehouse.sources.tracked import TrackedTable
-from spokehouse.sources.work import new_folder
+from spokehouse.sources.work import new_folder, when_scope_ends
 
 
 class Database:
@@ -25,8 +25,10 @@ class Database:
 
     @classmethod
     def in_work_folder(cls, spark: SparkSession, label: str) -> "Database":
-        """A new database that nothing else uses."""
-        return cls(spark, f"spokehouse_{label}_{uuid.uuid4().hex}", new_folder(spark, label))
+        """A new database that nothing else uses, and that ends with the ``work_scope``."""
+        name = f"spokehouse_{label}_{uuid.uuid4().hex}"
+        when_scope_ends(lambda: spark.sql(f"DROP DATABASE IF EXISTS {quoted(name)} CASCADE"))
+        return cls(spark, name, new_folder(spark, label))
 
     def full_name(self, table: str) -> str:
         """The name under which SQL finds a table or view."""

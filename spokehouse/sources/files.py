@@ -27,6 +27,11 @@ class Files:
         """How many folders deep a path lies in its file system."""
         return self._system.makeQualified(self._path(path)).depth()
 
+    def partition_folder(self, table: str, **values: str) -> str:
+        """Where Spark keeps a partition. Values are escaped, so none can lead out of the table."""
+        naming = getattr(self._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return "/".join([table, *(naming.getPartitionPathString(*pair) for pair in values.items())])
+
     def names(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it does not exist."""
         if not self.exists(folder):

@@ -16,7 +16,7 @@ class StoredRecords(NamedTuple):
 
 
 def store_records(rows: DataFrame, path: str, text_column: str = "raw_json") -> StoredRecords:
-    """Parse every row once and write the documents and the rejected rows side by side.
+    """Parse every row once and append the documents and the rejected rows, side by side.
 
     A record is exactly one JSON object with no key twice. Other columns are stored unchanged.
     """

@@ -17,7 +17,7 @@ def unload(rows: DataFrame, path: str) -> DataFrame:
 
     Returns the exported files, to be queried in place.
     """
-    return save_table(rows.toDF(*[name.upper() for name in rows.columns]), path)
+    return save_table(rows.toDF(*[name.upper() for name in rows.columns]), path, replace=True)
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:

@@ -2,48 +2,58 @@
 
 from collections.abc import Iterator, Mapping
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.access import readable_tables, share_holdings
-from spokehouse.operators.rows import no_rows
-from spokehouse.schemas import BIGINT, STRING, struct
+from spokehouse.schemas import STRING, struct
+from spokehouse.sources.files import Files
+from spokehouse.sources.tables import save_table
 from spokehouse.sources.work import materialize_measured
 
-SHARES_PER_WRITE = 100
+SHARES_PER_WRITE = 25
 
 _COPY = struct(shared_with=STRING, shared_table=STRING)
+_KEYS = ["share_name", "object_name"]
 
 
-def publish(grants: DataFrame, tables: Mapping[str, DataFrame], path: str) -> DataFrame:
-    """Give every share a whole copy of each of the ``tables`` that it may read, and nothing else.
+class Publication(NamedTuple):
+    """Copies by ``share_name`` and ``object_name``, with the ``row_count`` read back from each.
 
-    A copy lies in ``path/shared_with=<share>/shared_table=<table>``. The publication as a whole
-    replaces the one before, so copies whose grant was revoked are gone. Returns ``share_name``,
-    ``object_name`` and the ``row_count`` read back from each copy.
+    ``revoked`` are left over from earlier runs and no longer granted; whoever owns the folder
+    should remove them.
+    """
+
+    published: DataFrame
+    revoked: DataFrame
+
+
+def publish(grants: DataFrame, tables: Mapping[str, DataFrame], path: str) -> Publication:
+    """Write for every share a whole copy of each of the ``tables`` that it may read, and no other.
+
+    A copy lies in ``path/shared_with=<share>/shared_table=<table>``, and replaces the earlier
+    one there once it is complete.
     """
     spark = grants.sparkSession
+    Files(spark, path).make_folder(path)
     granted = readable_tables(share_holdings(grants)).where(F.col("object_name").isin(*tables))
     granted, found = materialize_measured(
-        granted.select(F.col("grantee_name").alias("share_name"), "object_name"),
+        granted.select("grantee_name", "object_name").toDF(*_KEYS),
         "granted",
         tables=F.collect_set("object_name"),
     )
-    _write_copies(no_rows(spark, struct(_COPY, row_count=BIGINT)), path, "overwrite")
     for name in found["tables"]:
         for shares in _share_groups(granted, name):
-            copies = tables[name].withColumn("shared_with", F.explode(F.lit(shares)))
-            _write_copies(copies.withColumn("shared_table", F.lit(name)), path, "append")
-    counts = (
-        spark.read.schema(_COPY)
-        .parquet(path)
-        .toDF("share_name", "object_name")
-        .fillna("")
-        .groupBy("share_name", "object_name")
-        .agg(F.count("*").alias("row_count"))
+            _write_copies(tables[name], name, shares, path)
+    # Spark reads the folder of an empty name back as null.
+    stored = spark.read.schema(_COPY).parquet(path).toDF(*_KEYS).fillna("")
+    copies = stored.groupBy(*_KEYS).agg(F.count("*").alias("row_count"))
+    return Publication(
+        published=granted.join(copies, _KEYS, "left").fillna(0),
+        revoked=copies.join(granted, _KEYS, "left_anti"),
     )
-    return granted.join(counts, ["share_name", "object_name"], "left").fillna(0)
 
 
 def _share_groups(granted: DataFrame, table: str) -> Iterator[list[str]]:
@@ -53,6 +63,14 @@ def _share_groups(granted: DataFrame, table: str) -> Iterator[list[str]]:
         yield shares
 
 
-def _write_copies(rows: DataFrame, path: str, mode: str) -> None:
-    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
-    writer.partitionBy(*_COPY.names).parquet(path)
+def _write_copies(rows: DataFrame, table: str, shares: list[str], path: str) -> None:
+    if rows.isEmpty():
+        # A dynamic overwrite only replaces partitions that it has rows for.
+        files = Files(rows.sparkSession, path)
+        for share in shares:
+            copy = files.partition_folder(path, shared_with=share, shared_table=table)
+            save_table(rows, copy, replace=True)
+    else:
+        folders = {"shared_with": F.explode(F.lit(shares)), "shared_table": F.lit(table)}
+        writer = rows.withColumns(folders).write.partitionBy(*folders)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -11,10 +11,21 @@ from spokehouse.operators.rows import conform, no_rows
 from spokehouse.schemas import DATE, struct
 from spokehouse.sources.files import Files
 
+# How the names begin that Spark writes into a table's folder.
+_TABLE_FILES = ("part-", "_SUCCESS", "_temporary")
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Create or replace a table from a query, and return the stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+
+def save_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Create a table from a query, and return the stored rows.
+
+    With ``replace``, it takes the place of an earlier table there. A folder that holds anything
+    but the files of such a table is never overwritten.
+    """
+    if replace:
+        names = Files(rows.sparkSession, path).names(path)
+        if foreign := [name for name in names if not name.startswith(_TABLE_FILES)]:
+            raise FileExistsError(f"{path} is not a table: it holds {foreign[0]}")
+    rows.write.mode("overwrite" if replace else "error").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -56,7 +67,7 @@ class MonthlyTable:
         if rows.isEmpty():
             # A dynamic overwrite only replaces partitions that it has rows for.
             partition = f"{self.path}/month={month.replace(day=1)}"
-            save_table(no_rows(self.spark, self.schema), partition)
+            save_table(no_rows(self.spark, self.schema), partition, replace=True)
         else:
             self._write(rows, "overwrite")
 

@@ -2,16 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from spokehouse.sources.files import Files
 
-_scope: ContextVar[str | None] = ContextVar("work_scope", default=None)
+
+class _Scope(NamedTuple):
+    folder: str
+    cleanups: ExitStack
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("work_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,7 +37,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder on shared storage that nothing else uses."""
-    parent = _scope.get() or f"{shared_root(spark)}/spokehouse"
+    scope = _scope.get()
+    parent = scope.folder if scope else f"{shared_root(spark)}/spokehouse"
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
@@ -42,12 +49,15 @@ def work_scope(spark: SparkSession) -> Iterator[None]:
     Results read from those folders, so use them up inside the block.
     """
     root = shared_root(spark)
-    with Files(spark, root).temporary(root, "spokehouse") as folder:
-        token = _scope.set(folder)
-        try:
-            yield
-        finally:
-            _scope.reset(token)
+    with Files(spark, root).temporary(root, "spokehouse") as folder, ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(_Scope(folder, cleanups)))
+        yield
+
+
+def when_scope_ends(cleanup: Callable[[], Any]) -> None:
+    """Have the enclosing ``work_scope``, if there is one, run a cleanup when it ends."""
+    if scope := _scope.get():
+        scope.cleanups.callback(cleanup)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

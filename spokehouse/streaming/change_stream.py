@@ -68,13 +68,10 @@ class ChangeStream:
             output = target.folder(batch)
             self._journal.add(position=position, output=output, position_after=commits[-1])
             target.append(batch, transform(self.log.read_batches(commits)), consumed=changes)
-        self.settle()
+        # From here on the position no longer depends on the output's folder.
+        self._journal.add(position=self.position())
         notes = target.notes(batch)
         return Consumption(notes["consumed"], notes["row_count"])
 
-    def settle(self) -> None:
-        """Record the position outright, so that it holds even if the last output is removed."""
-        self._journal.add(position=self.position())
-
     def _rows_in(self, commits: list[int]) -> int:
         return sum(self.log.notes(commit)["row_count"] for commit in commits)

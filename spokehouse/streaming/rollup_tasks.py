@@ -77,7 +77,6 @@ class RollupTasks:
 
     def truncate(self) -> None:
         """Empty the facts and the load log. Later runs count only changes not consumed before."""
-        self.stream.settle()
         self.facts.truncate()
         self.load_log.truncate()
 

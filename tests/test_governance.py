@@ -60,15 +60,20 @@ def copies_in(spark, folder):
     }
 
 
-def test_each_share_gets_exactly_its_tables_and_loses_revoked_ones(spark, tmp_path):
-    tables = {"D.S.A": frame(spark, "x string", [("a",), ("a",), (None,)]), "D.S.B": spark.range(2)}
+def test_each_share_gets_exactly_its_tables_and_a_rerun_replaces_them(spark, tmp_path):
+    texts = frame(spark, "x string", [("a",), ("a",), (None,)])
+    granted = [("one", "D.S.A"), ("one", "D.S.B"), ("../two", "D.S.A")]
     folder = tmp_path / "published"
-    for granted in (
-        [("one", "D.S.A"), ("one", "D.S.B"), ("../two", "D.S.A")],
-        [("one", "D.S.B")],
-        [],
-    ):
-        report = publish(grants_of(spark, *granted), tables, str(folder))
+    for numbers in (3, 2, 0):
+        tables = {"D.S.A": texts, "D.S.B": spark.range(numbers), "D.S.SECRET": spark.range(1)}
+        report = publish(grants_of(spark, *granted), tables, str(folder)).published
         assert bag(report) == Counter((*pair, tables[pair[1]].count()) for pair in granted)
         assert copies_in(spark, folder) == {pair: bag(tables[pair[1]]) for pair in granted}
         assert list(tmp_path.iterdir()) == [folder]
+
+
+def test_a_revoked_copy_gets_no_new_rows_and_is_reported(spark, tmp_path):
+    publish(grants_of(spark, ("one", "D.S.A")), {"D.S.A": spark.range(2)}, str(tmp_path))
+    later = publish(grants_of(spark), {"D.S.A": spark.range(5)}, str(tmp_path))
+    assert later.published.isEmpty()
+    assert bag(later.revoked) == Counter([("one", "D.S.A", 2)])

@@ -5,15 +5,15 @@ from datetime import timedelta
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.operators import history
-from spokehouse.plans import changes, changes_sql
 from spokehouse.sources.catalog import Database
 from spokehouse.sources.inputs import read_table
 from spokehouse.sources.tracked import TrackedTable
-from tests.support import assert_matches_sql, at, bag, file_versions, frame, plan_of
+from tests.support import at, bag, file_versions, frame, plan_of
 
 DOCKS = "station bigint, name string"
 START = at("2018-08-01T12:00")
@@ -107,10 +107,27 @@ def test_compaction_keeps_every_retained_state(spark, awkward_dir):
         assert states[0] == states[1]
 
 
-def test_a_captured_update_pairs_old_and_new_values_by_row_id(spark, data_dir):
-    captured = changes.update_with_change_capture(spark, data_dir)
-    expected = changes_sql.UPDATE_CHANGES_WITHOUT_ROW_IDS
-    assert_matches_sql(captured.drop("row_id"), expected, data_dir)
-    pairs = bag(captured.drop("metadata_action", "start_station_name"))
-    assert set(pairs.values()) <= {2}
-    assert len({row[0] for row in pairs}) == len(pairs)
+def test_an_update_is_captured_as_old_and_new_values_under_one_row_id(spark, table):
+    table.insert(frame(spark, DOCKS, [(1, "a"), (1, "x"), (None, "b")]))
+    matched = table.read().where(station(1)).collect()
+    table.update(station(1), {"name": F.lit("x")})
+    captured = table.log.read(after=1).where("metadata_isupdate")
+    assert bag(captured.select("row_id", "metadata_action", "name")) == Counter(
+        change
+        for row in matched
+        for change in ((row.row_id, "DELETE", row.name), (row.row_id, "INSERT", "x"))
+    )
+
+
+def test_a_commit_is_exact_when_every_task_fails_once_halfway(spark, table):
+    @F.udf("string")
+    def unreliable_name(number):
+        if number % 50 == 25 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return str(number)
+
+    rows = spark.range(200, numPartitions=4).toDF("station")
+    table.insert(rows.withColumn("name", unreliable_name("station")))
+    assert table.log.notes(1)["row_count"] == 200
+    assert table.read().select("row_id").distinct().count() == 200
+    assert values(table.read()) == Counter((number, str(number)) for number in range(200))

@@ -52,6 +52,13 @@ def test_exporting_again_leaves_one_copy(spark, tmp_path):
     assert bag(exported) == bag(rows)
 
 
+def test_an_export_never_overwrites_a_folder_that_holds_other_things(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        parquet_files.unload(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_deliveries_load_together_or_not_at_all(spark, tmp_path):
     old, new, bad = (str(tmp_path / name) for name in ("old", "new", "bad"))
     frame(spark, "id string", [("1",)]).write.parquet(old)
@@ -92,6 +99,7 @@ def test_a_batch_is_written_once_and_a_failed_one_leaves_nothing(spark, tmp_path
     assert table.numbers() == [1]
     assert spark.read.parquet(str(tmp_path)).count() == 3
     table.truncate()
+    table.append(1, spark.range(3))
     assert table.read().columns == ["id", "batch"] and table.read().isEmpty()
 
 
@@ -133,6 +141,8 @@ def test_a_work_scope_removes_only_what_was_made_inside_it(spark):
     outside = files_of(materialize(spark.range(3), "outside"))
     with work_scope(spark):
         inside = files_of(materialize(spark.range(3), "inside"))
+        database = Database.in_work_folder(spark, "inside")
+    assert not spark.catalog.databaseExists(database.name)
     assert all(map(Path.exists, outside)) and not any(map(Path.exists, inside))
 
 
