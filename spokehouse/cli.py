@@ -1,46 +1,38 @@
-"""The command line: run the warehouse's jobs, or any ready-made query."""
+"""The command line: run the warehouse's jobs, a ready-made query, or SQL of your own."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from spokehouse.plans.directory import all_queries
-from spokehouse.plans.views import open_tables
-from spokehouse.schemas import TABLES
+from spokehouse.plans.directory import Query, all_queries
+from spokehouse.plans.streams import CREDIT_QUOTAS
+from spokehouse.plans.views import object_name, open_tables
+from spokehouse.schemas import TABLES, TRIPS
 from spokehouse.session import build_session
+from spokehouse.sources.inputs import read_table, stream_files
+from spokehouse.sources.shares import publish
 from spokehouse.sources.work import work_scope
 from spokehouse.streaming.autoload import Autoload
-from spokehouse.streaming.facts import AppendedFacts
+from spokehouse.streaming.contacts import LatestContacts
+from spokehouse.streaming.facts import AppendedFacts, MergedFacts
 from spokehouse.streaming.job import StreamJob
+from spokehouse.streaming.quota_alerts import QuotaAlerts
+from spokehouse.streaming.replica import Replica
+from spokehouse.streaming.station_flow import StationFlow
 from spokehouse.warehouse import Warehouse
 
-
-def _list(_: argparse.Namespace) -> None:
-    """List the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name:34}{query.__doc__.splitlines()[0]}")
-
-
-def _query(arguments: argparse.Namespace) -> None:
-    """Run a ready-made query, and show its first rows or write all of them as Parquet."""
-    spark = build_session()
-    with work_scope(spark):
-        _deliver(all_queries()[arguments.name](spark, arguments.data), arguments.output)
-
-
-def _sql(arguments: argparse.Namespace) -> None:
-    """Run a Spark SQL query of your own over the tables."""
-    spark = build_session()
-    open_tables(spark, arguments.data, arguments.role)
-    _deliver(spark.sql(arguments.text), arguments.output)
-
-
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output is None:
-        result.show()
-    else:
-        result.write.parquet(output)
+# Each streaming job, with the table whose columns its source has.
+_STREAM_JOBS = {
+    "append-facts": (AppendedFacts, "trip_changes"),
+    "merge-facts": (MergedFacts, "trip_changes"),
+    "replica": (partial(Replica, schema=TRIPS), "trip_changes"),
+    "contacts": (LatestContacts, "people_json"),
+    "station-flow": (StationFlow, "trips"),
+    "quota-alerts": (partial(QuotaAlerts, quotas=CREDIT_QUOTAS), "metering_history"),
+}
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
@@ -64,11 +56,67 @@ def _autoload(arguments: argparse.Namespace) -> None:
     _run_stream(job, loader.stage.stream_lines(), arguments.every)
 
 
-def _rollup(arguments: argparse.Namespace) -> None:
-    """Append monthly facts for each commit in a ride table's change log, as a stream."""
+def _stream(arguments: argparse.Namespace) -> None:
+    """Keep a table up to date from the Parquet files that arrive in a folder."""
     spark = build_session()
-    changes = spark.readStream.schema(TABLES["trip_changes"]).parquet(arguments.changes)
-    _run_stream(AppendedFacts(spark, arguments.output), changes, arguments.every)
+    make_job, table = _STREAM_JOBS[arguments.job]
+    source = stream_files(spark, arguments.source, TABLES[table], arguments.files_per_batch)
+    _run_stream(make_job(spark, arguments.output), source, arguments.every)
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    """Copy tables to the shares that they are granted to."""
+    spark = build_session()
+    read = partial(read_table, spark, arguments.data)
+    with work_scope(spark):
+        tables = {object_name(table): read(table) for table in arguments.tables}
+        publication = publish(read("access_grants"), tables, arguments.output)
+        for title, copies in publication._asdict().items():
+            print(title)
+            copies.show(truncate=False)
+
+
+def _list(_: argparse.Namespace) -> None:
+    """List the ready-made queries with their parameters."""
+    for name, query in all_queries().items():
+        defaults = ", ".join(f"{key}={value}" for key, value in _defaults(query).items())
+        print(f"{name}({defaults})\n    {query.__doc__}")
+
+
+def _query(arguments: argparse.Namespace) -> None:
+    """Run a ready-made query."""
+    query = all_queries()[arguments.name]
+    parameters = dict(_parameter(query, setting) for setting in arguments.set)
+    spark = build_session()
+    with work_scope(spark):
+        _deliver(query(spark, arguments.data, **parameters), arguments.output)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    """Run a Spark SQL query of your own over the tables."""
+    spark = build_session()
+    open_tables(spark, arguments.data, arguments.role)
+    _deliver(spark.sql(arguments.text), arguments.output)
+
+
+def _defaults(query: Query) -> dict[str, Any]:
+    return query.__kwdefaults__ or {}
+
+
+def _parameter(query: Query, setting: str) -> tuple[str, Any]:
+    """A ``name=value`` setting, with the value read as the type of the parameter's default."""
+    name, _, text = setting.partition("=")
+    if name not in _defaults(query):
+        raise SystemExit(f"{query.__name__} has no parameter {name}, only {[*_defaults(query)]}")
+    kind = type(_defaults(query)[name])
+    return name, getattr(kind, "fromisoformat", kind)(text)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output is None:
+        result.show()
+    else:
+        result.write.parquet(output)
 
 
 def _run_stream(job: StreamJob, stream: DataFrame, every: str | None) -> None:
@@ -82,31 +130,40 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokehouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, parents=shared)
+    def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, parents=shared)
         added.set_defaults(run=run)
         return added
 
-    tables = argparse.ArgumentParser(add_help=False)
-    tables.add_argument("--data", required=True, help="folder with the input tables")
-    tables.add_argument("--output", help="new folder for the result")
-    folders = argparse.ArgumentParser(add_help=False)
+    folders, timing, tables, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     folders.add_argument("--stage", required=True, help="folder in which the CSV files land")
     folders.add_argument("--warehouse", required=True, help="folder for the tables")
-    timing = argparse.ArgumentParser(add_help=False)
     timing.add_argument("--every", help="keep running, e.g. '1 minute'; default: until caught up")
+    tables.add_argument("--data", required=True, help="folder with the input tables")
+    result.add_argument("--output", help="new Parquet folder; default: show the first rows")
+
+    command(_refresh, folders)
+    command(_runs, folders).add_argument("--task", help="only this task's runs")
+    command(_autoload, folders, timing)
+
+    stream = command(_stream, timing)
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("--source", required=True, help="folder in which the files arrive")
+    stream.add_argument("--output", required=True, help="folder for the table and its checkpoint")
+    stream.add_argument("--files-per-batch", type=int, help="default: all that are new")
+
+    shares = command(_publish, tables)
+    shares.add_argument("tables", nargs="+", choices=TABLES, metavar="TABLE")
+    shares.add_argument("--output", required=True, help="folder that holds the shares' folders")
+
+    command(_list)
+    query = command(_query, tables, result)
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
 
-    command("list", _list)
-    command("query", _query, tables).add_argument("name", choices=all_queries(), metavar="NAME")
-    sql = command("sql", _sql, tables)
+    sql = command(_sql, tables, result)
     sql.add_argument("text", metavar="QUERY")
     sql.add_argument("--role", required=True, help="tagged columns are masked for this role")
-    command("refresh", _refresh, folders)
-    command("runs", _runs, folders).add_argument("--task", help="only this task's runs")
-    command("autoload", _autoload, folders, timing)
-    rollup = command("rollup", _rollup, timing)
-    rollup.add_argument("--changes", required=True, help="folder of the change log")
-    rollup.add_argument("--output", required=True, help="folder for the facts and the checkpoint")
     return parser
 
 

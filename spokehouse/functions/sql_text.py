@@ -10,6 +10,8 @@ _STRING = r"'(?:[^'\\]++|\\.|'')*+'?+|\$\$(?:[^$]++|\$(?!\$))*+(?:\$\$)?+"
 _QUOTED_NAME = r'"[^"]*+"?+'
 _COMMENT = r"--[^\n]*+|/\*(?:[^*]++|\*(?!/))*+(?:\*/)?+"
 _WORD = r"[\p{L}_][\p{L}\p{N}_$]*+|\$\d++"
+_STAGE, _PATH = r"@[\w.~%]++", r"[^\s,;)]*+"
+_NAME = f"{_WORD}|{_QUOTED_NAME}|{_STAGE}/{_PATH}"
 _NUMBER = r"0x\p{XDigit}++|(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+"
 _LITERAL = rf"{_STRING}|{_NUMBER}|(?:true|false)(?![\p{{L}}\p{{N}}_$])"
 
@@ -18,7 +20,9 @@ _REWRITES = (
     # Comments go, unless they only seem to start inside a string or a quoted name.
     (rf"(?s)({_STRING}|{_QUOTED_NAME})|{_COMMENT}", "$1 "),
     # Each literal becomes a question mark. Names are stepped over whole, with their digits.
-    (rf"(?s)\G((?:(?!{_LITERAL})(?:{_WORD}|{_QUOTED_NAME}|.))*+)(?:{_LITERAL})", "$1 ? "),
+    (rf"(?s)\G((?:(?!{_LITERAL})(?:{_NAME}|.))*+)(?:{_LITERAL})", "$1 ? "),
+    # So does the path of the files inside a stage.
+    (rf"({_STAGE})/{_PATH}", "$1/?"),
     # Tokens are set one blank apart, except around dots and inside brackets.
     (r"[<>!]=|<>|=>|\|\||::|[-+*/%=<>(),;]", " $0 "),
     (r"\s++", " "),

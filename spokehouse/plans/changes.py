@@ -9,14 +9,18 @@ from spokehouse.sources.inputs import read_table
 CONSUMER_POSITION = 22
 
 
-def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_changes(
+    spark: SparkSession, data_dir: str, *, position: int = CONSUMER_POSITION
+) -> DataFrame:
     """The changes that a consumer has not used yet. Reading them leaves its position alone."""
-    return history.changes_after(read_table(spark, data_dir, "trip_changes"), CONSUMER_POSITION)
+    return history.changes_after(read_table(spark, data_dir, "trip_changes"), position)
 
 
-def pending_change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_change_kinds(
+    spark: SparkSession, data_dir: str, *, position: int = CONSUMER_POSITION
+) -> DataFrame:
     """Which kinds of change wait for the consumer, how many, and since when."""
-    return history.change_kinds(pending_changes(spark, data_dir))
+    return history.change_kinds(pending_changes(spark, data_dir, position=position))
 
 
 def reconcile_appended_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from spokehouse.operators.documents import key_profile, valid_records
 from spokehouse.reports import people, rides
 from spokehouse.reports import trip_documents as documents
 from spokehouse.sources.inputs import read_table
-from spokehouse.sources.json_records import store_records
+from spokehouse.sources.json_records import sift_records, store_records
 from spokehouse.sources.tables import save_table
 from spokehouse.sources.work import materialize, new_folder
 
@@ -72,10 +72,10 @@ def nest_and_flatten_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_station_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's valid documents, set the rest aside, and return one row per trip."""
+    """Set the archive's invalid documents aside, and return one row per trip of the others."""
     archive = read_table(spark, data_dir, "station_day_json")
-    stored = store_records(archive, new_folder(spark, "archive"))
-    return documents.flatten_archive(stored.documents)
+    records = sift_records(archive, new_folder(spark, "rejected"))
+    return documents.flatten_archive(records.documents)
 
 
 def monthly_rides_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:

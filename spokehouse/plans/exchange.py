@@ -1,6 +1,6 @@
 """Handing trips out as Parquet files, and reading such files back."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,33 +12,38 @@ from spokehouse.sources.inputs import read_table
 from spokehouse.sources.tables import Table
 from spokehouse.sources.work import new_folder
 
-EXPORT_PERIOD = (date(2018, 5, 1), date(2018, 5, 30))
+# The first and the last instant of the export. Both are included.
+FIRST, LAST = datetime(2018, 5, 1), datetime(2018, 5, 30)
 
 
-def _export(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    trips = read_table(spark, data_dir, "trips")
-    return parquet_files.unload(trips.where(between_instants("starttime", *EXPORT_PERIOD)), folder)
+def _export(spark: SparkSession, data_dir: str, first: datetime, last: datetime) -> str:
+    """Export the trips that start in a period, and return the folder."""
+    folder, trips = new_folder(spark, "export"), read_table(spark, data_dir, "trips")
+    parquet_files.unload(trips.where(between_instants("starttime", first, last)), folder)
+    return folder
 
 
-def export_trips_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_trips_parquet(
+    spark: SparkSession, data_dir: str, *, first: datetime = FIRST, last: datetime = LAST
+) -> DataFrame:
     """Export a period of trips, then total them per day straight from the exported files."""
-    files = _export(spark, data_dir, new_folder(spark, "export"))
+    files = spark.read.parquet(_export(spark, data_dir, first, last))
     return files.groupBy(date_of("STARTTIME").alias("ride_date")).agg(
         F.count("*").alias("rides"), F.sum("TRIPDURATION").alias("total_duration")
     )
 
 
-def reload_trips_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_trips_parquet(
+    spark: SparkSession, data_dir: str, *, first: datetime = FIRST, last: datetime = LAST
+) -> DataFrame:
     """Export a period of trips and load the files, by field name, into a new table like trips."""
-    folder = new_folder(spark, "export")
-    _export(spark, data_dir, folder)
     table = Table(spark, new_folder(spark, "trips"), TRIPS)
-    parquet_files.load_deliveries(table, folder)
+    parquet_files.load_deliveries(table, _export(spark, data_dir, first, last))
     return table.read()
 
 
-def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_export_schema(
+    spark: SparkSession, data_dir: str, *, first: datetime = FIRST, last: datetime = LAST
+) -> DataFrame:
     """Export a period of trips and describe the columns from the files alone."""
-    folder = new_folder(spark, "export")
-    _export(spark, data_dir, folder)
-    return parquet_files.infer_schema(spark, folder)
+    return parquet_files.infer_schema(spark, _export(spark, data_dir, first, last))

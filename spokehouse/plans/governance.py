@@ -3,24 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators import access
-from spokehouse.operators.masking import MaskedTable, MaskingPolicy
+from spokehouse.operators.masking import MaskedTable
+from spokehouse.plans.views import PERSONAL_DATA, SECURITY_TAG, masked_by_tags, object_name
 from spokehouse.reports import rides
-from spokehouse.schemas import BIGINT
 from spokehouse.sources.inputs import read_table
 from spokehouse.sources.shares import publish
 from spokehouse.sources.work import new_folder
 
-# The roles that may see personal numbers; everyone else gets 0.
-PERSONAL_DATA = MaskingPolicy(("ANALYST", "SYSADMIN", "SECURITYADMIN", "ACCOUNTADMIN"), BIGINT, 0)
-SECURITY_TAG = "security_level"
 VIEWER_ROLES = ("ANALYST", "DEVELOPER")
-
-# The tables that can be shared, under the names that grants and tags use for them.
-SHAREABLE_TABLES = {
-    "RIDES.PUBLIC.TRIPS": "trips",
-    "RIDES.PUBLIC.PEOPLE_JSON": "people_json",
-    "RIDES.PUBLIC.STATION_DAY_JSON": "station_day_json",
-}
+SHAREABLE_TABLES = ("trips", "people_json", "station_day_json")
 
 
 def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,20 +24,14 @@ def mask_trips_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.with_policy(PERSONAL_DATA, "birth_year", "gender").read_as_each(VIEWER_ROLES)
 
 
-def mask_trips_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips as a developer sees them, with every column masked that has the security tag."""
-    tags = read_table(spark, data_dir, "column_tags")
-    return (
-        MaskedTable(read_table(spark, data_dir, "trips"))
-        .with_tag_policy(SECURITY_TAG, PERSONAL_DATA)
-        .with_tags_from(tags, "RIDES.PUBLIC.TRIPS", SECURITY_TAG)
-        .read_as("DEVELOPER")
-    )
+def mask_trips_by_tag(spark: SparkSession, data_dir: str, *, role: str = "DEVELOPER") -> DataFrame:
+    """Trips as a role sees them, with every column masked that has the security tag."""
+    return masked_by_tags(spark, data_dir, "trips").read_as(role)
 
 
-def masked_rider_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Riders born before 1990, under both roles; the filter and groups meet only masked values."""
-    return rides.riders_born_before(mask_trips_by_role(spark, data_dir), 1990, "viewer_role")
+def masked_rider_report(spark: SparkSession, data_dir: str, *, year: int = 1990) -> DataFrame:
+    """Riders born before a year, under both roles; filter and groups meet only masked values."""
+    return rides.riders_born_before(mask_trips_by_role(spark, data_dir), year, "viewer_role")
 
 
 def role_inheritance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +67,6 @@ def tagged_column_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy to each share's folder exactly the tables granted to it, and count the copied rows."""
-    tables = {name: read_table(spark, data_dir, table) for name, table in SHAREABLE_TABLES.items()}
+    tables = {object_name(table): read_table(spark, data_dir, table) for table in SHAREABLE_TABLES}
     grants = read_table(spark, data_dir, "access_grants")
     return publish(grants, tables, new_folder(spark, "shares")).published

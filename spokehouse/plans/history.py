@@ -18,6 +18,7 @@ from spokehouse.sources.work import new_folder
 LOOKUP_TIME = datetime(2018, 6, 20, 14, 30)
 LAST_SYNC = datetime(2018, 6, 1)
 OLDEST_RETAINED_COMMIT = 23
+# An offset counts seconds from now.
 TEN_MINUTES_AGO = -600
 
 # The station whose name was overwritten by mistake five minutes ago, and the commit that did it.
@@ -27,27 +28,38 @@ MISTAKEN_COMMIT = 30
 _logger = logging.getLogger(__name__)
 
 
-def trips_as_of_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_as_of_timestamp(
+    spark: SparkSession, data_dir: str, *, moment: datetime = LOOKUP_TIME
+) -> DataFrame:
     """The ride table as it stood at an earlier instant."""
-    return history.as_of(read_table(spark, data_dir, "trip_changes"), LOOKUP_TIME)
+    return history.as_of(read_table(spark, data_dir, "trip_changes"), moment)
 
 
-def station_names_as_of_offset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides per station and name ten minutes ago and now, which shows a mistaken renaming."""
+def station_names_as_of_offset(
+    spark: SparkSession, data_dir: str, *, offset: int = TEN_MINUTES_AGO, now: datetime = NOW
+) -> DataFrame:
+    """Rides per station and name a while ago and now, which shows a mistaken renaming."""
     counts = history.counts_then_and_now(
         read_table(spark, data_dir, "trip_changes"),
         ["start_station_id", "start_station_name"],
-        NOW + timedelta(seconds=TEN_MINUTES_AGO),
-        NOW,
+        now + timedelta(seconds=offset),
+        now,
     )
     return counts.withColumnsRenamed({"rows_then": "rides_then", "rows_now": "rides_now"})
 
 
-def repair_name_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current table with one station's name of ten minutes ago, if that was unique."""
+def repair_name_from_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    station: int = RENAMED_STATION,
+    offset: int = TEN_MINUTES_AGO,
+    now: datetime = NOW,
+) -> DataFrame:
+    """Store the current table with one station's earlier name put back, if that was unique."""
     log = read_table(spark, data_dir, "trip_changes")
-    table, past = history.as_of(log, NOW), history.as_of_offset(log, TEN_MINUTES_AGO, NOW)
-    at_station = F.col("start_station_id") == RENAMED_STATION
+    table, past = history.as_of(log, now), history.as_of_offset(log, offset, now)
+    at_station = F.col("start_station_id") == station
     try:
         table = history.repair_column(table, past, "start_station_name", at_station)
     except history.AmbiguousRepair as refusal:
@@ -55,20 +67,24 @@ def repair_name_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(table, new_folder(spark, "trips"))
 
 
-def restore_by_clone_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored table by a clone of its state ten minutes ago, undoing later writes."""
+def restore_by_clone_swap(
+    spark: SparkSession, data_dir: str, *, offset: int = TEN_MINUTES_AGO, now: datetime = NOW
+) -> DataFrame:
+    """Replace the stored table by a clone of an earlier state, undoing all later writes."""
     log = read_table(spark, data_dir, "trip_changes")
     database = Database.in_work_folder(spark, "restore")
-    database.create_as("trips", history.as_of(log, NOW))
-    database.create_as("trips_clone", history.as_of_offset(log, TEN_MINUTES_AGO, NOW))
+    database.create_as("trips", history.as_of(log, now))
+    database.create_as("trips_clone", history.as_of_offset(log, offset, now))
     database.swap_in("trips_clone", "trips")
     return database.read("trips")
 
 
-def undo_mistaken_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+def undo_mistaken_commit(
+    spark: SparkSession, data_dir: str, *, commit: int = MISTAKEN_COMMIT
+) -> DataFrame:
     """Store the current table without the effect of one bad update, keeping all later writes."""
     log = read_table(spark, data_dir, "trip_changes")
-    return save_table(history.undo_updates(log, MISTAKEN_COMMIT), new_folder(spark, "trips"))
+    return save_table(history.undo_updates(log, commit), new_folder(spark, "trips"))
 
 
 def reloaded_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +94,11 @@ def reloaded_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent_again(loaded.select("commit_seq", *TRIPS.names), "commit_seq", "commit_seq")
 
 
-def net_changes_since(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a copy made on June 1 must insert, update and delete to be current."""
-    return history.net_changes(read_table(spark, data_dir, "trip_changes"), LAST_SYNC, NOW)
+def net_changes_since(
+    spark: SparkSession, data_dir: str, *, since: datetime = LAST_SYNC, now: datetime = NOW
+) -> DataFrame:
+    """What an earlier copy of the table must insert, update and delete to be current."""
+    return history.net_changes(read_table(spark, data_dir, "trip_changes"), since, now)
 
 
 def row_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +112,9 @@ def changed_columns_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.changed_columns(read_table(spark, data_dir, "trip_changes"))
 
 
-def compact_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_change_history(
+    spark: SparkSession, data_dir: str, *, oldest_commit: int = OLDEST_RETAINED_COMMIT
+) -> DataFrame:
     """Write a shorter log, beside the full one, that still gives every retained state."""
     log = read_table(spark, data_dir, "trip_changes")
-    return save_table(history.compact(log, OLDEST_RETAINED_COMMIT), new_folder(spark, "changes"))
+    return save_table(history.compact(log, oldest_commit), new_folder(spark, "changes"))

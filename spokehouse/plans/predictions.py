@@ -1,6 +1,6 @@
-"""Models that learn from the rides before July 2018 and are applied to the later ones."""
+"""Models that learn from the rides before a cutoff and are applied to the later ones."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +12,17 @@ from spokehouse.reports import weather
 from spokehouse.sources.inputs import read_table
 
 CUTOFF = date(2018, 7, 1)
-FORECAST_DAYS = (CUTOFF, date(2018, 7, 31))
 
 
-def _before_cutoff() -> Column:
-    return F.col("starttime") < instant(CUTOFF)
+def _before(cutoff: date) -> Column:
+    return F.col("starttime") < instant(cutoff)
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_duration_model(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
     """Each plausible later ride with the duration predicted from its route, time and rider."""
     rides = duration.plausible_rides(read_table(spark, data_dir, "trips"))
-    model = duration.train(rides.where(_before_cutoff()))
-    return duration.predict(model, rides.where(~_before_cutoff())).select(
+    model = duration.train(rides.where(_before(cutoff)))
+    return duration.predict(model, rides.where(~_before(cutoff))).select(
         "bikeid",
         "starttime",
         "start_station_id",
@@ -33,26 +32,31 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def usertype_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def usertype_classifier(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
     """Each later trip with the probability that a casual customer rode it."""
     trips = read_table(spark, data_dir, "trips")
-    model = rider_type.train(trips.where(_before_cutoff()))
-    return rider_type.predict(model, trips.where(~_before_cutoff())).select(
+    model = rider_type.train(trips.where(_before(cutoff)))
+    return rider_type.predict(model, trips.where(~_before(cutoff))).select(
         "bikeid", "starttime", "start_station_id", "usertype", "customer_probability"
     )
 
 
-def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's predicted departures for every day of July, beside the actual ones."""
+def station_demand_forecast(
+    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, days: int = 31, city: str = CITY
+) -> DataFrame:
+    """Each station's predicted departures for the days from the cutoff, beside the actual ones."""
     trips = read_table(spark, data_dir, "trips")
     feeds = read_table(spark, data_dir, "city_weather")
+    last = cutoff + timedelta(days=days - 1)
     predictions = demand.forecast_departures(
-        trips, weather.recorded(feeds, CITY), weather.forecast(feeds, CITY), *FORECAST_DAYS
+        trips, weather.recorded(feeds, city), weather.forecast(feeds, city), cutoff, last
     )
-    return demand.beside_actuals(predictions, trips, *FORECAST_DAYS)
+    return demand.beside_actuals(predictions, trips, cutoff, last)
 
 
-def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations with twenty rides or more, in four groups by the hours at which riders leave."""
-    profiles = usage_clusters.hourly_profiles(read_table(spark, data_dir, "trips"), min_rides=20)
-    return usage_clusters.cluster_profiles(profiles, clusters=4)
+def station_usage_clusters(
+    spark: SparkSession, data_dir: str, *, min_rides: int = 20, clusters: int = 4
+) -> DataFrame:
+    """Stations with enough rides, grouped by the hours at which riders leave them."""
+    profiles = usage_clusters.hourly_profiles(read_table(spark, data_dir, "trips"), min_rides)
+    return usage_clusters.cluster_profiles(profiles, clusters)

@@ -6,26 +6,24 @@ from spokehouse.plans.parameters import CITY
 from spokehouse.reports import places, weather
 from spokehouse.sources.inputs import read_table
 
-WALKING_DISTANCE_M = 250
 
-
-def places_in_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def places_in_city(spark: SparkSession, data_dir: str, *, city: str = CITY) -> DataFrame:
     """The shops in the city of the stations."""
-    return places.in_city(read_table(spark, data_dir, "places"), CITY)
+    return places.in_city(read_table(spark, data_dir, "places"), city)
 
 
-def city_weather_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_weather_lookup(spark: SparkSession, data_dir: str, *, city: str = CITY) -> DataFrame:
     """The city's forecasts and past weather, as the provider delivers them."""
-    return weather.of_city(read_table(spark, data_dir, "city_weather"), CITY)
+    return weather.of_city(read_table(spark, data_dir, "city_weather"), city)
 
 
-def nearest_station_to_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_station_to_places(spark: SparkSession, data_dir: str, *, city: str = CITY) -> DataFrame:
     """Every shop in the city with its nearest bike station."""
     trips = read_table(spark, data_dir, "trips")
-    return places.nearest_station(places_in_city(spark, data_dir), trips)
+    return places.nearest_station(places_in_city(spark, data_dir, city=city), trips)
 
 
-def arrivals_near_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrivals_near_places(spark: SparkSession, data_dir: str, *, metres: float = 250.0) -> DataFrame:
     """For every shop, the rides that end within walking distance of it."""
     shops, trips = read_table(spark, data_dir, "places"), read_table(spark, data_dir, "trips")
-    return places.arrivals_nearby(shops, trips, WALKING_DISTANCE_M)
+    return places.arrivals_nearby(shops, trips, metres)

@@ -1,5 +1,7 @@
 """Everyday questions about rides and riders."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions import riders
@@ -10,12 +12,10 @@ from spokehouse.sources.inputs import read_table
 from spokehouse.sources.tables import save_table
 from spokehouse.sources.work import new_folder
 
-PREVIEW_ROWS = 100
-
 
-def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any hundred trips, reading no more of the table than that takes."""
-    return read_table(spark, data_dir, "trips").limit(PREVIEW_ROWS)
+def preview_trips(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFrame:
+    """Any few trips, reading no more of the table than that takes."""
+    return read_table(spark, data_dir, "trips").limit(count)
 
 
 def trips_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +23,10 @@ def trips_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.rides_per_month(read_table(spark, data_dir, "trips"))
 
 
-def rider_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def rider_age(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
     """Every trip's birth year and the rider's age this year, by the SQL function ``rider_age``."""
     riders.register(spark)
-    age = riders.rider_age("birth_year", TODAY)
+    age = riders.rider_age("birth_year", today)
     return read_table(spark, data_dir, "trips").select("birth_year", age.alias("age"))
 
 
@@ -37,9 +37,11 @@ def weekend_ride_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trips").select(flag.alias("is_weekend"), "*")
 
 
-def rides_by_age_and_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rides_by_age_and_weekend(
+    spark: SparkSession, data_dir: str, *, today: date = TODAY
+) -> DataFrame:
     """Weekday and weekend riding by age band and user type."""
-    return rides.rides_by_age_and_weekend(read_table(spark, data_dir, "trips"), TODAY)
+    return rides.rides_by_age_and_weekend(read_table(spark, data_dir, "trips"), today)
 
 
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +50,12 @@ def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(distinct, new_folder(spark, "distinct_trips"))
 
 
-def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_quality_report(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
     """How many trips of each month have each kind of defect."""
-    return rides.quality_by_month(read_table(spark, data_dir, "trips"), TODAY)
+    return rides.quality_by_month(read_table(spark, data_dir, "trips"), today)
 
 
-def daily_rides_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rides_with_weather(spark: SparkSession, data_dir: str, *, city: str = CITY) -> DataFrame:
     """Each day's rides beside the city's recorded weather, in metric units."""
-    recorded = weather.recorded(read_table(spark, data_dir, "city_weather"), CITY)
+    recorded = weather.recorded(read_table(spark, data_dir, "city_weather"), city)
     return rides.daily_rides_with_weather(read_table(spark, data_dir, "trips"), recorded)

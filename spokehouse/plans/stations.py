@@ -10,15 +10,19 @@ from spokehouse.sources.work import new_folder
 BUSIEST_STATION = 3171
 
 
-def station_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the busiest station's trips as a working set, and rank their destinations from it."""
+def station_top_destinations(
+    spark: SparkSession, data_dir: str, *, station: int = BUSIEST_STATION
+) -> DataFrame:
+    """Store a station's trips as a working set, and rank their destinations from it."""
     trips = read_table(spark, data_dir, "trips")
-    return stations.station_report(trips, BUSIEST_STATION).destinations
+    return stations.station_report(trips, station).destinations
 
 
-def station_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The start stations on Lexington Avenue, with their coordinates."""
-    return stations.search_by_name(read_table(spark, data_dir, "trips"), "%lexington ave%")
+def station_name_search(
+    spark: SparkSession, data_dir: str, *, pattern: str = "%lexington ave%"
+) -> DataFrame:
+    """The start stations whose name matches a LIKE pattern in any case, with their coordinates."""
+    return stations.search_by_name(read_table(spark, data_dir, "trips"), pattern)
 
 
 def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,15 +46,18 @@ def approx_bikes_per_station_month(spark: SparkSession, data_dir: str) -> DataFr
     return stations.approx_bikes_per_month(read_table(spark, data_dir, "trips"))
 
 
-def top_destinations_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most common destinations of every start station."""
-    return network.top_destinations(read_table(spark, data_dir, "trips"), count=5)
+def top_destinations_per_station(
+    spark: SparkSession, data_dir: str, *, count: int = 5
+) -> DataFrame:
+    """The most common destinations of every start station."""
+    return network.top_destinations(read_table(spark, data_dir, "trips"), count)
 
 
-def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that have at least a thousandth of all rides, with approximate counts."""
-    trips = read_table(spark, data_dir, "trips")
-    return network.frequent_routes(trips, min_share=0.001, max_error=0.0002)
+def approx_frequent_routes(
+    spark: SparkSession, data_dir: str, *, min_share: float = 0.001, max_error: float = 0.0002
+) -> DataFrame:
+    """The routes that have at least some share of all rides, with approximate counts."""
+    return network.frequent_routes(read_table(spark, data_dir, "trips"), min_share, max_error)
 
 
 def station_rank(spark: SparkSession, data_dir: str) -> DataFrame:

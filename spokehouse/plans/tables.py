@@ -1,5 +1,7 @@
 """Maintaining named tables in the catalog."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,13 @@ from spokehouse.sources.inputs import read_table
 from spokehouse.warehouse import rebuild_facts
 
 
-def clear_implausible_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def clear_implausible_birth_years(
+    spark: SparkSession, data_dir: str, *, today: date = TODAY
+) -> DataFrame:
     """Store trips as a named table, then update it so that impossible birth years are null."""
     database = Database.in_work_folder(spark, "cleaning")
     database.create_as("trips", read_table(spark, data_dir, "trips"))
-    database.update("trips", implausible_birth_year(TODAY), {"birth_year": F.lit(None)})
+    database.update("trips", implausible_birth_year(today), {"birth_year": F.lit(None)})
     return database.read("trips")
 
 

@@ -9,30 +9,47 @@ from spokehouse.reports import spending, statements
 from spokehouse.sources.inputs import read_table
 from spokehouse.streaming.rollup_tasks import LOG_TASK, ROLLUP_TASK
 
-PERIOD = (date(2018, 6, 1), date(2018, 7, 1))
-AUTO_SUSPEND = timedelta(seconds=60)
-
-
-def usage_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+# A period runs from its start up to, but not including, its end.
+PERIOD_START, PERIOD_END = date(2018, 6, 1), date(2018, 7, 1)
+
+
+def usage_dashboard_totals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = PERIOD_START,
+    end: date = PERIOD_END,
+    today: date = TODAY,
+) -> DataFrame:
     """The headline figures: credits used and jobs run in the period, and billable storage."""
     return spending.dashboard_totals(
         read_table(spark, data_dir, "metering_history"),
         read_table(spark, data_dir, "query_history"),
         read_table(spark, data_dir, "storage_usage"),
-        *PERIOD,
-        TODAY,
+        start,
+        end,
+        today,
     )
 
 
-def credits_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def credits_over_time(
+    spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
+) -> DataFrame:
     """Credits used per warehouse and day of the period."""
-    return spending.credits_per_day(read_table(spark, data_dir, "metering_history"), *PERIOD)
-
-
-def credits_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten warehouses with the most cloud-services credits in the period."""
+    return spending.credits_per_day(read_table(spark, data_dir, "metering_history"), start, end)
+
+
+def credits_by_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = PERIOD_START,
+    end: date = PERIOD_END,
+    count: int = 10,
+) -> DataFrame:
+    """The warehouses with the most cloud-services credits in the period."""
     metering = read_table(spark, data_dir, "metering_history")
-    return spending.top_warehouses(metering, *PERIOD, count=10)
+    return spending.top_warehouses(metering, start, end, count)
 
 
 def query_credit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +58,11 @@ def query_credit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.credit_attribution(metering, read_table(spark, data_dir, "query_history"))
 
 
-def time_by_query_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_by_query_type(
+    spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
+) -> DataFrame:
     """Mean execution time in the period per statement type and warehouse size, slowest first."""
-    return statements.mean_time_by_type(read_table(spark, data_dir, "query_history"), *PERIOD)
+    return statements.mean_time_by_type(read_table(spark, data_dir, "query_history"), start, end)
 
 
 def approx_query_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +70,9 @@ def approx_query_time_percentiles(spark: SparkSession, data_dir: str) -> DataFra
     return statements.time_percentiles(read_table(spark, data_dir, "query_history"), (50, 95, 99))
 
 
-def slowest_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25 slowest successful statements of all time."""
-    return statements.slowest(read_table(spark, data_dir, "query_history"), count=25)
+def slowest_queries(spark: SparkSession, data_dir: str, *, count: int = 25) -> DataFrame:
+    """The slowest successful statements of all time."""
+    return statements.slowest(read_table(spark, data_dir, "query_history"), count)
 
 
 def task_query_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +91,12 @@ def query_shape_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.time_by_shape(read_table(spark, data_dir, "query_history"))
 
 
-def warehouse_running_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which each warehouse stays awake under a 60-second auto-suspend."""
-    return statements.running_periods(read_table(spark, data_dir, "query_history"), AUTO_SUSPEND)
+def warehouse_running_periods(
+    spark: SparkSession, data_dir: str, *, auto_suspend_s: int = 60
+) -> DataFrame:
+    """The periods in which each warehouse stays awake under an auto-suspend setting."""
+    history = read_table(spark, data_dir, "query_history")
+    return statements.running_periods(history, timedelta(seconds=auto_suspend_s))
 
 
 def auto_suspend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

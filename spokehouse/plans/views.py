@@ -1,23 +1,34 @@
-"""Making the tables available to ad hoc Spark SQL."""
+"""The tables as a role may see them, for the ready-made queries and for ad hoc Spark SQL."""
 
 from pyspark.sql import SparkSession
 
 from spokehouse.functions import riders
-from spokehouse.operators.masking import MaskedTable
-from spokehouse.plans.governance import PERSONAL_DATA, SECURITY_TAG
-from spokehouse.schemas import TABLES
+from spokehouse.operators.masking import MaskedTable, MaskingPolicy
+from spokehouse.schemas import BIGINT, TABLES
 from spokehouse.sources.inputs import read_table
 
+# The roles that may see personal numbers; everyone else gets 0.
+PERSONAL_DATA = MaskingPolicy(("ANALYST", "SYSADMIN", "SECURITYADMIN", "ACCOUNTADMIN"), BIGINT, 0)
+SECURITY_TAG = "security_level"
+
+
+def object_name(table: str) -> str:
+    """The name by which grants and tags know a table."""
+    return f"RIDES.PUBLIC.{table.upper()}"
+
+
+def masked_by_tags(spark: SparkSession, data_dir: str, table: str) -> MaskedTable:
+    """A table with the policy for personal data on every column that has the security tag."""
+    tags = read_table(spark, data_dir, "column_tags")
+    return (
+        MaskedTable(read_table(spark, data_dir, table))
+        .with_tag_policy(SECURITY_TAG, PERSONAL_DATA)
+        .with_tags_from(tags, object_name(table), SECURITY_TAG)
+    )
+
 
 def open_tables(spark: SparkSession, data_dir: str, role: str) -> None:
     """Define the rider functions, and a view of every table with its tagged columns masked."""
     riders.register(spark)
-    tags = read_table(spark, data_dir, "column_tags")
-    for name in TABLES:
-        (
-            MaskedTable(read_table(spark, data_dir, name))
-            .with_tag_policy(SECURITY_TAG, PERSONAL_DATA)
-            .with_tags_from(tags, f"RIDES.PUBLIC.{name.upper()}", SECURITY_TAG)
-            .read_as(role)
-            .createOrReplaceTempView(name)
-        )
+    for table in TABLES:
+        masked_by_tags(spark, data_dir, table).read_as(role).createOrReplaceTempView(table)

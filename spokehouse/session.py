@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterations and stream batches repeat more generated code than the default 100 pieces.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site takes several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from spokehouse.operators.rows import conform, no_rows
 from spokehouse.schemas import BIGINT, struct
 from spokehouse.sources.files import Files
+from spokehouse.sources.inputs import stream_files
 
 _NOTES_FILE = "_notes.json"
 _TRUNCATED = "_truncated-through-"
@@ -95,7 +96,7 @@ class BatchTable:
     def read_stream(self) -> DataFrame:
         """The rows of all batches, present and future, as a stream."""
         truncated = _truncated_through(self._files.names(self.path))
-        stream = self.spark.readStream.schema(self._stored_schema).parquet(self.path)
+        stream = stream_files(self.spark, self.path, self._stored_schema)
         return stream.where(F.col(self.number_column) > truncated)
 
     def truncate(self) -> None:

@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 from spokehouse.functions.casts import CLOCK_FORM, DATE_FORM, DECIMAL_FORM, INTEGER_FORM, spelled_as
 from spokehouse.schemas import STRING, struct
 
+# Spark's parser would end a line at this non-character, so text that holds it is not accepted.
+_PARSER_LINE_END = r"\uFFFF"
+
 _SAFE_DATE = (
     r"[1-9]\d{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
     r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
@@ -71,8 +74,8 @@ class CsvFormat:
         return self._has_fields(line, safe_forms) | converts
 
     def parse(self, line: Column) -> Column:
-        """A valid line as a struct of typed values."""
-        return self._from_csv(line, self.schema)
+        """A valid line as a struct of typed values. A line that does not parse is an error."""
+        return self._from_csv(line, self.schema, mode="FAILFAST")
 
     def rejected_lines(self, lines: DataFrame) -> DataFrame:
         """The rows whose ``line_text`` is bad, with the ``reason`` and the first ``bad_column``.
@@ -111,8 +114,8 @@ class CsvFormat:
         quote, delimiter = re.escape(self.quote), re.escape(self.delimiter)
         if value_form is not None:
             return f"(?:{value_form}|{quote}(?:{value_form}|){quote}|)"
-        enclosed = f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}"
-        return f"(?:{enclosed}|(?!{quote})[^{delimiter}]*+)"
+        inner, bare = (f"[^{end}{_PARSER_LINE_END}]*+" for end in (quote, delimiter))
+        return f"(?:{quote}{inner}(?:{quote}{quote}{inner})*+{quote}|(?!{quote}){bare})"
 
     def _from_csv(self, line: Column, schema: T.StructType, **options: str) -> Column:
         dialect = {"sep": self.delimiter, "quote": self.quote, "escape": self.quote}

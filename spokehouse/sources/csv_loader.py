@@ -42,6 +42,7 @@ class CsvLoader:
 
     A run first stores its report, which decides what it loads, and then the rows of the good
     files, each with its ``file_name`` and ``run_no``. The run counts once the rows are there.
+    Files must land complete, and must not change while a run is under way.
     """
 
     def __init__(self, stage: Stage, csv_format: CsvFormat, table_path: str, history_path: str):

@@ -1,21 +1,30 @@
 """Reading the input tables: one Parquet file or folder ``<name>.parquet`` each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spokehouse.schemas import TABLES
 
+# By default a file stream passes over a late file that is dated a week before its newest one.
+ANY_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves the job that would infer it."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+def stream_files(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table's files as a stream. By default a batch takes all files that are new."""
-    reader = spark.readStream.schema(TABLES[name])
+    """Read Parquet files as a stream. By default a batch takes all files that are new."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream, with its declared schema."""
     # A file stream wants a folder or a pattern; this pattern also fits a table that is one file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])

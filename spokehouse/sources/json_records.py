@@ -1,4 +1,4 @@
-"""Storing raw JSON text as documents, with the rows that are no valid record set aside."""
+"""Taking in raw JSON text as documents, with the rows that are no valid record set aside."""
 
 from typing import NamedTuple
 
@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.json_values import parse_object
+from spokehouse.operators.documents import valid_records
+from spokehouse.sources.tables import save_table
 
 
-class StoredRecords(NamedTuple):
+class Records(NamedTuple):
     """``documents`` has a variant ``document`` in place of the text; ``rejected`` has the text."""
 
     documents: DataFrame
     rejected: DataFrame
 
 
-def store_records(rows: DataFrame, path: str, text_column: str = "raw_json") -> StoredRecords:
+def store_records(rows: DataFrame, path: str, text_column: str = "raw_json") -> Records:
     """Parse every row once and append the documents and the rejected rows, side by side.
 
     A record is exactly one JSON object with no key twice. Other columns are stored unchanged.
@@ -30,7 +32,13 @@ def store_records(rows: DataFrame, path: str, text_column: str = "raw_json") ->
     )
     sorted_out.write.mode("append").partitionBy("outcome").parquet(path)
     stored = rows.sparkSession.read.schema(sorted_out.schema).parquet(path)
-    return StoredRecords(
+    return Records(
         documents=stored.where(F.col("outcome") == "stored").drop("outcome", text_column),
         rejected=stored.where(F.col("outcome") == "rejected").drop("outcome", "document"),
     )
+
+
+def sift_records(rows: DataFrame, rejected_path: str, text_column: str = "raw_json") -> Records:
+    """Store only the rejected rows. This suits documents that are read once and not kept."""
+    rejected = save_table(rows.where(parse_object(text_column).isNull()), rejected_path)
+    return Records(valid_records(rows, text_column), rejected)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.rows import without_keys
 from spokehouse.sources.files import Files
+from spokehouse.sources.inputs import ANY_FILE_AGE
 
 LINES_PER_SEGMENT = 250_000
 
@@ -58,7 +59,7 @@ class Stage:
 
     def stream_lines(self) -> DataFrame:
         """The same lines as a stream. A batch takes all new files, so it holds each one whole."""
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
         return self._named(reader.text(self.path, lineSep=self._line_end, recursiveFileLookup=True))
 
     def _named(self, lines: DataFrame) -> DataFrame:

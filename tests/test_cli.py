@@ -40,10 +40,24 @@ def test_files_loaded_by_the_stream_are_rolled_up_by_the_next_refresh(spark, run
 
 def test_the_rollup_follows_a_change_log(spark, run, tmp_path):
     TrackedTable(spark, str(tmp_path / "trips"), TRIPS).insert(rides(spark, ("2018-04-01", 5)))
-    run("rollup", "--changes", tmp_path / "trips", "--output", tmp_path / "facts")
+    run("stream", "append-facts", "--source", tmp_path / "trips", "--output", tmp_path / "facts")
     assert AppendedFacts(spark, str(tmp_path / "facts")).read().first().total_duration == 5
 
 
 def test_ad_hoc_sql(run, small_dir):
     shown = run("sql", "SELECT count(*) FROM trips", "--data", small_dir, "--role", "ANALYST")
     assert f"{len(records(small_dir, 'trips'))}|" in shown
+
+
+def test_parameters_are_read_by_the_type_of_their_default(run, small_dir):
+    shown = run("query", "rider_age", "--data", small_dir, "--set", "today=3000-01-01")
+    birth_year = next(filter(None, (trip["birth_year"] for trip in records(small_dir, "trips"))))
+    assert f"{birth_year}|{3000 - birth_year}|" in shown
+    with pytest.raises(SystemExit, match="today"):
+        run("query", "rider_age", "--data", small_dir, "--set", "day=3000-01-01")
+
+
+def test_shares_are_published_to_a_lasting_folder(run, small_dir, tmp_path):
+    run("publish", "--data", small_dir, "--output", tmp_path, "trips", "people_json")
+    copies = {path.name for path in tmp_path.glob("shared_with=*/*")}
+    assert copies and copies <= {f"shared_table=RIDES.PUBLIC.{t}" for t in ("TRIPS", "PEOPLE_JSON")}

@@ -4,12 +4,14 @@ import json
 from collections import Counter, defaultdict
 from datetime import date, datetime, time
 
+import pytest
+
 from spokehouse.operators.documents import valid_records
 from spokehouse.plans import documents
 from spokehouse.reports import trip_documents
 from spokehouse.schemas import TABLES, TRIPS
 from spokehouse.sources.inputs import read_table
-from spokehouse.sources.json_records import store_records
+from spokehouse.sources.json_records import sift_records, store_records
 from tests.support import at, bag, frame, records
 
 
@@ -116,11 +118,12 @@ def test_both_ways_of_flattening_agree_on_well_formed_documents(spark, awkward_d
     assert bag(as_archive) == bag(trip_documents.flatten_station_days(nested))
 
 
-def test_stored_records_keep_all_keys_and_rejected_rows_their_text(spark, tmp_path):
+@pytest.mark.parametrize("take_in", [store_records, sift_records])
+def test_records_keep_all_keys_and_rejected_rows_their_text(spark, tmp_path, take_in):
     # The records are made up for the test.
     record = {"id": 1, "email": "a@example.org", "Email": None, "extra": {"list": [1, "2"]}}
     rejected = [(None, None), ("[]", None), ('{"id": 1', at("2018-06-01"))]
     rows = frame(spark, TABLES["people_json"], [(json.dumps(record), None), *rejected])
-    stored = store_records(rows, str(tmp_path / "people"))
+    stored = take_in(rows, str(tmp_path / "people"))
     assert [row.document.toPython() for row in stored.documents.collect()] == [record]
     assert bag(stored.rejected) == Counter(rejected)

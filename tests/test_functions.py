@@ -104,6 +104,7 @@ def test_rider_rules_can_be_called_by_name_from_sql(spark):
         ),
         ("x in (?)", ["x in (1)", "x IN ('a', -2,3)", f"x in ({'1, ' * 50_000}1)"]),
         ('select "it\'s 1", $1, true_x, y - ?', ['select "it\'s 1", $1, true_x, y-1']),
+        ("copy into t from @in1 / ?", ["copy into t from @in1/a/", "COPY INTO T FROM @IN1/7/b"]),
         ("", ["", " -- nothing"]),
     ],
 )

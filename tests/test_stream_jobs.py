@@ -1,5 +1,6 @@
 """The streaming jobs end with the same table however their input is batched or interrupted."""
 
+import os
 import random
 from collections import Counter
 from decimal import Decimal
@@ -11,7 +12,7 @@ import pytest
 from spokehouse.plans import streams_sql
 from spokehouse.plans.streams import CREDIT_QUOTAS
 from spokehouse.schemas import TABLES, TRIPS
-from spokehouse.sources.inputs import stream_table
+from spokehouse.sources.inputs import stream_files
 from spokehouse.sources.tracked import TrackedTable
 from spokehouse.streaming.contacts import LatestContacts
 from spokehouse.streaming.facts import AppendedFacts, MergedFacts
@@ -52,14 +53,14 @@ def test_shuffled_batches_with_a_failure_and_restarts(spark, awkward_dir, tmp_pa
     make_job, table, sql = JOBS[name]
     rows = records(awkward_dir, table)
     random.Random(1).shuffle(rows)
-    arrivals = tmp_path / f"{table}.parquet"
+    arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
 
     def deliver(part):
         pq.write_table(arrow_table(TABLES[table], rows[part::4]), arrivals / f"{part}.parquet")
 
     def restart():
-        stream = stream_table(spark, str(tmp_path), table, files_per_batch=1)
+        stream = stream_files(spark, str(arrivals), TABLES[table], files_per_batch=1)
         return make_job(spark, str(tmp_path / "job")).catch_up(stream)
 
     deliver(0)
@@ -69,6 +70,7 @@ def test_shuffled_batches_with_a_failure_and_restarts(spark, awkward_dir, tmp_pa
     assert bag(make_job(spark, str(tmp_path / "job")).read()) == after_first
     deliver(2)
     deliver(3)
+    os.utime(arrivals / "3.parquet", (0, at("2018-01-01").timestamp()))
     assert_matches_sql(restart().read(), sql, awkward_dir)
 
 
