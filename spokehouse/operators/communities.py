@@ -18,25 +18,35 @@ def communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
     communities while that gains ``min_gain`` in modularity; then each community becomes one node
     of a smaller graph and the moving starts over. Modularity is at most 1, so this ends.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     # The link of weight 0 makes staying in its own community one of every node's choices.
     both_ways = edges.selectExpr(
         "stack(4, src, dst, double(weight), dst, src, double(weight), src, src, 0D, dst, dst, 0D)"
         " AS (node, other, weight)"
     )
-    links, found = materialize_measured(
-        sum_by(both_ways, ["node", "other"]), "links", weight=F.sum("weight")
-    )
-    members = links.where("node = other").selectExpr("node", "node AS community")
+    links, found = materialize_measured(_links(both_ways), "links", weight=F.sum("weight"))
+    members = _each_alone(links).drop("degree")
     while found["weight"]:
         grouping, gain = _best_grouping(links, found["weight"], min_gain)
         members = _relabel(members, "community", grouping)
         if gain < min_gain:
             break
-        coarser = _relabel(_relabel(links, "node", grouping), "other", grouping)
-        links = materialize(sum_by(coarser, ["node", "other"]), "links")
+        coarser = _relabel(_relabel(links.drop("degree"), "node", grouping), "other", grouping)
+        links = materialize(_links(coarser), "links")
     return members.select("node", "community")
 
 
+def _links(weights: DataFrame) -> DataFrame:
+    """One row per ``node`` and ``other``, with their ``weight`` and the node's ``degree``."""
+    links = sum_by(weights, ["node", "other"])
+    return join_groups(links, links.groupBy("node").agg(F.sum("weight").alias("degree")), ["node"])
+
+
+def _each_alone(links: DataFrame) -> DataFrame:
+    return links.where("node = other").selectExpr("node", "degree", "node AS community")
+
+
 def _relabel(rows: DataFrame, column: str, grouping: DataFrame) -> DataFrame:
     labels = grouping.select("node", "community").toDF(column, "_label")
     return rows.join(labels, column).withColumn(column, F.col("_label")).drop("_label")
@@ -44,9 +54,7 @@ def _relabel(rows: DataFrame, column: str, grouping: DataFrame) -> DataFrame:
 
 def _best_grouping(links: DataFrame, total: float, min_gain: float) -> tuple[DataFrame, float]:
     """Move nodes, starting with each alone; return the best grouping met and what it gained."""
-    grouping = links.groupBy("node").agg(
-        F.sum("weight").alias("degree"), F.col("node").alias("community")
-    )
+    grouping = _each_alone(links)
     met: list[tuple[float, DataFrame]] = []
     while True:
         moved, found = materialize_measured(
@@ -72,35 +80,33 @@ def _move_nodes(links: DataFrame, grouping: DataFrame, total: float) -> DataFram
     sizes = grouping.groupBy("community").agg(
         F.sum("degree").alias("volume"), (F.count("*") == 1).alias("alone")
     )
-    placed = join_groups(grouping, sizes, ["community"])
-    targets = placed.selectExpr(
-        "node AS other", "community AS target", "volume AS target_volume", "alone AS target_alone"
-    )
+    others = join_groups(grouping.selectExpr("node AS other", "community"), sizes, ["community"])
     choices = (
-        links.join(targets, "other")
-        .groupBy("node", "target", "target_volume", "target_alone")
-        .agg(F.sum("weight").alias("weight"), F.expr("sum(if(node = other, 0, weight)) AS pull"))
-        .join(placed, "node")
+        links.join(others, "other")
+        .groupBy("node", "degree", "community", "volume", "alone")
+        .agg(
+            F.expr("bool_or(node = other) AS at_home"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(if(node = other, 0, weight)) AS pull"),
+        )
     )
-    at_home, degree = F.expr("target = community"), F.col("degree")
-    others_volume = F.expr("target_volume - if(target = community, degree, 0)")
-    fit = (F.col("pull") - degree * others_volume / total) / total
-    inside = (F.col("weight") - degree * F.col("volume") / total) / total
-    # Two lone nodes that pick each other would only swap places, so the larger one waits.
-    waits = F.expr(
-        "alone AND target_alone"
-        " AND (target_volume < volume OR target_volume = volume AND target < community)"
+    by_chance = F.expr("degree * (volume - if(at_home, degree, 0))") / total
+    choice = F.struct(
+        ((F.col("pull") - by_chance) / total).alias("fit"),
+        "at_home",
+        F.struct("volume", "community").alias("rank"),
+        "alone",
+        ((F.col("weight") - F.expr("degree * volume") / total) / total).alias("modularity"),
     )
-    choice = F.struct(fit.alias("fit"), at_home.alias("at_home"), "target", waits.alias("waits"))
-    decided = choices.groupBy("node", "degree", "community").agg(
-        F.max(choice).alias("best"),
-        F.sum(F.when(at_home, fit)).alias("home_fit"),
-        F.sum(F.when(at_home, inside)).alias("modularity_before"),
+    decided = choices.groupBy("node", "degree").agg(
+        F.max(choice).alias("best"), F.max(F.when(F.col("at_home"), choice)).alias("home")
     )
-    return decided.selectExpr(
+    # Two lone nodes that pick each other would only swap places, so the larger one waits.
+    chosen = F.expr("if(home.alone AND best.alone AND best.rank < home.rank, home, best)")
+    return decided.withColumn("chosen", chosen).selectExpr(
         "node",
         "degree",
-        "if(best.waits, community, best.target) AS community",
-        "modularity_before",
-        "if(best.waits, 0, 2 * (best.fit - home_fit)) AS promised",
+        "chosen.rank.community",
+        "home.modularity AS modularity_before",
+        "2 * (chosen.fit - home.fit) AS promised",
     )

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -89,6 +90,16 @@ class Database:
         self.create(table, struct(CHANGE_HEADER, schema))
         return self.tracked(table)
 
+    def clone_tracked(self, clone: str, table: str, moment: datetime) -> TrackedTable:
+        """Make a new table from an earlier state of a tracked one. It outlives its source."""
+        if self.spark.catalog.tableExists(self.full_name(clone)):
+            raise ValueError(f"{self.full_name(clone)} already exists")
+        source = self.tracked(table)
+        past = source.as_of(moment)
+        copy = self.create_tracked(clone, source.schema)
+        copy.insert(past)
+        return copy
+
     def tracked(self, table: str) -> TrackedTable:
         """The table with history that goes by this name now."""
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON").first()

@@ -66,9 +66,12 @@ class Stage:
         return lines.select(self._file_name(), F.col("value").alias("line_text"))
 
     def _file_name(self) -> Column:
+        """A put file's name from its folder; any other file's path inside the stage."""
         uri = F.col("_metadata.file_path")
         stage = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{self._files.depth(self.path)}}}/"
-        name = F.regexp_extract(uri, rf"{stage}(?:{_PUT_FOLDER})?+((?<!/)[^/]*+|.*+)", 1)
+        rest_of_folder, rest_of_path = r"(?<!/)[^/]*+", ".*+"
+        pattern = f"{stage}(?:{_PUT_FOLDER})?+({rest_of_folder}|{rest_of_path})"
+        name = F.regexp_extract(uri, pattern, 1)
         # A put name is escaped twice: once as a partition value, and again as part of a URI.
         once = _unescaped(name)
         unescaped = F.when(uri.rlike(stage + _PUT_FOLDER), _unescaped(once)).otherwise(once)

@@ -90,7 +90,7 @@ def test_a_clone_outlives_its_source_and_takes_its_name(spark):
     table = database.create_tracked("docks", rows.schema)
     loaded = table.insert(rows)
     table.update(station(1), {"name": F.lit("mistake")})
-    database.create_tracked("clone", rows.schema).insert(table.as_of(loaded))
+    database.clone_tracked("clone", "docks", loaded)
     database.swap_in("clone", "docks")
     assert values(database.tracked("docks").read()) == bag(rows)
     assert not spark.catalog.tableExists(database.full_name("clone"))

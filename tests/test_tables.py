@@ -1,5 +1,6 @@
 """Typed tables in folders and in the catalog, Parquet exchange, and work folders."""
 
+import tempfile
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -18,6 +19,7 @@ from spokehouse.sources.catalog import Database
 from spokehouse.sources.files import Files
 from spokehouse.sources.tables import MonthlyTable, Table
 from spokehouse.sources.work import materialize, shared_root, work_scope
+from spokehouse.warehouse import rebuild_facts
 from tests.support import bag, file_versions, frame, rides
 
 ITEMS = "id bigint, name string"
@@ -152,3 +154,20 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_root(named) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_a_local_session_is_given_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(shared_root(session)).parent == tmp_path
+    assert shared_root(session) == folders[1]
+
+
+def test_rebuilding_the_named_facts_again_replaces_them(spark, database):
+    rebuild_facts(database, rides(spark, ("2017-04-01", 9)))
+    rebuild_facts(database, rides(spark, ("2018-04-01", 1), ("2018-04-02", 2)))
+    assert bag(database.read("yearly_rides")) == Counter([(2018, 2, 3, 2)])
