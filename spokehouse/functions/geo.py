@@ -1,5 +1,7 @@
 """Positions and distances on a spherical Earth."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,8 @@ def cartesian(latitude: ColumnOrName, longitude: ColumnOrName) -> dict[str, Colu
         "y": from_axis * F.sin(east),
         "z": EARTH_RADIUS_M * F.sin(north),
     }
+
+
+def chord_m(metres: float) -> float:
+    """The length of the straight line between two positions that lie ``metres`` apart."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)

@@ -69,7 +69,7 @@ def _step(scores: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
     carried = [F.expr(f"max({name}) FILTER (WHERE stays) AS {name}") for name in iterates]
     arriving = F.expr(f"sum(share * {iterates[-1]})")
     return (
-        moves.join(scores, "node")
+        join_groups(moves, scores, ["node"])
         .groupBy(F.col("dst").alias("node"))
         .agg(*carried, (1 - damping + damping * arriving).alias(f"x{len(iterates)}"))
     )

@@ -140,6 +140,14 @@ def _key_filter(keys: DataFrame, key: str, limit: int) -> Column | None:
     return F.col(key).isin(values) if len(values) <= limit else None
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition small rows that each take much work over all cores.
+
+    Left to itself, Spark sizes tasks by bytes and would give such rows to only a few.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up every other column per key, keeping the column names."""
     totals = [F.sum(name).alias(name) for name in rows.columns if name not in keys]

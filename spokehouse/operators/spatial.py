@@ -7,18 +7,19 @@ The grids are cubes in Earth-centred coordinates, so they work alike everywhere
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import cartesian, distance_m, usable_position
-from spokehouse.operators.rows import first_per_key
+from spokehouse.functions.geo import cartesian, chord_m, distance_m, usable_position
+from spokehouse.operators.rows import first_per_key, spread
 from spokehouse.sources.work import materialize, materialize_parts
 
 _AXES = "xyz"
 
 # A cube with edges of 2**24 metres holds the Earth. The levels are the powers of two that give
-# the edges of ever smaller cubes inside it, from about 2,000 km down to 64 m.
+# the edges of ever smaller cubes inside it, from about 2,000 km down to 8 m. Points within one
+# cube of the last shared level form a block.
 _WORLD = 24
-_LEVELS = (21, 18, 15, 13, 11, 9, 6)
-# Points in one cube of 128 m form a block.
-_BLOCK_LEVEL = 7
+_SHARED_LEVELS = (21, 18, 15, 13, 11, 9, 7)
+_OWN_LEVELS = (5, 3)
+_LEVELS = _SHARED_LEVELS + _OWN_LEVELS
 
 
 def _located(points: DataFrame) -> DataFrame:
@@ -33,8 +34,14 @@ def _located_sites(sites: DataFrame) -> DataFrame:
     return usable.withColumns({f"site_{axis}": value for axis, value in position.items()})
 
 
-def _distance() -> Column:
-    return distance_m("latitude", "longitude", "site_latitude", "site_longitude")
+def _length(component: str) -> Column:
+    """The length of a vector, given SQL for its component along the axis ``{0}``."""
+    squares = (f"({component}) * ({component})".format(axis) for axis in _AXES)
+    return F.expr(f"sqrt({' + '.join(squares)})")
+
+
+def _to_site() -> Column:
+    return _length("{0} - site_{0}")
 
 
 def sites_within(points: DataFrame, sites: DataFrame, metres: float) -> DataFrame:
@@ -49,7 +56,7 @@ def sites_within(points: DataFrame, sites: DataFrame, metres: float) -> DataFram
         lower = F.floor(F.col(axis) / width - 0.5)
         probes = probes.withColumn(cell, F.explode(F.array(lower, lower + 1)))
         homes = homes.withColumn(cell, F.floor(F.col(f"site_{axis}") / width))
-    near = probes.join(homes, cells).where(_distance() <= metres)
+    near = probes.join(homes, cells).where(_to_site() <= chord_m(metres))
     return near.select(*points.columns, *sites.columns)
 
 
@@ -57,15 +64,29 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, site_id: st
     """Each point's id with the id of its nearest site, however far, and the ``distance_m``.
 
     Ties go to the lowest site id. Both are null for a point without a usable position, or if
-    there is no site. Points that lie close together share one search for their few possible
-    sites, so searching grows with the area that the points cover and not with their number.
+    there is no site. The search descends through ever smaller cubes, and at each level drops
+    those that lie wholly beyond a site already seen. So it meets only a few cubes per level,
+    whether it starts among dense sites or on another continent. Neighbouring points go most of
+    the way together, as one block.
     """
     positions = sites.groupBy("site_latitude", "site_longitude").agg(F.min(site_id).alias(site_id))
     positions = materialize(_located_sites(positions), "sites")
-    points = _located(points).withColumn("block", F.expr(_cube_number(_BLOCK_LEVEL)))
-    possible = materialize(_possible_sites(_blocks(points), positions), "possible_sites")
-    finalists = points.join(possible, "block", "left")
-    measured = finalists.select(point_id, site_id, _distance().alias("distance_m"))
+    cubes = materialize_parts(_cubes(positions), "cubes", "level", _LEVELS)
+    points = _located(points.select(point_id, "latitude", "longitude"))
+    points = points.withColumn("block", F.expr(_cube_number(_SHARED_LEVELS[-1])))
+
+    blocks = spread(_blocks(points), "block").withColumn("parent", F.expr(_cube_number(_WORLD)))
+    for level in _SHARED_LEVELS:
+        blocks = _descend(blocks, "block", cubes[level], slack=F.col("span"))
+    searches = points.join(materialize(blocks.select("block", "parent"), "blocks"), "block", "left")
+    searches = spread(searches, point_id)
+    for level in _OWN_LEVELS:
+        searches = _descend(searches, point_id, cubes[level], slack=F.lit(0))
+
+    placed = positions.withColumn("parent", F.expr(_cube_number(_LEVELS[-1], "site_")))
+    distance = distance_m("latitude", "longitude", "site_latitude", "site_longitude")
+    finalists = searches.join(placed, "parent", "left")
+    measured = finalists.select(point_id, site_id, distance.alias("distance_m"))
     return first_per_key(measured, [point_id], ["distance_m", site_id])
 
 
@@ -76,36 +97,18 @@ def _blocks(points: DataFrame) -> DataFrame:
     return points.where(F.isnotnull("block")).groupBy("block").agg(diameter.alias("span"), *centre)
 
 
-def _possible_sites(blocks: DataFrame, positions: DataFrame) -> DataFrame:
-    """For each block, the sites that could be the nearest to one of its points.
-
-    The search descends through ever smaller cubes, and at each level drops those that lie wholly
-    beyond a site already seen. So a block meets only a few cubes per level, whether it lies
-    among the sites or on another continent.
-    """
-    cubes = materialize_parts(_cubes(positions), "cubes", "level", _LEVELS)
-    to_site = _length("{0} - site_{0}")
+def _descend(searches: DataFrame, searcher: str, cubes: DataFrame, slack: Column) -> DataFrame:
+    """Replace each searcher's ``parent`` cubes by their children that may hold its nearest site."""
     to_cube = _length("greatest(low_{0} - {0}, {0} - high_{0}, 0)")
     # The millimetre covers rounding, so that no site is lost that ties with the closest.
-    limit = F.min(to_site).over(Window.partitionBy("block")) + F.col("span") + 0.001
-
-    # Blocks are small rows that take much work, so their number of tasks is not left to size.
-    tasks = blocks.sparkSession.sparkContext.defaultParallelism
-    candidates = blocks.repartition(tasks, "block")
-    candidates = candidates.withColumn("parent", F.expr(_cube_number(_WORLD)))
-    for level in _LEVELS:
-        opened = candidates.join(cubes[level], "parent").withColumn("limit", limit)
-        candidates = opened.where(to_cube <= F.col("limit")).selectExpr(
-            *blocks.columns, "cube AS parent"
-        )
-    placed = positions.withColumn("parent", F.expr(_cube_number(_LEVELS[-1], "site_")))
-    opened = candidates.join(placed, "parent").withColumn("limit", limit)
-    return opened.where(to_site <= F.col("limit")).select("block", *positions.columns)
-
-
-def _length(component: str) -> Column:
-    """The length of a vector, given SQL for its component along the axis ``{0}``."""
-    return F.expr(f"sqrt({' + '.join(f'pow({component.format(axis)}, 2)' for axis in _AXES)})")
+    reach = F.min(_to_site()).over(Window.partitionBy(searcher)) + slack + 0.001
+    return (
+        searches.join(cubes, "parent", "left")
+        .withColumn("reach", reach)
+        .where(F.isnull("reach") | (to_cube <= F.col("reach")))
+        .withColumn("parent", F.col("cube"))
+        .select(searches.columns)
+    )
 
 
 def _cube_number(level: int, prefix: str = "") -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import present
-from spokehouse.operators.rows import join_groups
+from spokehouse.operators.rows import join_groups, spread
 from spokehouse.operators.spatial import nearest_site, sites_within
 from spokehouse.sources.work import materialize
 
@@ -37,7 +37,7 @@ def arrivals_nearby(places: DataFrame, trips: DataFrame, metres: float) -> DataF
     docks = materialize(ends.groupBy(*ends.columns).count(), "docks")
     position = ["latitude", "longitude"]
     nearby = (
-        sites_within(places.select(position).distinct(), docks, metres)
+        sites_within(spread(places.select(position).distinct(), *position), docks, metres)
         .groupBy(position)
         .agg(F.sum("count").alias("arrivals"), F.count_distinct("end_station_id").alias("stations"))
     )
