@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from spokehouse.functions import riders
+from spokehouse.operators.history import row_versions
 from spokehouse.operators.masking import MaskedTable, MaskingPolicy
 from spokehouse.schemas import BIGINT, TABLES
 from spokehouse.sources.inputs import read_table
@@ -28,7 +29,18 @@ def masked_by_tags(spark: SparkSession, data_dir: str, table: str) -> MaskedTabl
 
 
 def open_tables(spark: SparkSession, data_dir: str, role: str) -> None:
-    """Define the rider functions, and a view of every table with its tagged columns masked."""
+    """Define a view of every table, with its tagged columns masked, and the SQL functions.
+
+    Besides the rider functions, that is ``trips_at(moment)``: the logged ride table at an instant.
+    """
     riders.register(spark)
     for table in TABLES:
         masked_by_tags(spark, data_dir, table).read_as(role).createOrReplaceTempView(table)
+    row_versions(spark.table("trip_changes")).createOrReplaceTempView("trip_versions")
+    spark.sql(
+        """
+        CREATE OR REPLACE TEMPORARY FUNCTION trips_at(moment TIMESTAMP_NTZ) RETURNS TABLE
+        RETURN SELECT * EXCEPT (version_no, valid_from, valid_to, is_current) FROM trip_versions
+               WHERE valid_from <= moment AND (is_current OR moment < valid_to)
+        """
+    )

@@ -2,8 +2,9 @@
 
 import pytest
 
+from spokehouse.plans.history_sql import TRIPS_AS_OF_TIMESTAMP
 from spokehouse.plans.views import open_tables
-from tests.support import assert_same_rows, duck
+from tests.support import assert_matches_sql, assert_same_rows, duck
 
 STATEMENTS = [
     "SELECT * FROM trips WHERE 1 = 0",
@@ -31,3 +32,9 @@ def test_tagged_columns_are_masked_for_the_role(spark, awkward_dir, role, bikes)
     open_tables(spark, awkward_dir, role)
     seen = spark.sql("SELECT DISTINCT bikeid FROM trips WHERE is_weekend(starttime)")
     assert {row.bikeid for row in seen.collect()} == bikes
+
+
+def test_an_earlier_state_can_be_read_from_sql(spark, awkward_dir):
+    open_tables(spark, awkward_dir, "ANALYST")
+    past = spark.sql("SELECT * FROM trips_at(TIMESTAMP_NTZ '2018-06-20 14:30:00')")
+    assert_matches_sql(past, TRIPS_AS_OF_TIMESTAMP, awkward_dir)

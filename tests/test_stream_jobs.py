@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from spokehouse.plans import streams_sql
-from spokehouse.plans.streams import CREDIT_QUOTAS
+from spokehouse.plans.streams import CREDIT_QUOTAS, stream_station_hourly_flow
 from spokehouse.schemas import TABLES, TRIPS
-from spokehouse.sources.inputs import stream_files
+from spokehouse.sources.inputs import read_table, stream_files
 from spokehouse.sources.tracked import TrackedTable
 from spokehouse.streaming.contacts import LatestContacts
 from spokehouse.streaming.facts import AppendedFacts, MergedFacts
@@ -83,6 +83,13 @@ def test_a_batch_that_comes_again_changes_nothing(spark, awkward_dir, tmp_path,
     assert_matches_sql(job.read(), sql, awkward_dir)
 
 
+def test_a_table_that_is_a_folder_of_files_can_be_streamed(spark, small_dir, tmp_path):
+    trips = read_table(spark, small_dir, "trips")
+    trips.repartition(3).write.parquet(str(tmp_path / "trips.parquet"))
+    flow = stream_station_hourly_flow(spark, str(tmp_path))
+    assert_matches_sql(flow, streams_sql.STREAM_STATION_HOURLY_FLOW, small_dir)
+
+
 def test_a_late_trip_rewrites_only_its_own_month(spark, tmp_path):
     def departures(*times):
         return frame(spark, TRIPS, [{"start_station_id": 1, "starttime": at(t)} for t in times])
