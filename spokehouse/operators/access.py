@@ -7,9 +7,9 @@ is granted to the role, to any depth. Names compare exactly.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.joins import join_groups
 from spokehouse.operators.masking import MaskingPolicy
 from spokehouse.operators.reachability import reachable_from, shortest_paths
-from spokehouse.operators.rows import join_groups
 
 GRANTEE = ["grantee_type", "grantee_name"]
 PRIVILEGE = ["privilege_name", "object_type", "object_name"]

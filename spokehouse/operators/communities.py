@@ -7,7 +7,8 @@ by chance. So a hub that is linked to everything does not pull all nodes into on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.rows import join_groups, sum_by
+from spokehouse.operators.groups import sum_by
+from spokehouse.operators.joins import join_groups
 from spokehouse.sources.work import materialize, materialize_measured
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.json_values import json_object, json_text, json_type, parse_object
-from spokehouse.operators.rows import join_groups
+from spokehouse.operators.joins import join_groups
 from spokehouse.sources.work import materialize, materialize_measured
 
 # About 100 MB of text when an element takes 200 bytes.

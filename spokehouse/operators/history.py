@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import quoted
 from spokehouse.functions.dates import Moment, instant
-from spokehouse.operators.rows import first_per_key, update_where
+from spokehouse.operators.groups import first_per_key
+from spokehouse.operators.rows import update_where
 from spokehouse.schemas import CHANGE_HEADER, TIMESTAMP
 
 INSERT, DELETE = "INSERT", "DELETE"

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.rows import join_groups
+from spokehouse.operators.joins import join_groups
 from spokehouse.sources.work import materialize, materialize_measured
 
 STEPS_PER_PASS = 6

@@ -1,15 +1,13 @@
-"""Reshaping, updating and picking rows."""
+"""Giving rows a table's shape, and updating them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from spokehouse.functions.casts import cast_to
-from spokehouse.functions.columns import ColumnOrName, all_of, quoted
-
-MAX_KEYS_IN_FILTER = 20_000
+from spokehouse.functions.columns import ColumnOrName, quoted
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -59,96 +57,3 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
             for name, value in values.items()
         }
     )
-
-
-def distinct_with_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with its number of ``copies``, counted before the shuffle."""
-    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
-
-
-def sent_again(rows: DataFrame, delivery: str, sent_at: str) -> DataFrame:
-    """For each delivery, its ``rows_repeated`` that were ``first_sent_in`` another one.
-
-    All other columns are a row's content. Each row is compared only with the first delivery of
-    its content, and copies are counted beforehand, so a very common row costs no more than any.
-    """
-    content = F.struct(*[quoted(name) for name in rows.columns if name not in (delivery, sent_at)])
-    held = rows.groupBy(content.alias("_content"), delivery).agg(
-        F.min(sent_at).alias("_sent_at"), F.count("*").alias("_copies")
-    )
-    first = F.min(F.struct("_sent_at", delivery)).over(Window.partitionBy("_content"))
-    return (
-        held.withColumn("first_sent_in", first[delivery])
-        .where(F.col("first_sent_in") != F.col(delivery))
-        .groupBy(delivery, "first_sent_in")
-        .agg(F.sum("_copies").alias("rows_repeated"))
-    )
-
-
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, position: str
-) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in the column ``position``.
-
-    Spark applies the limit in every task before the shuffle, so even a key that holds most of
-    the rows sends only ``count`` of them per task.
-    """
-    numbered = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(position, numbered).where(F.col(position) <= count)
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first row of each key in the given order."""
-    return top_per_key(rows, keys, order, 1, "_position").drop("_position")
-
-
-def join_groups(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Give rows the values of their group, where a window would pull a hot group into one task.
-
-    Null keys match, as they do in ``groupBy``. Such a join also shuffles ``groups`` afresh, and
-    Spark splits a skewed join only if both sides come straight from a shuffle.
-    """
-    aliases = {key: f"_group_{key}" for key in keys}
-    same_keys = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return rows.join(groups.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
-
-
-def with_keys(
-    rows: DataFrame, keys: DataFrame, key: str, max_in_filter: int = MAX_KEYS_IN_FILTER
-) -> DataFrame:
-    """The rows whose ``key`` is among those of another table. Keys must not be null.
-
-    Up to ``max_in_filter`` keys become a filter, which needs no shuffle and lets a scan skip
-    whole files. More keys are matched by a join.
-    """
-    listed = _key_filter(keys, key, max_in_filter)
-    return rows.join(keys, key, "left_semi") if listed is None else rows.where(listed)
-
-
-def without_keys(
-    rows: DataFrame, keys: DataFrame, key: str, max_in_filter: int = MAX_KEYS_IN_FILTER
-) -> DataFrame:
-    """The rows that ``with_keys`` leaves out."""
-    listed = _key_filter(keys, key, max_in_filter)
-    return rows.join(keys, key, "left_anti") if listed is None else rows.where(~listed)
-
-
-def _key_filter(keys: DataFrame, key: str, limit: int) -> Column | None:
-    values = [row[0] for row in keys.select(key).take(limit + 1)]
-    return F.col(key).isin(values) if len(values) <= limit else None
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition small rows that each take much work over all cores.
-
-    Left to itself, Spark sizes tasks by bytes and would give such rows to only a few.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up every other column per key, keeping the column names."""
-    totals = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*totals)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import slot_of
-from spokehouse.operators.rows import first_per_key, sum_by
+from spokehouse.operators.groups import first_per_key, sum_by
 
 HEAVY_KEY_ROWS = 100_000
 MAX_HEAVY_KEYS = 10_000

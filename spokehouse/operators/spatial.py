@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import cartesian, chord_m, distance_m, usable_position
-from spokehouse.operators.rows import first_per_key, spread
+from spokehouse.operators.groups import first_per_key
+from spokehouse.operators.joins import spread
 from spokehouse.sources.work import materialize, materialize_parts
 
 _AXES = "xyz"

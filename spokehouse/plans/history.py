@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators import history
-from spokehouse.operators.rows import sent_again
+from spokehouse.operators.groups import sent_again
 from spokehouse.plans.parameters import NOW
 from spokehouse.schemas import TRIPS
 from spokehouse.sources.catalog import Database

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import instant
-from spokehouse.operators.rows import sent_again, with_keys
+from spokehouse.operators.groups import sent_again
+from spokehouse.operators.joins import with_keys
 from spokehouse.schemas import TRIPS
 from spokehouse.sources.csv_loader import CsvLoader, check_files
 from spokehouse.sources.inputs import read_table

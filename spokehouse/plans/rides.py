@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions import riders
-from spokehouse.operators.rows import distinct_with_copies
+from spokehouse.operators.groups import distinct_with_copies
 from spokehouse.plans.parameters import CITY, TODAY
 from spokehouse.reports import rides, weather
 from spokehouse.sources.inputs import read_table

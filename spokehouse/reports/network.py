@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import present
 from spokehouse.operators.communities import communities
+from spokehouse.operators.groups import top_per_key
+from spokehouse.operators.joins import join_groups
 from spokehouse.operators.pagerank import pagerank
 from spokehouse.operators.reachability import connected_components
-from spokehouse.operators.rows import join_groups, top_per_key
 from spokehouse.operators.sketches import frequent_items
 from spokehouse.sources.work import materialize
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import present
-from spokehouse.operators.rows import join_groups, spread
+from spokehouse.operators.joins import join_groups, spread
 from spokehouse.operators.spatial import nearest_site, sites_within
 from spokehouse.sources.work import materialize
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import present
 from spokehouse.functions.dates import Moment, date_of, hour_of, in_period, month_of
+from spokehouse.operators.groups import sum_by
 from spokehouse.operators.intervals import time_per_hour
-from spokehouse.operators.rows import sum_by
 from spokehouse.operators.sequences import running_total
 from spokehouse.reports.statements import running_intervals
 

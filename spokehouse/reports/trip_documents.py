@@ -13,7 +13,8 @@ from spokehouse.functions.json_values import (
     time_at,
 )
 from spokehouse.operators.documents import MAX_ELEMENTS, flatten, nest
-from spokehouse.operators.rows import distinct_with_copies, join_groups
+from spokehouse.operators.groups import distinct_with_copies
+from spokehouse.operators.joins import join_groups
 
 _STATION_DAY = """
     stationName STRING, day TIMESTAMP_NTZ,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.rows import first_per_key
+from spokehouse.operators.groups import first_per_key
 
 
 def of_city(weather: DataFrame, city: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.rows import with_keys
+from spokehouse.operators.joins import with_keys
 from spokehouse.schemas import BIGINT, STRING, struct
 from spokehouse.sources.batches import BatchTable
 from spokehouse.sources.csv_format import CsvFormat

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.rows import without_keys
+from spokehouse.operators.joins import without_keys
 from spokehouse.sources.files import Files
 from spokehouse.sources.inputs import ANY_FILE_AGE
 

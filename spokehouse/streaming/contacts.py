@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.json_values import parse_object
-from spokehouse.operators.rows import conform, first_per_key
+from spokehouse.operators.groups import first_per_key
+from spokehouse.operators.rows import conform
 from spokehouse.reports.people import contact_fields
 from spokehouse.schemas import BIGINT, STRING, TABLES, TIMESTAMP, struct
 from spokehouse.sources.batches import BatchTable

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_number
+from spokehouse.operators.groups import sum_by
 from spokehouse.operators.history import is_insert
-from spokehouse.operators.rows import sum_by
 from spokehouse.reports.ride_facts import TOTALS, as_facts, monthly_totals, with_mean
 from spokehouse.schemas import BIGINT, struct
 from spokehouse.sources.batches import BatchTable

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.dates import month_number
-from spokehouse.operators.rows import sum_by
+from spokehouse.operators.groups import sum_by
 from spokehouse.reports.spending import quota_alerts, warehouse_charges
 from spokehouse.schemas import CREDITS, INT, STRING, TIMESTAMP, struct
 from spokehouse.sources.merged import MergedTable

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.dates import month_number
-from spokehouse.operators.rows import sum_by
+from spokehouse.operators.groups import sum_by
 from spokehouse.reports.stations import hourly_flow
 from spokehouse.schemas import BIGINT, TIMESTAMP, struct
 from spokehouse.sources.merged import MergedTable

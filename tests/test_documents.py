@@ -112,6 +112,15 @@ def test_an_oversized_station_day_continues_in_further_documents(spark):
     assert sorted(bag(trip_documents.flatten_station_days(nested)).values()) == [100, 1000]
 
 
+def test_oversized_groups_are_split_alike_in_whatever_order_rows_arrive(spark):
+    def splits(durations):
+        rows = [{"starttime": at("2018-06-01"), "tripduration": n} for n in durations]
+        nested = trip_documents.per_station_day(frame(spark, TRIPS, rows).coalesce(1), max_trips=10)
+        return bag(nested.select("trip_count", "total_duration"))
+
+    assert splits(range(50)) == splits(reversed(range(50)))
+
+
 def test_both_ways_of_flattening_agree_on_well_formed_documents(spark, awkward_dir):
     nested = trip_documents.per_station_day(read_table(spark, awkward_dir, "trips"))
     as_archive = trip_documents.flatten_archive(valid_records(nested, "document"))

@@ -11,7 +11,8 @@ from pyspark.errors import NumberFormatException, SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokehouse.operators.rows import conform, with_keys, without_keys
+from spokehouse.operators.joins import with_keys, without_keys
+from spokehouse.operators.rows import conform
 from spokehouse.schemas import TRIPS
 from spokehouse.sources import parquet_files
 from spokehouse.sources.batches import BatchTable
