@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from spokehouse.functions.columns import all_of
 
 MAX_KEYS_IN_FILTER = 20_000
+MAX_BROADCAST_BYTES = 512 * 2**20
+# What a broadcast hash table needs for an entry besides the key's own bytes, generously.
+_BYTES_PER_ENTRY = 128
 
 
 def join_groups(
@@ -23,29 +26,35 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def with_keys(
-    rows: DataFrame, keys: DataFrame, key: str, max_in_filter: int = MAX_KEYS_IN_FILTER
-) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is among those of another table. Keys must not be null.
 
-    Up to ``max_in_filter`` keys become a filter, which needs no shuffle and lets a scan skip
-    whole files. More keys are matched by a join.
+    Few keys become a filter, which lets a scan skip whole files. More are broadcast, after a
+    check of their size. Only beyond that are the rows shuffled.
     """
-    listed = _key_filter(keys, key, max_in_filter)
-    return rows.join(keys, key, "left_semi") if listed is None else rows.where(listed)
+    listed = _as_filter(keys, key)
+    if listed is None:
+        return rows.join(_as_join_side(keys, key), key, "left_semi")
+    return rows.where(listed)
 
 
-def without_keys(
-    rows: DataFrame, keys: DataFrame, key: str, max_in_filter: int = MAX_KEYS_IN_FILTER
-) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows that ``with_keys`` leaves out."""
-    listed = _key_filter(keys, key, max_in_filter)
-    return rows.join(keys, key, "left_anti") if listed is None else rows.where(~listed)
+    listed = _as_filter(keys, key)
+    if listed is None:
+        return rows.join(_as_join_side(keys, key), key, "left_anti")
+    return rows.where(~listed)
+
+
+def _as_filter(keys: DataFrame, key: str) -> Column | None:
+    values = [row[0] for row in keys.select(key).take(MAX_KEYS_IN_FILTER + 1)]
+    return F.col(key).isin(values) if len(values) <= MAX_KEYS_IN_FILTER else None
 
 
-def _key_filter(keys: DataFrame, key: str, limit: int) -> Column | None:
-    values = [row[0] for row in keys.select(key).take(limit + 1)]
-    return F.col(key).isin(values) if len(values) <= limit else None
+def _as_join_side(keys: DataFrame, key: str) -> DataFrame:
+    keys = keys.select(key)
+    size = F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ENTRY)
+    return F.broadcast(keys) if keys.agg(size).first()[0] <= MAX_BROADCAST_BYTES else keys
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

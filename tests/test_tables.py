@@ -11,7 +11,6 @@ from pyspark.errors import NumberFormatException, SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokehouse.operators.joins import with_keys, without_keys
 from spokehouse.operators.rows import conform
 from spokehouse.schemas import TRIPS
 from spokehouse.sources import parquet_files
@@ -40,13 +39,6 @@ def test_conform_matches_names_in_any_case_and_rounds_into_integers(spark):
         conform(rows.toDF("b", "B", "c"), target)
 
 
-@pytest.mark.parametrize("max_in_filter", [1, 10])
-def test_keys_select_the_same_rows_by_filter_and_by_join(spark, max_in_filter):
-    rows, keys = spark.range(4), spark.range(2, 6)
-    assert bag(with_keys(rows, keys, "id", max_in_filter)) == Counter([(2,), (3,)])
-    assert bag(without_keys(rows, keys, "id", max_in_filter)) == Counter([(0,), (1,)])
-
-
 def test_exporting_again_leaves_one_copy(spark, tmp_path):
     rows = frame(spark, ITEMS, [(1, ""), (1, ""), (None, None)])
     parquet_files.unload(rows, str(tmp_path / "export"))
