@@ -4,6 +4,10 @@ The method raises modularity: the share of weight inside communities, less the s
 by chance. So a hub that is linked to everything does not pull all nodes into one community.
 """
 
+from itertools import count
+from operator import attrgetter
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,17 @@ from spokehouse.operators.joins import join_groups
 from spokehouse.sources.work import materialize, materialize_measured
 
 
+class _Assessment(NamedTuple):
+    """A grouping's ``nodes``, each with its ``community`` and the one that it ``wanted``.
+
+    ``promised`` adds up what each of those moves would gain if no other node moved.
+    """
+
+    nodes: DataFrame
+    modularity: float
+    promised: float
+
+
 def communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Each ``node`` of the edges ``src``, ``dst``, ``weight`` with its ``community``.
 
@@ -54,30 +69,27 @@ def _relabel(rows: DataFrame, column: str, grouping: DataFrame) -> DataFrame:
 
 
 def _best_grouping(links: DataFrame, total: float, min_gain: float) -> tuple[DataFrame, float]:
-    """Move nodes, starting with each alone; return the best grouping met and what it gained."""
-    grouping = _each_alone(links)
-    met: list[tuple[float, DataFrame]] = []
-    while True:
-        moved, found = materialize_measured(
-            _move_nodes(links, grouping, total),
-            "grouping",
-            modularity=F.sum("modularity_before"),
-            promised=F.sum("promised"),
-        )
-        stalled = bool(met) and found["modularity"] - met[-1][0] < min_gain
-        met.append((found["modularity"], grouping))
-        if stalled or found["promised"] <= 0:
-            modularity, best = max(met, key=lambda pair: pair[0])
-            return best, modularity - met[0][0]
-        grouping = moved.select("node", "degree", "community")
+    """Move nodes, starting with each alone; return the best grouping met and what it gained.
 
+    Moves made at the same time can spoil each other. Whenever they do, half as many nodes may
+    move from then on.
+    """
+    start = best = _assess(links, _each_alone(links), total)
+    one_in = 1
+    for seed in count():
+        if best.promised / one_in < min_gain:
+            break
+        may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(one_in)) == 0
+        community = F.when(may_move, F.col("wanted")).otherwise(F.col("community"))
+        trial = _assess(links, best.nodes.withColumn("community", community), total)
+        if trial.modularity - best.modularity < min_gain:
+            one_in *= 2
+        best = max(best, trial, key=attrgetter("modularity"))
+    return best.nodes, best.modularity - start.modularity
 
-def _move_nodes(links: DataFrame, grouping: DataFrame, total: float) -> DataFrame:
-    """Put every node, all at once, into the neighbouring community that suits it best.
 
-    Each node also reports its part of the modularity before the move, and the gain that its
-    move would bring if no other node moved.
-    """
+def _assess(links: DataFrame, grouping: DataFrame, total: float) -> _Assessment:
+    """Measure a grouping, and find for every node the neighbouring community that suits it best."""
     sizes = grouping.groupBy("community").agg(
         F.sum("degree").alias("volume"), (F.count("*") == 1).alias("alone")
     )
@@ -104,10 +116,15 @@ def _move_nodes(links: DataFrame, grouping: DataFrame, total: float) -> DataFram
     )
     # Two lone nodes that pick each other would only swap places, so the larger one waits.
     chosen = F.expr("if(home.alone AND best.alone AND best.rank < home.rank, home, best)")
-    return decided.withColumn("chosen", chosen).selectExpr(
+    nodes = decided.withColumn("chosen", chosen).selectExpr(
         "node",
         "degree",
-        "chosen.rank.community",
-        "home.modularity AS modularity_before",
+        "home.rank.community",
+        "chosen.rank.community AS wanted",
+        "home.modularity",
         "2 * (chosen.fit - home.fit) AS promised",
     )
+    nodes, found = materialize_measured(
+        nodes, "grouping", modularity=F.sum("modularity"), promised=F.sum("promised")
+    )
+    return _Assessment(nodes, **found)

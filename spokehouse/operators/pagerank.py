@@ -1,4 +1,4 @@
-"""Weighted PageRank over a DataFrame of ``src``, ``dst`` and ``weight``."""
+"""Weighted PageRank over a DataFrame of ``src``, ``dst`` and a positive ``weight``."""
 
 from itertools import combinations_with_replacement
 
@@ -27,6 +27,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
+    if tolerance < 1e-13:
+        raise ValueError("rounding errors alone exceed this tolerance")
     moves = materialize(_moves(materialize(edges, "edges")), "moves")
     last = f"x{STEPS_PER_PASS}"
     measures = {

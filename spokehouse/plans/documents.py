@@ -15,20 +15,19 @@ from spokehouse.sources.json_records import sift_records, store_records
 from spokehouse.sources.tables import save_table
 from spokehouse.sources.work import materialize, new_folder
 
-DOCUMENTED_STATION = 239
-DOCUMENTED_WEEKEND = (date(2018, 6, 9), date(2018, 6, 10))
-DOCUMENTED_WEEK = (date(2018, 6, 1), date(2018, 6, 7))
+STATION = 239
+# Periods of whole days, the last one included.
+SATURDAY, SUNDAY = date(2018, 6, 9), date(2018, 6, 10)
+WEEK_START, WEEK_END = date(2018, 6, 1), date(2018, 6, 7)
 
 
-def _station_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The selected trips, stored because they are used again: the table is scanned only once."""
-    at_station = F.col("start_station_id") == DOCUMENTED_STATION
-    trips = read_table(spark, data_dir, "trips")
-    return materialize(trips.where(at_station & in_days("starttime", *DOCUMENTED_WEEKEND)), "trips")
+def _trips_in(spark: SparkSession, data_dir: str, first: date, last: date) -> DataFrame:
+    return read_table(spark, data_dir, "trips").where(in_days("starttime", first, last))
 
 
-def _week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trips").where(in_days("starttime", *DOCUMENTED_WEEK))
+def _from_station(trips: DataFrame, station: int) -> DataFrame:
+    """A station's trips, stored because they are used again: the table is scanned only once."""
+    return materialize(trips.where(F.col("start_station_id") == station), "trips")
 
 
 def people_typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,25 +42,45 @@ def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_profile(valid_records(read_table(spark, data_dir, "people_json"), "raw_json"))
 
 
-def trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_documents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    station: int = STATION,
+    first: date = SATURDAY,
+    last: date = SUNDAY,
+) -> DataFrame:
     """A document for each trip of one station and weekend, with that day's user types."""
-    return documents.per_trip(_station_weekend(spark, data_dir))
-
-
-def station_trip_list_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips = _from_station(_trips_in(spark, data_dir, first, last), station)
+    return documents.per_trip(trips)
+
+
+def station_trip_list_documents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    station: int = STATION,
+    first: date = SATURDAY,
+    last: date = SUNDAY,
+) -> DataFrame:
     """For each trip of one station and weekend, a document listing all trips of its day."""
-    return documents.station_day_per_trip(_station_weekend(spark, data_dir))
+    trips = _from_station(_trips_in(spark, data_dir, first, last), station)
+    return documents.station_day_per_trip(trips)
 
 
-def station_day_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_day_document_table(
+    spark: SparkSession, data_dir: str, *, first: date = WEEK_START, last: date = WEEK_END
+) -> DataFrame:
     """Store one week of trips as one nested document per station name and day."""
-    nested = documents.per_station_day(_week(spark, data_dir))
+    nested = documents.per_station_day(_trips_in(spark, data_dir, first, last))
     return save_table(nested, new_folder(spark, "station_days"), replace=True)
 
 
-def flatten_week_per_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_week_per_trip_documents(
+    spark: SparkSession, data_dir: str, *, first: date = WEEK_START, last: date = WEEK_END
+) -> DataFrame:
     """How often each trip of a week comes back if documents are kept per trip and flattened."""
-    return documents.flattened_copies(_week(spark, data_dir))
+    return documents.flattened_copies(_trips_in(spark, data_dir, first, last))
 
 
 def nest_and_flatten_trips(spark: SparkSession, data_dir: str) -> DataFrame:

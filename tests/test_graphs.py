@@ -109,6 +109,13 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     assert sorted(map(sorted, filter(None, found.values()))) == [*map(sorted, planted), [50]]
 
 
+def test_a_line_on_which_every_node_would_move_on_is_still_cut_into_stretches(spark):
+    line = list(pairwise(range(600)))
+    edges = frame(spark, WEIGHTED, [(src, dst, 1000 + src) for src, dst in line])
+    community = dict(communities(edges).collect())
+    assert 10 <= sum(community[src] != community[dst] for src, dst in line) <= 60
+
+
 def test_most_rides_stay_within_their_zone(spark, medium_dir):
     routes, rows = routes_in(medium_dir), stations.station_communities(spark, medium_dir).collect()
     zone = {row.station_id: row.zone_id for row in rows}
