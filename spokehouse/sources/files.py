@@ -23,6 +23,10 @@ class Files:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def depth(self, path: str) -> int:
         """How many folders deep a path lies in its file system."""
         return self._system.makeQualified(self._path(path)).depth()

@@ -114,6 +114,19 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def file_versions(folder: Path) -> dict[Path, int]:
     """Every file below a folder with its modification time, to tell whether any was touched."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
