@@ -33,8 +33,8 @@ class Sentences:
     @classmethod
     def of(cls, texts: list[str]) -> "Sentences":
         """Split texts. Case and signs are dropped, and letters w i t h spaces are joined."""
-        joined = [_SPELLED_OUT.sub(_as_one_word, f" {text}").replace("\n", ". ") for text in texts]
-        lower = pc.utf8_lower(pa.array(joined, pa.string()))
+        joined = (_SPELLED_OUT.sub(_as_one_word, f" {text.strip()}") for text in texts)
+        lower = pc.utf8_lower(pa.array([text.replace("\n", ". ") for text in joined], pa.string()))
         split = Words.of(pc.replace_substring_regex(lower, _LONG_WORD, r"\1\2 \2"))
         numbers, spellings = split.encoded()
         spellings = spellings.cast(pa.string())

@@ -26,3 +26,8 @@ def corpus_dir(request):
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
