@@ -17,6 +17,12 @@ _JSON_TYPES = {
     "ARRAY": "array",
 }
 
+# Spark's parser gives up on a longer string, and cannot tell that from malformed text.
+_PARSER_LIMIT = 20_000_000
+
+_RESPELLED_MEMBER = r":\s*+(?:-0|-?+\d++[.eE]|-?+\d{39})"
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?+\d[\d.eE+-]*+)'
+
 
 def parse_object(text: ColumnOrName) -> Column:
     """The text as a variant if it is exactly one JSON object with no key twice, else null.
@@ -24,6 +30,8 @@ def parse_object(text: ColumnOrName) -> Column:
     Spark's parser stops after the first value and overlooks whatever follows. So the text is
     parsed as the first element of an array that ends with the text's hash: the hash comes out
     as the second element only if nothing but white space follows the object.
+
+    A text that may have failed only for its size is an error, so that it is not lost unnoticed.
     """
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
@@ -31,12 +39,31 @@ def parse_object(text: ColumnOrName) -> Column:
 
     def unseal(pair: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "string") == seal
-        return F.when(intact, F.variant_get(pair, "$[0]", "variant"))
+        in_doubt = pair.isNull() & (F.octet_length(text) > _PARSER_LIMIT) & text.rlike(r"\}\s*+\z")
+        refusal = F.raise_error(F.concat(F.lit("JSON too large to parse: "), F.left(text, F.lit(80))))
+        return F.when(intact, F.variant_get(pair, "$[0]", "variant")).when(in_doubt, refusal)
 
     # Passing the parsed value through a lambda keeps Spark from parsing once for each use.
     return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), F.transform(F.array(sealed), unseal)[0])
 
 
+def number_spellings(text: ColumnOrName) -> Column:
+    """A valid JSON text as a variant with every number turned into the string that spelled it.
+
+    A variant holds ``12.0`` as 12 and rounds very long numbers. The result is null, and takes no
+    room, for the usual text that has no member which could be affected.
+    """
+    text = as_column(text)
+    with_strings = F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+    return F.when(text.rlike(_RESPELLED_MEMBER), with_strings)
+
+
+def spelled_text_at(document: ColumnOrName, spellings: ColumnOrName, path: str) -> Column:
+    """Like ``text_at``, but a number comes as it was written, given its ``number_spellings``."""
+    kind = F.schema_of_variant(F.try_variant_get(spellings, f"$.{path}", "variant"))
+    return F.when(kind == "STRING", text_at(spellings, path)).otherwise(text_at(document, path))
+
+
 def text_at(document: ColumnOrName, path: str) -> Column:
     """The string at a dotted, case-sensitive path, or the JSON text of any other value there."""
     return F.try_variant_get(document, f"$.{path}", "string")

@@ -1,16 +1,15 @@
 """Turning rows into JSON documents and documents back into rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.json_values import json_object, json_text, json_type, parse_object
-from spokehouse.operators.joins import join_groups
-from spokehouse.sources.work import materialize, materialize_measured
+from spokehouse.sources.work import materialize_measured
 
-# About 100 MB of text when an element takes 200 bytes.
-MAX_ELEMENTS = 500_000
+# What one Spark value can hold, less room for the rest of its row.
+MAX_DOCUMENT_BYTES = 2**31 - 2**24
 
 
 def nest(
@@ -18,35 +17,26 @@ def nest(
     header: Mapping[str, str],
     array_key: str,
     element: Column,
-    totals: Sequence[Column] = (),
-    max_elements: int = MAX_ELEMENTS,
+    totals: Mapping[str, Column],
 ) -> DataFrame:
     """One JSON ``document`` per group, with an array that holds one element per row.
 
     ``header`` maps the document's other keys to the columns that define the group. ``totals`` are
-    aggregates over the column ``element``, to return beside each document. A group of more than
-    ``max_elements`` rows is continued in further documents with the same header, so no task
-    holds an unbounded array and no row is left out.
+    values to add up over its rows. Each input task's rows of a group become one piece of text, so
+    only the finished text of a large group meets in one task. A document too large to be a Spark
+    value is an error, raised before its pieces are put together.
     """
-    keys = list(header.values())
-    document = json_text(json_object(**header, **{array_key: F.collect_list("element")}))
-    elements = rows.select(*keys, element.alias("element"))
-    parts = _with_part(elements, keys, max_elements).groupBy(*keys, "_part")
-    return parts.agg(*totals, document.alias("document")).drop("_part")
-
-
-def _with_part(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """Deal the rows of each oversized group out to numbered parts of about equal size."""
-    parts = F.ceil(F.count("*") / max_rows).alias("_parts")
-    oversized = rows.groupBy(*keys).agg(parts).where(F.col("_parts") > 1)
-    if oversized.isEmpty():
-        return rows.withColumn("_part", F.lit(0))
-    # Dealt by position rather than by content, so that equal rows spread out too. The sort makes
-    # a task that is run again deal the same way, in whatever order its input then arrives.
-    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
-    numbered = in_fixed_order.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id()))
-    sized = join_groups(numbered, materialize(oversized, "oversized"), keys, "left")
-    return sized.withColumn("_part", F.pmod("_draw", "_parts"))
+    keys, sums = list(header.values()), [F.sum(name).alias(name) for name in totals]
+    joined = F.array_join(F.collect_list("_text"), ",")
+    elements = rows.withColumns({**totals, "_text": json_text(element), "_task": F.spark_partition_id()})
+    pieces = elements.groupBy(*keys, "_task").agg(*sums, joined.alias("_text"))
+
+    empty = json_text(json_object(**header, **{array_key: F.array().cast("array<string>")}))
+    size = F.sum(F.octet_length("_text") + 1).over(Window.partitionBy(*keys))
+    refusal = F.concat(F.lit(f"over {MAX_DOCUMENT_BYTES} bytes, too large for one document: "), empty)
+    fitting = F.when(size > MAX_DOCUMENT_BYTES, F.raise_error(refusal)).otherwise(F.col("_text"))
+    document = F.concat(F.left(empty, F.length(empty) - len("]}")), joined, F.lit("]}"))
+    return pieces.withColumn("_text", fitting).groupBy(*keys).agg(*sums, document.alias("document"))
 
 
 def valid_records(rows: DataFrame, text_column: str) -> DataFrame:

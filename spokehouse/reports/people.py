@@ -1,23 +1,26 @@
 """Contact records, kept as JSON documents, as typed columns."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 
-from spokehouse.functions.json_values import integer_at, text_at
+from spokehouse.functions.json_values import integer_at, spelled_text_at
 from spokehouse.operators.documents import typed_view
 
 
 def contact_fields() -> dict[str, Column]:
-    """How each column of a contact is read from the variant column ``document``."""
+    """How each column of a contact is read from the variants ``document`` and ``spellings``."""
+    text = partial(spelled_text_at, "document", "spellings")
     return {
         "id": integer_at("document", "id"),
-        "email": text_at("document", "email"),
-        "first_name": text_at("document", "first_name"),
-        "ip_address": text_at("document", "ip_address"),
-        "language": text_at("document", "language"),
-        "city": text_at("document", "city"),
-        "street": text_at("document", "street"),
+        "email": text("email"),
+        "first_name": text("first_name"),
+        "ip_address": text("ip_address"),
+        "language": text("language"),
+        "city": text("city"),
+        "street": text("street"),
         "street_number": integer_at("document", "street_number"),
-        "phone_number": text_at("document", "phone"),
+        "phone_number": text("phone"),
     }
 
 

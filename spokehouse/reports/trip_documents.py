@@ -12,7 +12,7 @@ from spokehouse.functions.json_values import (
     text_at,
     time_at,
 )
-from spokehouse.operators.documents import MAX_ELEMENTS, flatten, nest
+from spokehouse.operators.documents import flatten, nest
 from spokehouse.operators.groups import distinct_with_copies
 from spokehouse.operators.joins import join_groups
 
@@ -52,25 +52,18 @@ def _with_station_day(trips: DataFrame) -> DataFrame:
     )
 
 
-def _nest_station_days(trips: DataFrame, element: Column, max_trips: int) -> DataFrame:
+def _nest_station_days(trips: DataFrame, element: Column) -> DataFrame:
     return nest(
         _with_station_day(trips),
         header={"stationName": "station_name", "day": "day"},
         array_key="trips",
         element=element,
-        totals=[
-            F.count("*").alias("trip_count"),
-            F.sum("element.duration").alias("total_duration"),
-        ],
-        max_elements=max_trips,
+        totals={"trip_count": F.lit(1), "total_duration": F.col("tripduration")},
     )
 
 
-def per_station_day(trips: DataFrame, max_trips: int = MAX_ELEMENTS) -> DataFrame:
-    """One document per station name and day that lists its trips, each with rider details.
-
-    A station-day of more than ``max_trips`` trips continues in further documents.
-    """
+def per_station_day(trips: DataFrame) -> DataFrame:
+    """One document per station name and day that lists its trips, each with rider details."""
     trip = json_object(
         startStation="start_station_name",
         duration="tripduration",
@@ -78,10 +71,10 @@ def per_station_day(trips: DataFrame, max_trips: int = MAX_ELEMENTS) -> DataFram
         membershipType="membership_type",
         userDetails=json_object(userType="usertype", userbirthYear="birth_year"),
     )
-    return _nest_station_days(trips, trip, max_trips)
+    return _nest_station_days(trips, trip)
 
 
-def station_day_per_trip(trips: DataFrame, max_trips: int = MAX_ELEMENTS) -> DataFrame:
+def station_day_per_trip(trips: DataFrame) -> DataFrame:
     """For every trip, the document that lists all trips of its station name and day.
 
     Each document is built once and then joined to its trips. The output still grows with the
@@ -95,7 +88,7 @@ def station_day_per_trip(trips: DataFrame, max_trips: int = MAX_ELEMENTS) -> Dat
         userType="usertype",
     )
     holders = _with_station_day(trips).select("station_name", "day")
-    return join_groups(holders, _nest_station_days(trips, trip, max_trips), holders.columns)
+    return join_groups(holders, _nest_station_days(trips, trip), holders.columns)
 
 
 def flatten_station_days(documents: DataFrame) -> DataFrame:

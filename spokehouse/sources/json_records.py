@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.json_values import parse_object
+from spokehouse.functions.json_values import number_spellings, parse_object
 from spokehouse.operators.documents import valid_records
 from spokehouse.sources.tables import save_table
 
@@ -17,12 +17,19 @@ class Records(NamedTuple):
     rejected: DataFrame
 
 
+def with_document(rows: DataFrame, text_column: str = "raw_json") -> DataFrame:
+    """Add the ``document``, null if the text is no record, and the ``spellings`` of its numbers."""
+    return rows.withColumns(
+        {"document": parse_object(text_column), "spellings": number_spellings(text_column)}
+    )
+
+
 def store_records(rows: DataFrame, path: str, text_column: str = "raw_json") -> Records:
     """Parse every row once and append the documents and the rejected rows, side by side.
 
     A record is exactly one JSON object with no key twice. Other columns are stored unchanged.
     """
-    parsed = rows.withColumn("document", parse_object(text_column))
+    parsed = with_document(rows, text_column)
     is_rejected = F.isnull("document")
     sorted_out = parsed.withColumns(
         {
@@ -34,7 +41,7 @@ def store_records(rows: DataFrame, path: str, text_column: str = "raw_json") ->
     stored = rows.sparkSession.read.schema(sorted_out.schema).parquet(path)
     return Records(
         documents=stored.where(F.col("outcome") == "stored").drop("outcome", text_column),
-        rejected=stored.where(F.col("outcome") == "rejected").drop("outcome", "document"),
+        rejected=stored.where(F.col("outcome") == "rejected").select(rows.columns),
     )
 
 

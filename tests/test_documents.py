@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, time
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from spokehouse.operators.documents import valid_records
 from spokehouse.plans import documents
@@ -12,7 +14,7 @@ from spokehouse.reports import trip_documents
 from spokehouse.schemas import TABLES, TRIPS
 from spokehouse.sources.inputs import read_table
 from spokehouse.sources.json_records import sift_records, store_records
-from tests.support import at, bag, frame, records
+from tests.support import at, bag, frame, records, write_tables
 
 
 def members(**values):
@@ -99,26 +101,44 @@ def test_one_document_per_station_day(spark, data_dir):
     assert summary(documents.station_day_document_table(spark, data_dir)) == expected
 
 
-def test_an_oversized_station_day_continues_in_further_documents(spark):
-    copy = {"starttime": at("2018-06-01"), "tripduration": 1}
-    trips = frame(spark, TRIPS, [copy] * 1000 + [copy | {"start_station_name": "quiet"}] * 100)
-    nested = trip_documents.per_station_day(trips, max_trips=100)
+def copies_of_a_trip(spark, count):
+    trip = frame(spark, TRIPS, [{"starttime": at("2018-06-01"), "tripduration": 1}])
+    return trip.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(count)))).repartition(5)
 
-    sizes = defaultdict(list)
-    for row in nested.collect():
-        sizes[row.station_name].append(row.trip_count)
-    assert sizes["quiet"] == [100]
-    assert len(sizes[None]) == 10 and max(sizes[None]) < 150
-    assert sorted(bag(trip_documents.flatten_station_days(nested)).values()) == [100, 1000]
 
+def test_a_huge_station_day_is_one_document(spark):
+    [row] = trip_documents.per_station_day(copies_of_a_trip(spark, 500_001)).collect()
+    assert row.trip_count == row.total_duration == len(json.loads(row.document)["trips"]) == 500_001
 
-def test_oversized_groups_are_split_alike_in_whatever_order_rows_arrive(spark):
-    def splits(durations):
-        rows = [{"starttime": at("2018-06-01"), "tripduration": n} for n in durations]
-        nested = trip_documents.per_station_day(frame(spark, TRIPS, rows).coalesce(1), max_trips=10)
-        return bag(nested.select("trip_count", "total_duration"))
 
-    assert splits(range(50)) == splits(reversed(range(50)))
+def test_trips_from_many_tasks_each_get_the_whole_list(spark):
+    rows = trip_documents.station_day_per_trip(copies_of_a_trip(spark, 25)).collect()
+    assert [len(json.loads(row.document)["trips"]) for row in rows] == [25] * 25
+
+
+def test_a_document_that_no_value_can_hold_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("spokehouse.operators.documents.MAX_DOCUMENT_BYTES", 1000)
+    with pytest.raises(SparkRuntimeException, match="too large for one document.*2018-06-01"):
+        trip_documents.per_station_day(copies_of_a_trip(spark, 100)).collect()
+
+
+def test_a_record_beyond_the_parsers_limit_is_an_error_and_not_dropped(spark):
+    def records_with_note(length):
+        text = F.concat(F.lit('{"note": "'), F.repeat(F.col("id").cast("string"), length), F.lit('"}'))
+        return valid_records(spark.range(1).select(text.alias("raw_json")), "raw_json").count()
+
+    assert records_with_note(19_000_000) == 1
+    with pytest.raises(SparkRuntimeException, match="too large to parse"):
+        records_with_note(22_000_000)
+
+
+def test_numbers_read_as_text_keep_their_spelling(spark, tmp_path):
+    # The records are made up for the test.
+    numbers = ["12.0", "1234567890" * 4, "1e3", "-0", "0.10", "12.5", "7"]
+    texts = [f'{{"city": "a: 1.0 \\" 2", "phone": {number}, "id": 2.50}}' for number in numbers]
+    folder = write_tables(tmp_path, people_json=[(text, None) for text in texts])
+    view = documents.people_typed_view(spark, folder).select("id", "city", "phone_number")
+    assert bag(view) == Counter((3, 'a: 1.0 " 2', number) for number in numbers)
 
 
 def test_both_ways_of_flattening_agree_on_well_formed_documents(spark, awkward_dir):
