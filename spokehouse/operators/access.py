@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import join_groups
 from spokehouse.operators.masking import MaskingPolicy
-from spokehouse.operators.reachability import reachable_from, shortest_paths
+from spokehouse.operators.reachability import edges_near_cycles, reachable_from, shortest_paths
 
 GRANTEE = ["grantee_type", "grantee_name"]
 PRIVILEGE = ["privilege_name", "object_type", "object_name"]
@@ -42,7 +42,8 @@ def role_loops(grants: DataFrame) -> DataFrame:
 
     A loop goes by the first name in it.
     """
-    inherited = inherited_roles(grants).drop("depth")
+    paths = shortest_paths(edges_near_cycles(_role_edges(grants)))
+    inherited = paths.select("src", "dst").toDF("role_name", "inherited_role")
     turned = inherited.toDF("inherited_role", "role_name")
     return (
         inherited.join(turned, inherited.columns, "left_semi")
@@ -98,27 +99,29 @@ def readable_tables(holdings: DataFrame, among: DataFrame | None = None) -> Data
 
     ``among`` limits the work to the tables in its column ``object_name``.
     """
-    tables = holdings.where(
-        _on("TABLE") & _allows("SELECT") & (F.size(F.split("object_name", r"\.")) == 3)
-    )
+    tables = holdings.where(_on("TABLE") & _allows("SELECT"))
     if among is not None:
         tables = tables.join(among, "object_name", "left_semi")
-    readable = tables.select(*GRANTEE, "object_name").distinct()
+    return _within_reach(tables.select(*GRANTEE, "object_name").distinct(), holdings)
+
+
+def _within_reach(tables: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The rows whose grantee holds USAGE of the schema and database of their ``object_name``."""
+    reached = tables.where(F.size(F.split("object_name", r"\.")) == 3)
     for container, name_parts in (("SCHEMA", 2), ("DATABASE", 1)):
         usable = holdings.where(_on(container) & _allows("USAGE")).select(
             *GRANTEE, F.col("object_name").alias("container")
         )
-        readable = readable.withColumn(
+        reached = reached.withColumn(
             "container", F.substring_index("object_name", ".", name_parts)
         ).join(usable, [*GRANTEE, "container"], "left_semi")
-    return readable.drop("container")
+    return reached.select(tables.columns)
 
 
 def unusable_table_grants(grants: DataFrame) -> DataFrame:
-    """Direct grants to read a table that their grantee cannot use, for lack of the USAGE."""
-    holdings = all_holdings(grants).where(F.col("is_direct") | ~_on("TABLE"))
-    granted = grants.where(_on("TABLE") & _allows("SELECT")).select(*GRANTEE, "object_name")
-    return granted.subtract(readable_tables(holdings))
+    """Direct grants of any privilege on a table that the grantee cannot use, for lack of USAGE."""
+    granted = grants.where(_on("TABLE")).select(*GRANTEE, "privilege_name", "object_name")
+    return granted.subtract(_within_reach(granted, all_holdings(grants)))
 
 
 def schema_rights(holdings: DataFrame) -> DataFrame:

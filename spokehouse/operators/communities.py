@@ -15,6 +15,9 @@ from spokehouse.operators.groups import sum_by
 from spokehouse.operators.joins import join_groups
 from spokehouse.sources.work import materialize, materialize_measured
 
+# The share of its level's gain that a pass must bring for the level to go on.
+_WORTH_ANOTHER_PASS = 0.25
+
 
 class _Assessment(NamedTuple):
     """A grouping's ``nodes``, each with its ``community`` and the one that it ``wanted``.
@@ -72,7 +75,8 @@ def _best_grouping(links: DataFrame, total: float, min_gain: float) -> tuple[Dat
     """Move nodes, starting with each alone; return the best grouping met and what it gained.
 
     Moves made at the same time can spoil each other. Whenever they do, half as many nodes may
-    move from then on.
+    move from then on. Once a pass adds little to what the level has gained, the rest is left to the
+    next level, where a pass over the smaller graph costs less.
     """
     start = best = _assess(links, _each_alone(links), total)
     one_in = 1
@@ -82,9 +86,12 @@ def _best_grouping(links: DataFrame, total: float, min_gain: float) -> tuple[Dat
         may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(one_in)) == 0
         community = F.when(may_move, F.col("wanted")).otherwise(F.col("community"))
         trial = _assess(links, best.nodes.withColumn("community", community), total)
-        if trial.modularity - best.modularity < min_gain:
-            one_in *= 2
+        gain = trial.modularity - best.modularity
         best = max(best, trial, key=attrgetter("modularity"))
+        if max(gain, min_gain) < _WORTH_ANOTHER_PASS * (best.modularity - start.modularity):
+            break
+        if gain < min_gain:
+            one_in *= 2
     return best.nodes, best.modularity - start.modularity
 
 

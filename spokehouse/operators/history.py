@@ -185,8 +185,8 @@ def compact(log: DataFrame, oldest_commit: int) -> DataFrame:
 def undo_updates(log: DataFrame, commit: int) -> DataFrame:
     """The current table with the updates of one commit taken back, value by value.
 
-    A value returns to what it was before that commit, unless a later commit has left a different
-    one there. Each row gets its own old value, so this also works where a repair is ambiguous.
+    A value returns to what it was before that commit, unless any later commit changed it, even
+    back and forth. Each row gets its own old value, so this also works where a repair is ambiguous.
     """
     columns = data_columns(log)
     values = F.struct(*columns)
@@ -195,9 +195,11 @@ def undo_updates(log: DataFrame, commit: int) -> DataFrame:
         F.max_by(F.when(is_insert(), values), F.struct("commit_seq", is_insert())).alias("now"),
         F.first(F.when(undone & ~is_insert(), values), ignorenulls=True).alias("old"),
         F.first(F.when(undone & is_insert(), values), ignorenulls=True).alias("new"),
+        F.collect_list(F.when((F.col("commit_seq") > commit) & is_insert(), values)).alias("later"),
     )
     restored = [
-        f"if(old IS NOT NULL AND now.{name} <=> new.{name}, old.{name}, now.{name}) AS {name}"
+        f"if(old IS NOT NULL AND forall(later, version -> version.{name} <=> new.{name}),"
+        f" old.{name}, now.{name}) AS {name}"
         for name in map(quoted, columns)
     ]
     return versions.where(F.isnotnull("now")).selectExpr("row_id", *restored)

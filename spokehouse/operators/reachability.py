@@ -22,10 +22,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     not_a_loop = F.col("src") != F.col("dst")
     direct = edges.where(not_a_loop).select("src", "dst").distinct()
-    paths = materialize(direct.withColumn("hops", F.lit(1)), "paths")
+    paths = longer = materialize(direct.withColumn("hops", F.lit(1)), "paths")
     covered = 1
     while True:
-        heads = paths.where(F.col("hops") == covered).select("src", F.col("dst").alias("via"))
+        heads = longer.where(F.col("hops") == covered).select("src", F.col("dst").alias("via"))
         longer = (
             heads.join(paths.withColumnRenamed("src", "via"), "via")
             .where(not_a_loop)
@@ -40,6 +40,28 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             return paths
 
 
+def edges_near_cycles(edges: DataFrame) -> DataFrame:
+    """The edges left when nodes that cannot be on a cycle are stripped. All cycles stay whole.
+
+    Walks of any length both start and end at a node on a cycle. Each pass keeps only such nodes and
+    doubles the length, so a chain of 1,000 is gone in ten passes, and shorter walks are never kept.
+    """
+
+    def between(links: DataFrame, nodes: DataFrame) -> DataFrame:
+        from_nodes = links.join(nodes.toDF("src"), "src", "left_semi")
+        return from_nodes.join(nodes.toDF("dst"), "dst", "left_semi").select("src", "dst")
+
+    walks, before = edges.where(F.col("src") != F.col("dst")), None
+    while True:
+        inner = walks.select("src").intersect(walks.select("dst"))
+        inner, found = materialize_measured(inner, "inner", nodes=F.count("*"))
+        if found["nodes"] in (0, before):
+            return between(edges, inner)
+        steps, before = between(walks, inner), found["nodes"]
+        doubled = steps.toDF("src", "via").join(steps.toDF("via", "dst"), "via")
+        walks = materialize(doubled.select("src", "dst").distinct(), "walks")
+
+
 def reachable_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Follow edges from a few starting points, without working out the rest of the graph.
 

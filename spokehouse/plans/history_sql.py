@@ -31,16 +31,19 @@ SELECT row_id, {TRIP_COLUMNS} FROM repaired
 RESTORE_BY_CLONE_SWAP = f"SELECT row_id, {TRIP_COLUMNS} FROM {_TEN_MINUTES_AGO}"
 
 _RESTORED = ", ".join(
-    f"if(d.{name} IS DISTINCT FROM i.{name} AND kept.{name} IS NOT DISTINCT FROM i.{name},"
-    f" d.{name}, kept.{name}) AS {name}"
+    f"if(d.row_id IS NULL OR rewritten.{name}, kept.{name}, d.{name}) AS {name}"
     for name in TRIPS.names
 )
+_VARIES = ", ".join(f"count(DISTINCT [{name}]) > 1 AS {name}" for name in TRIPS.names)
 
 UNDO_MISTAKEN_COMMIT = f"""
-WITH mistake AS (SELECT * FROM trip_changes WHERE commit_seq = 30 AND metadata_isupdate)
 SELECT kept.row_id, {_RESTORED} FROM {table_at("infinity")} AS kept
-LEFT JOIN mistake AS d ON d.row_id = kept.row_id AND d.metadata_action = 'DELETE'
-LEFT JOIN mistake AS i ON i.row_id = kept.row_id AND i.metadata_action = 'INSERT'
+LEFT JOIN (SELECT * FROM trip_changes
+           WHERE commit_seq = 30 AND metadata_isupdate AND metadata_action = 'DELETE') AS d
+    ON d.row_id = kept.row_id
+LEFT JOIN (SELECT row_id, {_VARIES} FROM trip_changes
+           WHERE commit_seq >= 30 AND metadata_action = 'INSERT' GROUP BY row_id) AS rewritten
+    ON rewritten.row_id = kept.row_id
 """
 
 RELOADED_COMMITS = f"""

@@ -33,7 +33,7 @@ def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_stock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bikes and free docks each station needed at midnight to get through each day."""
-    return stations.daily_stock_needs(stations.hourly_flow(read_table(spark, data_dir, "trips")))
+    return stations.daily_stock_needs(read_table(spark, data_dir, "trips"))
 
 
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:

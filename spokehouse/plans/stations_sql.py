@@ -1,7 +1,5 @@
 """DuckDB SQL for the results of the queries in ``stations``."""
 
-from spokehouse.plans.streams_sql import STREAM_STATION_HOURLY_FLOW
-
 STATION_TOP_DESTINATIONS = """
 SELECT end_station_id, end_station_name, count(*) AS rides
 FROM trips WHERE start_station_id = 3171 GROUP BY ALL ORDER BY rides DESC
@@ -31,12 +29,14 @@ SELECT station_id,
 FROM sightings WHERE station_id IS NOT NULL GROUP BY 1
 """
 
-STATION_STOCK_NEEDS = f"""
+STATION_STOCK_NEEDS = """
 SELECT station_id, flow_date, greatest(0, max(-level))::BIGINT AS bikes_needed,
        greatest(0, max(level))::BIGINT AS docks_needed, sum(net_flow)::BIGINT AS net_flow
-FROM (SELECT *, hour_start::DATE AS flow_date,
-             sum(net_flow) OVER (PARTITION BY station_id, flow_date ORDER BY hour_start) AS level
-      FROM ({STREAM_STATION_HOURLY_FLOW}))
+FROM (SELECT *, moment::DATE AS flow_date,
+             sum(net_flow) OVER (PARTITION BY station_id, flow_date ORDER BY moment) AS level
+      FROM (SELECT start_station_id AS station_id, starttime AS moment, -1 AS net_flow FROM trips
+            UNION ALL SELECT end_station_id, stoptime, 1 FROM trips)
+      WHERE station_id IS NOT NULL AND moment IS NOT NULL)
 GROUP BY 1, 2
 """
 

@@ -1,14 +1,15 @@
 """Reports on stations and on the bikes that pass through them."""
 
+from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import present
 from spokehouse.functions.dates import date_of, hour_of, instant, month_of
 from spokehouse.functions.geo import has_position
-from spokehouse.operators.sequences import with_previous
+from spokehouse.operators.sequences import running_total, with_previous
 from spokehouse.sources.work import materialize
 
 # 2**13 registers keep the standard error of a distinct count near 1 percent.
@@ -105,15 +106,18 @@ def hourly_flow(trips: DataFrame) -> DataFrame:
     )
 
 
-def daily_stock_needs(flow: DataFrame) -> DataFrame:
-    """From the hourly flow: the bikes and free docks that each station must start each day with.
+def daily_stock_needs(trips: DataFrame) -> DataFrame:
+    """The bikes and free docks that each station must start each day with.
 
-    They are the deepest dip and the highest rise of the day's running net flow.
+    They are the deepest dip and the highest rise of the day's net flow, followed from one departure
+    or arrival to the next. Those at the very same instant offset each other.
     """
-    dated = flow.withColumn("flow_date", date_of("hour_start"))
-    so_far = Window.partitionBy("station_id", "flow_date").orderBy("hour_start")
+    moves = sightings(trips).where(present("seen_at"))
+    net_flow = F.when(F.col("is_departure"), -1).otherwise(1).alias("net_flow")
+    dated = moves.select("station_id", date_of("seen_at").alias("flow_date"), "seen_at", net_flow)
     return (
-        dated.withColumn("level", F.sum("net_flow").over(so_far))
+        running_total(dated, ["station_id", "flow_date"], "seen_at", "net_flow", timedelta(hours=1))
+        .withColumnRenamed("running_total", "level")
         .groupBy("station_id", "flow_date")
         .agg(
             F.greatest(-F.min("level"), F.lit(0)).alias("bikes_needed"),

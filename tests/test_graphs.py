@@ -9,7 +9,12 @@ import pytest
 
 from spokehouse.operators.communities import communities
 from spokehouse.operators.pagerank import pagerank
-from spokehouse.operators.reachability import connected_components, reachable_from, shortest_paths
+from spokehouse.operators.reachability import (
+    connected_components,
+    edges_near_cycles,
+    reachable_from,
+    shortest_paths,
+)
 from spokehouse.plans import stations
 from tests.support import bag, frame, rides_per_route
 
@@ -137,3 +142,9 @@ def test_most_rides_stay_within_their_zone(spark, medium_dir):
 
 def test_no_rides_give_no_zones(spark, empty_dir):
     assert stations.station_communities(spark, empty_dir).isEmpty()
+
+
+def test_long_chains_are_stripped_from_a_cycle(spark):
+    cycle = [(0, 1000), (1000, 1001), (1001, 0)]
+    edges = frame(spark, EDGES, [*pairwise(range(-40, 40)), *cycle])
+    assert sorted(bag(edges_near_cycles(edges))) == cycle
