@@ -26,24 +26,36 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is among those of another table. Keys must not be null.
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is among those of another table, and the rest. No key may be null.
 
     Few keys become a filter, which lets a scan skip whole files. More are broadcast, after a
     check of their size. Only beyond that are the rows shuffled.
     """
     listed = _as_filter(keys, key)
     if listed is None:
-        return rows.join(_as_join_side(keys, key), key, "left_semi")
-    return rows.where(listed)
+        side = _as_join_side(keys.select(key))
+        return rows.join(side, key, "left_semi"), rows.join(side, key, "left_anti")
+    return rows.where(listed), rows.where(~listed)
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The first part of ``split_by_keys``."""
+    return split_by_keys(rows, keys, key)[0]
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows that ``with_keys`` leaves out."""
-    listed = _as_filter(keys, key)
-    if listed is None:
-        return rows.join(_as_join_side(keys, key), key, "left_anti")
-    return rows.where(~listed)
+    """The second part of ``split_by_keys``."""
+    return split_by_keys(rows, keys, key)[1]
+
+
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Like ``with_keys``, but the rows also get the other columns of their one ``lookup`` row."""
+    few = lookup.limit(MAX_KEYS_IN_FILTER + 1).toArrow()
+    if len(few) > MAX_KEYS_IN_FILTER:
+        return rows.join(_as_join_side(lookup), key)
+    fetched = rows.sparkSession.createDataFrame(few, lookup.schema)
+    return rows.where(F.col(key).isin(few[key].to_pylist())).join(F.broadcast(fetched), key)
 
 
 def _as_filter(keys: DataFrame, key: str) -> Column | None:
@@ -51,10 +63,9 @@ def _as_filter(keys: DataFrame, key: str) -> Column | None:
     return F.col(key).isin(values) if len(values) <= MAX_KEYS_IN_FILTER else None
 
 
-def _as_join_side(keys: DataFrame, key: str) -> DataFrame:
-    keys = keys.select(key)
-    size = F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ENTRY)
-    return F.broadcast(keys) if keys.agg(size).first()[0] <= MAX_BROADCAST_BYTES else keys
+def _as_join_side(side: DataFrame) -> DataFrame:
+    size = F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ENTRY)
+    return F.broadcast(side) if side.agg(size).first()[0] <= MAX_BROADCAST_BYTES else side
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -20,7 +20,8 @@ from spokehouse.sources.files import Files
 from spokehouse.sources.inputs import stream_files
 
 _NOTES_FILE = "_notes.json"
-_TRUNCATED = "_truncated-through-"
+_TRUNCATION_FILE = "_truncated_through"
+_OWN_FILES = f"{_TRUNCATION_FILE}|_SUCCESS|_temporary|_unfinished-.*"
 
 
 def _numbers_in(names: Sequence[str], pattern: str) -> list[int]:
@@ -28,10 +29,6 @@ def _numbers_in(names: Sequence[str], pattern: str) -> list[int]:
     return sorted(int(match[1]) for match in matches if match)
 
 
-def _truncated_through(names: Sequence[str]) -> int:
-    return max(_numbers_in(names, rf"{_TRUNCATED}(\d+)"), default=0)
-
-
 class BatchTable:
     """A Parquet table, partitioned by the number of the write that added each row."""
 
@@ -48,22 +45,22 @@ class BatchTable:
         return f"{self.path}/{self.number_column}={number}"
 
     def has(self, number: int) -> bool:
-        """Whether a batch has been written completely."""
-        return self._files.exists(self.folder(number))
+        """Whether a batch has been written completely, even if the table was emptied since."""
+        return self._files.exists(self.folder(number)) or number <= self._truncated_through()
 
     def numbers(self, after: int = 0, through: int | None = None) -> list[int]:
         """The numbers of the table's batches in a range, in order. Batches count from 1."""
-        names = self._files.names(self.path)
-        after = max(after, _truncated_through(names))
-        written = _numbers_in(names, self._batch_pattern)
+        written = _numbers_in(self._files.names(self.path), self._batch_pattern)
         return [n for n in written if n > after and (through is None or n <= through)]
 
     def last(self) -> int:
         """The highest number used so far, or 0."""
-        return max(_numbers_in(self._files.names(self.path), self._batch_pattern), default=0)
+        return max(self.numbers(), default=0) or self._truncated_through()
 
     def notes(self, number: int) -> dict[str, Any]:
         """A batch's ``row_count`` and whatever else was noted when it was written."""
+        if number <= self._truncated_through():
+            return {"row_count": 0}
         return json.loads(self._files.read_text(f"{self.folder(number)}/{_NOTES_FILE}"))
 
     def append(self, number: int, rows: DataFrame, **notes: Any) -> dict[str, Any]:
@@ -95,17 +92,27 @@ class BatchTable:
 
     def read_stream(self) -> DataFrame:
         """The rows of all batches, present and future, as a stream."""
-        truncated = _truncated_through(self._files.names(self.path))
-        stream = stream_files(self.spark, self.path, self._stored_schema)
-        return stream.where(F.col(self.number_column) > truncated)
+        return stream_files(self.spark, self.path, self._stored_schema)
 
     def truncate(self) -> None:
-        """Empty the table, by one marker that makes ``read`` pass over all batches so far.
+        """Overwrite the table with no rows, unless its folder holds anything but the table.
 
-        Their folders stay, so a batch that comes again is still recognised and is not added.
+        The highest number is kept, so a batch that comes again is recognised and is not added.
         """
-        if batches := self.numbers():
-            self._files.write_text(f"{self.path}/{_TRUNCATED}{batches[-1]}", "")
+        for name in self._files.names(self.path):
+            if not re.fullmatch(f"{self._batch_pattern}|{_OWN_FILES}", name):
+                raise FileExistsError(f"{self.path} is not just a table: it holds {name}")
+        last, nothing = self.last(), no_rows(self.spark, self._stored_schema)
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            self.path, partitionBy=self.number_column
+        )
+        self._files.write_text(f"{self.path}/{_TRUNCATION_FILE}", str(last))
+        # An empty batch keeps the columns known to readers of the plain files.
+        nothing.drop(self.number_column).write.parquet(self.folder(last))
+
+    def _truncated_through(self) -> int:
+        marker = f"{self.path}/{_TRUNCATION_FILE}"
+        return int(self._files.read_text(marker)) if self._files.exists(marker) else 0
 
 
 class Journal:

@@ -4,16 +4,29 @@ import json
 import uuid
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spokehouse.functions.columns import quoted
+from spokehouse.operators.history import DELETE, INSERT
 from spokehouse.operators.rows import conform, conform_by_position, update_where
 from spokehouse.schemas import CHANGE_HEADER, struct
 from spokehouse.sources.tracked import TrackedTable
 from spokehouse.sources.work import new_folder, when_scope_ends
 
+# The table functions of a tracked table: how the name ends, the parameters, and the moment read.
+_TIME_TRAVEL = {
+    "_at": ("moment TIMESTAMP_NTZ", "{function}.moment"),
+    "_at_offset": (
+        "seconds DECIMAL(18, 6), now TIMESTAMP_NTZ DEFAULT NULL",
+        """coalesce({function}.now, timestampadd(
+               MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ '1970-01-01'))
+           + make_dt_interval(0, 0, 0, {function}.seconds)""",
+    ),
+}
+
 
 class Database:
     """A database of managed Parquet tables. It is created in ``folder`` if it does not exist."""
@@ -39,9 +52,18 @@ class Database:
         """The rows of a table or view."""
         return self.spark.table(self.full_name(table))
 
+    def sql(self, query: str) -> DataFrame:
+        """Run a query as after ``USE`` of this database; table functions take no database name."""
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(quoted(self.name))
+        try:
+            return self.spark.sql(query)
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
+
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table, unless it exists."""
-        if not self.spark.catalog.tableExists(self.full_name(table)):
+        if not self._exists(table):
             self.spark.catalog.createTable(self.full_name(table), source="parquet", schema=schema)
 
     def create_like(self, table: str, model: str) -> None:
@@ -79,20 +101,33 @@ class Database:
 
         If the job stops between the two steps, call this again.
         """
-        source, target = self.full_name(replacement), self.full_name(table)
-        if source.lower() == target.lower() or not self.spark.catalog.tableExists(source):
-            raise ValueError(f"{source} is not another table that could replace {target}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
-        self.spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
+        is_tracked = self._exists(_log_of(replacement))
+        if replacement.lower() == table.lower() or not (is_tracked or self._exists(replacement)):
+            raise ValueError(f"{replacement} is not another table that could replace {table}")
+        if self._exists(_log_of(table)):
+            self._drop_history_views(table)
+        for name in (table, _log_of(table)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
+        if is_tracked:
+            self._drop_history_views(replacement)
+            self._rename(_log_of(replacement), _log_of(table))
+            self._create_history_views(table)
+        else:
+            self._rename(replacement, table)
 
     def create_tracked(self, table: str, schema: StructType) -> TrackedTable:
-        """Create an empty table that keeps its history. Read and write it through ``tracked``."""
-        self.create(table, struct(CHANGE_HEADER, schema))
+        """Create an empty table that keeps its history, unless it exists. Write through the result.
+
+        In SQL its name gives the current rows. ``<table>_at(moment)`` gives those at a time in UTC,
+        and ``<table>_at_offset(seconds [, now])`` those some seconds from now, such as -600.
+        """
+        self.create(_log_of(table), struct(CHANGE_HEADER, schema))
+        self._create_history_views(table)
         return self.tracked(table)
 
     def clone_tracked(self, clone: str, table: str, moment: datetime) -> TrackedTable:
         """Make a new table from an earlier state of a tracked one. It outlives its source."""
-        if self.spark.catalog.tableExists(self.full_name(clone)):
+        if self._exists(clone):
             raise ValueError(f"{self.full_name(clone)} already exists")
         source = self.tracked(table)
         past = source.as_of(moment)
@@ -102,6 +137,57 @@ class Database:
 
     def tracked(self, table: str) -> TrackedTable:
         """The table with history that goes by this name now."""
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON").first()
-        own = [field for field in self.read(table).schema if field.name not in CHANGE_HEADER.names]
-        return TrackedTable(self.spark, json.loads(described[0])["location"], StructType(own))
+        log = self.full_name(_log_of(table))
+        location = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {log} AS JSON").first()[0])["location"]
+        refresh = partial(self.spark.catalog.refreshTable, log)
+        return TrackedTable(self.spark, location, self._own_columns(table), after_commit=refresh)
+
+    def _exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(table))
+
+    def _rename(self, table: str, name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name(table)} RENAME TO {self.full_name(name)}")
+
+    def _own_columns(self, table: str) -> StructType:
+        logged = self.read(_log_of(table)).schema
+        return StructType([field for field in logged if field.name not in CHANGE_HEADER.names])
+
+    def _create_history_views(self, table: str) -> None:
+        log, versions = self.full_name(_log_of(table)), self.full_name(_versions_of(table))
+        # Only the deletions are grouped, so a reader's filters reach the scan of the inserted rows.
+        self.create_view(
+            _versions_of(table),
+            f"""
+            SELECT inserted.*, array_min(filter(_deletions, at -> at > changed_at)) AS _valid_to
+            FROM {log} AS inserted LEFT JOIN (
+                SELECT row_id, collect_list(changed_at) AS _deletions FROM {log}
+                WHERE metadata_action = '{DELETE}' GROUP BY row_id) AS deleted
+            ON inserted.row_id = deleted.row_id WHERE metadata_action = '{INSERT}'
+            """,
+        )
+        rows = f"SELECT {', '.join(map(quoted, self._own_columns(table).names))} FROM {versions}"
+        self.create_view(table, f"{rows} WHERE _valid_to IS NULL")
+        for suffix, (parameters, moment) in _TIME_TRAVEL.items():
+            # A column of the same name would otherwise hide a parameter.
+            moment = moment.format(function=quoted(table + suffix))
+            self.spark.sql(
+                f"""
+                CREATE OR REPLACE FUNCTION {self.full_name(table + suffix)}({parameters})
+                RETURNS TABLE RETURN {rows}
+                WHERE changed_at <= {moment} AND (_valid_to IS NULL OR _valid_to > {moment})
+                """
+            )
+
+    def _drop_history_views(self, table: str) -> None:
+        for suffix in _TIME_TRAVEL:
+            self.spark.sql(f"DROP FUNCTION IF EXISTS {self.full_name(table + suffix)}")
+        for view in (table, _versions_of(table)):
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.full_name(view)}")
+
+
+def _log_of(table: str) -> str:
+    return f"{table}__log"
+
+
+def _versions_of(table: str) -> str:
+    return f"{table}__versions"

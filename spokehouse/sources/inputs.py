@@ -1,12 +1,14 @@
 """Reading the input tables: one Parquet file or folder ``<name>.parquet`` each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from spokehouse.schemas import TABLES
 
 # By default a file stream passes over a late file that is dated a week before its newest one.
-ANY_FILE_AGE = "36500d"
+_ANY_FILE_AGE = "36500d"
+BYTES_PER_BATCH = 64 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,14 +16,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog in batches of whole files, by number or else by bytes."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def stream_files(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read Parquet files as a stream. By default a batch takes all files that are new."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """Read Parquet files as a stream of bounded batches."""
+    return file_stream(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

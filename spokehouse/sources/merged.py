@@ -7,9 +7,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokehouse.functions.columns import quoted
+from spokehouse.operators.joins import split_by_keys
 from spokehouse.operators.rows import conform, no_rows
 from spokehouse.sources.batches import Journal
 
+# Every so many batches the rewritten partitions are also packed into few files again.
+_BATCHES_PER_PACKING = 32
+
 
 def id_partition(column: str, partitions: int = 4096) -> Column:
     """Spread ids over a bounded number of partitions, in runs of about a million neighbours.
@@ -25,6 +30,7 @@ class MergedTable:
     ``partition`` gives a row's partition as a whole number. Every partition has two slots: a
     batch overwrites the spare ones, and one journal entry then makes them all current. So a
     batch that fails leaves the table as it was, and a batch that comes again is recognised.
+    The folder thus holds outdated rows too; read it through ``read`` or ``view_sql``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
@@ -41,40 +47,61 @@ class MergedTable:
         folders = [f"{self._data}/slot={slot}" for slot in slots]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def view_sql(self) -> str:
+        """The query for a view that always gives the current rows, once there have been any."""
+        return f"""
+            SELECT * EXCEPT (slot) FROM parquet.{quoted(self._data)} WHERE array_contains(
+                (SELECT max_by(slots, batch) FROM json.{quoted(self._journal.path)}), slot)
+        """
+
     def merge(
-        self, batch: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self,
+        batch: int,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        key: str | None = None,
     ) -> set[int]:
         """Merge a batch into the table and return the partitions that it touched.
 
-        ``combine`` gets the stored rows of those partitions together with the changes, and
-        returns the partitions' new rows.
+        ``combine`` reduces the rows that belong together to one: first those of the batch, then
+        these with the stored ones. If they belong together by a ``key`` that is never null, stored
+        rows of other keys are copied as they are and take part in no shuffle.
         """
         state = self._state()
-        changes = conform(changes, self.schema)
+        changes = conform(combine(conform(changes, self.schema)), self.schema)
         if not state["slots"]:
-            self.replace(batch, set(), combine(changes))
+            self.replace(batch, set(), changes)
         elif batch > state["batch"]:
             changes.persist()
             try:
                 touched = set(changes.agg(F.collect_set(self._partition)).first()[0])
-                self.replace(batch, touched, combine(changes.union(self.read(touched))))
+                stored = self.read(touched)
+                hit, rest = split_by_keys(stored, changes, key) if key else (stored, stored.limit(0))
+                merged = combine(changes.unionByName(hit))
+                if batch % _BATCHES_PER_PACKING == 0:
+                    merged, rest = merged.unionByName(rest), rest.limit(0)
+                self._write(batch, touched, self._packed(merged).union(self._slotted(rest)))
             finally:
                 changes.unpersist()
         return set(self._state()["touched"])
 
     def replace(self, batch: int, partitions: Collection[int], rows: DataFrame) -> None:
         """Make ``rows`` the content of their partitions, and empty the rest of ``partitions``."""
-        state = self._state()
-        if batch <= state["batch"]:
-            return
+        if batch > self._state()["batch"]:
+            self._write(batch, partitions, self._packed(rows))
+
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        return self._slotted(rows).hint("rebalance", "slot")
+
+    def _slotted(self, rows: DataFrame) -> DataFrame:
         even_slot = self._partition * 2
-        spare_slot = even_slot + even_slot.isin(state["slots"]).cast("int")
-        observation = Observation()
+        spare_slot = even_slot + even_slot.isin(self._state()["slots"]).cast("int")
+        return conform(rows, self.schema).withColumn("slot", spare_slot)
+
+    def _write(self, batch: int, partitions: Collection[int], slotted: DataFrame) -> None:
+        state, observation = self._state(), Observation()
         (
-            conform(rows, self.schema)
-            .withColumn("slot", spare_slot)
-            .hint("rebalance", "slot")
-            .observe(observation, F.collect_set("slot").alias("slots"))
+            slotted.observe(observation, F.collect_set("slot").alias("slots"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("slot")

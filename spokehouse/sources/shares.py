@@ -4,14 +4,15 @@ from collections.abc import Iterator, Mapping
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.access import readable_tables, share_holdings
+from spokehouse.operators.rows import no_rows
 from spokehouse.schemas import STRING, struct
 from spokehouse.sources.files import Files
 from spokehouse.sources.tables import save_table
-from spokehouse.sources.work import materialize_measured
+from spokehouse.sources.work import materialize, materialize_measured
 
 SHARES_PER_WRITE = 25
 
@@ -22,8 +23,7 @@ _KEYS = ["share_name", "object_name"]
 class Publication(NamedTuple):
     """Copies by ``share_name`` and ``object_name``, with the ``row_count`` read back from each.
 
-    ``revoked`` are left over from earlier runs and no longer granted; whoever owns the folder
-    should remove them.
+    ``revoked`` are the copies of earlier runs that this run emptied, with the rows they had.
     """
 
     published: DataFrame
@@ -34,26 +34,32 @@ def publish(grants: DataFrame, tables: Mapping[str, DataFrame], path: str) -> Pu
     """Write for every share a whole copy of each of the ``tables`` that it may read, and no other.
 
     A copy lies in ``path/shared_with=<share>/shared_table=<table>``, and replaces the earlier
-    one there once it is complete.
+    one there once it is complete. A copy that is no longer granted is replaced by one without rows.
     """
     spark = grants.sparkSession
     Files(spark, path).make_folder(path)
-    granted = readable_tables(share_holdings(grants)).where(F.col("object_name").isin(*tables))
     granted, found = materialize_measured(
-        granted.select("grantee_name", "object_name").toDF(*_KEYS),
+        readable_tables(share_holdings(grants)).select("grantee_name", "object_name").toDF(*_KEYS),
         "granted",
-        tables=F.collect_set("object_name"),
+        tables=F.collect_set(F.when(F.col("object_name").isin(*tables), F.col("object_name"))),
     )
     for name in found["tables"]:
         for shares in _share_groups(granted, name):
             _write_copies(tables[name], name, shares, path)
+
+    outdated = _copies(spark, path).join(granted, _KEYS, "left_anti")
+    revoked = materialize(outdated, "revoked")
+    for share, name, _ in revoked.toLocalIterator():
+        copy = Files(spark, path).partition_folder(path, shared_with=share, shared_table=name)
+        save_table(no_rows(spark, spark.read.parquet(copy).schema), copy, replace=True)
+    offered = granted.where(F.col("object_name").isin(*tables))
+    return Publication(offered.join(_copies(spark, path), _KEYS, "left").fillna(0), revoked)
+
+
+def _copies(spark: SparkSession, path: str) -> DataFrame:
     # Spark reads the folder of an empty name back as null.
     stored = spark.read.schema(_COPY).parquet(path).toDF(*_KEYS).fillna("")
-    copies = stored.groupBy(*_KEYS).agg(F.count("*").alias("row_count"))
-    return Publication(
-        published=granted.join(copies, _KEYS, "left").fillna(0),
-        revoked=copies.join(granted, _KEYS, "left_anti"),
-    )
+    return stored.groupBy(*_KEYS).agg(F.count("*").alias("row_count"))
 
 
 def _share_groups(granted: DataFrame, table: str) -> Iterator[list[str]]:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokehouse.functions.columns import quoted
 from spokehouse.functions.dates import date_of, in_month, month_of
+from spokehouse.operators.joins import join_groups
 from spokehouse.operators.rows import conform, no_rows
 from spokehouse.schemas import DATE, struct
 from spokehouse.sources.files import Files
@@ -71,6 +73,31 @@ class MonthlyTable:
         else:
             self._write(rows, "overwrite")
 
+    def file_counts(self) -> DataFrame:
+        """For each ``month`` its ``rows`` and the number of ``files`` that hold them."""
+        by_file = self.read().groupBy("month", "_metadata.file_path").count()
+        return by_file.groupBy("month").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+
+    def compact(self, rows_per_file: int = 100_000) -> None:
+        """Rewrite the months that have more than one file per ``rows_per_file`` rows, rounded up.
+
+        Other months are not touched. A large month is written by many tasks, and its old files stay
+        until all the new ones are complete.
+        """
+        wanted = F.ceil(F.col("rows") / rows_per_file).alias("_files")
+        # The calendar bounds the number of months.
+        plan = self.file_counts().where(F.col("files") > wanted).select("month", wanted).toArrow()
+        months = plan["month"].to_pylist()
+        if not months:
+            return
+        scattered = F.col("month").isin(months) | (F.isnull("month") & F.lit(None in months))
+        files = F.broadcast(self.spark.createDataFrame(plan))
+        rows = join_groups(self.read().where(scattered), files, ["month"])
+        # The task's number spreads the copies of a repeated row too.
+        draw = F.xxhash64(F.spark_partition_id(), *map(quoted, self.schema.names))
+        dealt = rows.withColumn("_file", F.pmod(draw, "_files")).repartition("month", "_file")
+        self._write(dealt.drop("_file", "_files"), "overwrite")
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         with_month = rows.withColumn("month", date_of(month_of(self.time_column)))
         writer = with_month.write.mode(mode).option("partitionOverwriteMode", "dynamic")

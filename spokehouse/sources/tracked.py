@@ -33,9 +33,10 @@ class TrackedTable:
         path: str,
         schema: StructType,
         clock: Callable[[], datetime] = utc_now,
+        after_commit: Callable[[], None] = lambda: None,
     ):
         self.schema = schema
-        self._clock = clock
+        self._clock, self._announce = clock, after_commit
         header = StructType([field for field in CHANGE_HEADER if field.name != "commit_seq"])
         self.log = BatchTable(spark, path, struct(header, schema), "commit_seq")
 
@@ -102,6 +103,7 @@ class TrackedTable:
             next_row_id=F.greatest(F.max("row_id") + 1, F.lit(before["next_row_id"])),
             edits=[*before["edits"], commit] if is_edit else before["edits"],
         )
+        self._announce()
         return at
 
     def _after_commit(self, commit: int) -> DataFrame:

@@ -71,7 +71,7 @@ class ChangeStream:
         # From here on the position no longer depends on the output's folder.
         self._journal.add(position=self.position())
         notes = target.notes(batch)
-        return Consumption(notes["consumed"], notes["row_count"])
+        return Consumption(notes.get("consumed", 0), notes["row_count"])
 
     def _rows_in(self, commits: list[int]) -> int:
         return sum(self.log.notes(commit)["row_count"] for commit in commits)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.json_values import parse_object
 from spokehouse.operators.groups import first_per_key
 from spokehouse.operators.rows import conform
 from spokehouse.reports.people import contact_fields
 from spokehouse.schemas import BIGINT, STRING, TABLES, TIMESTAMP, struct
 from spokehouse.sources.batches import BatchTable
+from spokehouse.sources.json_records import with_document
 from spokehouse.sources.merged import MergedTable, id_partition
 from spokehouse.streaming.job import StreamJob
 
@@ -30,19 +30,18 @@ class LatestContacts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", TABLES["people_json"], "batch")
-        self._contacts = MergedTable(spark, f"{folder}/contacts", _CONTACT, id_partition("id"))
+        self.table = MergedTable(spark, f"{folder}/contacts", _CONTACT, id_partition("id"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        documents = rows.withColumn("document", parse_object("raw_json"))
-        parsed = conform(documents.withColumns(contact_fields()), _CONTACT).persist()
+        parsed = conform(with_document(rows).withColumns(contact_fields()), _CONTACT).persist()
         try:
             self.quarantine.append(batch, parsed.where(F.isnull("id")))
-            self._contacts.merge(batch, parsed.where(F.isnotnull("id")), _latest)
+            self.table.merge(batch, parsed.where(F.isnotnull("id")), _latest, key="id")
         finally:
             parsed.unpersist()
 
     def read(self) -> DataFrame:
-        return self._contacts.read().drop("raw_json")
+        return self.table.read().drop("raw_json")
 
 
 def _latest(contacts: DataFrame) -> DataFrame:

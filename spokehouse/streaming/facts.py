@@ -25,13 +25,13 @@ class AppendedFacts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         columns = struct(TOTALS, commit_seq=BIGINT)
-        self._totals = BatchTable(spark, f"{folder}/fact_rides", columns, "batch")
+        self.table = BatchTable(spark, f"{folder}/fact_rides", columns, "batch")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._totals.append(batch, monthly_totals(rows, "commit_seq"))
+        self.table.append(batch, monthly_totals(rows, "commit_seq"))
 
     def read(self) -> DataFrame:
-        return as_facts(sum_by(self._totals.read().drop("batch"), ["commit_seq", "month"]))
+        return as_facts(sum_by(self.table.read().drop("batch"), ["commit_seq", "month"]))
 
 
 class MergedFacts(StreamJob):
@@ -41,11 +41,11 @@ class MergedFacts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._totals = MergedTable(spark, f"{folder}/fact_rides", TOTALS, month_number("month"))
+        self.table = MergedTable(spark, f"{folder}/fact_rides", TOTALS, month_number("month"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         changes = monthly_totals(rows, sign=F.when(is_insert(), 1).otherwise(-1))
-        self._totals.merge(batch, changes, lambda totals: sum_by(totals, ["month"]))
+        self.table.merge(batch, changes, lambda totals: sum_by(totals, ["month"]))
 
     def read(self) -> DataFrame:
-        return with_mean(self._totals.read().where(F.col("number_of_rides") != 0))
+        return with_mean(self.table.read().where(F.col("number_of_rides") != 0))

@@ -32,13 +32,13 @@ class QuotaAlerts(StreamJob):
         self._charges = MergedTable(
             spark, f"{folder}/charges", _CHARGES, month_number("start_time")
         )
-        self._alerts = MergedTable(spark, f"{folder}/alerts", _ALERTS, month_number("month"))
+        self.table = MergedTable(spark, f"{folder}/alerts", _ALERTS, month_number("month"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         months = self._charges.merge(
             batch, warehouse_charges(rows), lambda charges: sum_by(charges, _CHARGE_KEY.names)
         )
-        self._alerts.replace(batch, months, quota_alerts(self._charges.read(months), self._quotas))
+        self.table.replace(batch, months, quota_alerts(self._charges.read(months), self._quotas))
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self.table.read()

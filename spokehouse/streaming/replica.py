@@ -18,10 +18,10 @@ class Replica(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         super().__init__(folder)
         stored = struct(struct(row_id=BIGINT, commit_seq=BIGINT, metadata_action=STRING), schema)
-        self._rows = MergedTable(spark, f"{folder}/replica", stored, id_partition("row_id"))
+        self.table = MergedTable(spark, f"{folder}/replica", stored, id_partition("row_id"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._rows.merge(batch, rows, last_changes)
+        self.table.merge(batch, rows, last_changes, key="row_id")
 
     def read(self) -> DataFrame:
-        return self._rows.read().where(is_insert()).drop("metadata_action")
+        return self.table.read().where(is_insert()).drop("metadata_action")

@@ -20,10 +20,10 @@ class StationFlow(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._flow = MergedTable(spark, f"{folder}/hourly_flow", _FLOW, month_number("hour_start"))
+        self.table = MergedTable(spark, f"{folder}/hourly_flow", _FLOW, month_number("hour_start"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._flow.merge(batch, hourly_flow(rows), lambda counts: sum_by(counts, _KEY.names))
+        self.table.merge(batch, hourly_flow(rows), lambda counts: sum_by(counts, _KEY.names))
 
     def read(self) -> DataFrame:
-        return self._flow.read()
+        return self.table.read()

@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -114,6 +114,19 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the plan of everything that is written inside the block."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        start_writing(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", recording):
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

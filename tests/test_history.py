@@ -92,10 +92,34 @@ def test_a_clone_outlives_its_source_and_takes_its_name(spark):
     table.update(station(1), {"name": F.lit("mistake")})
     database.clone_tracked("clone", "docks", loaded)
     database.swap_in("clone", "docks")
-    assert values(database.tracked("docks").read()) == bag(rows)
+    assert values(database.tracked("docks").read()) == bag(database.read("docks")) == bag(rows)
     assert not spark.catalog.tableExists(database.full_name("clone"))
 
 
+def test_sql_reads_a_named_table_now_and_earlier(spark):
+    def names(source):
+        return sorted(row.name for row in database.sql(f"SELECT name FROM {source}").collect())
+
+    database = Database.in_work_folder(spark, "test")
+    table = database.create_tracked("docks", StructType.fromDDL(DOCKS))
+    assert names("docks") == []
+    loaded = table.insert(frame(spark, DOCKS, [(1, "a"), (1, "a"), (2, "b")]))
+    database.tracked("docks").update(station(1), {"name": F.lit("x")})
+    assert names("docks") == names("docks_at_offset(0)") == ["b", "x", "x"]
+    assert names(f"docks_at('{loaded}')") == ["a", "a", "b"]
+    assert names(f"docks_at_offset(-60, '{loaded + timedelta(minutes=1)}')") == ["a", "a", "b"]
+    assert names("docks_at_offset(-3000)") == []
+
+
+def test_undoing_a_commit_keeps_a_value_that_later_writes_changed_and_changed_back(spark, table):
+    table.insert(frame(spark, DOCKS, [(1, "A"), (2, "A"), (3, "A")]))
+    table.update(F.lit(True), {"name": F.lit("B")})
+    table.update(station(1), {"name": F.lit("C")})
+    table.update(station(1), {"name": F.lit("B")})
+    table.update(station(3), {"station": F.lit(4)})
+    assert sorted(values(history.undo_updates(table.log.read(), 2))) == [(1, "B"), (2, "A"), (4, "A")]
+
+
 def test_compaction_keeps_every_retained_state(spark, awkward_dir):
     log = read_table(spark, awkward_dir, "trip_changes")
     compacted = history.compact(log, 23)

@@ -2,12 +2,15 @@
 
 import os
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokehouse.plans import streams_sql
 from spokehouse.plans.streams import CREDIT_QUOTAS, stream_station_hourly_flow
@@ -28,6 +31,7 @@ from tests.support import (
     interrupted,
     records,
     rides,
+    written_plans,
 )
 
 JOBS = {
@@ -131,3 +135,29 @@ def test_a_running_job_picks_up_commits_as_they_are_made(spark, tmp_path):
     finally:
         running.stop()
     assert sorted(bag(job.read())) == [(commit, at("2018-04-01"), 1, 5, 5) for commit in (1, 2)]
+
+
+def test_a_small_scattered_batch_shuffles_only_its_own_keys(spark, tmp_path):
+    def changes(ids, commit):
+        columns = (F.col("id") * 50, F.lit(commit), F.lit("INSERT"), F.lit(commit))
+        return ids.select(*columns).toDF("row_id", "commit_seq", "metadata_action", "version")
+
+    job = Replica(spark, str(tmp_path), StructType.fromDDL("version int"))
+    job.process(changes(spark.range(200_000), 1), 1)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW replica AS {job.table.view_sql()}")
+    with written_plans() as plans:
+        job.process(changes(spark.range(0, 200_000, 10_000), 2), 2)
+
+    for rows in (job.read(), spark.table("replica")):
+        assert dict(rows.groupBy("version").count().collect()) == {1: 199_980, 2: 20}
+    last_branch = plans[0].split("\n\n")[0].rpartition("\n      +- ")[2]
+    assert re.findall(r"(\w+) (?:parquet +)?\(\d+\)", last_branch) == ["Project", "Filter", "Scan"]
+
+
+def test_a_backlog_is_drained_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spokehouse.sources.inputs.BYTES_PER_BATCH", 1)
+    table = TrackedTable(spark, str(tmp_path / "trips"), TRIPS)
+    for duration in range(3):
+        table.insert(rides(spark, ("2018-04-01", duration)).coalesce(1))
+    job = AppendedFacts(spark, str(tmp_path / "job")).catch_up(table.log.read_stream())
+    assert job.table.numbers() == [1, 2, 3] and job.read().count() == 3

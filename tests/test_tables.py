@@ -20,7 +20,7 @@ from spokehouse.sources.files import Files
 from spokehouse.sources.tables import MonthlyTable, Table
 from spokehouse.sources.work import materialize, shared_root, work_scope
 from spokehouse.warehouse import rebuild_facts
-from tests.support import bag, file_versions, frame, rides
+from tests.support import at, bag, file_versions, frame, rides
 
 ITEMS = "id bigint, name string"
 
@@ -96,6 +96,36 @@ def test_a_batch_is_written_once_and_a_failed_one_leaves_nothing(spark, tmp_path
     table.truncate()
     table.append(1, spark.range(3))
     assert table.read().columns == ["id", "batch"] and table.read().isEmpty()
+    assert spark.read.parquet(str(tmp_path)).select("id", "batch").isEmpty()
+
+
+def test_truncating_keeps_the_numbering_and_spares_foreign_files(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), StructType.fromDDL("id bigint"), "batch")
+    for number in (1, 2):
+        table.append(number, spark.range(3))
+    table.truncate()
+    for number in (1, 2, 3):
+        table.append(number, spark.range(1))
+    assert table.last() == 3 and bag(spark.read.parquet(str(tmp_path))) == {(0, 3): 1}
+    (tmp_path / "_notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        table.truncate()
+
+
+def test_compaction_keeps_all_rows_and_leaves_tidy_months_alone(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path), TRIPS, "starttime")
+    table.append(rides(spark, ("2018-05-01", 1)))
+    for day in range(1, 5):
+        table.append(frame(spark, TRIPS, [{"starttime": at(f"2018-06-0{day}")}] * 5 + [{}]))
+    rows, may_files = bag(table.read()), file_versions(tmp_path / "month=2018-05-01")
+
+    table.compact(rows_per_file=10)
+    files = {row.month: row.files for row in table.file_counts().collect()}
+    assert bag(table.read()) == rows and files[None] == 1 and files[date(2018, 6, 1)] <= 2
+    assert file_versions(tmp_path / "month=2018-05-01") == may_files
+    compacted = file_versions(tmp_path)
+    table.compact(rows_per_file=10)
+    assert file_versions(tmp_path) == compacted
 
 
 def test_a_finished_write_is_never_replaced_by_a_second_writer(spark, tmp_path):
