@@ -1,12 +1,17 @@
 """Masking personal data, reviewing access, and publishing shared tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.operators import access
 from spokehouse.operators.masking import MaskedTable
 from spokehouse.plans.views import PERSONAL_DATA, SECURITY_TAG, masked_by_tags, object_name
 from spokehouse.reports import rides
+from spokehouse.sources.catalog import Database
 from spokehouse.sources.inputs import read_table
+from spokehouse.sources.mask_bindings import MaskBindings
 from spokehouse.sources.shares import publish
 from spokehouse.sources.work import new_folder
 
@@ -34,6 +39,28 @@ def masked_rider_report(spark: SparkSession, data_dir: str, *, year: int = 1990)
     return rides.riders_born_before(mask_trips_by_role(spark, data_dir), year, "viewer_role")
 
 
+def stored_mask_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each role sees at every step of moving a stored table from column masks to tag masks."""
+    database, folder = Database.in_work_folder(spark, "masked"), new_folder(spark, "masks")
+    database.create_as("trips", read_table(spark, data_dir, "trips"))
+    bindings, personal = MaskBindings(spark, folder), ("birth_year", "gender")
+    bindings.define_policy("personal_data", PERSONAL_DATA)
+    steps = {
+        "policy_set": lambda: bindings.set_policy("trips", "personal_data", *personal),
+        "policy_unset": lambda: bindings.set_policy("trips", None, *personal),
+        "tag_bound": lambda: bindings.bind_tag(SECURITY_TAG, "personal_data"),
+        "tag_set": lambda: bindings.set_tag("trips", SECURITY_TAG, "pii", *personal),
+        "tag_unset": lambda: bindings.set_tag("trips", SECURITY_TAG, None, "gender"),
+    }
+    seen = []
+    for stage, step in steps.items():
+        step()
+        trips = MaskBindings(spark, folder).applied_to(MaskedTable(database.read("trips")), "trips")
+        seen.append(trips.read_as_each(VIEWER_ROLES).withColumn("stage", F.lit(stage)))
+    groups = reduce(DataFrame.union, seen).groupBy("stage", "viewer_role", *personal)
+    return groups.agg(F.count("*").alias("rides"))
+
+
 def role_inheritance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every role that each role inherits, and through how many grants."""
     return access.inherited_roles(read_table(spark, data_dir, "access_grants"))

@@ -26,6 +26,17 @@ SELECT viewer_role, birth_year, gender, count(*) AS rides, avg(tripduration) AS
 FROM ({MASK_TRIPS_BY_ROLE}) WHERE birth_year < 1990 GROUP BY 1, 2, 3
 """
 
+STORED_MASK_BINDINGS = """
+SELECT stage, viewer_role,
+       if(viewer_role = 'DEVELOPER' AND stage IN ('policy_set', 'tag_set', 'tag_unset'),
+          0, birth_year) AS birth_year,
+       if(viewer_role = 'DEVELOPER' AND stage IN ('policy_set', 'tag_set'), 0, gender) AS gender,
+       count(*) AS rides
+FROM (SELECT *, unnest(['policy_set', 'policy_unset', 'tag_bound', 'tag_set', 'tag_unset']) AS stage
+      FROM (SELECT *, unnest(['ANALYST', 'DEVELOPER']) AS viewer_role FROM trips))
+GROUP BY 1, 2, 3, 4
+"""
+
 ROLE_INHERITANCE = """
 WITH RECURSIVE edges AS (
     SELECT DISTINCT grantee_name, object_name FROM access_grants
@@ -76,21 +87,23 @@ def _holds(privilege: str, object_type: str, name: str) -> str:
 
 
 _DATABASE = "split_part(own.object_name, '.', 1)"
+_SCHEMA = f"{_DATABASE} || '.' || split_part(own.object_name, '.', 2)"
 
 _READABLE = f"""{_HELD}, readable AS (
     SELECT DISTINCT grantee_type, grantee_name, object_name FROM held AS own
     WHERE object_type = 'TABLE' AND privilege_name IN ('SELECT', 'ALL')
       AND len(string_split(object_name, '.')) = 3
       AND {_holds("USAGE", "DATABASE", _DATABASE)}
-      AND {_holds("USAGE", "SCHEMA", _DATABASE + " || '.' || split_part(own.object_name, '.', 2)")}
+      AND {_holds("USAGE", "SCHEMA", _SCHEMA)}
 )"""
 
 EFFECTIVE_PRIVILEGES = f"{_HELD} SELECT * FROM held"
 
-UNUSABLE_TABLE_GRANTS = f"""{_READABLE}
-SELECT grantee_type, grantee_name, object_name FROM access_grants
-WHERE object_type = 'TABLE' AND privilege_name IN ('SELECT', 'ALL')
-EXCEPT SELECT * FROM readable
+UNUSABLE_TABLE_GRANTS = f"""{_HELD}
+SELECT DISTINCT grantee_type, grantee_name, privilege_name, object_name FROM access_grants AS own
+WHERE object_type = 'TABLE' AND NOT (
+    len(string_split(object_name, '.')) = 3
+    AND {_holds("USAGE", "SCHEMA", _SCHEMA)} AND {_holds("USAGE", "DATABASE", _DATABASE)})
 """
 
 SCHEMA_CREATE_RIGHTS = f"""{_HELD}, rights AS (

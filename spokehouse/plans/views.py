@@ -7,6 +7,7 @@ from spokehouse.operators.history import row_versions
 from spokehouse.operators.masking import MaskedTable, MaskingPolicy
 from spokehouse.schemas import BIGINT, TABLES
 from spokehouse.sources.inputs import read_table
+from spokehouse.sources.mask_bindings import MaskBindings
 
 # The roles that may see personal numbers; everyone else gets 0.
 PERSONAL_DATA = MaskingPolicy(("ANALYST", "SYSADMIN", "SECURITYADMIN", "ACCOUNTADMIN"), BIGINT, 0)
@@ -28,14 +29,18 @@ def masked_by_tags(spark: SparkSession, data_dir: str, table: str) -> MaskedTabl
     )
 
 
-def open_tables(spark: SparkSession, data_dir: str, role: str) -> None:
+def open_tables(spark: SparkSession, data_dir: str, role: str, masks: str | None = None) -> None:
     """Define a view of every table, with its tagged columns masked, and the SQL functions.
 
     Besides the rider functions, that is ``trips_at(moment)``: the logged ride table at an instant.
+    ``masks`` names a folder of stored ``MaskBindings`` that apply as well.
     """
     riders.register(spark)
     for table in TABLES:
-        masked_by_tags(spark, data_dir, table).read_as(role).createOrReplaceTempView(table)
+        masked = masked_by_tags(spark, data_dir, table)
+        if masks is not None:
+            masked = MaskBindings(spark, masks).applied_to(masked, table)
+        masked.read_as(role).createOrReplaceTempView(table)
     row_versions(spark.table("trip_changes")).createOrReplaceTempView("trip_versions")
     spark.sql(
         """

@@ -5,8 +5,10 @@ from urllib.parse import unquote
 
 import pytest
 
+from spokehouse.operators.access import unusable_table_grants
 from spokehouse.operators.masking import MaskedTable, MaskingPolicy
 from spokehouse.schemas import BIGINT, TABLES
+from spokehouse.sources.mask_bindings import MaskBindings
 from spokehouse.sources.shares import publish
 from tests.support import bag, frame
 
@@ -41,6 +43,35 @@ def test_a_direct_policy_wins_over_a_tag_and_tags_respect_types(riders):
         riders.with_policy(POLICY, "plan")
 
 
+def test_a_later_reader_obeys_the_stored_bindings(spark, riders, tmp_path):
+    def seen_by(role, table="riders"):
+        return bag(MaskBindings(spark, str(tmp_path)).applied_to(riders, table).read_as(role))
+
+    bindings = MaskBindings(spark, str(tmp_path))
+    bindings.define_policy("zero", POLICY)
+    bindings.bind_tag("personal", "zero")
+    bindings.set_tag("riders", "personal", "pii", "BORN", "gender")
+    assert seen_by("DEVELOPER") == Counter([(0, 0, "a"), (0, 0, "b")])
+    assert seen_by("ANALYST") == seen_by("DEVELOPER", "other table") == STORED
+    bindings.set_tag("riders", "personal", None, "born", "gender")
+    assert seen_by("DEVELOPER") == STORED
+    bindings.set_policy("riders", "misspelled", "born")
+    with pytest.raises(LookupError, match="misspelled"):
+        seen_by("DEVELOPER")
+
+
+def test_a_grant_of_any_privilege_is_unusable_without_usage(spark):
+    granted = [
+        ("lost", "INSERT", "TABLE", "D.S.T"),
+        ("lost", "USAGE", "DATABASE", "D"),
+        ("writer", "DELETE", "TABLE", "D.S.T"),
+        ("writer", "USAGE", "SCHEMA", "D.S"),
+        ("writer", "USAGE", "ROLE", "lost"),
+    ]
+    grants = frame(spark, TABLES["access_grants"], [(name, "ROLE", *rest) for name, *rest in granted])
+    assert unusable_table_grants(grants).collect() == [("ROLE", "lost", "INSERT", "D.S.T")]
+
+
 def grants_of(spark, *shares_and_tables):
     rows = [
         (share, "SHARE", "ALL", *granted)
@@ -72,8 +103,16 @@ def test_each_share_gets_exactly_its_tables_and_a_rerun_replaces_them(spark, tmp
         assert list(tmp_path.iterdir()) == [folder]
 
 
-def test_a_revoked_copy_gets_no_new_rows_and_is_reported(spark, tmp_path):
+def test_a_revoked_copy_is_emptied_and_reported(spark, tmp_path):
     publish(grants_of(spark, ("one", "D.S.A")), {"D.S.A": spark.range(2)}, str(tmp_path))
     later = publish(grants_of(spark), {"D.S.A": spark.range(5)}, str(tmp_path))
     assert later.published.isEmpty()
     assert bag(later.revoked) == Counter([("one", "D.S.A", 2)])
+    assert copies_in(spark, tmp_path) == {("one", "D.S.A"): {}}
+
+
+def test_a_granted_copy_stays_when_only_other_tables_are_published(spark, tmp_path):
+    grants = grants_of(spark, ("one", "D.S.A"), ("one", "D.S.B"))
+    for name in ("D.S.A", "D.S.B"):
+        assert publish(grants, {name: spark.range(1)}, str(tmp_path)).revoked.isEmpty()
+    assert list(copies_in(spark, tmp_path).values()) == [{(0,): 1}] * 2
