@@ -12,13 +12,13 @@ from spokehouse.plans.streams import CREDIT_QUOTAS
 from spokehouse.plans.views import object_name, open_tables
 from spokehouse.schemas import TABLES, TRIPS
 from spokehouse.session import build_session
+from spokehouse.sources.csv_format import CsvFormat
 from spokehouse.sources.inputs import read_table, stream_files
 from spokehouse.sources.shares import publish
+from spokehouse.sources.tables import MonthlyTable
 from spokehouse.sources.work import work_scope
-from spokehouse.streaming.autoload import Autoload
 from spokehouse.streaming.contacts import LatestContacts
 from spokehouse.streaming.facts import AppendedFacts, MergedFacts
-from spokehouse.streaming.job import StreamJob
 from spokehouse.streaming.quota_alerts import QuotaAlerts
 from spokehouse.streaming.replica import Replica
 from spokehouse.streaming.station_flow import StationFlow
@@ -33,11 +33,12 @@ _STREAM_JOBS = {
     "station-flow": (StationFlow, "trips"),
     "quota-alerts": (partial(QuotaAlerts, quotas=CREDIT_QUOTAS), "metering_history"),
 }
+_LINE_ENDS = {"LF": "\n", "CRLF": "\r\n", "CR": "\r"}
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
     """Load new staged files, append their monthly facts and log that."""
-    warehouse = Warehouse(build_session(), arguments.stage, arguments.warehouse)
+    warehouse = _warehouse(arguments)
     warehouse.refresh()
     history = warehouse.loader.history()
     history.where(history.run_no == warehouse.loader.table.last()).groupBy("status").count().show()
@@ -50,10 +51,14 @@ def _runs(arguments: argparse.Namespace) -> None:
 
 
 def _autoload(arguments: argparse.Namespace) -> None:
-    """Load staged files as a stream."""
-    loader = Warehouse(build_session(), arguments.stage, arguments.warehouse).loader
-    job = Autoload(loader, f"{arguments.warehouse}/autoload")
-    _run_stream(job, loader.stage.stream_lines(), arguments.every)
+    """Load, roll up and log staged files as they arrive."""
+    _warehouse(arguments).follow(arguments.every)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Rewrite the months of a table that lie in many small files."""
+    table = MonthlyTable(build_session(), arguments.table, TRIPS, "starttime")
+    table.compact(arguments.rows_per_file)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -61,7 +66,7 @@ def _stream(arguments: argparse.Namespace) -> None:
     spark = build_session()
     make_job, table = _STREAM_JOBS[arguments.job]
     source = stream_files(spark, arguments.source, TABLES[table], arguments.files_per_batch)
-    _run_stream(make_job(spark, arguments.output), source, arguments.every)
+    make_job(spark, arguments.output).run(source, arguments.every)
 
 
 def _publish(arguments: argparse.Namespace) -> None:
@@ -95,7 +100,7 @@ def _query(arguments: argparse.Namespace) -> None:
 def _sql(arguments: argparse.Namespace) -> None:
     """Run a Spark SQL query of your own over the tables."""
     spark = build_session()
-    open_tables(spark, arguments.data, arguments.role)
+    open_tables(spark, arguments.data, arguments.role, arguments.masks)
     _deliver(spark.sql(arguments.text), arguments.output)
 
 
@@ -119,11 +124,10 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.write.parquet(output)
 
 
-def _run_stream(job: StreamJob, stream: DataFrame, every: str | None) -> None:
-    if every is None:
-        job.catch_up(stream)
-    else:
-        job.start(stream, every).awaitTermination()
+def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+    dialect = arguments.delimiter, arguments.quote, _LINE_ENDS[arguments.line_end]
+    csv_format = CsvFormat(TRIPS, *dialect, arguments.header_lines)
+    return Warehouse(build_session(), arguments.stage, arguments.warehouse, csv_format)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -135,22 +139,32 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    folders, timing, tables, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    folders, files, timing, tables, result = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     folders.add_argument("--stage", required=True, help="folder in which the CSV files land")
     folders.add_argument("--warehouse", required=True, help="folder for the tables")
+    files.add_argument("--delimiter", default=",", help="between fields; default: a comma")
+    files.add_argument("--quote", default='"', help="around fields; default: a double quote")
+    files.add_argument("--line-end", choices=_LINE_ENDS, default="LF")
+    files.add_argument("--header-lines", type=int, default=0, help="lines to skip in every file")
     timing.add_argument("--every", help="keep running, e.g. '1 minute'; default: until caught up")
     tables.add_argument("--data", required=True, help="folder with the input tables")
     result.add_argument("--output", help="new Parquet folder; default: show the first rows")
 
-    command(_refresh, folders)
+    command(_refresh, folders, files)
     command(_runs, folders).add_argument("--task", help="only this task's runs")
-    command(_autoload, folders, timing)
+    command(_autoload, folders, files, timing)
+
+    compact = command(_compact)
+    compact.add_argument("table", metavar="FOLDER", help="a table of trips, partitioned by month")
+    compact.add_argument("--rows-per-file", type=int, default=5_000_000)
 
     stream = command(_stream, timing)
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--source", required=True, help="folder in which the files arrive")
     stream.add_argument("--output", required=True, help="folder for the table and its checkpoint")
-    stream.add_argument("--files-per-batch", type=int, help="default: all that are new")
+    stream.add_argument("--files-per-batch", type=int, help="default: up to 64 GiB of them")
 
     shares = command(_publish, tables)
     shares.add_argument("tables", nargs="+", choices=TABLES, metavar="TABLE")
@@ -164,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command(_sql, tables, result)
     sql.add_argument("text", metavar="QUERY")
     sql.add_argument("--role", required=True, help="tagged columns are masked for this role")
+    sql.add_argument("--masks", help="folder of stored mask bindings to apply as well")
     return parser
 
 

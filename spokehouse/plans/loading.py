@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import instant
-from spokehouse.operators.groups import sent_again
+from spokehouse.operators.groups import sent_again, sum_by
 from spokehouse.operators.joins import with_keys
 from spokehouse.schemas import TRIPS
-from spokehouse.sources.csv_loader import CsvLoader, check_files
+from spokehouse.sources.csv_loader import REPORT, CsvLoader, check_files
 from spokehouse.sources.inputs import read_table
 from spokehouse.sources.stage import Stage
 from spokehouse.sources.tables import save_table
 from spokehouse.sources.work import new_folder
 from spokehouse.streaming.autoload import Autoload
+from spokehouse.streaming.rollup_tasks import ROLLUP_TASK, SUCCEEDED
 from spokehouse.warehouse import TRIP_FILES, Warehouse, trip_loader
 
 FIRST_LOAD_DAY = date(2018, 6, 1)
@@ -32,13 +33,14 @@ def _loader(lines: DataFrame) -> CsvLoader:
 
 def list_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the files and list them with their sizes in bytes."""
-    return _stage(read_table(spark, data_dir, "trip_file_lines")).list_files()
+    return _stage(read_table(spark, data_dir, "trip_file_lines")).list_files().drop("file_path")
 
 
 def load_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every staged file and store whether it loads, with its counts of rows and errors."""
-    lines = _stage(read_table(spark, data_dir, "trip_file_lines")).read_lines()
-    return save_table(check_files(lines, TRIP_FILES), new_folder(spark, "load_report"))
+    stage = _stage(read_table(spark, data_dir, "trip_file_lines"))
+    report = check_files(stage, stage.read_lines(), TRIP_FILES).select(REPORT.names)
+    return save_table(report, new_folder(spark, "load_report"))
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def files_to_monthly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_autoload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stage as a stream, and sum up what each file added to the table."""
     loader = _loader(read_table(spark, data_dir, "trip_file_lines"))
-    job = Autoload(loader, new_folder(spark, "autoload")).catch_up(loader.stage.stream_lines())
+    job = Autoload(loader, new_folder(spark, "autoload")).catch_up(loader.stream_lines())
     return (
         job.read()
         .groupBy("file_name")
@@ -99,3 +101,14 @@ def stream_csv_autoload(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("starttime").alias("last_start"),
         )
     )
+
+
+def stream_load_and_task_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run load, rollup and log from a stream of the stage, and total the facts of each month."""
+    stage = _stage(read_table(spark, data_dir, "trip_file_lines"))
+    warehouse = Warehouse(spark, stage.path, new_folder(spark, "warehouse"))
+    warehouse.follow()
+    rollups = warehouse.tasks.history(ROLLUP_TASK).where(F.col("state") == SUCCEEDED)
+    facts = warehouse.facts().drop("avg_duration")
+    totals = sum_by(facts, ["month", "max_loaded_month"]).select(facts.columns)
+    return totals.withColumn("rows_consumed", rollups.agg(F.sum("rows_consumed")).scalar())

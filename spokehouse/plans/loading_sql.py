@@ -89,3 +89,8 @@ SELECT file_name, count(*) AS rows_loaded, sum(tripduration)::BIGINT AS total_du
        min(starttime) AS first_start, max(starttime) AS last_start
 FROM loaded GROUP BY file_name
 """
+
+STREAM_LOAD_AND_TASK_CHAIN = f"""
+SELECT * EXCLUDE (avg_duration), (sum(number_of_rides) OVER ())::BIGINT AS rows_consumed
+FROM ({FILES_TO_MONTHLY_FACTS})
+"""

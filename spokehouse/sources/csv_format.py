@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokehouse.functions.casts import CLOCK_FORM, DATE_FORM, DECIMAL_FORM, INTEGER_FORM, spelled_as
+from spokehouse.functions.columns import quoted
 from spokehouse.schemas import STRING, struct
 
-# Spark's parser would end a line at this non-character, so text that holds it is not accepted.
-_PARSER_LINE_END = r"\uFFFF"
+# Spark's parser would end a line at this non-character, so it is given another one in its place.
+_PARSER_LINE_END, _STAND_IN = "\uffff", "\ufffe"
 
 _SAFE_DATE = (
     r"[1-9]\d{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
@@ -38,28 +39,27 @@ _FORMS = {
 class CsvFormat:
     """One record per line; fields may be quoted, with inner quotes doubled; empty means null.
 
-    With ``skip_header``, a line that spells out the column names is passed over. Without it,
-    such a line is as bad as any other whose values do not fit.
+    The first ``header_lines`` of every file are passed over, whatever they say.
     """
 
     schema: T.StructType
     delimiter: str = ","
     quote: str = '"'
-    skip_header: bool = False
+    line_end: str = "\n"
+    header_lines: int = 0
 
     def __post_init__(self) -> None:
         if len(self.delimiter) != 1 or len(self.quote) != 1 or self.delimiter == self.quote:
             raise ValueError("delimiter and quote must be two different characters")
+        if not self.line_end or self.header_lines < 0:
+            raise ValueError("line_end must not be empty, and header_lines must not be negative")
         for field in self.schema:
             if type(field.dataType) not in _FORMS:
                 raise ValueError(f"cannot load {field.simpleString()} from delimited text")
 
     def is_record(self, line: Column) -> Column:
-        """False for lines that carry no data: empty ones, and the header if it is skipped."""
-        if not self.skip_header:
-            return line != ""
-        unquoted = F.lower(F.replace(line, F.lit(self.quote)))
-        return (line != "") & (unquoted != self.delimiter.join(self.schema.names).lower())
+        """False for the lines that carry no data: empty ones."""
+        return line != ""
 
     def is_valid(self, line: Column) -> Column:
         """True if the line has exactly the schema's fields and every value fits its type.
@@ -75,7 +75,13 @@ class CsvFormat:
 
     def parse(self, line: Column) -> Column:
         """A valid line as a struct of typed values. A line that does not parse is an error."""
-        return self._from_csv(line, self.schema, mode="FAILFAST")
+        parsed = with_exact_texts = self._from_csv(line, self.schema, mode="FAILFAST")
+        fields = self._fields(line)
+        for position, column in enumerate(self.schema):
+            if column.dataType == STRING:
+                text = self._unquoted(fields[position])
+                with_exact_texts = with_exact_texts.withField(quoted(column.name), text)
+        return F.when(line.contains(_PARSER_LINE_END), with_exact_texts).otherwise(parsed)
 
     def rejected_lines(self, lines: DataFrame) -> DataFrame:
         """The rows whose ``line_text`` is bad, with the ``reason`` and the first ``bad_column``.
@@ -85,16 +91,23 @@ class CsvFormat:
         """
         line = F.col("line_text")
         splits = self._has_fields(line, [None] * len(self.schema))
-        next_field = rf"\G({self._field_form(None)}){re.escape(self.delimiter)}"
-        fields = F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), F.lit(next_field))
         return (
             lines.where(self.is_record(line) & ~self.is_valid(line))
-            .withColumn("_fields", F.when(splits, fields))
+            .withColumn("_fields", F.when(splits, self._fields(line)))
             .withColumn("reason", F.when(F.isnull("_fields"), "FIELD_COUNT").otherwise("BAD_VALUE"))
             .withColumn("bad_column", self._first_misfit(F.col("_fields")))
             .drop("_fields")
         )
 
+    def _fields(self, line: Column) -> Column:
+        next_field = rf"\G({self._field_form(None)}){re.escape(self.delimiter)}"
+        return F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), F.lit(next_field))
+
+    def _unquoted(self, field: Column) -> Column:
+        inner = F.substring(field, 2, F.length(field) - 2)
+        undoubled = F.replace(inner, F.lit(self.quote * 2), F.lit(self.quote))
+        return F.nullif(F.when(field.startswith(self.quote), undoubled).otherwise(field), F.lit(""))
+
     def _first_misfit(self, fields: Column) -> Column:
         misfits = []
         for position, column in enumerate(self.schema):
@@ -114,9 +127,10 @@ class CsvFormat:
         quote, delimiter = re.escape(self.quote), re.escape(self.delimiter)
         if value_form is not None:
             return f"(?:{value_form}|{quote}(?:{value_form}|){quote}|)"
-        inner, bare = (f"[^{end}{_PARSER_LINE_END}]*+" for end in (quote, delimiter))
+        inner, bare = (f"[^{end}]*+" for end in (quote, delimiter))
         return f"(?:{quote}{inner}(?:{quote}{quote}{inner})*+{quote}|(?!{quote}){bare})"
 
     def _from_csv(self, line: Column, schema: T.StructType, **options: str) -> Column:
         dialect = {"sep": self.delimiter, "quote": self.quote, "escape": self.quote}
-        return F.from_csv(line, schema.toDDL(), dialect | options)
+        readable = F.replace(line, F.lit(_PARSER_LINE_END), F.lit(_STAND_IN))
+        return F.from_csv(readable, schema.toDDL(), dialect | options)

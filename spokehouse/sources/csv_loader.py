@@ -1,101 +1,140 @@
 """Bulk-loading staged CSV files: a file loads whole or not at all, and never twice."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import with_keys
+from spokehouse.operators.joins import with_keys, with_lookup
 from spokehouse.schemas import BIGINT, STRING, struct
 from spokehouse.sources.batches import BatchTable
 from spokehouse.sources.csv_format import CsvFormat
-from spokehouse.sources.stage import Stage
+from spokehouse.sources.stage import Stage, with_line_numbers
+from spokehouse.sources.work import work_scope
 
 LOADED, LOAD_FAILED, ALREADY_LOADED = "LOADED", "LOAD_FAILED", "ALREADY_LOADED"
 
 REPORT = struct(
     file_name=STRING, status=STRING, rows_parsed=BIGINT, rows_loaded=BIGINT, errors_seen=BIGINT
 )
+QUARANTINE = struct(
+    file_name=STRING, line_no=BIGINT, line_text=STRING, reason=STRING, bad_column=STRING
+)
+# After so many runs the loaded names are summed up, so that no run reads all earlier reports.
+RUNS_PER_SUMMARY = 32
 
 
-def check_files(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
+def check_files(stage: Stage, lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """The load report: for each file, its records, its bad lines and whether it may load.
 
     Lines are checked in the task that reads them; only counts per file are shuffled.
     """
     line = F.col("line_text")
     is_record = csv_format.is_record(line)
-    counts = lines.groupBy("file_name").agg(
+    counts = lines.groupBy("file_path").agg(
         F.count_if(is_record).alias("rows_parsed"),
         F.count(F.when(is_record & ~csv_format.is_valid(line), 1)).alias("errors_seen"),
     )
     clean = F.col("errors_seen") == 0
     return counts.select(
-        "file_name",
+        stage.file_name(),
         F.when(clean, LOADED).otherwise(LOAD_FAILED).alias("status"),
         "rows_parsed",
         F.when(clean, F.col("rows_parsed")).otherwise(0).alias("rows_loaded"),
         "errors_seen",
+        "file_path",
     )
 
 
 class CsvLoader:
     """Loads one stage into one table, in numbered runs.
 
-    A run first stores its report, which decides what it loads, and then the rows of the good
-    files, each with its ``file_name`` and ``run_no``. The run counts once the rows are there.
-    Files must land complete, and must not change while a run is under way.
+    A run first stores its report, which decides what it loads. If there is a ``quarantine_path``,
+    the bad lines of the rejected files go there next. Last come the rows of the good files, each
+    with its ``file_name`` and ``run_no``, and the run counts once they are there. Files must land
+    complete, and must neither change nor move while a run is under way.
     """
 
-    def __init__(self, stage: Stage, csv_format: CsvFormat, table_path: str, history_path: str):
-        self.stage, self.csv_format = stage, csv_format
-        columns = struct(csv_format.schema, file_name=STRING)
-        self.table = BatchTable(stage.spark, table_path, columns, "run_no")
-        self._reports = BatchTable(stage.spark, history_path, REPORT, "run_no")
+    def __init__(
+        self,
+        stage: Stage,
+        csv_format: CsvFormat,
+        table_path: str,
+        history_path: str,
+        quarantine_path: str | None = None,
+    ):
+        self.stage, self.csv_format, spark = stage, csv_format, stage.spark
+        names = struct(file_name=STRING)
+        self.table = BatchTable(spark, table_path, struct(csv_format.schema, names), "run_no")
+        self.quarantine = quarantine_path and BatchTable(spark, quarantine_path, QUARANTINE, "run_no")
+        self._reports = BatchTable(spark, history_path, struct(REPORT, file_path=STRING), "run_no")
+        self._summaries = BatchTable(spark, f"{history_path}/_loaded", names, "run_no")
 
     def history(self) -> DataFrame:
         """The reports of all complete runs."""
         return self._reports.read(through=self.table.last())
 
+    def stream_lines(self) -> DataFrame:
+        """The stage as a stream whose batches ``load_arrivals`` takes."""
+        return self.stage.stream_lines(self.csv_format.line_end)
+
     def load(self) -> int:
         """Do one run over the stage and return its number.
 
         Files loaded earlier are not opened again, and rejected ones get another try. If the
         last run was stopped halfway, this call finishes that run instead.
         """
-        run_no = self.table.last() + 1
-        lines = self.stage.read_lines()
-        if not self._reports.has(run_no):
-            self._reports.append(run_no, self._check_stage(lines))
-        self._load_reported(run_no, lines)
-        return run_no
+        lines = self.stage.read_lines(self.csv_format.line_end)
+        if not self.table.last():
+            return self._run(lines, lambda report: report)
+        staged, loaded = self.stage.list_files(), self._loaded_files()
+        waiting = with_keys(lines, staged.join(loaded, "file_name", "left_anti"), "file_path")
+        skipped = staged.join(loaded, "file_name", "left_semi").select(
+            "file_name", "file_path", F.lit(ALREADY_LOADED).alias("status")
+        )
+        return self._run(
+            waiting, lambda report: report.unionByName(skipped, allowMissingColumns=True).fillna(0)
+        )
 
     def load_arrivals(self, lines: DataFrame) -> None:
         """Do one run over the lines of some whole files of the stage, as a stream brings them."""
         if self._reports.last() > self.table.last():
             self.load()
-        run_no = self.table.last() + 1
-        report = check_files(lines, self.csv_format)
-        self._reports.append(run_no, report.join(self._loaded_files(), "file_name", "left_anti"))
-        self._load_reported(run_no, lines)
-
-    def _loaded_files(self) -> DataFrame:
-        return self.history().where(F.col("status") == LOADED).select("file_name")
+        self._run(lines, lambda report: report.join(self._loaded_files(), "file_name", "left_anti"))
+
+    def _run(self, lines: DataFrame, amend: Callable[[DataFrame], DataFrame]) -> int:
+        """Check and load lines. ``amend`` brings earlier runs into the report before it is stored."""
+        run_no, line = self.table.last() + 1, F.col("line_text")
+        with work_scope(self.stage.spark):
+            if self.csv_format.header_lines:
+                is_header = F.col("line_no") <= self.csv_format.header_lines
+                blanked = F.when(is_header, "").otherwise(line)
+                lines = with_line_numbers(lines).withColumn("line_text", blanked)
+            report = amend(check_files(self.stage, lines, self.csv_format))
+            notes = self._reports.append(run_no, report, bad_lines=F.sum("errors_seen"))
+            if self.quarantine and notes["bad_lines"]:
+                self.quarantine.append(run_no, self._bad_lines(run_no, lines))
+            good_lines = with_lookup(lines, self._files_of(run_no, LOADED), "file_path")
+            parsed = good_lines.where(self.csv_format.is_record(line)).select(
+                self.csv_format.parse(line).alias("record"), "file_name"
+            )
+            self.table.append(run_no, parsed.select("record.*", "file_name"))
+        return run_no
 
-    def _check_stage(self, lines: DataFrame) -> DataFrame:
-        if not self.table.last():
-            return check_files(lines, self.csv_format)
-        staged, loaded = self.stage.list_files(), self._loaded_files()
-        waiting = with_keys(lines, staged.join(loaded, "file_name", "left_anti"), "file_name")
-        skipped = staged.join(loaded, "file_name", "left_semi").select(
-            "file_name", F.lit(ALREADY_LOADED).alias("status")
-        )
-        report = check_files(waiting, self.csv_format)
-        return report.unionByName(skipped, allowMissingColumns=True).fillna(0)
+    def _bad_lines(self, run_no: int, lines: DataFrame) -> DataFrame:
+        rejected = self._files_of(run_no, LOAD_FAILED)
+        if "line_no" not in lines.columns:
+            lines = with_line_numbers(with_keys(lines, rejected, "file_path"))
+        return self.csv_format.rejected_lines(lines).join(rejected, "file_path")
 
-    def _load_reported(self, run_no: int, lines: DataFrame) -> None:
+    def _files_of(self, run_no: int, status: str) -> DataFrame:
         report = self._reports.read_batches([run_no])
-        good_lines = with_keys(lines, report.where(F.col("status") == LOADED), "file_name")
-        line = F.col("line_text")
-        parsed = good_lines.where(self.csv_format.is_record(line)).select(
-            self.csv_format.parse(line).alias("record"), "file_name"
-        )
-        self.table.append(run_no, parsed.select("record.*", "file_name"))
+        return report.where(F.col("status") == status).select("file_path", "file_name")
+
+    def _loaded_files(self) -> DataFrame:
+        summed_up, last = self._summaries.last(), self.table.last()
+        since = self._reports.read(after=summed_up, through=last).where(F.col("status") == LOADED)
+        names = self._summaries.read(after=summed_up - 1).drop("run_no").union(since.select("file_name"))
+        if last - summed_up >= RUNS_PER_SUMMARY:
+            self._summaries.append(last, names)
+        return names

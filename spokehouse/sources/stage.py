@@ -2,14 +2,13 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import without_keys
+from spokehouse.operators.joins import join_groups, without_keys
 from spokehouse.sources.files import Files
-from spokehouse.sources.inputs import ANY_FILE_AGE
-
-LINES_PER_SEGMENT = 250_000
+from spokehouse.sources.inputs import file_stream
+from spokehouse.sources.work import materialize
 
 # What precedes the name in the path of a put file. Spark writes a placeholder for an empty name.
 _PUT_FOLDER = r"delivery-\p{XDigit}{32}/file_name=(?:__HIVE_DEFAULT_PARTITION__(?=/))?+"
@@ -22,52 +21,42 @@ class Stage:
     written by Spark, so each lies in a folder ``file_name=<name>`` and is known by that name.
     """
 
-    def __init__(self, spark: SparkSession, path: str, line_end: str = "\n"):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self._line_end = line_end
         self._files = Files(spark, path)
         self._files.make_folder(path)
 
-    def put(self, lines: DataFrame, lines_per_segment: int = LINES_PER_SEGMENT) -> None:
+    def put(self, lines: DataFrame, line_end: str = "\n") -> None:
         """Write rows of ``file_name``, ``line_no`` and ``line_text`` as uncompressed UTF-8 files.
 
-        A very long file is continued in further numbered segments, so that many tasks share
-        the writing. The new files appear together; names already staged are left as they are.
+        Each name becomes one file. Its task sorts on disk and streams the lines out, so a file
+        need not fit in memory. The new files appear together; names already staged stay as they are.
         """
         if self._files.names(self.path):
             lines = without_keys(lines, self.list_files(), "file_name")
-        in_order = (
-            lines.withColumn("segment", F.floor((F.col("line_no") - 1) / lines_per_segment))
-            .repartition("file_name", "segment")
-            .sortWithinPartitions("file_name", "segment", "line_no")
-            .select("file_name", "segment", "line_text")
-        )
+        in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+        writer = in_order.select("file_name", "line_text").write.option("maxRecordsPerFile", 0)
         with self._files.appearing_at(f"{self.path}/delivery-{uuid.uuid4().hex}") as draft:
-            writer = in_order.write.partitionBy("file_name", "segment")
-            writer.text(draft, compression="none", lineSep=self._line_end)
+            writer.partitionBy("file_name").text(draft, compression="none", lineSep=line_end)
 
     def list_files(self) -> DataFrame:
-        """``file_name`` and ``size_bytes`` of every file that has content, without opening any."""
-        pieces = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
-        named = pieces.select(self._file_name(), "length")
-        return named.groupBy("file_name").agg(F.sum("length").alias("size_bytes"))
-
-    def read_lines(self) -> DataFrame:
-        """``file_name`` and ``line_text`` of every line. A filter on the name skips whole files."""
-        lines = self.spark.read.text(self.path, lineSep=self._line_end, recursiveFileLookup=True)
-        return self._named(lines)
-
-    def stream_lines(self) -> DataFrame:
-        """The same lines as a stream. A batch takes all new files, so it holds each one whole."""
-        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-        return self._named(reader.text(self.path, lineSep=self._line_end, recursiveFileLookup=True))
-
-    def _named(self, lines: DataFrame) -> DataFrame:
-        return lines.select(self._file_name(), F.col("value").alias("line_text"))
-
-    def _file_name(self) -> Column:
-        """A put file's name from its folder; any other file's path inside the stage."""
-        uri = F.col("_metadata.file_path")
+        """``file_name``, ``size_bytes`` and ``file_path`` of each file with content, unopened."""
+        files = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
+        sized = files.select(F.col("length").alias("size_bytes"), "_metadata.file_path")
+        return sized.select(self.file_name(), "*")
+
+    def read_lines(self, line_end: str = "\n") -> DataFrame:
+        """Every ``line_text`` with its ``file_path``. A filter on the path skips whole files."""
+        return _located(self.spark.read.text(self.path, lineSep=line_end, recursiveFileLookup=True))
+
+    def stream_lines(self, line_end: str = "\n") -> DataFrame:
+        """The same lines as a stream. A batch holds each of its files whole."""
+        reader = file_stream(self.spark)
+        return _located(reader.text(self.path, lineSep=line_end, recursiveFileLookup=True))
+
+    def file_name(self) -> Column:
+        """From ``file_path``: the name of a put file, or any other file's path inside the stage."""
+        uri = F.col("file_path")
         stage = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{self._files.depth(self.path)}}}/"
         rest_of_folder, rest_of_path = r"(?<!/)[^/]*+", ".*+"
         pattern = f"{stage}(?:{_PUT_FOLDER})?+({rest_of_folder}|{rest_of_path})"
@@ -78,6 +67,26 @@ class Stage:
         return F.when(name.contains("%"), unescaped).otherwise(name).alias("file_name")
 
 
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1, to the lines of whole files as they come from a stage, unshuffled.
+
+    Only the order in which a task reads lines tells their place, and another scan may split the
+    files differently. So the lines are stored with that order before they are counted.
+    """
+    stored = materialize(lines.withColumn("_place", F.monotonically_increasing_id()), "lines")
+    block = ["file_path", "block_start"]
+    blocks = stored.groupBy(block).agg(F.max("_place").alias("_last"), F.count("*").alias("_lines"))
+    so_far = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("block_start"))
+    shifts = materialize(blocks.select(*block, (so_far - F.col("_last")).alias("_shift")), "shifts")
+    line_no = (F.col("_place") + F.col("_shift")).alias("line_no")
+    return join_groups(stored, shifts, block).select("file_path", line_no, "line_text")
+
+
+def _located(lines: DataFrame) -> DataFrame:
+    located = lines.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    return located.toDF("file_path", "block_start", "line_text")
+
+
 def _unescaped(text: Column) -> Column:
     """Undo percent escapes. In a path, unlike in a web form, a plus sign is no blank."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

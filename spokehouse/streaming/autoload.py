@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame
 
 from spokehouse.sources.csv_loader import CsvLoader
 from spokehouse.streaming.job import StreamJob
+from spokehouse.streaming.rollup_tasks import RollupTasks
 
 
 class Autoload(StreamJob):
-    """Gives each batch of ``loader.stage.stream_lines()`` to a loader.
+    """Gives each batch of ``loader.stream_lines()`` to a loader, and then runs any ``tasks``.
 
     It shares the loader's table and history, so bulk runs and the stream can take turns without
     loading a file twice. A mended file keeps its name, and is picked up by the next bulk run.
+    A batch counts only once the tasks are done too, so a restart completes the whole chain.
     """
 
-    def __init__(self, loader: CsvLoader, folder: str):
+    def __init__(self, loader: CsvLoader, folder: str, tasks: RollupTasks | None = None):
         super().__init__(folder)
-        self.loader = loader
+        self.loader, self._tasks = loader, tasks
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self.loader.load_arrivals(rows)
+        if self._tasks:
+            self._tasks.catch_up()
 
     def read(self) -> DataFrame:
         return self.loader.table.read()

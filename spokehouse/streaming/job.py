@@ -39,6 +39,13 @@ class StreamJob(ABC):
         """Keep running, and process a batch at each interval in which something has arrived."""
         return self._writer(stream).trigger(processingTime=every).start()
 
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Block until caught up or, given an interval, until the stream is stopped."""
+        if every is None:
+            self.catch_up(stream)
+        else:
+            self.start(stream, every).awaitTermination()
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return (
             stream.select(*self.columns)

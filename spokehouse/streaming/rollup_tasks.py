@@ -68,6 +68,12 @@ class RollupTasks:
             outcome["rows_written"] = self.load_log.append(run_no, self._log_row())["row_count"]
         return SUCCEEDED
 
+    def catch_up(self) -> None:
+        """Do one run, and another if the first only finished one that had been stopped."""
+        self.run()
+        if self.stream.has_data():
+            self.run()
+
     def history(self, task_name: str | None = None) -> DataFrame:
         """Every attempt of both tasks, or of one, newest first."""
         attempts = self._attempts.read(HISTORY)

@@ -8,6 +8,7 @@ from spokehouse.sources.catalog import Database
 from spokehouse.sources.csv_format import CsvFormat
 from spokehouse.sources.csv_loader import CsvLoader
 from spokehouse.sources.stage import Stage
+from spokehouse.streaming.autoload import Autoload
 from spokehouse.streaming.change_stream import ChangeStream
 from spokehouse.streaming.rollup_tasks import RollupTasks
 
@@ -20,12 +21,19 @@ def trip_loader(stage: Stage, folder: str) -> CsvLoader:
 
 
 class Warehouse:
-    """The tables under ``folder``, fed from the trip files under ``stage_folder``."""
+    """The tables under ``folder``, fed from the trip files under ``stage_folder``.
 
-    def __init__(self, spark: SparkSession, stage_folder: str, folder: str):
-        self.loader = trip_loader(Stage(spark, stage_folder), folder)
+    Besides ``trips``, the facts and their logs, it keeps the bad lines of files in ``quarantine``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, stage_folder: str, folder: str, csv_format: CsvFormat = TRIP_FILES
+    ):
+        tables = [f"{folder}/{name}" for name in ("trips", "load_history", "quarantine")]
+        self.loader = CsvLoader(Stage(spark, stage_folder), csv_format, *tables)
         new_trips = ChangeStream(self.loader.table, f"{folder}/rollup_position", from_start=True)
         self.tasks = RollupTasks(new_trips, folder)
+        self._chain = Autoload(self.loader, f"{folder}/autoload", self.tasks)
 
     def refresh(self) -> None:
         """Load the new files, append their monthly facts and log that.
@@ -33,10 +41,14 @@ class Warehouse:
         After a stop at any point, calling this again completes the work without doubling rows.
         """
         self.loader.load()
-        self.tasks.run()
-        if self.tasks.stream.has_data():
-            # The run before only finished one that had been stopped.
-            self.tasks.run()
+        self.tasks.catch_up()
+
+    def follow(self, every: str | None = None) -> None:
+        """Do the same from a stream of the stage: until caught up, or at each interval for good.
+
+        Nothing is written while no file arrives.
+        """
+        self._chain.run(self.loader.stream_lines(), every)
 
     def facts(self) -> DataFrame:
         """The fact rows, each with the ``max_loaded_month`` that the load log last recorded."""

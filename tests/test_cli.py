@@ -28,13 +28,13 @@ def test_queries_are_listed_and_run_by_name(spark, run, small_dir, tmp_path):
     assert sum(copies) == len(records(small_dir, "trips"))
 
 
-def test_files_loaded_by_the_stream_are_rolled_up_by_the_next_refresh(spark, run, tmp_path):
+def test_the_stream_loads_and_rolls_up_files_of_a_declared_format(spark, run, tmp_path):
     (tmp_path / "stage").mkdir()
-    (tmp_path / "stage" / "a.csv").write_text(GOOD_LINE)
+    (tmp_path / "stage" / "a.csv").write_bytes(f"rides\r\n{GOOD_LINE.replace(',', ';')}".encode())
     folders = "--stage", tmp_path / "stage", "--warehouse", tmp_path / "tables"
-    run("autoload", *folders)
-    assert "ALREADY_LOADED" in run("refresh", *folders)
+    run("autoload", *folders, "--delimiter", ";", "--line-end", "CRLF", "--header-lines", 1)
     assert "SUCCEEDED" in run("runs", *folders, "--task", "T_RIDES_LOG")
+    assert "ALREADY_LOADED" in run("refresh", *folders)
     assert spark.read.parquet(str(tmp_path / "tables" / "fact_rides")).first().number_of_rides == 1
 
 

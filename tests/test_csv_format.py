@@ -91,7 +91,6 @@ def test_other_dialects_and_types(spark):
         "n int, price decimal(4,2), paid boolean, day date, note string",
         delimiter="|",
         quote="'",
-        skip_header=True,
     )
     expected = {
         "1|12.5|TRUE|2018-01-02|'a|''b'": (1, Decimal("12.50"), True, date(2018, 1, 2), "a|'b"),
@@ -101,7 +100,16 @@ def test_other_dialects_and_types(spark):
         "|||2018-02-29|": "BAD_VALUE day",
         "1,2,3,4,5": "FIELD_COUNT None",
     }
-    assert outcomes(spark, csv_format, ["N|price|paid|day|'note'", "", *expected]) == expected
+    assert outcomes(spark, csv_format, ["", *expected]) == expected
+
+
+def test_text_may_hold_the_character_at_which_sparks_parser_stops(spark):
+    expected = {
+        '1,a\uffffb,"\ufffe"",\uffff"': (1, "a\uffffb", '\ufffe",\uffff'),
+        ',\uffff,""': (None, "\uffff", None),
+        "1\uffff,a,b": "BAD_VALUE n",
+    }
+    assert outcomes(spark, format_of("n int, a string, b string"), expected) == expected
 
 
 def test_formats_that_cannot_work_are_refused(spark):

@@ -8,12 +8,15 @@ from collections import Counter
 from itertools import count
 
 import pytest
+from pyspark.sql.types import StructType
 
+from spokehouse.schemas import TRIPS
+from spokehouse.sources.csv_format import CsvFormat
 from spokehouse.sources.stage import Stage
 from spokehouse.streaming.autoload import Autoload
 from spokehouse.warehouse import Warehouse, trip_loader
 from tests.awkward_tables import GOOD_LINE
-from tests.support import at, bag, frame, interrupted
+from tests.support import at, bag, file_versions, frame, interrupted, settings
 
 LINES = "file_name string, line_no bigint, line_text string"
 
@@ -47,24 +50,51 @@ def test_a_put_file_holds_its_lines_in_order(spark, stage_dir):
     assert [path.read_bytes() for path in stage_dir.rglob("*.txt")] == ["x\n\né\n".encode()]
 
 
-def test_a_long_file_is_staged_in_segments_but_judged_whole(spark, stage_dir):
-    texts = {"good.csv": [GOOD_LINE] * 7, "bad.csv": [GOOD_LINE] * 6 + ["broken"]}
-    lines = [(name, n, line) for name in texts for n, line in enumerate(texts[name], 1)]
+def test_a_long_file_is_staged_as_one_file(spark, stage_dir):
+    lines = spark.range(1, 250_002).selectExpr("'a' AS file_name", "id AS line_no", "'é' || id")
+    Stage(spark, str(stage_dir)).put(lines.toDF(*StructType.fromDDL(LINES).names).repartition(5))
+    expected = "".join(f"é{number}\n" for number in range(1, 250_002)).encode()
+    assert [path.read_bytes() for path in stage_dir.rglob("*.txt")] == [expected]
+
+
+@pytest.mark.parametrize("entry_point", [Warehouse.refresh, Warehouse.follow])
+def test_headers_are_skipped_by_count_and_bad_lines_quarantined(spark, stage_dir, entry_point):
+    files = {
+        "good.csv": ["anything", GOOD_LINE, *[GOOD_LINE] * 40],
+        "bad.csv": ["", "", *[GOOD_LINE] * 30, "anything", GOOD_LINE],
+        "short.csv": ["only a header"],
+    }
+    for name, lines in files.items():
+        (stage_dir / name).write_bytes("\r\n".join(lines).encode())
+    csv_format = CsvFormat(TRIPS, line_end="\r\n", header_lines=2)
+    warehouse = Warehouse(spark, str(stage_dir), str(stage_dir.parent / "tables"), csv_format)
+    # Each of the longer files is then read by several tasks.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        entry_point(warehouse)
+    assert rows_per_file(warehouse.loader) == {"good.csv": 40}
+    assert warehouse.loader.quarantine.read().collect() == [
+        ("bad.csv", 33, "anything", "FIELD_COUNT", None, 1)
+    ]
+
+
+def test_a_summary_of_old_runs_remembers_files_that_left_the_stage(spark, stage_dir, monkeypatch):
+    monkeypatch.setattr("spokehouse.sources.csv_loader.RUNS_PER_SUMMARY", 2)
     loader = loader_for(spark, stage_dir)
-    loader.stage.put(frame(spark, LINES, lines), lines_per_segment=3)
-    loader.load()
-
-    segments = sorted(stage_dir.rglob("file_name=bad.csv/*/*.txt"))
-    assert [len(path.read_text().splitlines()) for path in segments] == [3, 3, 1]
-    assert dict(loader.stage.list_files().collect())["good.csv"] == 7 * (len(GOOD_LINE) + 1)
-    assert rows_per_file(loader) == {"good.csv": 7}
+    for name in "abcda":
+        drop_file(stage_dir, name, GOOD_LINE)
+        loader.load()
+        (stage_dir / name).unlink()
+    assert rows_per_file(loader) == dict.fromkeys("abcd", 1)
 
 
 def test_putting_a_name_again_keeps_the_first_file(spark, stage_dir):
     stage = Stage(spark, str(stage_dir))
     stage.put(frame(spark, LINES, [("a", 1, "first")]))
     stage.put(frame(spark, LINES, [("a", 1, "second"), ("b", 1, "new")]))
-    assert bag(stage.read_lines()) == Counter([("a", "first"), ("b", "new")])
+    assert dict(stage.read_lines().select(stage.file_name(), "line_text").collect()) == {
+        "a": "first",
+        "b": "new",
+    }
 
 
 def test_dropped_files_go_by_their_path_and_may_be_compressed(spark, stage_dir):
@@ -106,7 +136,7 @@ def test_the_stream_and_bulk_runs_share_one_history(spark, stage_dir, tmp_path):
     loader = loader_for(spark, stage_dir)
 
     def stream():
-        Autoload(loader, str(tmp_path / "job")).catch_up(loader.stage.stream_lines())
+        Autoload(loader, str(tmp_path / "job")).catch_up(loader.stream_lines())
 
     drop_file(stage_dir, "a.csv", GOOD_LINE)
     loader.load()
@@ -133,3 +163,21 @@ def test_a_refresh_killed_at_any_write_is_completed_by_the_next(spark, stage_dir
         assert bag(warehouse.facts()) == Counter([(march, 2, 120, 60, march)])
         assert warehouse.tasks.load_log.read().count() == 1
     assert write > 6
+
+
+def test_the_streamed_chain_survives_a_failure_at_any_write(spark, stage_dir, tmp_path):
+    drop_file(stage_dir, "a.csv", GOOD_LINE, GOOD_LINE)
+    for write in count(1):
+        folder = tmp_path / f"warehouse{write}"
+        if not interrupted(Warehouse(spark, str(stage_dir), str(folder)).follow, write, OSError):
+            break
+        warehouse = Warehouse(spark, str(stage_dir), str(folder))
+        warehouse.follow()
+        assert [row.number_of_rides for row in warehouse.facts().collect()] == [2]
+        assert warehouse.tasks.load_log.read().count() == 1
+        assert sum(row.rows_consumed for row in warehouse.tasks.history().collect()) == 2
+    assert write > 6
+
+    while_idle = file_versions(folder)
+    Warehouse(spark, str(stage_dir), str(folder)).follow()
+    assert file_versions(folder) == while_idle
