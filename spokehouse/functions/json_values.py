@@ -40,7 +40,7 @@ def parse_object(text: ColumnOrName) -> Column:
     def unseal(pair: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "string") == seal
         in_doubt = pair.isNull() & (F.octet_length(text) > _PARSER_LIMIT) & text.rlike(r"\}\s*+\z")
-        refusal = F.raise_error(F.concat(F.lit("JSON too large to parse: "), F.left(text, F.lit(80))))
+        refusal = F.raise_error(F.concat(F.lit("JSON too large to parse: "), text.substr(1, 80)))
         return F.when(intact, F.variant_get(pair, "$[0]", "variant")).when(in_doubt, refusal)
 
     # Passing the parsed value through a lambda keeps Spark from parsing once for each use.

@@ -28,12 +28,13 @@ def nest(
     """
     keys, sums = list(header.values()), [F.sum(name).alias(name) for name in totals]
     joined = F.array_join(F.collect_list("_text"), ",")
-    elements = rows.withColumns({**totals, "_text": json_text(element), "_task": F.spark_partition_id()})
+    working_columns = {"_text": json_text(element), "_task": F.spark_partition_id()}
+    elements = rows.withColumns({**totals, **working_columns})
     pieces = elements.groupBy(*keys, "_task").agg(*sums, joined.alias("_text"))
 
     empty = json_text(json_object(**header, **{array_key: F.array().cast("array<string>")}))
     size = F.sum(F.octet_length("_text") + 1).over(Window.partitionBy(*keys))
-    refusal = F.concat(F.lit(f"over {MAX_DOCUMENT_BYTES} bytes, too large for one document: "), empty)
+    refusal = F.concat(F.lit("a group is too large for one document: "), empty)
     fitting = F.when(size > MAX_DOCUMENT_BYTES, F.raise_error(refusal)).otherwise(F.col("_text"))
     document = F.concat(F.left(empty, F.length(empty) - len("]}")), joined, F.lit("]}"))
     return pieces.withColumn("_text", fitting).groupBy(*keys).agg(*sums, document.alias("document"))

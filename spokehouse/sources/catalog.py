@@ -138,7 +138,8 @@ class Database:
     def tracked(self, table: str) -> TrackedTable:
         """The table with history that goes by this name now."""
         log = self.full_name(_log_of(table))
-        location = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {log} AS JSON").first()[0])["location"]
+        described = self.spark.sql(f"DESCRIBE EXTENDED {log} AS JSON").first()
+        location = json.loads(described[0])["location"]
         refresh = partial(self.spark.catalog.refreshTable, log)
         return TrackedTable(self.spark, location, self._own_columns(table), after_commit=refresh)
 

@@ -66,7 +66,9 @@ class CsvLoader:
         self.stage, self.csv_format, spark = stage, csv_format, stage.spark
         names = struct(file_name=STRING)
         self.table = BatchTable(spark, table_path, struct(csv_format.schema, names), "run_no")
-        self.quarantine = quarantine_path and BatchTable(spark, quarantine_path, QUARANTINE, "run_no")
+        self.quarantine = (
+            BatchTable(spark, quarantine_path, QUARANTINE, "run_no") if quarantine_path else None
+        )
         self._reports = BatchTable(spark, history_path, struct(REPORT, file_path=STRING), "run_no")
         self._summaries = BatchTable(spark, f"{history_path}/_loaded", names, "run_no")
 
@@ -103,7 +105,7 @@ class CsvLoader:
         self._run(lines, lambda report: report.join(self._loaded_files(), "file_name", "left_anti"))
 
     def _run(self, lines: DataFrame, amend: Callable[[DataFrame], DataFrame]) -> int:
-        """Check and load lines. ``amend`` brings earlier runs into the report before it is stored."""
+        """Check and load lines. ``amend`` adjusts the report for what earlier runs loaded."""
         run_no, line = self.table.last() + 1, F.col("line_text")
         with work_scope(self.stage.spark):
             if self.csv_format.header_lines:
@@ -112,7 +114,7 @@ class CsvLoader:
                 lines = with_line_numbers(lines).withColumn("line_text", blanked)
             report = amend(check_files(self.stage, lines, self.csv_format))
             notes = self._reports.append(run_no, report, bad_lines=F.sum("errors_seen"))
-            if self.quarantine and notes["bad_lines"]:
+            if self.quarantine and notes.get("bad_lines"):
                 self.quarantine.append(run_no, self._bad_lines(run_no, lines))
             good_lines = with_lookup(lines, self._files_of(run_no, LOADED), "file_path")
             parsed = good_lines.where(self.csv_format.is_record(line)).select(
@@ -134,7 +136,8 @@ class CsvLoader:
     def _loaded_files(self) -> DataFrame:
         summed_up, last = self._summaries.last(), self.table.last()
         since = self._reports.read(after=summed_up, through=last).where(F.col("status") == LOADED)
-        names = self._summaries.read(after=summed_up - 1).drop("run_no").union(since.select("file_name"))
+        earlier = self._summaries.read(after=summed_up - 1)
+        names = earlier.select("file_name").union(since.select("file_name"))
         if last - summed_up >= RUNS_PER_SUMMARY:
             self._summaries.append(last, names)
         return names

@@ -53,7 +53,7 @@ class MaskBindings:
     def applied_to(self, masked: MaskedTable, table: str) -> MaskedTable:
         """Add the stored masks of a table. Only its own settings and the definitions are fetched.
 
-        A policy that is unknown or does not fit its column is an error, so nothing shows by mistake.
+        A policy that is unknown or unfit for its column is an error, so nothing shows by mistake.
         """
         concerned = F.isnull("table_name") | (F.col("table_name") == table)
         settings = sorted(self.current().where(concerned).collect(), key=lambda row: row.change_no)

@@ -75,8 +75,9 @@ class MergedTable:
             changes.persist()
             try:
                 touched = set(changes.agg(F.collect_set(self._partition)).first()[0])
-                stored = self.read(touched)
-                hit, rest = split_by_keys(stored, changes, key) if key else (stored, stored.limit(0))
+                hit, rest = self.read(touched), no_rows(self.spark, self.schema)
+                if key is not None:
+                    hit, rest = split_by_keys(hit, changes, key)
                 merged = combine(changes.unionByName(hit))
                 if batch % _BATCHES_PER_PACKING == 0:
                     merged, rest = merged.unionByName(rest), rest.limit(0)

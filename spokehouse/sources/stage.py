@@ -30,7 +30,7 @@ class Stage:
         """Write rows of ``file_name``, ``line_no`` and ``line_text`` as uncompressed UTF-8 files.
 
         Each name becomes one file. Its task sorts on disk and streams the lines out, so a file
-        need not fit in memory. The new files appear together; names already staged stay as they are.
+        need not fit in memory. The new files appear together; names already staged are left alone.
         """
         if self._files.names(self.path):
             lines = without_keys(lines, self.list_files(), "file_name")

@@ -76,7 +76,8 @@ class MonthlyTable:
     def file_counts(self) -> DataFrame:
         """For each ``month`` its ``rows`` and the number of ``files`` that hold them."""
         by_file = self.read().groupBy("month", "_metadata.file_path").count()
-        return by_file.groupBy("month").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+        totals = F.sum("count").alias("rows"), F.count("*").alias("files")
+        return by_file.groupBy("month").agg(*totals)
 
     def compact(self, rows_per_file: int = 100_000) -> None:
         """Rewrite the months that have more than one file per ``rows_per_file`` rows, rounded up.

@@ -27,7 +27,11 @@ class Warehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, stage_folder: str, folder: str, csv_format: CsvFormat = TRIP_FILES
+        self,
+        spark: SparkSession,
+        stage_folder: str,
+        folder: str,
+        csv_format: CsvFormat = TRIP_FILES,
     ):
         tables = [f"{folder}/{name}" for name in ("trips", "load_history", "quarantine")]
         self.loader = CsvLoader(Stage(spark, stage_folder), csv_format, *tables)

@@ -124,7 +124,7 @@ def test_a_document_that_no_value_can_hold_is_an_error(spark, monkeypatch):
 
 def test_a_record_beyond_the_parsers_limit_is_an_error_and_not_dropped(spark):
     def records_with_note(length):
-        text = F.concat(F.lit('{"note": "'), F.repeat(F.col("id").cast("string"), length), F.lit('"}'))
+        text = F.concat(F.lit('{"note": "'), F.repeat("id", length), F.lit('"}'))
         return valid_records(spark.range(1).select(text.alias("raw_json")), "raw_json").count()
 
     assert records_with_note(19_000_000) == 1

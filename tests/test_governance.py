@@ -68,7 +68,8 @@ def test_a_grant_of_any_privilege_is_unusable_without_usage(spark):
         ("writer", "USAGE", "SCHEMA", "D.S"),
         ("writer", "USAGE", "ROLE", "lost"),
     ]
-    grants = frame(spark, TABLES["access_grants"], [(name, "ROLE", *rest) for name, *rest in granted])
+    rows = [(name, "ROLE", *privilege) for name, *privilege in granted]
+    grants = frame(spark, TABLES["access_grants"], rows)
     assert unusable_table_grants(grants).collect() == [("ROLE", "lost", "INSERT", "D.S.T")]
 
 

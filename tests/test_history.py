@@ -117,7 +117,8 @@ def test_undoing_a_commit_keeps_a_value_that_later_writes_changed_and_changed_ba
     table.update(station(1), {"name": F.lit("C")})
     table.update(station(1), {"name": F.lit("B")})
     table.update(station(3), {"station": F.lit(4)})
-    assert sorted(values(history.undo_updates(table.log.read(), 2))) == [(1, "B"), (2, "A"), (4, "A")]
+    undone = history.undo_updates(table.log.read(), commit=2)
+    assert sorted(values(undone)) == [(1, "B"), (2, "A"), (4, "A")]
 
 
 def test_compaction_keeps_every_retained_state(spark, awkward_dir):
