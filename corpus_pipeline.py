@@ -2,9 +2,11 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus
 tables. Its result is written to shared storage and read back, so a lost executor costs at most a
-part of the stage in progress.
+part of the stage in progress. Run as a script, it writes the shards to a folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.llm import settings
@@ -12,9 +14,10 @@ from spokehouse.llm.corpus import read_corpus_table, read_documents
 from spokehouse.llm.decontamination import drop_contaminated
 from spokehouse.llm.mixing import mix_sources
 from spokehouse.llm.quality import keep_good_documents
-from spokehouse.llm.sharding import assign_shards
+from spokehouse.llm.sharding import assign_shards, write_shards
 from spokehouse.llm.simhash import drop_near_duplicates
-from spokehouse.sources.work import materialize
+from spokehouse.session import build_session
+from spokehouse.sources.work import materialize, work_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Turn the documents in a folder of corpus tables into training shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    arguments, spark = parser.parse_args(argv), build_session("corpus-pipeline")
+    with work_scope(spark):
+        write_shards(run(spark, arguments.data), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -129,7 +129,8 @@ def _with_overlap(
     keyed, overlap = docs.withColumn(key, digest(text_column)), F.col(name)
     scans = reduce(DataFrame.union, [keyed.select(key, search.alias(name)) for search in others])
     hits = scans.select(key, F.explode(F.array(overlap)).alias(name))
-    hits = hits.where(F.size(overlap["spans"]) > 0).groupBy(key).agg(F.collect_set(name).alias(more))
+    hits = hits.where(F.size(overlap["spans"]) > 0)
+    hits = hits.groupBy(key).agg(F.collect_set(name).alias(more))
     joined = join_groups(keyed, materialize(hits, "hits"), [key], "left").withColumn(name, first)
     for field in ("spans", "matches"):
         further = F.coalesce(F.flatten(F.col(more)[field]), F.array())

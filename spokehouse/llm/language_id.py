@@ -76,7 +76,9 @@ def fit_language_model(
     return train(texts, languages, units, steps, seed)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add the likeliest ``language``, its ``language_score``, and all ``language_scores``.
 
     In a text of several languages the scores approximate their shares. A tie goes to the first in
@@ -88,7 +90,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
     return with_fields(docs, predicted)
 
 
-def train(texts: list[str], languages: list[str], units: int, steps: int, seed: int) -> LanguageModel:
+def train(
+    texts: list[str], languages: list[str], units: int, steps: int, seed: int
+) -> LanguageModel:
     """Train on texts in memory that are not empty."""
     random, names = np.random.default_rng(seed), tuple(sorted(set(languages))) or (UNDETERMINED,)
     network = ByteGru.untrained(len(names), units, random)

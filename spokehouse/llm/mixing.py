@@ -106,7 +106,7 @@ def _described(
             F.col(source_column).cast("string").alias("source"),
             F.floor(F.log2(size + 0.5) * _BANDS_PER_DOUBLING).alias("band"),
             size.alias("size"),
-            F.greatest(F.nanvl(wanted.cast("double"), F.lit(0.0)), F.lit(_MARGIN)).alias("priority"),
+            F.greatest(F.nanvl(wanted.cast("double"), F.lit(0)), F.lit(_MARGIN)).alias("priority"),
             uniform(seed, id_column, text).alias("draw"),
         )
 

@@ -53,7 +53,8 @@ class Sentences:
     def take(self, chosen: np.ndarray) -> "Sentences":
         """Some of the sentences, with a vocabulary of only their words."""
         lengths = np.diff(self.bounds)[chosen]
-        used, words = np.unique(self.words[ranges(self.bounds[chosen], lengths)], return_inverse=True)
+        members = self.words[ranges(self.bounds[chosen], lengths)]
+        used, words = np.unique(members, return_inverse=True)
         return Sentences(self.vocabulary.take(used), words, offsets_of(lengths), self.texts[chosen])
 
     def combine(self, word_values: np.ndarray, how: np.ufunc = np.add) -> np.ndarray:

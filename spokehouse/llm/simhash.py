@@ -132,7 +132,8 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     for begin in range(0, len(all_firsts), _SHINGLES_AT_ONCE):
         firsts = all_firsts[begin : begin + _SHINGLES_AT_ONCE]
         owners = owners_of(words.bounds, firsts)
-        phrases = words.phrases(firsts, np.minimum(firsts + shingle_words, words.bounds[owners + 1]))
+        ends = np.minimum(firsts + shingle_words, words.bounds[owners + 1])
+        phrases = words.phrases(firsts, ends)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, phrases, repeat(_HASH_SEED)), "<u8")
         bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
         # Four 16-bit counters are added in each 64-bit lane; a step is too short to overflow them.

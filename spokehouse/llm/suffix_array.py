@@ -29,9 +29,10 @@ class SuffixArray:
         Patterns use the texts' word numbers, and a negative number for any other word. Ranges are
         narrowed a word at a time by binary search, so absent patterns drop out early.
         """
-        low, high = np.zeros_like(firsts), np.full_like(firsts, len(self.order))
+        leading, wanted = self.symbols[self.order], patterns[firsts]
+        low, high = np.searchsorted(leading, wanted), np.searchsorted(leading, wanted, "right")
         alive = np.arange(len(firsts))
-        for depth in range(lengths.max(initial=0)):
+        for depth in range(1, lengths.max(initial=0)):
             alive = alive[(low[alive] < high[alive]) & (lengths[alive] > depth)]
             wanted = patterns[firsts[alive] + depth]
             low[alive] = self._first_at_least(wanted, depth, low[alive], high[alive])

@@ -65,7 +65,9 @@ class ToxicityModel:
         blocks = self.landmarks.similarities(words.to_pylist())
         return np.concatenate([block**_DEGREE @ self.weights for block in blocks])
 
-    def chance_if_clean(self, lengths: np.ndarray, alarms: np.ndarray, worst: np.ndarray) -> np.ndarray:
+    def chance_if_clean(
+        self, lengths: np.ndarray, alarms: np.ndarray, worst: np.ndarray
+    ) -> np.ndarray:
         """How often clean texts of so many sentences have as many alarms, one of them as strong.
 
         This is the union bound for independent sentences.
@@ -129,7 +131,8 @@ class Scorer:
         alarms = np.bincount(sentences.texts[margins > 0], minlength=len(texts))
         lengths = np.bincount(sentences.texts, minlength=len(texts))
         severity = 0.5 + 0.5 * np.tanh(_SLOPE * worst / 2)
-        return pa.array(severity / (1 + self._model.chance_if_clean(lengths, alarms, worst) / _DOUBT))
+        doubt = self._model.chance_if_clean(lengths, alarms, worst) / _DOUBT
+        return pa.array(severity / (1 + doubt))
 
     def _values_of(self, words: pa.Array) -> np.ndarray:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
@@ -154,7 +157,7 @@ def train(texts: list[str], toxic: np.ndarray, landmark_count: int, seed: int) -
     if not suspect.any():
         return ToxicityModel(Landmarks([]), np.zeros(0, dtype=np.float32))
     evidence = _evidence(sentences, toxic)
-    certain = suspect & (is_one_sentence[sentences.texts] | _stands_out(sentences, suspect, evidence))
+    certain = suspect & is_one_sentence[sentences.texts] | _stands_out(sentences, suspect, evidence)
     chosen = random.permutation(np.flatnonzero(certain))[:_MAX_TOXIC_SENTENCES]
     insults = _most_telling_words(sentences, evidence, chosen)
     positives = [(sentences.take(chosen), 1.0), (_disguised(insults, random), _DISGUISED_MARGIN)]
@@ -216,16 +219,19 @@ def _stands_out(sentences: Sentences, suspect: np.ndarray, evidence: np.ndarray)
     return strength >= needed
 
 
-def _most_telling_words(sentences: Sentences, evidence: np.ndarray, chosen: np.ndarray) -> list[str]:
+def _most_telling_words(
+    sentences: Sentences, evidence: np.ndarray, chosen: np.ndarray
+) -> list[str]:
     members = (sentences.words[sentences.bounds[at] : sentences.bounds[at + 1]] for at in chosen)
-    return sentences.vocabulary.take([words[evidence[words].argmax()] for words in members]).tolist()
+    return [sentences.vocabulary[words[evidence[words].argmax()]].as_py() for words in members]
 
 
 def _disguised(insults: list[str], random: np.random.Generator) -> Sentences:
     """Further toxic examples: each insult alone, with a random letter put into it."""
     places = [random.integers(len(word) + 1) for word in insults]
     letters = random.choice(list(string.ascii_lowercase), len(insults))
-    return Sentences.of([word[:at] + x + word[at:] for word, at, x in zip(insults, places, letters)])
+    edits = zip(insults, places, letters)
+    return Sentences.of([word[:place] + letter + word[place:] for word, place, letter in edits])
 
 
 def _fit_machine(landmarks: Landmarks, examples: list[tuple[Sentences, float]]) -> ToxicityModel:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import uniform, whole_text
+from spokehouse.operators.groups import first_per_key, top_per_key
 from spokehouse.sources.work import materialize
 
 MAX_LABELS = 1000
@@ -26,7 +27,8 @@ def labelled_sample(
 
     Ids are drawn by hash, so reruns agree however the tables are partitioned. They are drawn before
     any text is read, so no text outside the sample is shuffled. Rows with a null id or label or
-    without text are left out, as is a text larger than its label's part; repeats count once.
+    without text are left out, as is a text larger than its label's part. An id gives at most one
+    text, and a repeated text counts once.
     """
     known = materialize(labels.dropna().join(docs, "id", "left_semi").distinct(), "labels")
     counts = known.groupBy("label").count().take(MAX_LABELS + 1)
@@ -38,19 +40,19 @@ def labelled_sample(
 
     # Thinning to a few times the wanted number comes first, so no task has to rank a whole label.
     rates = F.create_map(*[F.lit(x) for label, n in counts for x in (label, 3 * texts_each / n)])
-    drawn = known.withColumn("draw", uniform(seed, "id")).where(F.col("draw") < rates[F.col("label")])
-    by_draw = Window.partitionBy("label").orderBy("draw", "id")
-    chosen = drawn.withColumn("rank", F.row_number().over(by_draw)).where(F.col("rank") <= texts_each)
+    draw = uniform(seed, "id")
+    drawn = known.where(draw < rates[F.col("label")])
+    chosen = top_per_key(drawn, ["label"], [draw, "id"], texts_each, "rank")
 
-    size, by_rank = F.octet_length("text"), Window.partitionBy("label").orderBy("rank", "text")
+    size, by_rank = F.octet_length("text"), Window.partitionBy("label").orderBy("rank")
+    texts = docs.withColumn("text", whole_text("text")).join(F.broadcast(chosen), "id")
     sample = (
-        docs.join(F.broadcast(chosen), "id")
-        .withColumn("text", whole_text("text"))
+        first_per_key(texts, ["label", "rank"], [F.desc("text")])
         .where(size.between(1, bytes_each))
         .groupBy("label", "text")
         .agg(F.min("rank").alias("rank"))
-        .withColumns({"bytes": F.sum(size).over(by_rank), "texts": F.row_number().over(by_rank)})
-        .where((F.col("bytes") <= bytes_each) & (F.col("texts") <= texts_each))
+        .withColumn("bytes", F.sum(size).over(by_rank))
+        .where(F.col("bytes") <= bytes_each)
     )
-    rows = sorted(sample.select("texts", "label", "text").collect())
+    rows = sorted(sample.select("rank", "label", "text").collect())
     return [row["text"] for row in rows], [row["label"] for row in rows]

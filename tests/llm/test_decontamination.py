@@ -21,7 +21,8 @@ def test_the_longest_match_of_each_item_is_located(spark):
     benchmark = items(spark, (1, text_of(ITEM)), (2, "What's up?"), (3, "absent words"))
     found = find_contamination(frame(spark, TEXTS), benchmark)
     assert values(found, "n_hit") == [30, 0, 3, 10, 0]
-    assert values(found, "matches") == [[("1", 16, 10, 18)], [], [("2", 1, 0, 3)], [("1", 0, 20, 10)], []]
+    expected = [[("1", 16, 10, 18)], [], [("2", 1, 0, 3)], [("1", 0, 20, 10)], []]
+    assert values(found, "matches") == expected
     assert bag(leaked_items(found)) == bag([("1", 2, 0, 16, 10, 18), ("2", 1, 2, 1, 0, 3)])
 
 
@@ -48,5 +49,6 @@ def test_blocks_of_the_benchmark_give_the_same_result(spark):
 
 
 def test_millions_of_hits_in_one_text_are_handled_in_parts(spark):
-    found = find_contamination(frame(spark, ["ha " * 60_000]), items(spark, (1, "ha " * 40))).first()
+    docs = frame(spark, ["ha " * 60_000])
+    found = find_contamination(docs, items(spark, (1, "ha " * 40))).first()
     assert (found.n_hit, found.matches) == (60_000, [("1", 0, 0, 40)])

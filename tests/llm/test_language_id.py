@@ -58,7 +58,7 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
 
 def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
     held_out = [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in range(20)]
-    rows = [(n, "xyz" if out else "abc", "hidden" if out else "en") for n, out in enumerate(held_out)]
+    rows = [(n, "xyz", "hidden") if out else (n, "abc", "en") for n, out in enumerate(held_out)]
     found = sorted(queries.languages(spark, corpora.write(tmp_path, documents=rows)).collect())
     assert [(row.held_out, row.lang_pred) for row in found] == [(out, "en") for out in held_out]
 

@@ -26,8 +26,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert ids[4] == ids[3]
 
 
-def test_odd_rows_end_in_gapless_shards(spark, odd_corpus):
-    rows = corpus_pipeline.run(spark, odd_corpus).collect()
+def test_odd_rows_end_in_gapless_shards(spark, odd_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    corpus_pipeline.main(["--data", odd_corpus, "--output", str(tmp_path / "shards")])
+    rows = spark.read.parquet(str(tmp_path / "shards")).collect()
     given = bag(corpora.read(odd_corpus, "documents", "doc_id", "text", "source"))
     assert rows and all((row.doc_id, row.text, row.source) in given for row in rows)
     slots = defaultdict(list)

@@ -13,13 +13,15 @@ from spokehouse.llm.checksums import BASE58, BASE62, is_bech32
 from spokehouse.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.corpora import bag, frame, read, values
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", ASSIGNMENT, 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 ]
 FRAGMENTS = [
-    *["token", "TOKEN=", "passwd:", "password", "Api_Key", "apikey = ", "secret", "ſecret", "toKen"],
+    *["token", "TOKEN=", "passwd:", "password", "Api_Key", "apikey = ", "secret"],
+    *["\N{LATIN SMALL LETTER LONG S}ecret", "to\N{KELVIN SIGN}en"],
     *["=", ":", " ", '"', "'", "\n", "é", "\U0001f600", "x1", "AKIA", "akia", "ABCDEF0123", "Z9"],
     *["0123456789abcdef", "0123456789abcde", "f"],
 ]
@@ -43,7 +45,8 @@ def digits(number, alphabet, width):
 def test_the_prefilter_loses_and_adds_nothing(spark):
     draw = random.Random(1)
     texts = ["".join(draw.choices(FRAGMENTS, k=40)) for _ in range(3000)]
-    found = [[span[:3] for span in row] for row in values(find_secrets(frame(spark, texts)), "secrets")]
+    secrets = values(find_secrets(frame(spark, texts)), "secrets")
+    found = [[span[:3] for span in row] for row in secrets]
     assert found == list(map(plain_spans, texts))
     assert {span[0] for row in found for span in row} == {"assign", "access", "hex"}
 

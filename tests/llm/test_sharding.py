@@ -45,7 +45,8 @@ def test_the_query_keeps_copies_together_and_fills_slots(spark, corpus_dir):
         groups[row.text_crc32, row.shard] += row.size
         slots[row.shard].append(row.slot)
     assert len(groups) == len({text for _, text in texts})
-    assert bag((n, shard) for (_, shard), n in groups.items()) == bag(one_by_one(groups.values(), 8))
+    placed = [(size, shard) for (_, shard), size in groups.items()]
+    assert bag(placed) == bag(one_by_one(groups.values(), 8))
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 

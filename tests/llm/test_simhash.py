@@ -81,7 +81,8 @@ def test_crowded_buckets_lose_no_link(spark, max_bits, block_size):
     table = spark.createDataFrame(pa.table({"fingerprint": sorted(prints)}))
     found = linked_groups(close_links(table, max_bits, block_size), links_per_task=200)
     expected = groups_by_all_pairs(prints, max_bits)
-    assert dict(found.collect()) == {v: min(group) for v, group in expected.items() if len(group) > 1}
+    lowest = {value: min(group) for value, group in expected.items() if len(group) > 1}
+    assert dict(found.collect()) == lowest
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
