@@ -68,8 +68,8 @@ def test_exported_rows_load_back_unchanged(spark, rows):
 
 
 @few_examples
-@given(rows=trip_lists(st.text()), max_trips=st.sampled_from([2, 100]))
-def test_nested_trips_flatten_back_unchanged(spark, rows, max_trips):
+@given(rows=trip_lists(st.text()), tasks=st.sampled_from([1, 4]))
+def test_nested_trips_flatten_back_unchanged(spark, rows, tasks):
     trips = frame(spark, TRIPS, rows)
     expected = Counter(
         (
@@ -83,7 +83,7 @@ def test_nested_trips_flatten_back_unchanged(spark, rows, max_trips):
         )
         for trip in trips.collect()
     )
-    nested = trip_documents.per_station_day(trips, max_trips)
+    nested = trip_documents.per_station_day(trips.repartition(tasks))
     assert bag(trip_documents.flatten_station_days(nested)) == expected
 
 
