@@ -44,23 +44,16 @@ class Routing:
     """
 
     rare: int = 64
-    frequent: int = 4096
+    frequent: int = 1024
 
 
-def routed_passages(docs: DataFrame, window_words: int, routing: Routing) -> DataFrame:
-    """The passages of documents (``key``, ``text``) that may hold repeats, with their ``block``.
-
-    ``start`` and ``end`` count the document's words. ``words`` is null for a span that is already
-    known to be a repeat, because its windows have twins in the same batch.
-    """
+def find_routes(docs: DataFrame, window_words: int, routing: Routing) -> DataFrame:
+    """For documents (``key``, ``text``) with shared anchors: ``routes`` from anchor to block."""
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_anchor_rows(batch, window_words) for batch in _bounded(batches))
 
-    def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (rows for batch in _bounded(batches) for rows in _passage_rows(batch, window_words))
-
-    anchors = materialize(docs.select("key", "text").mapInArrow(list_anchors, _ANCHORS), "anchors")
+    anchors = materialize(docs.mapInArrow(list_anchors, _ANCHORS), "anchors")
     times = F.sum("times")
     block = (
         F.when(times <= routing.rare, F.min(F.xxhash64("key", "page")))
@@ -69,8 +62,20 @@ def routed_passages(docs: DataFrame, window_words: int, routing: Routing) -> Dat
     )
     blocks = anchors.groupBy("anchor").agg(F.when(times > 1, block).alias("block")).dropna()
     routed = join_groups(anchors.select("key", "anchor"), blocks, ["anchor"])
-    routes = routed.groupBy("key").agg(F.collect_set(F.struct("anchor", "block")).alias("routes"))
-    return join_groups(docs, routes, ["key"]).mapInArrow(cut_passages, _PASSAGES)
+    return routed.groupBy("key").agg(F.collect_set(F.struct("anchor", "block")).alias("routes"))
+
+
+def routed_passages(docs: DataFrame, window_words: int) -> DataFrame:
+    """The passages of documents (``key``, ``text``, ``routes``), each with its ``block``.
+
+    ``start`` and ``end`` count the document's words. ``words`` is null for a span that is already
+    known to be a repeat, because its windows have twins in the same batch.
+    """
+
+    def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (rows for batch in _bounded(batches) for rows in _passage_rows(batch, window_words))
+
+    return docs.mapInArrow(cut_passages, _PASSAGES)
 
 
 class _Windows:

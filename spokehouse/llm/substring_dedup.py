@@ -27,7 +27,7 @@ from spokehouse.llm.arrays import (
 )
 from spokehouse.llm.columns import document_key, scratch_name, whole_text, with_fields
 from spokehouse.llm.lempel_ziv import duplicate_spans
-from spokehouse.llm.passage_routing import Routing, routed_passages
+from spokehouse.llm.passage_routing import Routing, find_routes, routed_passages
 from spokehouse.llm.words import Words
 from spokehouse.operators.joins import join_groups
 
@@ -59,13 +59,15 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    key, text, spans = map(scratch_name, ["key", "text", "spans"])
+    key, text, routes, spans = map(scratch_name, ["key", "text", "routes", "spans"])
     keyed = docs.withColumns(
         {key: document_key(id_column, text_column), text: whole_text(text_column)}
     )
-    # With the id on both sides, a caller who reads no other column has the texts shuffled once.
-    sources = keyed.select(id_column, key, text).toDF("id", "key", "text")
-    passages = routed_passages(sources, window_words, routing)
+    sharing = find_routes(keyed.select(key, text).toDF("key", "text"), window_words, routing)
+    # With the id in both joins, they share one shuffle of the texts unless more columns are read.
+    routed = join_groups(keyed, sharing.toDF(key, routes), [key])
+    routed = routed.select(id_column, key, text, routes).toDF("id", "key", "text", "routes")
+    passages = routed_passages(routed, window_words)
     blocks = passages.repartition("block").sortWithinPartitions("block")
     found = blocks.mapInArrow(partial(_parse, window_words), "key binary, start long, end long")
     by_document = found.groupBy("key").agg(F.collect_set(F.struct("start", "end"))).toDF(key, spans)

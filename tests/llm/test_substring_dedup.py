@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import document_key
-from spokehouse.llm.passage_routing import Routing, routed_passages
+from spokehouse.llm.passage_routing import Routing, find_routes, routed_passages
 from spokehouse.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import frame, prose, text_of, values, with_clashing_columns
 from tests.support import settings
@@ -25,7 +25,13 @@ def kept_by_brute_force(texts, width):
 
 @pytest.mark.parametrize(
     "width, routing",
-    [(9, Routing()), (9, Routing(0, 10**6)), (9, Routing(0, 0)), (12, Routing(8, 40)), (1, Routing())],
+    [
+        (9, Routing()),
+        (9, Routing(rare=0, frequent=10**6)),
+        (9, Routing(rare=0, frequent=0)),
+        (12, Routing(rare=8, frequent=40)),
+        (1, Routing()),
+    ],
 )
 def test_every_route_gives_the_brute_force_result(spark, width, routing):
     draw = random.Random(width)
@@ -50,12 +56,14 @@ def test_a_passage_goes_from_35_words_on_and_also_within_one_document(spark):
     assert [row.removed_spans for row in rows] == [[(1, 36)], [(35, 70)], [(0, 40), (41, 81)], []]
     assert [(row.n_words, row.n_removed) for row in rows] == [(72, 35), (70, 35), (81, 80), (0, 0)]
     assert [row.kept_text for row in rows[2:]] == ["e", ""]
-    assert [(row.text, row.key, row.spans) for row in rows] == [(t, "theirs", "theirs") for t in texts]
+    assert [row.text for row in rows] == texts
+    assert all(row.key == row.spans == "theirs" for row in rows)
 
 
 def test_a_phrase_in_every_document_makes_no_large_block(spark):
     phrase = prose("phrase", 50)
     texts = [text_of(prose(n, 30), [f"<{n}"], phrase, [f"{n}>"], prose(-n, 30)) for n in range(600)]
     docs = frame(spark, texts).select(document_key("doc_id", "text").alias("key"), "text")
-    sizes = routed_passages(docs, 35, Routing(4, 20)).groupBy("block").count()
+    routes = find_routes(docs, 35, Routing(4, 20))
+    sizes = routed_passages(docs.join(routes, "key"), 35).groupBy("block").count()
     assert sizes.agg(F.max("count")).first()[0] <= 40
