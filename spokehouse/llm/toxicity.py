@@ -5,78 +5,18 @@ The kernel of two sentences is the sum, over their pairs of words, of the square
 approximates it through a few hundred landmark words. The machine's margin for a sentence is then a
 sum of one value per word, and a task works that out only once for each distinct word it meets. A
 text is as toxic as its worst sentence, unless false alarms alone would explain its toxic sentences.
-
-The machine is trained on labelled sentences. Where labels are given for longer texts, every
-sentence of a clean text is clean, and the toxic sentences of the others are picked out by letter
-sequences that clean texts lack.
 """
 
-import string
-from dataclasses import dataclass, replace
-from math import lgamma
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import runs
 from spokehouse.llm.columns import map_texts
-from spokehouse.llm.sentences import Sentences
-from spokehouse.llm.string_kernel import Landmarks, hashes_at, marked_characters
+from spokehouse.llm.toxicity_model import Scorer, ToxicityModel
+from spokehouse.llm.toxicity_training import train
 from spokehouse.llm.training_sample import SampleBound, labelled_sample
 
 _BATCH_BYTES = 2**22
-_REMEMBERED_WORDS = 1_000_000
-# The bias is fixed, so that a sentence which resembles no landmark is clean.
-_BIAS = -1.0
-# The logistic function's slope: the margins -1 and 1 become scores of about 0.05 and 0.95.
-_SLOPE = 3.0
-# A text keeps half its score if this share of clean texts as long look as toxic.
-_DOUBT = 0.005
-# The lengths of the parts of words that may tell of toxicity, and how often such a part is right.
-_TELLING_LENGTHS, _PURITY = (4, 5, 6, 8), 0.97
-# The weight of a margin's violation against the norm of the machine.
-_COST = 3.0
-# A higher power of the word kernel sets near misses further apart from true variants.
-_DEGREE = 2
-# Disguised insults need only this margin; a full one would sweep in words that merely look alike.
-_DISGUISED_MARGIN = 0.25
-_ROUNDS = 4
-_SENTENCES_PER_ROUND = 2000
-_MAX_TOXIC_SENTENCES = 3000
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """A fitted machine: a weight for each landmark.
-
-    ``false_alarms`` are the sorted positive margins that it gave among ``clean_sentences``.
-    """
-
-    landmarks: Landmarks
-    weights: np.ndarray
-    false_alarms: tuple[float, ...] = ()
-    clean_sentences: int = 1
-
-    def word_values(self, words: pa.Array) -> np.ndarray:
-        """What each word adds to the margin of a sentence."""
-        blocks = self.landmarks.similarities(words.to_pylist())
-        return np.concatenate([block**_DEGREE @ self.weights for block in blocks])
-
-    def chance_if_clean(
-        self, lengths: np.ndarray, alarms: np.ndarray, worst: np.ndarray
-    ) -> np.ndarray:
-        """How often clean texts of so many sentences have as many alarms, one of them as strong.
-
-        This is the union bound for independent sentences.
-        """
-        exposure, further = lengths / self.clean_sentences, np.maximum(alarms - 1, 0)
-        as_strong = exposure * (len(self.false_alarms) - np.searchsorted(self.false_alarms, worst))
-        expected = np.maximum(exposure * len(self.false_alarms), 1e-12)
-        log_further = further * np.log(expected) - np.fromiter(map(lgamma, further + 1), float)
-        return np.minimum(as_strong, 1) * np.exp(np.minimum(log_further, 0))
 
 
 def fit_toxicity(
@@ -107,162 +47,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add ``toxicity``, between 0 and 1: the logistic function of the worst sentence's margin.
 
-    The score is lowered where a clean text of that length would often look as toxic.
-    Every sentence counts, however long the text is. Null and blank texts
-    score 0. Repeated rows are scored each, other columns are kept, and an empty table gives no
-    rows.
+    The score is lowered where a clean text of that length would often look as toxic. Every sentence
+    counts, however long the text is. Null and blank texts score 0. Repeated rows are scored each,
+    other columns are kept, and an empty table gives no rows.
     """
     scores = map_texts(text_column, lambda: Scorer(model), "double", _BATCH_BYTES)
     return docs.withColumn("toxicity", scores)
-
-
-class Scorer:
-    """Scores batches of texts, and remembers the values of a bounded number of words."""
-
-    def __init__(self, model: ToxicityModel):
-        self._model = model
-        self._words, self._values = pa.array([], pa.string()), np.zeros(0, dtype=np.float32)
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        sentences = Sentences.of(texts.to_pylist())
-        margins = sentences.combine(self._values_of(sentences.vocabulary)) + _BIAS
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, sentences.texts, margins.astype(np.float64))
-        alarms = np.bincount(sentences.texts[margins > 0], minlength=len(texts))
-        lengths = np.bincount(sentences.texts, minlength=len(texts))
-        severity = 0.5 + 0.5 * np.tanh(_SLOPE * worst / 2)
-        doubt = self._model.chance_if_clean(lengths, alarms, worst) / _DOUBT
-        return pa.array(severity / (1 + doubt))
-
-    def _values_of(self, words: pa.Array) -> np.ndarray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
-        values, new = np.append(self._values, np.float32(0))[places], words.filter(places < 0)
-        values[places < 0] = self._model.word_values(new)
-        if len(self._words) < _REMEMBERED_WORDS:
-            self._words = pa.concat_arrays([self._words, new])
-            self._values = np.append(self._values, values[places < 0])
-        return values
-
-
-def train(texts: list[str], toxic: np.ndarray, landmark_count: int, seed: int) -> ToxicityModel:
-    """Fit on texts in memory, in rounds.
-
-    Landmarks start as the most telling words. Each round adds the clean sentences that the machine
-    got most wrong as examples, and their most misleading words as landmarks.
-    """
-    random, sentences = np.random.default_rng(seed), Sentences.of(texts)
-    is_one_sentence = np.bincount(sentences.texts, minlength=len(texts)) == 1
-    sentences = _distinct(sentences, toxic, random)
-    suspect = toxic[sentences.texts]
-    if not suspect.any():
-        return ToxicityModel(Landmarks([]), np.zeros(0, dtype=np.float32))
-    evidence = _evidence(sentences, toxic)
-    certain = suspect & is_one_sentence[sentences.texts] | _stands_out(sentences, suspect, evidence)
-    chosen = random.permutation(np.flatnonzero(certain))[:_MAX_TOXIC_SENTENCES]
-    insults = _most_telling_words(sentences, evidence, chosen)
-    positives = [(sentences.take(chosen), 1.0), (_disguised(insults, random), _DISGUISED_MARGIN)]
-
-    clean = sentences.take(np.flatnonzero(~suspect))
-    examples = random.permutation(len(clean.texts))[:_SENTENCES_PER_ROUND]
-    words = list(dict.fromkeys(insults))[: landmark_count // 2]
-    model = _fit_machine(Landmarks(words), [*positives, (clean.take(examples), -1.0)])
-    for rounds_left in reversed(range(1, _ROUNDS)):
-        values = model.word_values(clean.vocabulary)
-        misleading = np.argsort(-values)[: (landmark_count - len(words)) // rounds_left]
-        words = list(dict.fromkeys(words + clean.vocabulary.take(misleading).to_pylist()))
-        examples = np.union1d(examples, np.argsort(-clean.combine(values))[:_SENTENCES_PER_ROUND])
-        model = _fit_machine(Landmarks(words), [*positives, (clean.take(examples), -1.0)])
-    margins = clean.combine(model.word_values(clean.vocabulary)) + _BIAS
-    false_alarms = tuple(sorted(margins[margins > 0].tolist()))
-    return replace(model, false_alarms=false_alarms, clean_sentences=max(len(margins), 1))
-
-
-def _distinct(sentences: Sentences, toxic: np.ndarray, random: np.random.Generator) -> Sentences:
-    """One of each sentence, from a clean text if any has it. Copies are no further evidence."""
-    signatures = sentences.combine(random.integers(2**56, size=len(sentences.vocabulary)))
-    order = np.lexsort([toxic[sentences.texts], signatures])
-    return sentences.take(np.sort(order[runs(signatures[order])[0]]))
-
-
-def _evidence(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
-    """For each word, how unlikely it is by chance that its most telling part favours toxic texts.
-
-    That is a log-likelihood ratio over the texts that have the part, of which nearly all should be
-    toxic, against the share that toxic texts have of all words.
-    """
-    size = len(sentences.vocabulary)
-    uses = np.sort(sentences.texts.repeat(np.diff(sentences.bounds)) * size + sentences.words)
-    texts, used = np.divmod(uses[runs(uses)[0]], size)
-    toxic_uses, clean_uses = (np.bincount(used, toxic[texts] == x, size) for x in (True, False))
-    by_chance = min(toxic[texts].mean(), 0.9)
-    word_odds = toxic_uses * np.log(_PURITY / by_chance)
-    word_odds += clean_uses * np.log((1 - _PURITY) / (1 - by_chance))
-    characters, owners, remaining = marked_characters(sentences.vocabulary.to_pylist())
-    evidence = word_odds.copy()
-    for length in _TELLING_LENGTHS:
-        starts = np.flatnonzero(remaining >= length)
-        hashes = hashes_at(characters, starts, tuple(range(length)))
-        words, parts = owners[starts], np.unique(hashes, return_inverse=True)[1]
-        np.maximum.at(evidence, words, np.bincount(parts, word_odds[words])[parts])
-    return evidence
-
-
-def _stands_out(sentences: Sentences, suspect: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    """Whether each sentence of a toxic text has clear evidence.
-
-    It must exceed what any part of a word has by luck, and not be dwarfed by the text's strongest.
-    """
-    strength = np.where(suspect, sentences.combine(evidence, np.maximum), -np.inf)
-    firsts, counts = runs(sentences.texts)
-    strongest = np.maximum.reduceat(strength, firsts).repeat(counts)
-    needed = np.maximum(np.log(len(evidence)), strongest / 8).clip(max=strength.max())
-    return strength >= needed
-
-
-def _most_telling_words(
-    sentences: Sentences, evidence: np.ndarray, chosen: np.ndarray
-) -> list[str]:
-    members = (sentences.words[sentences.bounds[at] : sentences.bounds[at + 1]] for at in chosen)
-    return [sentences.vocabulary[words[evidence[words].argmax()]].as_py() for words in members]
-
-
-def _disguised(insults: list[str], random: np.random.Generator) -> Sentences:
-    """Further toxic examples: each insult alone, with a random letter put into it."""
-    places = [random.integers(len(word) + 1) for word in insults]
-    letters = random.choice(list(string.ascii_lowercase), len(insults))
-    edits = zip(insults, places, letters)
-    return Sentences.of([word[:place] + letter + word[place:] for word, place, letter in edits])
-
-
-def _fit_machine(landmarks: Landmarks, examples: list[tuple[Sentences, float]]) -> ToxicityModel:
-    """A linear machine on Nyström features, as weights of the landmarks.
-
-    ``examples`` pairs sentences with the margin that they should reach or pass.
-    """
-
-    def kernel(words: list[str]) -> np.ndarray:
-        return np.vstack([block**_DEGREE for block in landmarks.similarities(words)])
-
-    def sentence_kernel(sentences: Sentences) -> np.ndarray:
-        by_landmark = kernel(sentences.vocabulary.to_pylist()).T
-        return np.column_stack([sentences.combine(column) for column in by_landmark])
-
-    spectrum, axes = np.linalg.eigh(kernel(landmarks.words).astype(np.float64))
-    whitening = axes[:, spectrum > 1e-6] / np.sqrt(spectrum[spectrum > 1e-6])
-    features = np.vstack([sentence_kernel(part) for part, _ in examples]) @ whitening
-    margins = np.concatenate([np.full(len(part.texts), margin) for part, margin in examples])
-    weights = _minimise_squared_hinge(features, margins)
-    return ToxicityModel(landmarks, (whitening @ weights).astype(np.float32))
-
-
-def _minimise_squared_hinge(features: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """Newton's method on the primal problem (Chapelle, 2007), to the exact minimum or 50 steps."""
-    support = np.ones(len(margins), dtype=bool)
-    for _ in range(50):
-        inside = features[support]
-        curvature = inside.T @ inside + np.eye(features.shape[1]) / (2 * _COST)
-        weights = np.linalg.solve(curvature, inside.T @ (margins[support] - _BIAS))
-        previous, support = support, (features @ weights + _BIAS) / margins < 1
-        if np.array_equal(previous, support):
-            break
-    return weights

@@ -13,7 +13,9 @@ import pytest
 
 from spokehouse.llm import queries
 from spokehouse.llm.string_kernel import DECAY, LENGTH, MAX_GAP, Landmarks
-from spokehouse.llm.toxicity import Scorer, score_toxicity, train
+from spokehouse.llm.toxicity import score_toxicity
+from spokehouse.llm.toxicity_model import Scorer
+from spokehouse.llm.toxicity_training import train
 from tests.llm.corpora import frame, prose, read, text_of, values, with_clashing_columns
 
 INSULTS = ["blockhead", "numbskull", "dimwit"]
