@@ -47,7 +47,7 @@ def _refresh(arguments: argparse.Namespace) -> None:
 def _runs(arguments: argparse.Namespace) -> None:
     """Show the latest runs of the rollup tasks."""
     warehouse = Warehouse(build_session(), arguments.stage, arguments.warehouse)
-    warehouse.tasks.history(arguments.task).show(truncate=False)
+    warehouse.tasks.history(arguments.task, arguments.newest).show(arguments.newest, truncate=False)
 
 
 def _autoload(arguments: argparse.Namespace) -> None:
@@ -153,7 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="new Parquet folder; default: show the first rows")
 
     command(_refresh, folders, files)
-    command(_runs, folders).add_argument("--task", help="only this task's runs")
+    runs = command(_runs, folders)
+    runs.add_argument("--task", help="only this task's runs")
+    runs.add_argument("--newest", type=int, default=40, help="how many attempts to look at")
     command(_autoload, folders, files, timing)
 
     compact = command(_compact)

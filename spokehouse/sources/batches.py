@@ -24,11 +24,6 @@ _TRUNCATION_FILE = "_truncated_through"
 _OWN_FILES = f"{_TRUNCATION_FILE}|_SUCCESS|_temporary|_unfinished-.*"
 
 
-def _numbers_in(names: Sequence[str], pattern: str) -> list[int]:
-    matches = (re.fullmatch(pattern, name) for name in names)
-    return sorted(int(match[1]) for match in matches if match)
-
-
 class BatchTable:
     """A Parquet table, partitioned by the number of the write that added each row."""
 
@@ -50,7 +45,8 @@ class BatchTable:
 
     def numbers(self, after: int = 0, through: int | None = None) -> list[int]:
         """The numbers of the table's batches in a range, in order. Batches count from 1."""
-        written = _numbers_in(self._files.names(self.path), self._batch_pattern)
+        matches = (re.fullmatch(self._batch_pattern, name) for name in self._files.names(self.path))
+        written = sorted(int(match[1]) for match in matches if match)
         return [n for n in written if n > after and (through is None or n <= through)]
 
     def last(self) -> int:
@@ -122,14 +118,20 @@ class Journal:
         self.spark, self.path = spark, path
         self._files = Files(spark, path)
         self._files.make_folder(path)
-        self._known = max(_numbers_in(self._files.names(path), r"(\d+)\.json"), default=0)
+        self._known = 0
 
     def _entry_path(self, number: int) -> str:
         return f"{self.path}/{number:012d}.json"
 
     def _last(self) -> int:
-        while self._files.exists(self._entry_path(self._known + 1)):
-            self._known += 1
+        """Numbers have no gaps, so bisection finds the newest without listing the folder."""
+        step, is_bounded = 1, False
+        while step:
+            if self._files.exists(self._entry_path(self._known + step)):
+                self._known += step
+            else:
+                is_bounded = True
+            step = step // 2 if is_bounded else step * 2
         return self._known
 
     def latest(self) -> dict[str, Any] | None:
@@ -142,6 +144,9 @@ class Journal:
         with self._files.appearing_at(self._entry_path(self._last() + 1)) as draft:
             self._files.write_text(draft, json.dumps(entry))
 
-    def read(self, schema: StructType) -> DataFrame:
-        """All entries as a table."""
-        return self.spark.read.schema(schema).json(self.path)
+    def read(self, schema: StructType, newest: int | None = None) -> DataFrame:
+        """All entries as a table, or only so many of the newest."""
+        reader, last = self.spark.read.schema(schema), self._last()
+        if newest is None or newest >= last:
+            return reader.json(self.path)
+        return reader.json([self._entry_path(last - age) for age in range(newest)])

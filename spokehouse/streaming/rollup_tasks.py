@@ -74,9 +74,12 @@ class RollupTasks:
         if self.stream.has_data():
             self.run()
 
-    def history(self, task_name: str | None = None) -> DataFrame:
-        """Every attempt of both tasks, or of one, newest first."""
-        attempts = self._attempts.read(HISTORY)
+    def history(self, task_name: str | None = None, newest: int | None = None) -> DataFrame:
+        """Every attempt of both tasks, or of one, newest first.
+
+        Given ``newest``, only that many attempts are read, however long the history has grown.
+        """
+        attempts = self._attempts.read(HISTORY, newest)
         if task_name is not None:
             attempts = attempts.where(F.col("task_name") == task_name)
         return attempts.orderBy(F.desc("scheduled_time"), F.desc("run_no"), F.desc("task_name"))

@@ -7,6 +7,7 @@ import pytest
 
 from spokehouse.reports.ride_facts import monthly_facts
 from spokehouse.schemas import TRIPS
+from spokehouse.sources.batches import Journal
 from spokehouse.sources.tracked import TrackedTable
 from spokehouse.streaming.change_stream import ChangeStream
 from spokehouse.streaming.rollup_tasks import LOG_TASK, ROLLUP_TASK, RollupTasks
@@ -90,6 +91,13 @@ def test_a_failed_run_is_recorded_and_the_next_one_catches_up(spark, tmp_path):
         (ROLLUP_TASK, 1, "FAILED", 0, 0),
     ]
     assert tasks.history(LOG_TASK).count() == 1
+    assert tasks.history(newest=2).collect() == tasks.history().collect()[:2]
+
+
+def test_a_reopened_journal_finds_its_newest_entry(spark, tmp_path):
+    for number in range(1, 20):
+        Journal(spark, str(tmp_path)).add(number=number)
+        assert Journal(spark, str(tmp_path)).latest() == {"number": number}
 
 
 def test_a_storage_error_at_any_write_neither_loses_nor_repeats_one(spark, tmp_path):
