@@ -6,7 +6,7 @@ odds divided by their inclusion odds, and the lowest get one more copy.
 
 Targets are in words but a sample's size is in documents. So there is one sample for each band of
 similar lengths, which keeps the words close to the target and the source's spread of lengths as it
-was. Only four numbers per document are shuffled to find where each sample ends; the texts are then
+was. Only a short row per document is shuffled to find where each sample ends; the texts are then
 compared with those cut-offs where they lie.
 """
 
@@ -19,7 +19,7 @@ from spokehouse.llm.numbering import numbered
 from spokehouse.operators.joins import join_groups
 from spokehouse.sources.work import materialize
 
-_BANDS_PER_DOUBLING = 2
+_BANDS_PER_DOUBLING = 3
 _SAMPLE = ["source", "band"]
 # Keeps probabilities off 0 and 1, where odds are not finite.
 _MARGIN = 1e-12
@@ -156,21 +156,38 @@ def _samples(units: DataFrame, weights: DataFrame, share: float, max_copies: int
     rate = (copies - F.floor(copies)) * F.coalesce(
         F.try_divide("words", "weighted_words"), F.col("documents") / F.col("priorities")
     )
-    expected = F.least(rate * F.col("priorities"), "documents")
-    # Rounding the running total lets shorter documents make up for the rounding of longer ones.
+    band = F.struct(
+        (rate * F.col("priorities")).alias("expected"),
+        (F.col("weighted_words") / F.col("priorities")).alias("mean_size"),
+        "documents",
+    )
     longest_first = Window.partitionBy("source").orderBy(F.desc("band"))
-    bands = bands.withColumn("so_far", F.floor(F.sum(expected).over(longest_first) + 0.5))
-    sample_size = F.col("so_far") - F.lag("so_far", default=0).over(longest_first)
     return bands.select(
         *_SAMPLE,
         "source_size",
         "target",
         F.floor(copies).alias("certain_copies"),
         rate.alias("chance_per_priority"),
-        F.least(sample_size, "documents").alias("sample_size"),
+        _last_sample_size(F.collect_list(band).over(longest_first)).alias("sample_size"),
     )
 
 
+def _last_sample_size(bands: Column) -> Column:
+    """Round the expected sample sizes of bands in turn, and give that of the last.
+
+    The words that rounding leaves owing are passed on, for shorter documents to make up.
+    """
+
+    def settle(so_far: Column, band: Column) -> Column:
+        extra = F.coalesce(F.try_divide(so_far["owing"], band["mean_size"]), F.lit(0))
+        size = F.least(F.greatest(F.round(band["expected"] + extra), F.lit(0)), band["documents"])
+        owing = so_far["owing"] + (band["expected"] - size) * band["mean_size"]
+        return F.struct(size.alias("size"), owing.alias("owing"))
+
+    nothing = F.struct(F.lit(0.0).alias("size"), F.lit(0.0).alias("owing"))
+    return F.aggregate(bands, nothing, settle)["size"].cast("long")
+
+
 def _cutoffs(units: DataFrame, samples: DataFrame) -> DataFrame:
     """The rank of the last document in each sample that is not empty."""
     rank = _pareto_rank(F.col("draw"), F.col("priority") * F.col("chance_per_priority"))

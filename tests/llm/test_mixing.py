@@ -82,3 +82,9 @@ def test_the_mix_repeats_rows_as_planned_however_they_are_partitioned(spark):
     planned = {row.doc_id: row.copies for row in plan_mix(docs, weights).collect()}
     expected = [row for row in docs.collect() for _ in range(planned[row.doc_id])]
     assert bag(mix_sources(docs.repartition(5), weights)) == bag(expected)
+
+
+def test_short_documents_make_up_for_a_long_one_that_is_left_out(spark):
+    docs = corpus(spark, 300, F.when(F.col("id") == 1, 1000).otherwise(10))
+    rows = plan_mix(docs.where("source = 'large'"), weights_of(spark, large=1), share=0.4).collect()
+    assert sum(row.size * row.copies for row in rows) == pytest.approx(0.4 * 2990, abs=5)
