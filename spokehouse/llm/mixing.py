@@ -17,7 +17,7 @@ from spokehouse.functions.columns import ColumnOrName, as_column
 from spokehouse.llm.columns import WORD_PATTERN, scratch_name, uniform, whole_text, with_fields
 from spokehouse.llm.numbering import numbered
 from spokehouse.operators.joins import join_groups
-from spokehouse.sources.work import materialize
+from spokehouse.sources.work import materialize, materialize_measured
 
 _BANDS_PER_DOUBLING = 3
 _SAMPLE = ["source", "band"]
@@ -43,9 +43,9 @@ def plan_mix(
     length, the chance of the extra copy is proportional to ``priority``, by default the size.
 
     Null is a source like any other. A null or empty text has size 0, and a priority that is null
-    or not positive ranks last. Draws depend only on seed, id and text, so reruns agree, and rows
-    that repeat both id and text get the same number of copies. Other columns are kept, and an
-    empty table gives no rows.
+    or not positive ranks last. Draws depend only on seed, id and text, so reruns agree. Rows that
+    repeat both id and text tie, and a sample takes as many of them as it has room for. Other
+    columns are kept, and an empty table gives no rows.
     """
     described = _described(id_column, text_column, source_column, priority, seed)
     planned, result = _planned(docs, described, weights, share, max_copies)
@@ -122,22 +122,33 @@ def _planned(
         raise ValueError("share must not be negative, and max_copies must be at least 1")
     units = materialize(docs.select(described.alias("unit")).select("unit.*"), "units")
     samples = materialize(_samples(units, weights, share, max_copies), "samples")
-    unit_name, sample_name, result = map(scratch_name, ["unit", "sample", "plan"])
+    unit_name, sample_name, turn, result = map(scratch_name, ["unit", "sample", "turn", "plan"])
+    unit, sample = F.col(unit_name), F.col(sample_name)
     with_cutoffs = join_groups(samples, _cutoffs(units, samples), _SAMPLE, "left")
-    rules = materialize(with_cutoffs.select(F.struct("*").alias(sample_name)), "cutoffs")
+    rules, found = materialize_measured(
+        with_cutoffs.select(F.struct("*").alias(sample_name)),
+        "cutoffs",
+        split_ties=F.count_if(sample["tied"] > sample["tied_taken"]),
+    )
 
-    unit, sample = F.col(unit_name), F.col(sample_name)
     its_sample = unit["source"].eqNullSafe(sample["source"]) & (unit["band"] == sample["band"])
+    joined = docs.withColumn(unit_name, described).join(rules, its_sample, "left")
+    joined = joined.withColumn(turn, F.lit(0))
     rank = _pareto_rank(unit["draw"], unit["priority"] * sample["chance_per_priority"])
-    copies = sample["certain_copies"] + F.when(rank <= sample["cutoff"], 1).otherwise(0)
+    if found["split_ties"]:
+        # A sample ends amid the copies of a repeated row. Those alone are numbered, to take turns.
+        is_split = rank.eqNullSafe(sample["cutoff"]) & (sample["tied"] > sample["tied_taken"])
+        tied = joined.where(is_split).withColumn(turn, F.xxhash64(F.to_json(F.struct("*"))))
+        joined = joined.where(~is_split).union(numbered(tied, turn, [sample_name], [turn]))
+    has_turn = (rank == sample["cutoff"]) & (F.col(turn) < sample["tied_taken"])
+    copies = sample["certain_copies"] + F.when((rank < sample["cutoff"]) | has_turn, 1).otherwise(0)
     plan = F.struct(
         unit["size"].alias("size"),
         sample["source_size"].alias("source_size"),
         sample["target"].alias("target"),
         copies.cast("int").alias("copies"),
     )
-    joined = docs.withColumn(unit_name, described).join(rules, its_sample, "left")
-    return joined.withColumn(result, plan).drop(unit_name, sample_name), result
+    return joined.withColumn(result, plan).drop(unit_name, sample_name, turn), result
 
 
 def _samples(units: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -189,12 +200,15 @@ def _last_sample_size(bands: Column) -> Column:
 
 
 def _cutoffs(units: DataFrame, samples: DataFrame) -> DataFrame:
-    """The rank of the last document in each sample that is not empty."""
+    """The last rank in each sample, the rows ``tied`` at it, and how many of those are taken."""
     rank = _pareto_rank(F.col("draw"), F.col("priority") * F.col("chance_per_priority"))
     drawing = join_groups(units, samples.where(F.col("sample_size") > 0), _SAMPLE)
     ranked = drawing.select(*_SAMPLE, "sample_size", rank.alias("cutoff"))
     in_order = numbered(ranked, "place", _SAMPLE, ["cutoff"])
-    return in_order.where(F.col("place") == F.col("sample_size") - 1).select(*_SAMPLE, "cutoff")
+    ties = in_order.groupBy(*_SAMPLE, "cutoff").agg(
+        F.count("*").alias("tied"), F.max(F.col("sample_size") - F.col("place")).alias("tied_taken")
+    )
+    return ties.where(F.col("tied_taken").between(1, F.col("tied")))
 
 
 def _pareto_rank(draw: Column, chance: Column) -> Column:

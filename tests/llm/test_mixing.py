@@ -88,3 +88,10 @@ def test_short_documents_make_up_for_a_long_one_that_is_left_out(spark):
     docs = corpus(spark, 300, F.when(F.col("id") == 1, 1000).otherwise(10))
     rows = plan_mix(docs.where("source = 'large'"), weights_of(spark, large=1), share=0.4).collect()
     assert sum(row.size * row.copies for row in rows) == pytest.approx(0.4 * 2990, abs=5)
+
+
+def test_a_sample_takes_just_its_size_from_the_copies_of_one_row(spark):
+    docs = corpus(spark, 900, F.lit(5)).withColumn("doc_id", F.lit(None).cast("long"))
+    mixed = mix_sources(docs, weights_of(spark, small=1, large=1))
+    assert mixed.columns == docs.columns
+    assert Counter(row.source for row in mixed.collect()) == {"small": 450, "large": 450}
