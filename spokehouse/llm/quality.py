@@ -124,11 +124,16 @@ def _passes(rule: Threshold, measures: Column) -> Column:
 def _measures(
     text: Column, words: Column, lines: Column, stop_words: Sequence[str]
 ) -> dict[str, Column]:
+    def is_stop_word(word: Column) -> Column:
+        # Measuring is much cheaper than lower-casing, and rules out most words.
+        is_short = F.length(word) <= max(map(len, stop_words), default=0)
+        return is_short & F.lower(word).isin(*stop_words)
+
     return {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-        "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
+        "n_stop_words": F.size(F.filter(words, is_stop_word)),
         "n_lines": F.size(lines),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET))),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -137,20 +142,37 @@ def _measures(
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the runs of words, so that equal ones are neighbours, and count what those cover."""
+    """Count the words that repeated runs cover. Sorting makes equal runs neighbours.
+
+    Numbers sort much faster than texts, so runs are first sorted as a hash with their place in the
+    low bits, and only those with an equal hash are then sorted and compared as texts.
+    """
+
+    def run_at(place: Column) -> list[Column]:
+        return [words[place + ahead] for ahead in range(_REPEAT_WORDS)]
+
+    def as_number(place: Column) -> Column:
+        return F.shiftleft(F.hash(*run_at(place)).cast("long"), 32).bitwiseOR(place)
+
+    def as_text(number: Column) -> Column:
+        place = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *run_at(place)).alias("run"), place.alias("place"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WORDS), as_number)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    places = _with_twins(F.transform(suspects, as_text), lambda entry: entry["run"])["place"]
+    covered = F.transform(places, lambda place: F.sequence(place, place + _REPEAT_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
 
-    def run_at(place: Column) -> Column:
-        run = F.concat_ws(" ", *[words[place + ahead] for ahead in range(_REPEAT_WORDS)])
-        return F.struct(run.alias("run"), place.alias("place"))
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key, which must lead their sort order, with another."""
 
-    def count_covered(in_order: Column) -> Column:
+    def pick(in_order: Column) -> Column:
         def has_twin(entry: Column, rank: Column) -> Column:
             before, after = F.get(in_order, rank - 1), F.get(in_order, rank + 1)
-            return (entry["run"] == before["run"]) | (entry["run"] == after["run"])
+            return (key(entry) == key(before)) | (key(entry) == key(after))
 
-        places = F.filter(in_order, has_twin)["place"]
-        covered = F.transform(places, lambda place: F.sequence(place, place + _REPEAT_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(covered)))
+        return F.filter(in_order, has_twin)
 
-    runs = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WORDS), run_at)
-    return F.transform(F.array(F.sort_array(runs)), count_covered)[0]
+    return F.transform(F.array(F.sort_array(entries)), pick)[0]

@@ -39,6 +39,7 @@ def test_measures_by_hand_under_a_table_of_ones_own(spark):
 
 
 def test_the_plan_measures_once_without_python_or_a_shuffle(spark, small_dir):
-    plan = plan_of(judge_quality(spark.read.parquet(f"{small_dir}/documents.parquet")).where("kept"))
-    assert plan.count("sort_array(") == 1
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    plan = plan_of(judge_quality(docs).where("kept"))
+    assert plan.count("array_join(") == 1
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
