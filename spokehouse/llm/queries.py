@@ -23,6 +23,7 @@ from spokehouse.llm.simhash import near_duplicate_groups
 from spokehouse.llm.substring_dedup import remove_repeated_passages
 from spokehouse.llm.token_counts import count_tokens
 from spokehouse.llm.toxicity import fit_toxicity, score_toxicity
+from spokehouse.sources.work import materialize
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(whole_text("text")).alias("text_crc32"),
         F.sha2(whole_text("text"), 256).alias("content"),
     )
+    # Stored, so that the texts are read once although the operator goes over its rows twice.
+    docs = materialize(docs, "sizes")
     return assign_shards(docs, settings.SHARD_COUNT, size="size", group="content").select(
         "doc_id",
         "size",
