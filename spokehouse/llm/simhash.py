@@ -29,6 +29,7 @@ from spokehouse.sources.work import materialize
 _HASH_SEED = 42
 _BATCH_BYTES = 2**20
 _SHINGLES_AT_ONCE = 2**15
+_FINGERPRINTS_PER_TASK = 250_000
 _KEYED = "bucket long, fingerprint long"
 # Bucket sizes are estimated from so many fingerprints per block. They only decide how the work is
 # cut up, never which pairs are compared.
@@ -97,7 +98,10 @@ def close_links(prints: DataFrame, max_bits: int, block_size: int = 1024) -> Dat
     """Links ``src``, ``dst`` that connect distinct fingerprints just as all close pairs would."""
     if not 0 <= max_bits <= MAX_DIFFERING_BITS:
         raise ValueError(f"the keys cover distances from 0 to {MAX_DIFFERING_BITS} bits")
-    prints = prints.select("fingerprint")
+    # Each fingerprint becomes a hundred rows, so tasks are sized by count and not by input bytes.
+    cores = prints.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, prints.count() // _FINGERPRINTS_PER_TASK)
+    prints = prints.select("fingerprint").repartition(tasks, "fingerprint")
     probed_share = min(1.0, _PROBES_PER_BLOCK / block_size)
     probes = prints.where(uniform(0, "fingerprint") < probed_share).mapInArrow(_with_keys, _KEYED)
     blocks = F.ceil(F.count("*") / (probed_share * block_size)).alias("blocks")
