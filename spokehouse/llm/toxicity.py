@@ -3,8 +3,8 @@
 The kernel of two sentences is the sum, over their pairs of words, of the squared subsequence kernel
 (``string_kernel``), so an insult counts also with gaps or inserted characters. The Nyström method
 approximates it through a few hundred landmark words. The machine's margin for a sentence is then a
-sum of one value per word, and a task works that out only once for each distinct word it meets. A
-text is as toxic as its worst sentence, unless false alarms alone would explain its toxic sentences.
+sum of one value per word, and a task works that out only once for each distinct word it meets. The
+margins of a text's sentences are pooled into its score with fitted weights (``sentence_pooling``).
 """
 
 import numpy as np
@@ -45,11 +45,10 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """Add ``toxicity``, between 0 and 1: the logistic function of the worst sentence's margin.
+    """Add ``toxicity``, between 0 and 1, from the worst sentence and the evidence in the others.
 
-    The score is lowered where a clean text of that length would often look as toxic. Every sentence
-    counts, however long the text is. Null and blank texts score 0. Repeated rows are scored each,
-    other columns are kept, and an empty table gives no rows.
+    Every sentence counts, however long the text is. Null and blank texts score 0. Repeated rows are
+    scored each, other columns are kept, and an empty table gives no rows.
     """
     scores = map_texts(text_column, lambda: Scorer(model), "double", _BATCH_BYTES)
     return docs.withColumn("toxicity", scores)

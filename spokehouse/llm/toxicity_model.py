@@ -1,12 +1,12 @@
-"""A fitted toxicity machine, and how its sentence margins become the score of a text."""
+"""A fitted toxicity machine, and the scoring of batches of texts with it."""
 
 from dataclasses import dataclass
-from math import lgamma
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from spokehouse.llm.sentence_pooling import Pooling, text_features
 from spokehouse.llm.sentences import Sentences
 from spokehouse.llm.string_kernel import Landmarks
 
@@ -15,43 +15,22 @@ BIAS = -1.0
 # Raising the word kernel to this power sets near misses further apart from true variants.
 DEGREE = 2
 
-# The logistic function's slope: the margins -1 and 1 become scores of about 0.05 and 0.95.
-_SLOPE = 3.0
-# A text keeps half its score if this share of clean texts as long look as toxic.
-_DOUBT = 0.005
 _REMEMBERED_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine: a weight for each landmark.
-
-    ``false_alarms`` are the sorted positive margins that it gave among ``clean_sentences``.
-    """
+    """A fitted machine: a weight for each landmark, and how a text's sentences are pooled."""
 
     landmarks: Landmarks
     weights: np.ndarray
-    false_alarms: tuple[float, ...] = ()
-    clean_sentences: int = 1
+    pooling: Pooling = Pooling()
 
     def word_values(self, words: pa.Array) -> np.ndarray:
         """What each word adds to the margin of a sentence."""
         blocks = self.landmarks.similarities(words.to_pylist())
         return np.concatenate([block**DEGREE @ self.weights for block in blocks])
 
-    def chance_if_clean(
-        self, lengths: np.ndarray, alarms: np.ndarray, worst: np.ndarray
-    ) -> np.ndarray:
-        """How often clean texts of so many sentences have as many alarms, one of them as strong.
-
-        This is the union bound for independent sentences.
-        """
-        exposure, further = lengths / self.clean_sentences, np.maximum(alarms - 1, 0)
-        as_strong = exposure * (len(self.false_alarms) - np.searchsorted(self.false_alarms, worst))
-        expected = np.maximum(exposure * len(self.false_alarms), 1e-12)
-        log_further = further * np.log(expected) - np.fromiter(map(lgamma, further + 1), float)
-        return np.minimum(as_strong, 1) * np.exp(np.minimum(log_further, 0))
-
 
 class Scorer:
     """Scores batches of texts, and remembers the values of a bounded number of words."""
@@ -63,13 +42,9 @@ class Scorer:
     def __call__(self, texts: pa.Array) -> pa.Array:
         sentences = Sentences.of(texts.to_pylist())
         margins = sentences.combine(self._values_of(sentences.vocabulary)) + BIAS
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, sentences.texts, margins.astype(np.float64))
-        alarms = np.bincount(sentences.texts[margins > 0], minlength=len(texts))
-        lengths = np.bincount(sentences.texts, minlength=len(texts))
-        severity = 0.5 + 0.5 * np.tanh(_SLOPE * worst / 2)
-        doubt = self._model.chance_if_clean(lengths, alarms, worst) / _DOUBT
-        return pa.array(severity / (1 + doubt))
+        scores = self._model.pooling.scores(text_features(margins, sentences.texts, len(texts)))
+        has_words = np.bincount(sentences.texts, minlength=len(texts)) > 0
+        return pa.array(scores * has_words)
 
     def _values_of(self, words: pa.Array) -> np.ndarray:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy()

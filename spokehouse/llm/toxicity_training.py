@@ -8,8 +8,11 @@ import string
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from spokehouse.llm.arrays import runs
+from spokehouse.llm.sentence_pooling import Pooling, text_features
 from spokehouse.llm.sentences import Sentences
 from spokehouse.llm.string_kernel import Landmarks, hashes_at, marked_characters
 from spokehouse.llm.toxicity_model import BIAS, DEGREE, ToxicityModel
@@ -18,10 +21,10 @@ from spokehouse.llm.toxicity_model import BIAS, DEGREE, ToxicityModel
 _TELLING_LENGTHS, _PURITY = (4, 5, 6, 8), 0.97
 # The weight of a margin's violation against the norm of the machine.
 _COST = 3.0
-# A higher power of the word kernel sets near misses further apart from true variants.
-DEGREE = 2
 # Disguised insults need only this margin; a full one would sweep in words that merely look alike.
 _DISGUISED_MARGIN = 0.25
+# The pooling sees one in so many toxic texts disguised. More would flag more clean look-alikes.
+_DISGUISED_ONE_IN = 10
 _ROUNDS = 4
 _SENTENCES_PER_ROUND = 2000
 _MAX_TOXIC_SENTENCES = 3000
@@ -33,9 +36,9 @@ def train(texts: list[str], toxic: np.ndarray, landmark_count: int, seed: int) -
     Landmarks start as the most telling words. Each round adds the clean sentences that the machine
     got most wrong as examples, and their most misleading words as landmarks.
     """
-    random, sentences = np.random.default_rng(seed), Sentences.of(texts)
-    is_one_sentence = np.bincount(sentences.texts, minlength=len(texts)) == 1
-    sentences = _distinct(sentences, toxic, random)
+    random, with_repeats = np.random.default_rng(seed), Sentences.of(texts)
+    is_one_sentence = np.bincount(with_repeats.texts, minlength=len(texts)) == 1
+    sentences = _distinct(with_repeats, toxic, random)
     suspect = toxic[sentences.texts]
     if not suspect.any():
         return ToxicityModel(Landmarks([]), np.zeros(0, dtype=np.float32))
@@ -43,7 +46,8 @@ def train(texts: list[str], toxic: np.ndarray, landmark_count: int, seed: int) -
     certain = suspect & is_one_sentence[sentences.texts] | _stands_out(sentences, suspect, evidence)
     chosen = random.permutation(np.flatnonzero(certain))[:_MAX_TOXIC_SENTENCES]
     insults = _most_telling_words(sentences, evidence, chosen)
-    positives = [(sentences.take(chosen), 1.0), (_disguised(insults, random), _DISGUISED_MARGIN)]
+    disguises = Sentences.of(_disguised(insults, random))
+    positives = [(sentences.take(chosen), 1.0), (disguises, _DISGUISED_MARGIN)]
 
     clean = sentences.take(np.flatnonzero(~suspect))
     examples = random.permutation(len(clean.texts))[:_SENTENCES_PER_ROUND]
@@ -55,9 +59,28 @@ def train(texts: list[str], toxic: np.ndarray, landmark_count: int, seed: int) -
         words = list(dict.fromkeys(words + clean.vocabulary.take(misleading).to_pylist()))
         examples = np.union1d(examples, np.argsort(-clean.combine(values))[:_SENTENCES_PER_ROUND])
         model = _fit_machine(Landmarks(words), [*positives, (clean.take(examples), -1.0)])
-    margins = clean.combine(model.word_values(clean.vocabulary)) + BIAS
-    false_alarms = tuple(sorted(margins[margins > 0].tolist()))
-    return replace(model, false_alarms=false_alarms, clean_sentences=max(len(margins), 1))
+    return replace(model, pooling=_fit_pooling(model, with_repeats, toxic, insults, random))
+
+
+def _fit_pooling(
+    model: ToxicityModel,
+    sentences: Sentences,
+    toxic: np.ndarray,
+    insults: list[str],
+    random: np.random.Generator,
+) -> Pooling:
+    """Fit on the texts as they are, and on some toxic ones again with their insults disguised."""
+
+    def features(word_values: np.ndarray) -> np.ndarray:
+        return text_features(sentences.combine(word_values) + BIAS, sentences.texts, len(toxic))
+
+    values = model.word_values(sentences.vocabulary)
+    as_written = features(values)
+    places = pc.index_in(pa.array(insults, pa.string()), sentences.vocabulary).to_numpy()
+    values[places] = model.word_values(pa.array(_disguised(insults, random), pa.string()))
+    again = np.flatnonzero(toxic)[::_DISGUISED_ONE_IN]
+    examples = np.vstack([as_written, features(values)[again]])
+    return Pooling.fitted(examples, np.append(toxic, toxic[again]))
 
 
 def _distinct(sentences: Sentences, toxic: np.ndarray, random: np.random.Generator) -> Sentences:
@@ -109,12 +132,12 @@ def _most_telling_words(
     return [sentences.vocabulary[words[evidence[words].argmax()]].as_py() for words in members]
 
 
-def _disguised(insults: list[str], random: np.random.Generator) -> Sentences:
-    """Further toxic examples: each insult alone, with a random letter put into it."""
+def _disguised(insults: list[str], random: np.random.Generator) -> list[str]:
+    """Each insult with a random letter put into it."""
     places = [random.integers(len(word) + 1) for word in insults]
     letters = random.choice(list(string.ascii_lowercase), len(insults))
     edits = zip(insults, places, letters)
-    return Sentences.of([word[:place] + letter + word[place:] for word, place, letter in edits])
+    return [word[:place] + letter + word[place:] for word, place, letter in edits]
 
 
 def _fit_machine(landmarks: Landmarks, examples: list[tuple[Sentences, float]]) -> ToxicityModel:
