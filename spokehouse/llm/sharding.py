@@ -7,6 +7,9 @@ The heap never sees single groups. Groups of one size are interchangeable, so it
 many there are of each size, and it answers with turns: a few shards that take those groups in
 rotation. A total of n bytes allows fewer than sqrt(2n) different sizes, and the outcome is exactly
 that of placing the groups one by one.
+
+Shards and slots are worked out on one short row per group. The rows themselves are shuffled only
+once, to meet their group and take their turn in it.
 """
 
 import heapq
@@ -15,17 +18,19 @@ from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import ColumnOrName, as_column
 from spokehouse.llm.columns import digest, scratch_name
 from spokehouse.llm.numbering import numbered
-from spokehouse.operators.joins import join_groups
-from spokehouse.sources.work import materialize
+from spokehouse.operators.joins import split_by_keys
+from spokehouse.sources.work import materialize, materialize_measured
 
 _TURNS = "size long, first long, end long, shards array<long>"
 _TURNS_PER_BATCH = 256
+# So many leading hex digits of the digests cut a shard into sections that are counted apart.
+_SECTION_DIGITS = 3
 
 
 def assign_shards(
@@ -34,6 +39,7 @@ def assign_shards(
     size: ColumnOrName,
     group: ColumnOrName,
     id_column: str = "doc_id",
+    crowded_above: int = 1024,
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, which counts from 0 without gaps.
 
@@ -42,22 +48,34 @@ def assign_shards(
     groups are taken in the order of their digests, and equal loads favour the lower shard, so
     reruns agree. Repeated rows get a slot each. With few groups, some shards stay empty. Other
     columns are kept, and an empty table gives no rows.
+
+    A group of more than ``crowded_above`` rows is spread over many tasks, with the same result.
     """
     if shard_count < 1:
         raise ValueError("shard_count must be at least 1")
-    key = scratch_name("group")
-    keyed = rows.withColumn(key, digest(group))
+    key, first_slot, place = map(scratch_name, ["group", "first_slot", "place"])
+    # Were the key nullable, Spark would hash every text a second time to check that before a join.
+    keyed = rows.withColumn(key, F.coalesce(digest(group), F.lit(b"")))
     weight = F.greatest(as_column(size).cast("long"), F.lit(1))
-    groups = numbered(keyed.groupBy(key).agg(F.sum(weight).alias("size")), "rank", ["size"], [key])
-
-    sizes = groups.groupBy("size").count().repartition(1).sortWithinPartitions(F.desc("size"))
-    turns = materialize(sizes.mapInArrow(partial(_plan_turns, shard_count), _TURNS), "turns")
-    rank, first = F.col("rank"), F.col("first")
-    shard = F.get("shards", ((rank - first) % F.size("shards")).cast("int")).cast("int")
-    homes = groups.join(turns, "size").where((rank >= first) & (rank < F.col("end")))
-
-    placed = join_groups(keyed.drop("shard"), homes.select(key, shard.alias("shard")), [key])
-    return numbered(placed, "slot", ["shard"], [key, id_column]).drop(key)
+    groups = keyed.groupBy(key).agg(F.sum(weight), F.count("*")).toDF("key", "size", "rows")
+    is_crowded = F.col("rows") > crowded_above
+    homes, found = materialize_measured(
+        _with_first_slot(_with_shard(groups, shard_count)), "homes", crowded=F.count_if(is_crowded)
+    )
+
+    def seated(members: DataFrame, their_homes: DataFrame) -> DataFrame:
+        seats = their_homes.select("key", "shard", "first_slot").toDF(key, "shard", first_slot)
+        joined = members.drop("shard").join(seats, key)
+        slot = F.col(first_slot) + F.col(place)
+        return joined.withColumn("slot", slot).drop(key, first_slot, place)
+
+    in_group = F.row_number().over(Window.partitionBy(key).orderBy(id_column)) - 1
+    if not found["crowded"]:
+        return seated(keyed.withColumn(place, in_group), homes)
+    crowded = materialize(homes.where(is_crowded), "crowded")
+    crowds, others = split_by_keys(keyed, crowded.select("key").toDF(key), key)
+    crowds = numbered(materialize(crowds, "crowds"), place, [key], [id_column])
+    return seated(others.withColumn(place, in_group), homes).union(seated(crowds, crowded))
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
@@ -92,6 +110,32 @@ def schedule(
             placed += laps * len(turn)
 
 
+def _with_shard(groups: DataFrame, shard_count: int) -> DataFrame:
+    """The ``key``, ``rows`` and ``shard`` of each group, from its turn among those of its size."""
+    groups = numbered(groups, "rank", ["size"], ["key"])
+    sizes = groups.groupBy("size").count().repartition(1).sortWithinPartitions(F.desc("size"))
+    turns = materialize(sizes.mapInArrow(partial(_plan_turns, shard_count), _TURNS), "turns")
+    rank, first = F.col("rank"), F.col("first")
+    shard = F.get("shards", ((rank - first) % F.size("shards")).cast("int")).cast("int")
+    placed = groups.join(turns, "size").where((rank >= first) & (rank < F.col("end")))
+    return materialize(placed.select("key", "rows", shard.alias("shard")), "placed")
+
+
+def _with_first_slot(groups: DataFrame) -> DataFrame:
+    """Add the ``first_slot`` of each group: the rows of those with a lower key in its shard."""
+
+    def rows_before(order: str, *within: str) -> Column:
+        return F.sum("rows").over(Window.partitionBy(*within).orderBy(order)) - F.col("rows")
+
+    section = ["shard", "section"]
+    groups = groups.withColumn("section", F.substring(F.hex("key"), 1, _SECTION_DIGITS))
+    totals = groups.groupBy(section).agg(F.sum("rows").alias("rows"))
+    starts = totals.select(*section, rows_before("section", "shard").alias("start"))
+    first_slot = F.col("start") + rows_before("key", *section)
+    located = groups.join(starts, section)
+    return located.select("key", "rows", "shard", first_slot.alias("first_slot"))
+
+
 def _plan_turns(shard_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sizes = ((row["size"], row["count"]) for batch in batches for row in batch.to_pylist())
     for turns in batched(schedule(sizes, shard_count), _TURNS_PER_BATCH):

@@ -1,6 +1,7 @@
 """Shards against placing every group through a heap, one by one."""
 
 import heapq
+import re
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -62,6 +63,31 @@ def test_partitioning_does_not_change_the_shards_and_files_are_in_slot_order(spa
     assert len(files) == 2 and slots == list(range(one.where("shard = 1").count()))
 
 
+def test_crowded_groups_get_the_same_slots_as_any_other(spark):
+    texts = [f"text {n % 23}" for n in range(60)] + ["copied"] * 40 + [None] * 9
+    docs = with_clashing_columns(frame(spark, texts))
+    docs = docs.union(docs.where("doc_id % 10 = 0"))
+    plain, split = (assign_shards(docs, 3, F.lit(1), "text", crowded_above=n) for n in (99, 3))
+    assert plain.columns == split.columns and bag(plain) == bag(split)
+
+    members = defaultdict(list)
+    for row in sorted(split.collect(), key=lambda row: row.slot):
+        members[row.text].append(row)
+    for rows in members.values():
+        assert [row.slot - rows[0].slot for row in rows] == list(range(len(rows)))
+        assert [row.doc_id for row in rows] == sorted(row.doc_id for row in rows)
+
+
+def test_the_texts_are_shuffled_once_when_the_groups_are_too_many_to_broadcast(spark, capsys):
+    docs = frame(spark, [f"text {n % 37}" for n in range(90)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assign_shards(docs, 3, F.length("text"), "text").explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert sum("text#" in columns for columns in shuffled) == 1
+    assert not re.search(r"ReadSchema:.*text:", plan)
+
+
 def test_one_repeated_row_is_numbered_by_many_tasks(spark):
     rows = spark.range(0, 4000, numPartitions=8).select(F.lit(None).cast("int").alias("key"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
