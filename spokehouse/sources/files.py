@@ -1,11 +1,16 @@
 """Small file operations on any storage Spark can reach, through Hadoop's file system API."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# In a Hive-style partition folder: the characters that are escaped, and the name of a blank value.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+_BLANK_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Files:
     """The file system that holds ``root``, with the session's credentials and settings."""
@@ -33,8 +38,8 @@ class Files:
 
     def partition_folder(self, table: str, **values: str) -> str:
         """Where Spark keeps a partition. Values are escaped, so none can lead out of the table."""
-        naming = getattr(self._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
-        return "/".join([table, *(naming.getPartitionPathString(*pair) for pair in values.items())])
+        levels = (f"{name}={_escaped(value or _BLANK_VALUE)}" for name, value in values.items())
+        return "/".join([table, *levels])
 
     def names(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it does not exist."""
@@ -83,3 +88,7 @@ class Files:
                 raise FileExistsError(f"another writer has already written {target}")
             if not self._system.rename(self._path(draft), self._path(target)):
                 raise OSError(f"could not rename {draft} to {target}")
+
+
+def _escaped(value: str) -> str:
+    return _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value)
