@@ -3,6 +3,9 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus
 tables. Its result is written to shared storage and read back, so a lost executor costs at most a
 part of the stage in progress. Run as a script, it writes the shards to a folder.
+
+No stage relies on an earlier one to tidy its input. Each reads long texts whole, gives no rows for
+an empty table, and hands on further columns unchanged, whatever their names and nulls.
 """
 
 import argparse
@@ -21,28 +24,47 @@ from spokehouse.sources.work import materialize, work_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass every quality rule."""
+    """Keep the documents that pass every quality rule.
+
+    Null and empty texts are too short. A measure equal to its threshold passes, and repeated rows
+    all stay or all go.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near copies."""
+    """Keep the document with the lowest id, null last, of each group of near copies.
+
+    Null and empty texts are copies of each other. Of repeated rows one stays, and a tie of ids is
+    decided by a hash of the rows, so reruns agree.
+    """
     return drop_near_duplicates(docs, settings.SHINGLE_WORDS, settings.MAX_DIFFERING_BITS)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark.
+
+    Null and empty texts quote nothing and stay. Repeated rows all stay or all go.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, benchmark, settings.BENCHMARK_WINDOW_WORDS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    Null is a source of its own. Null and empty texts add no words and are drawn at the rate of
+    their source. Repeated rows count each, and a sample takes as many of them as it has room for.
+    """
     return mix_sources(docs, settings.source_weights(docs), settings.MIX_SHARE, settings.MAX_COPIES)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``. The copies of a text stay together."""
+    """Add each row's ``shard`` and ``slot``, in place of any columns of those names.
+
+    The copies of a text stay together, as do null and empty texts. Repeated rows get a slot each,
+    and of equally loaded shards the lower is filled first.
+    """
     return assign_shards(docs, settings.SHARD_COUNT, size=settings.stored_size(), group="text")
 
 

@@ -1,11 +1,13 @@
 """The stages of the corpus pipeline, one after the other."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+import pytest
 
 import corpus_pipeline
 from spokehouse.sources.work import materialize
 from tests.llm import corpora
-from tests.llm.corpora import bag, prose, text_of
+from tests.llm.corpora import bag, prose, text_of, with_clashing_columns
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -26,6 +28,32 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert ids[4] == ids[3]
 
 
+@pytest.mark.parametrize(
+    "name, ids",
+    [
+        ("quality_rules", [3, 3, 4, None]),
+        ("near_duplicates", [1, 3, 4, None]),
+        ("decontamination", [1, 2, 3, 3, None]),
+        ("source_mix", [1, 1, 1, 2, *[3] * 6, None]),
+        ("shards", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_alone_has_a_defined_result_for_odd_rows(spark, tmp_path, name, ids):
+    quoted, repeated = prose("quoted", 12), (3, text_of(prose(1, 200)), None)
+    rows = [(1, None, None), (2, "", "a"), repeated, repeated]
+    rows += [(4, text_of(prose(2, 100), quoted), "a"), (None, text_of(prose(3, 30_000)), "a")]
+    folder = corpora.write(tmp_path, benchmark=[(1, text_of(quoted)), (2, None), (None, "")])
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(2)
+    docs = with_clashing_columns(docs)
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    if name == "shards":
+        docs, result = docs.drop("shard", "slot"), result.drop("shard", "slot")
+    kept = result.collect()
+    assert result.columns == docs.columns and set(kept) <= set(docs.collect())
+    assert Counter(row.doc_id for row in kept) == Counter(ids)
+
+
 def test_odd_rows_end_in_gapless_shards(spark, odd_corpus, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
     corpus_pipeline.main(["--data", odd_corpus, "--output", str(tmp_path / "shards")])
