@@ -23,8 +23,8 @@ class SecretRule:
     """One kind of secret. Every match worth keeping begins with one of the ``keywords``.
 
     Keywords match in either case, and a hex digit in them stands for any hex digit. The secret
-    itself is the pattern's group ``value``, or else the whole match. It must have ``min_length``
-    characters and pass the ``checksum``.
+    itself is the pattern's group ``value``, which must end the match, or else the whole match. It
+    must have ``min_length`` characters and pass the ``checksum``.
     """
 
     kind: str
@@ -67,7 +67,24 @@ CHECKSUM_RULES = (
     ),
 )
 
-RULES = SHAPE_RULES + CHECKSUM_RULES
+# Formats without a checksum that their framing gives away: PEM and OpenPGP private keys, signed
+# JSON web tokens, and passwords in URLs. A failing match never reads the same stretch many times,
+# so a text full of openings still takes linear time.
+FRAMED_RULES = (
+    SecretRule(
+        "private_key",
+        ("-----BEGIN ",),
+        r"-----BEGIN (?P<label>(?:[A-Z0-9]+ )?PRIVATE KEY(?: BLOCK)?)-----"
+        r"(?P<value>(?:[^-]++|-(?!----))*+)(?=-----END (?P=label)-----)",
+        min_length=64,
+    ),
+    SecretRule("web_token", ("eyJ",), r"(?<![\w-])eyJ[\w-]++\.eyJ[\w-]++\.[\w-]{43,}"),
+    SecretRule(
+        "url_password", ("://",), r"://[^\s:/?#@]*+:(?P<value>[^\s/?#@]++)(?=@)", min_length=8
+    ),
+)
+
+RULES = SHAPE_RULES + CHECKSUM_RULES + FRAMED_RULES
 
 _BATCH_BYTES = 2**22
 _FINDINGS = "array<struct<kind string, start long, end long, value_start long, verified boolean>>"

@@ -81,6 +81,33 @@ def test_bech32_accepts_the_examples_of_its_standard():
     assert not is_bech32("A12UEL5M")
 
 
+def armoured(label, body):
+    return f"-----BEGIN {label}-----{body}-----END {label}-----"
+
+
+def test_framed_secrets_are_blanked_and_their_look_alikes_stay(spark):
+    body = "\nProc-Type: 4\n\n" + "MUUP" * 16 + "\n"
+    labels = ["PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK"]
+    blanked = {armoured(label, body): armoured(label, "[SECRET]") for label in labels} | {
+        f"Bearer eyJmade.eyJup.{'x' * 43}.": "Bearer [SECRET].",
+        "é db://user:made-up-word@example.com/x": "é db://user:[SECRET]@example.com/x",
+    }
+    harmless = [
+        armoured("PUBLIC KEY", body),
+        armoured("PRIVATE KEY", "\n...\n"),
+        f"eyJmade.eyJup. keyJmade.eyJup.{'x' * 43}",
+        "https://example.com:8080/somebody@example.com db://user:pw@example.com",
+    ]
+    found = values(redact_secrets(frame(spark, [*blanked, *harmless])), "text")
+    assert found == [*blanked.values(), *harmless]
+
+
+def test_long_texts_of_openings_that_never_close_hold_nothing(spark):
+    openings = ["-----BEGIN PRIVATE KEY-----x", "eyJ", "eyJx.", "://x:y"]
+    texts = [opening * 100_000 for opening in openings]
+    assert values(find_secrets(frame(spark, texts)), "secrets") == [[]] * len(texts)
+
+
 def test_redaction_blanks_values_and_keeps_the_rest(spark):
     texts = [f'é token = "{"ab" * 20}", AKIA{"X" * 16}!', "token = short", "", None]
     expected = ['é token = "[SECRET]", [SECRET]!', *texts[1:]]
