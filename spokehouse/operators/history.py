@@ -15,6 +15,7 @@ from spokehouse.functions.dates import Moment, instant
 from spokehouse.operators.groups import first_per_key
 from spokehouse.operators.rows import update_where
 from spokehouse.schemas import CHANGE_HEADER, TIMESTAMP
+from spokehouse.sources.work import materialize
 
 INSERT, DELETE = "INSERT", "DELETE"
 
@@ -63,6 +64,16 @@ def as_of_offset(log: DataFrame, seconds: int, now: datetime) -> DataFrame:
     return as_of(log, now + timedelta(seconds=seconds))
 
 
+def as_of_where(log: DataFrame, moment: Moment, condition: Column) -> DataFrame:
+    """The rows that met a condition at an instant, without replaying the whole table.
+
+    Filtering the changes themselves would hide the one that took a row out of the condition. So
+    all changes are replayed of just those rows that ever met it.
+    """
+    ever_met = materialize(log.where(is_insert() & condition).select("row_id"), "row_ids")
+    return as_of(log.join(ever_met, "row_id", "left_semi"), moment).where(condition)
+
+
 def changes_after(log: DataFrame, position: int) -> DataFrame:
     """The changes of all commits after a consumer's position, without netting."""
     return log.where(F.col("commit_seq") > position)

@@ -58,8 +58,8 @@ def repair_name_from_history(
 ) -> DataFrame:
     """Store the current table with one station's earlier name put back, if that was unique."""
     log = read_table(spark, data_dir, "trip_changes")
-    table, past = history.as_of(log, now), history.as_of_offset(log, offset, now)
-    at_station = F.col("start_station_id") == station
+    table, at_station = history.as_of(log, now), F.col("start_station_id") == station
+    past = history.as_of_where(log, now + timedelta(seconds=offset), at_station)
     try:
         table = history.repair_column(table, past, "start_station_name", at_station)
     except history.AmbiguousRepair as refusal:

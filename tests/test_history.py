@@ -50,6 +50,17 @@ def test_every_past_state_can_be_read(spark, table):
         table.as_of(START - timedelta(microseconds=1))
 
 
+def test_a_part_of_the_past_follows_rows_that_enter_and_leave_it(spark, table):
+    states = {
+        table.insert(frame(spark, DOCKS, [(1, "a"), (2, "b"), (None, "c")])): [(1, "a")],
+        table.update(station(2), {"station": F.lit(1)}): [(1, "a"), (1, "b")],
+        table.update(F.col("name") == "a", {"station": F.lit(3)}): [(1, "b")],
+        table.delete(station(1)): [],
+    }
+    for moment, rows in states.items():
+        assert values(history.as_of_where(table.log.read(), moment, station(1))) == Counter(rows)
+
+
 def test_equal_rows_get_ids_of_their_own_across_commits(spark, table):
     copies = frame(spark, DOCKS, [(1, "a")] * 10).repartition(3)
     for rows in (copies, copies.limit(0), copies):
