@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from spokehouse.operators.joins import with_keys, with_lookup
 from spokehouse.schemas import BIGINT, STRING, struct
@@ -27,14 +28,16 @@ RUNS_PER_SUMMARY = 32
 def check_files(stage: Stage, lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """The load report: for each file, its records, its bad lines and whether it may load.
 
-    Lines are checked in the task that reads them; only counts per file are shuffled.
+    Lines are checked in the task that reads them; only counts are shuffled. Header lines do not
+    count. ``header_hashes`` lets a later scan find them again, and is null if one of them is a
+    valid record, which only its line number tells from a copy further down.
     """
     line = F.col("line_text")
     is_record = csv_format.is_record(line)
-    counts = lines.groupBy("file_path").agg(
-        F.count_if(is_record).alias("rows_parsed"),
-        F.count(F.when(is_record & ~csv_format.is_valid(line), 1)).alias("errors_seen"),
+    checked = lines.withColumns(
+        {"is_record": is_record, "is_bad": is_record & ~csv_format.is_valid(line)}
     )
+    counts = _counts_per_file(checked, csv_format.header_lines)
     clean = F.col("errors_seen") == 0
     return counts.select(
         stage.file_name(),
@@ -43,6 +46,41 @@ def check_files(stage: Stage, lines: DataFrame, csv_format: CsvFormat) -> DataFr
         F.when(clean, F.col("rows_parsed")).otherwise(0).alias("rows_loaded"),
         "errors_seen",
         "file_path",
+        "header_hashes",
+    )
+
+
+def _counts_per_file(checked: DataFrame, header_lines: int) -> DataFrame:
+    """Count the records and bad lines below each file's header, in one pass over unshuffled lines.
+
+    A task cannot tell a line's number, only the order of its own lines. So the lines of a block
+    are dealt in turn to ``header_lines`` groups. Each header line is then the first of one of the
+    file's earliest groups, even if the header spans blocks, and is taken off the counts.
+    """
+    records, errors = F.count_if("is_record"), F.count_if("is_bad")
+    counts = records.alias("rows_parsed"), errors.alias("errors_seen")
+    if not header_lines:
+        return checked.groupBy("file_path").agg(*counts, F.array().alias("header_hashes"))
+
+    placed = checked.withColumn("place", F.monotonically_increasing_id())
+    groups = placed.groupBy("file_path", "block_start", F.col("place") % header_lines).agg(
+        *counts,
+        F.min("place").alias("first_place"),
+        F.min_by("is_record", "place").alias("first_is_record"),
+        F.min_by("is_bad", "place").alias("first_is_bad"),
+        F.min_by(F.xxhash64("line_text"), "place").alias("first_hash"),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("block_start", "first_place")
+    groups = groups.withColumn("has_header", F.row_number().over(in_file) <= header_lines)
+
+    has_header = F.col("has_header")
+    header_records = F.count_if(has_header & F.col("first_is_record"))
+    header_errors = F.count_if(has_header & F.col("first_is_bad"))
+    hashes = F.collect_set(F.when(has_header, F.col("first_hash")))
+    return groups.groupBy("file_path").agg(
+        (F.sum("rows_parsed") - header_records).alias("rows_parsed"),
+        (F.sum("errors_seen") - header_errors).alias("errors_seen"),
+        F.when(header_records == header_errors, hashes).alias("header_hashes"),
     )
 
 
@@ -69,12 +107,13 @@ class CsvLoader:
         self.quarantine = (
             BatchTable(spark, quarantine_path, QUARANTINE, "run_no") if quarantine_path else None
         )
-        self._reports = BatchTable(spark, history_path, struct(REPORT, file_path=STRING), "run_no")
+        report = struct(REPORT, file_path=STRING, header_hashes=ArrayType(BIGINT))
+        self._reports = BatchTable(spark, history_path, report, "run_no")
         self._summaries = BatchTable(spark, f"{history_path}/_loaded", names, "run_no")
 
     def history(self) -> DataFrame:
         """The reports of all complete runs."""
-        return self._reports.read(through=self.table.last())
+        return self._reports.read(through=self.table.last()).drop("header_hashes")
 
     def stream_lines(self) -> DataFrame:
         """The stage as a stream whose batches ``load_arrivals`` takes."""
@@ -108,30 +147,46 @@ class CsvLoader:
         """Check and load lines. ``amend`` adjusts the report for what earlier runs loaded."""
         run_no, line = self.table.last() + 1, F.col("line_text")
         with work_scope(self.stage.spark):
-            if self.csv_format.header_lines:
-                is_header = F.col("line_no") <= self.csv_format.header_lines
-                blanked = F.when(is_header, "").otherwise(line)
-                lines = with_line_numbers(lines).withColumn("line_text", blanked)
             report = amend(check_files(self.stage, lines, self.csv_format))
-            notes = self._reports.append(run_no, report, bad_lines=F.sum("errors_seen"))
+            unclear = (F.col("status") == LOADED) & F.isnull("header_hashes")
+            notes = self._reports.append(
+                run_no, report, bad_lines=F.sum("errors_seen"), unclear_headers=F.count_if(unclear)
+            )
             if self.quarantine and notes.get("bad_lines"):
                 self.quarantine.append(run_no, self._bad_lines(run_no, lines))
-            good_lines = with_lookup(lines, self._files_of(run_no, LOADED), "file_path")
+            good_lines = self._good_lines(run_no, lines, notes.get("unclear_headers") == 0)
             parsed = good_lines.where(self.csv_format.is_record(line)).select(
                 self.csv_format.parse(line).alias("record"), "file_name"
             )
             self.table.append(run_no, parsed.select("record.*", "file_name"))
         return run_no
 
+    def _good_lines(self, run_no: int, lines: DataFrame, all_hashed: bool) -> DataFrame:
+        """The lines below the good files' headers. Only files without hashes are numbered."""
+        files, line = self._files_of(run_no, LOADED), F.col("line_text")
+        if not self.csv_format.header_lines:
+            return with_lookup(lines, files.drop("header_hashes"), "file_path")
+        # In a good file only header lines can be invalid. The hashes spare the others a check.
+        like_header = F.array_contains("header_hashes", F.xxhash64(line))
+        hashed = with_lookup(lines, files.where(F.isnotnull("header_hashes")), "file_path")
+        below = hashed.where(~like_header | self.csv_format.is_valid(line))
+        if all_hashed:
+            return below
+        others = files.where(F.isnull("header_hashes"))
+        numbered = with_lookup(self._numbered_below_header(lines, others), others, "file_path")
+        return below.drop("block_start").unionByName(numbered.drop("line_no"))
+
     def _bad_lines(self, run_no: int, lines: DataFrame) -> DataFrame:
-        rejected = self._files_of(run_no, LOAD_FAILED)
-        if "line_no" not in lines.columns:
-            lines = with_line_numbers(with_keys(lines, rejected, "file_path"))
-        return self.csv_format.rejected_lines(lines).join(rejected, "file_path")
+        numbered = self._numbered_below_header(lines, self._files_of(run_no, LOAD_FAILED))
+        return self.csv_format.rejected_lines(numbered).select("*", self.stage.file_name())
+
+    def _numbered_below_header(self, lines: DataFrame, files: DataFrame) -> DataFrame:
+        numbered = with_line_numbers(with_keys(lines, files, "file_path"))
+        return numbered.where(F.col("line_no") > self.csv_format.header_lines)
 
     def _files_of(self, run_no: int, status: str) -> DataFrame:
-        report = self._reports.read_batches([run_no])
-        return report.where(F.col("status") == status).select("file_path", "file_name")
+        report = self._reports.read_batches([run_no]).where(F.col("status") == status)
+        return report.select("file_path", "file_name", "header_hashes")
 
     def _loaded_files(self) -> DataFrame:
         summed_up, last = self._summaries.last(), self.table.last()

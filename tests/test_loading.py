@@ -5,14 +5,14 @@ The file contents are made up for the tests.
 
 import gzip
 from collections import Counter
-from itertools import count
+from itertools import count, product
 
 import pytest
 from pyspark.sql.types import StructType
 
 from spokehouse.schemas import TRIPS
 from spokehouse.sources.csv_format import CsvFormat
-from spokehouse.sources.stage import Stage
+from spokehouse.sources.stage import Stage, with_line_numbers
 from spokehouse.streaming.autoload import Autoload
 from spokehouse.warehouse import Warehouse, trip_loader
 from tests.awkward_tables import GOOD_LINE
@@ -36,6 +36,11 @@ def loader_for(spark, stage_dir, name="warehouse"):
     return trip_loader(Stage(spark, str(stage_dir)), str(stage_dir.parent / name))
 
 
+def loader_with_header(spark, stage_dir, header_lines):
+    csv_format = CsvFormat(TRIPS, header_lines=header_lines)
+    return Warehouse(spark, str(stage_dir), str(stage_dir.parent / "tables"), csv_format).loader
+
+
 def rows_per_file(loader):
     return Counter(row.file_name for row in loader.table.read().collect())
 
@@ -77,6 +82,65 @@ def test_headers_are_skipped_by_count_and_bad_lines_quarantined(spark, stage_dir
     ]
 
 
+def test_only_files_that_need_line_numbers_are_copied(spark, stage_dir, monkeypatch):
+    drop_file(stage_dir, "plain.csv", "title", "", GOOD_LINE, GOOD_LINE)
+    drop_file(stage_dir, "record_on_top.csv", "title", GOOD_LINE, GOOD_LINE)
+    drop_file(stage_dir, "bad.csv", "title", "names", GOOD_LINE, "title")
+    loader, copied = loader_with_header(spark, stage_dir, 2), Counter()
+
+    def numbering(lines):
+        copied.update(row.file_name for row in lines.select(loader.stage.file_name()).collect())
+        return with_line_numbers(lines)
+
+    monkeypatch.setattr("spokehouse.sources.csv_loader.with_line_numbers", numbering)
+    loader.load()
+    assert rows_per_file(loader) == {"plain.csv": 2, "record_on_top.csv": 1}
+    assert copied == {"record_on_top.csv": 3, "bad.csv": 4}
+
+
+@pytest.mark.parametrize(("header_lines", "block_bytes"), [(1, "128m"), (2, "128m"), (3, "200")])
+def test_empty_bad_and_repeated_lines_in_and_below_a_header(
+    spark, stage_dir, header_lines, block_bytes
+):
+    broken = "broken " * 30
+    kinds = [GOOD_LINE, "", broken]
+    contents = [lines for length in (1, 4) for lines in product(kinds, repeat=length)]
+    report, rows, bad_lines = Counter(), Counter(), Counter()
+    for number, lines in enumerate(contents):
+        name, below = f"{number}.csv", list(enumerate(lines, 1))[header_lines:]
+        drop_file(stage_dir, name, *lines)
+        good = sum(line == GOOD_LINE for _, line in below)
+        bad = [(name, line_no, line) for line_no, line in below if line == broken]
+        rows[name] = 0 if bad else good
+        report[name, "LOAD_FAILED" if bad else "LOADED", good + len(bad), rows[name], len(bad)] += 1
+        bad_lines.update(bad)
+    drop_file(stage_dir, "empty.csv")
+
+    loader = loader_with_header(spark, stage_dir, header_lines)
+    # With large blocks a task reads many files; with small ones a header spans several tasks.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        loader.load()
+    assert bag(loader.history().drop("file_path", "run_no")) == report
+    assert rows_per_file(loader) == rows
+    assert bag(loader.quarantine.read().select("file_name", "line_no", "line_text")) == bad_lines
+
+
+@pytest.mark.parametrize("write", [2, 3])
+def test_headers_are_skipped_in_later_runs_and_after_a_stop(spark, stage_dir, write):
+    loader = loader_with_header(spark, stage_dir, 1)
+    loader.load()
+    (stage_dir / "a.csv.gz").write_bytes(gzip.compress(f"\ufefftitle\n{GOOD_LINE}\n".encode()))
+    drop_file(stage_dir, "b.csv", GOOD_LINE, GOOD_LINE, GOOD_LINE)
+    drop_file(stage_dir, "c.csv", "title", "title")
+    assert interrupted(loader.load, write)
+    loader = loader_with_header(spark, stage_dir, 1)
+    loader.load()
+    drop_file(stage_dir, "c.csv", "title", GOOD_LINE)
+    loader.load()
+    assert rows_per_file(loader) == {"a.csv.gz": 1, "b.csv": 2, "c.csv": 1}
+    assert loader.quarantine.read().collect() == [("c.csv", 2, "title", "FIELD_COUNT", None, 2)]
+
+
 def test_a_summary_of_old_runs_remembers_files_that_left_the_stage(spark, stage_dir, monkeypatch):
     monkeypatch.setattr("spokehouse.sources.csv_loader.RUNS_PER_SUMMARY", 2)
     loader = loader_for(spark, stage_dir)
