source_mix: count each text's words once

Symptom: Planning a source mix took 127 CPU seconds per GB, though it needs only a word count and a hash of each text.
Evidence: Two stages held nearly all of it, 28 and 29 JVM seconds on 0.51 GB; the second decoded, counted and hashed every text again to compare it with its sample's cut-off.
Fix: plan_mix takes the columns to keep, here the id, stores them beside the counts it already writes, and finishes the plan from that small table; by default it still returns all columns.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 205 -> 193 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.64 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 952 -> 549 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 6.32 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 188 -> 153 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.21 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -10,10 +10,12 @@ was. Only a short row per document is shuffled to find where each sample ends; t
 compared with those cut-offs where they lie.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.columns import ColumnOrName, as_column
+from spokehouse.functions.columns import ColumnOrName, as_column, quoted
 from spokehouse.llm.columns import WORD_PATTERN, scratch_name, uniform, whole_text, with_fields
 from spokehouse.llm.numbering import numbered
 from spokehouse.operators.joins import join_groups
@@ -35,6 +37,7 @@ def plan_mix(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``size`` in words, the ``source_size`` and ``target`` of the source, and ``copies``.
 
@@ -44,11 +47,14 @@ def plan_mix(
 
     Null is a source like any other. A null or empty text has size 0, and a priority that is null
     or not positive ranks last. Draws depend only on seed, id and text, so reruns agree. Rows that
-    repeat both id and text tie, and a sample takes as many of them as it has room for. Other
-    columns are kept, and an empty table gives no rows.
+    repeat both id and text tie, and a sample takes as many of them as it has room for. An empty
+    table gives no rows.
+
+    All other columns are kept, unless ``keep`` names those that are wanted, such as the id. They
+    are then stored with the word counts, so the texts are read and counted once instead of twice.
     """
     described = _described(id_column, text_column, source_column, priority, seed)
-    planned, result = _planned(docs, described, weights, share, max_copies)
+    planned, result = _planned(docs, described, weights, share, max_copies, keep)
     return with_fields(planned, F.col(result)).drop(result)
 
 
@@ -115,15 +121,22 @@ def _described(
 
 
 def _planned(
-    docs: DataFrame, described: Column, weights: DataFrame, share: float, max_copies: int
+    docs: DataFrame,
+    described: Column,
+    weights: DataFrame,
+    share: float,
+    max_copies: int,
+    keep: Sequence[str] | None = None,
 ) -> tuple[DataFrame, str]:
     """The documents with a struct of the plan's columns, and the name of that struct."""
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be at least 1")
-    units = materialize(docs.select(described.alias("unit")).select("unit.*"), "units")
-    samples = materialize(_samples(units, weights, share, max_copies), "samples")
     unit_name, sample_name, turn, result = map(scratch_name, ["unit", "sample", "turn", "plan"])
     unit, sample = F.col(unit_name), F.col(sample_name)
+    with_units = docs.withColumn(unit_name, described)
+    stored = materialize(with_units.select(*map(quoted, keep or ()), unit_name), "units")
+    units = stored.select(f"{unit_name}.*")
+    samples = materialize(_samples(units, weights, share, max_copies), "samples")
     with_cutoffs = join_groups(samples, _cutoffs(units, samples), _SAMPLE, "left")
     rules, found = materialize_measured(
         with_cutoffs.select(F.struct("*").alias(sample_name)),
@@ -132,7 +145,7 @@ def _planned(
     )
 
     its_sample = unit["source"].eqNullSafe(sample["source"]) & (unit["band"] == sample["band"])
-    joined = docs.withColumn(unit_name, described).join(rules, its_sample, "left")
+    joined = (with_units if keep is None else stored).join(rules, its_sample, "left")
     joined = joined.withColumn(turn, F.lit(0))
     rank = _pareto_rank(unit["draw"], unit["priority"] * sample["chance_per_priority"])
     if found["split_ties"]:

@@ -137,7 +137,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document, beside the target of its source."""
     weights = settings.source_weights(read_corpus_table(spark, data_dir, "documents"))
     docs = read_documents(spark, data_dir)
-    plan = plan_mix(docs, weights, settings.MIX_SHARE, settings.MAX_COPIES)
+    plan = plan_mix(docs, weights, settings.MIX_SHARE, settings.MAX_COPIES, keep=["doc_id"])
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
 

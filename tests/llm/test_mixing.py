@@ -6,9 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.llm import queries
+from spokehouse.llm import queries, settings
+from spokehouse.llm.corpus import read_documents
 from spokehouse.llm.mixing import mix_sources, plan_mix, source_targets
 from tests.llm.corpora import bag, read, with_clashing_columns
+from tests.support import plan_of, written_plans
 
 
 def reshared(sizes, weights):
@@ -53,6 +55,30 @@ def test_the_query_comes_within_a_document_of_each_target(spark, request, folder
         assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own)
 
 
+def test_the_query_reads_the_texts_once(spark, small_dir):
+    with written_plans() as plans:
+        plans.append(plan_of(queries.source_mix(spark, small_dir)))
+    assert len(re.findall(r"ReadSchema: .*\btext:string", "".join(plans))) == 1
+
+
+def test_keeping_few_columns_changes_no_value_of_the_plan(spark, corpus_dir):
+    docs = read_documents(spark, corpus_dir).withColumn("first.letter", F.left("text", F.lit(1)))
+    weights = settings.source_weights(docs)
+    narrow = plan_mix(docs, weights, keep=["doc_id", "first.letter"])
+    whole = plan_mix(docs, weights).select(
+        "doc_id", "`first.letter`", "size", "source_size", "target", "copies"
+    )
+    assert narrow.dtypes == whole.dtypes
+    assert bag(narrow) == bag(whole)
+
+
+def test_repeated_rows_with_null_ids_and_texts_take_turns_in_a_narrow_plan(spark):
+    rows = [(None, "w w", None)] * 10 + [(None, None, None)] * 4 + [(7, "", None)] * 4
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = plan_mix(docs, settings.source_weights(docs), share=0.5, keep=[])
+    assert bag(plan.select("size", "copies")) == {(2, 0): 5, (2, 1): 5, (0, 0): 4, (0, 1): 4}
+
+
 def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     rows = [("a", 10), ("b", 90), ("c", 600), ("unweighted", 300)]
     sizes = spark.createDataFrame(rows, "source string, source_size long")
