source_mix: count words without copying them

Symptom: The one remaining pass over the texts still took most of the mix's 70 CPU seconds per GB.
Evidence: That stage ran 29 JVM seconds on 0.51 GB, mostly in regexp_count, which copies every word into a new string only to take the size of the list.
Fix: Match the same words with the plain \S class and extract an empty group for each, so that no word is copied; the pipeline's mix stage uses the same count.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 205 -> 193 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.64 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 952 -> 549 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 6.32 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 188 -> 153 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.21 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -25,6 +25,12 @@ def whole_text(text: ColumnOrName) -> Column:
     return F.coalesce(F.make_valid_utf8(as_column(text).cast("string")), F.lit(""))
 
 
+def word_count(text: ColumnOrName) -> Column:
+    """How many words ``WORD_PATTERN`` finds in the text; 0 for null."""
+    # regexp_count copies out every word to count it; extracting an empty group copies none.
+    return F.size(F.regexp_extract_all(whole_text(text), F.lit(r"\S+()"), 1)).cast("long")
+
+
 def digest(value: ColumnOrName) -> Column:
     """128 bits that stand for a value in joins and groups. Null counts as an empty string."""
     return F.unhex(F.substring(F.sha2(whole_text(value), 256), 1, 32))

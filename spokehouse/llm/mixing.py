@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import ColumnOrName, as_column, quoted
-from spokehouse.llm.columns import WORD_PATTERN, scratch_name, uniform, whole_text, with_fields
+from spokehouse.llm.columns import scratch_name, uniform, whole_text, with_fields, word_count
 from spokehouse.llm.numbering import numbered
 from spokehouse.operators.joins import join_groups
 from spokehouse.sources.work import materialize, materialize_measured
@@ -116,8 +116,7 @@ def _described(
             uniform(seed, id_column, text).alias("draw"),
         )
 
-    size = F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long")
-    return F.explode(F.transform(F.array(size), describe))
+    return F.explode(F.transform(F.array(word_count(text_column)), describe))
 
 
 def _planned(

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.llm import queries, settings
+from spokehouse.llm.columns import WORD_PATTERN, whole_text, word_count
 from spokehouse.llm.corpus import read_documents
 from spokehouse.llm.mixing import mix_sources, plan_mix, source_targets
-from tests.llm.corpora import bag, read, with_clashing_columns
+from tests.llm.corpora import bag, frame, read, with_clashing_columns
 from tests.support import plan_of, written_plans
 
 
@@ -61,6 +62,22 @@ def test_the_query_reads_the_texts_once(spark, small_dir):
     assert len(re.findall(r"ReadSchema: .*\btext:string", "".join(plans))) == 1
 
 
+def test_words_are_counted_without_copying_them(spark):
+    with written_plans() as plans:
+        plan_mix(corpus(spark, 9, F.col("id").cast("int")), weights_of(spark, small=1))
+    assert r"\S+(), 1)" in plans[0] and WORD_PATTERN not in plans[0]
+
+
+def test_the_word_count_agrees_with_the_pattern_on_any_text(spark):
+    signs = [chr(code) for code in [*range(0x3100), 0xFEFF, 0x1F600]]
+    texts = [None, "", " \t\r\n\v\f", *(f"{sign}a{sign * 2}b{sign}" for sign in signs)]
+    # The broken UTF-8 is made up for the test.
+    broken = spark.sql("SELECT -1, CAST(X'FF20C3206109E282' AS STRING)")
+    matches = F.regexp_count(whole_text("text"), F.lit(WORD_PATTERN))
+    counts = bag(frame(spark, texts).union(broken).select(word_count("text"), matches))
+    assert counts == {(0, 0): 3, (1, 1): len(signs) - 6, (2, 2): 6, (4, 4): 1}
+
+
 def test_keeping_few_columns_changes_no_value_of_the_plan(spark, corpus_dir):
     docs = read_documents(spark, corpus_dir).withColumn("first.letter", F.left("text", F.lit(1)))
     weights = settings.source_weights(docs)
